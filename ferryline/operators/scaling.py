@@ -1,0 +1,151 @@
+"""Joins, rankings and running values that hold up when one key has most of the rows.
+
+A plain window puts a whole group into one task, and here the groups are as large as an object type
+or the changes to one very busy record. These helpers never do that.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ferryline.storage.folders import materialize
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once per row.
+
+    With ``withColumn`` the optimizer would copy the expression into each later filter on it.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` in a way that lets Spark split a hot key over many tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle and
+    nothing later relies on the join's partitioning. A ``table`` that was just grouped by ``keys``
+    rules that out; also joining on a hash of the keys gives each side a shuffle of its own. Spark
+    still broadcasts a side that it finds to be small.
+    """
+    digest = F.xxhash64(*keys)
+    left, right = rows.withColumn("_digest", digest), table.withColumn("_digest", digest)
+    return left.join(right, ["_digest", *keys], how).drop("_digest")
+
+
+def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` the much larger table ``stored`` does not hold.
+
+    An anti join would shuffle all of ``stored``. Narrowing it to the keys in question first is a
+    plain scan of one column whenever those are few enough to broadcast.
+    """
+    known = stored.select(key).join(rows.select(key), key, "left_semi")
+    return rows.join(known, key, "left_anti")
+
+
+def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each group by ``order``, nulls first. Groups shrink before the shuffle."""
+    return _one_per(rows, keys, order, F.max_by)
+
+
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each group by ``order``, nulls first. Groups shrink before the shuffle."""
+    return _one_per(rows, keys, order, F.min_by)
+
+
+def upsert(stored: DataFrame, incoming: DataFrame, key: str, version: str) -> DataFrame:
+    """One row per ``key``: the one with the greatest ``version``, and on a tie the incoming one."""
+    both = stored.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+    return last_per(both, [key], [version, "_new"]).drop("_new")
+
+
+def _one_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    picked = pick(F.struct(*others), F.struct(*order)).alias("_picked")
+    return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*")
+
+
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], *, bounded: bool = False
+) -> DataFrame:
+    """Add ``position``, the row's place in its group from 0. ``order`` must leave no ties.
+
+    The rows are sorted into slices of about equal size, and each slice continues the count of the
+    slices before it. Rows that a limit has already ``bounded`` need only a plain window.
+    """
+    if bounded:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn("position", place.cast("long") - 1)
+
+    in_order = _sliced(rows, [*group, *order]).sortWithinPartitions(*group, *order)
+    sliced = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
+    pieces = sliced.groupBy(*group, "_slice").agg(
+        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
+    )
+    rows_before = F.coalesce(F.sum("_rows").over(_earlier_slices(group)), F.lit(0))
+    offsets = pieces.select(*group, "_slice", (rows_before - F.col("_first")).alias("_offset"))
+    return (
+        sliced.join(_broadcast_if_small(offsets), [*group, "_slice"])
+        .withColumn("position", F.expr("_serial + _offset"))
+        .drop("_slice", "_serial", "_offset")
+    )
+
+
+def running_sum(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over the group's rows up to and including each row."""
+    return _running(rows, group, order, value, name, F.sum, lambda a, b: a + F.zeroifnull(b))
+
+
+def running_max(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``, the greatest ``value`` among the group's rows up to and including each row."""
+    return _running(rows, group, order, value, name, F.max, F.greatest)
+
+
+def _running(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    sliced = materialize(_sliced(rows, [*group, *order]))
+    piece = [*group, "_slice"]
+    # Only a slice's first group can have begun in an earlier one, so this has one row per slice.
+    carried = (
+        sliced.groupBy(*piece)
+        .agg(aggregate(value).alias("_total"))
+        .select(*piece, aggregate("_total").over(_earlier_slices(group)).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    within_slice = aggregate(value).over(Window.partitionBy(*piece).orderBy(*order))
+    return (
+        sliced.join(_broadcast_if_small(carried), piece, "left")
+        .withColumn(name, combine(within_slice, F.col("_carried")))
+        .drop("_slice", "_carried")
+    )
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tag rows with their range of ``keys``. Ranges come from a sample: store before using twice."""
+    return rows.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
+
+
+def _earlier_slices(group: Sequence[str]):
+    return Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))

@@ -1,0 +1,48 @@
+"""Feeding stored history to a stream that needs its input in time order."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ferryline.sources.inputs import BYTES_PER_TRIGGER, Inputs
+from ferryline.sources.schemas import TableSpec
+from ferryline.storage.folders import Folder, shared_folder, unique_name
+
+
+def replay_in_order(
+    inputs: Inputs,
+    spec: TableSpec,
+    time_column: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    max_bytes: int = BYTES_PER_TRIGGER,
+) -> None:
+    """Stream a table to ``start``, whose query must stop once drained, and wait for the end.
+
+    The files of a table are in no order. One that is too large for a single trigger is therefore
+    copied into time slices of about ``max_bytes``, which are released one after the other. Rows with
+    the same time stay together.
+    """
+    spark = inputs.spark
+    slices = math.ceil(Folder(spark, inputs.path(spec)).size() / max_bytes)
+    if slices <= 1:
+        start(inputs.stream(spec, max_bytes)).awaitTermination()
+        return
+
+    rows, time = inputs.read(spec), F.unix_micros(time_column)
+    shares = [number / slices for number in range(1, slices)]
+    bounds = rows.select(F.percentile_approx(time, shares)).first()[0] or [0]
+    slice_no = F.size(F.filter(F.lit(bounds), lambda bound: bound < time))
+    folder = shared_folder(spark) / unique_name()
+    sliced = rows.withColumn("slice", F.format_string("%09d", slice_no)).hint("rebalance", "slice")
+    sliced.write.partitionBy("slice").parquet(folder.path)
+
+    for name in folder.names("slice=*"):
+        if not folder.move(name, name.replace("slice=", "released-")):
+            raise OSError(f"could not release {name} in {folder.path}")
+        released = spark.readStream.schema(spec.schema).parquet(f"{folder.path}/released-*")
+        start(released).awaitTermination()
