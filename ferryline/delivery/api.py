@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ferryline.delivery.policies import SINGLE_ATTEMPT
 from ferryline.delivery.sender import Sender
 from ferryline.functions.json_values import parse_as
-from ferryline.operators.scaling import with_computed
+from ferryline.operators.scaling import lookup, with_computed
+from ferryline.storage.folders import materialize
 
 HITS_PER_PAGE = 100
 
@@ -53,27 +54,30 @@ class ApiDestination:
         failed = replies.where("error IS NOT NULL").select(F.explode("keys").alias("key"), "error")
         return hits.unionByName(failed, allowMissingColumns=True)
 
-    def read(self, object_type: str, properties: Sequence[str], ids: DataFrame) -> DataFrame:
+    def read(self, object_type: str, properties: Sequence[str], rows: DataFrame) -> DataFrame:
         wanted = F.lit(",".join(properties))
         call = _call("GET", "%s/%s?properties=%s", F.lit(object_type), F.col("target_id"), wanted)
-        return self._ask(ids.withColumns(call), "target_id", _RECORD).selectExpr(
+        ids = rows.select("target_id").dropna().distinct()
+        records = self._ask(ids.withColumns(call), "target_id", _RECORD).selectExpr(
             "target_id",
-            "IF(error IS NULL, coalesce(answer.properties, map()), NULL) AS properties",
-            "error",
+            "IF(error IS NULL, coalesce(answer.properties, map()), NULL) AS record",
+            "error AS read_error",
         )
+        return lookup(rows, records, ["target_id"])
 
     def update_batches(self, requests: DataFrame) -> DataFrame:
-        call, order = batch_update_call(F.col("body")), ["sent_at", "batch_no"]
-        calls = requests.withColumns(call).select("batch_id", "lane", *order, *call)
-        replies = self.sender.send(calls, "lane", order)
-        return replies.select("batch_id", "http_status", "body", "error")
+        calls = requests.withColumns(batch_update_call(F.col("body")))
+        replies = self.sender.send(calls, "lane", ["sent_at", "batch_no"])
+        return replies.select(*requests.columns, "http_status", "error")
 
     def update_records(self, object_type: str, updates: DataFrame) -> DataFrame:
         call = _call("PATCH", "%s/%s", F.lit(object_type), F.col("target_id"), body=F.col("body"))
-        replies = self.sender.send(
-            updates.withColumns(call), "target_id", ["entity_id", "sent_at"], once_per="entity_id"
-        )
-        return replies.select(*updates.drop("body").columns, "http_status", "error")
+        updates = materialize(updates)
+        calls = updates.where("body IS NOT NULL").withColumns(call)
+        unsent = updates.where("body IS NULL").drop("body")
+        replies = self.sender.send(calls, "target_id", ["entity_id", "sent_at"], once_per="entity_id")
+        sent = replies.select(*unsent.columns, "http_status", "error")
+        return sent.unionByName(unsent, allowMissingColumns=True)
 
     def _ask(self, requests: DataFrame, lane: str, answer_type: str) -> DataFrame:
         """Send questions once each. An ``answer`` that cannot be parsed counts as an ``error``."""

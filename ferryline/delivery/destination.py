@@ -21,23 +21,24 @@ class Destination(Protocol):
         Returns ``key``, ``target_id`` and ``error``: a row per hit, and per key of a failed request.
         """
 
-    def read(self, object_type: str, properties: Sequence[str], ids: DataFrame) -> DataFrame:
-        """Read the named properties of each ``target_id``.
+    def read(self, object_type: str, properties: Sequence[str], rows: DataFrame) -> DataFrame:
+        """Read the named properties of each record that a row's ``target_id`` names, once per record.
 
-        Returns ``target_id`` with either a map of ``properties`` or an ``error``. A record that does
-        not exist may be left out.
+        Returns the rows with either a map of the properties in ``record`` or a ``read_error``. Rows
+        without a ``target_id`` get neither.
         """
 
     def update_batches(self, requests: DataFrame) -> DataFrame:
         """Send batch updates, those of one ``lane`` in order of ``sent_at`` and ``batch_no``.
 
-        A request also has ``batch_id``, ``object_type`` and ``body``. Returns one row for each:
-        ``batch_id``, ``http_status``, ``body`` and ``error``.
+        A request also has a ``batch_id``, an ``object_type`` and a ``body``. Returns the requests
+        with the reply's ``http_status`` and ``error``, and its ``body`` in place of their own.
         """
 
     def update_records(self, object_type: str, updates: DataFrame) -> DataFrame:
         """Send each ``body`` to its ``target_id``, per record by ``entity_id`` and ``sent_at``.
 
-        Returns the updates with ``http_status`` and ``error`` in place of ``body``. Rows with one
-        ``entity_id`` are successive tries at one write; those after an accepted try may be left out.
+        Returns the updates with ``http_status`` and ``error`` in place of ``body``; both are null for
+        a row that had none. Rows with one ``entity_id`` are successive tries at one write, and those
+        after an accepted try may be left out.
         """

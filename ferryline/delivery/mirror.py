@@ -32,30 +32,41 @@ class MirrorDestination:
         hits = lookup(keyed, keys, ["key"], "left_semi")
         return hits.selectExpr("key", "target_id", "string(NULL) AS error")
 
-    def read(self, object_type: str, properties: Sequence[str], ids: DataFrame) -> DataFrame:
+    def read(self, object_type: str, properties: Sequence[str], rows: DataFrame) -> DataFrame:
         values = F.map_from_arrays(F.lit(list(properties)), F.array(*map(self._property, properties)))
-        found = self._of_type(object_type).join(ids, "target_id", "left_semi")
-        return found.select("target_id", values.alias("properties"), F.expr("string(NULL) AS error"))
+        records = self._of_type(object_type).select("target_id", values.alias("record"))
+        error = F.expr("IF(target_id IS NOT NULL AND record IS NULL, 'no such record', NULL)")
+        return lookup(rows, records, ["target_id"]).withColumn("read_error", error)
 
     def update_batches(self, requests: DataFrame) -> DataFrame:
-        inputs = F.from_json("body", _BATCH_ADDRESSES)["inputs"]
-        items = requests.select("batch_id", "object_type", "sent_at", F.inline(inputs)).withColumns(
-            {"target_key": F.col("id"), "id_property": F.coalesce("idProperty", F.lit(BY_ID))}
+        # The request's other columns travel with its first item, which saves joining them back.
+        items = requests.selectExpr(
+            "*", f"posexplode(from_json(body, '{_BATCH_ADDRESSES}').inputs) AS (place, item)"
+        ).selectExpr(
+            "batch_id",
+            "sent_at",
+            "object_type",
+            f"coalesce(item.idProperty, '{BY_ID}') AS id_property",
+            "item.id AS target_key",
+            "IF(place = 0, struct(* EXCEPT (body, place, item)), NULL) AS request",
         )
-        accepted = is_writable(F.col("sent_at"))
-        result = F.expr("named_struct('id', target_key)")
-        refusal = F.expr(f"named_struct('id', target_key, 'message', '{REFUSED}')")
         return (
             lookup(items, address_locks(self.records), ADDRESS)
+            .withColumn("accepted", is_writable(F.col("sent_at")))
             .groupBy("batch_id")
             .agg(
-                F.sort_array(F.collect_list(F.when(accepted, result))).alias("results"),
-                F.sort_array(F.collect_list(F.when(~accepted, refusal))).alias("errors"),
+                F.first("request", ignorenulls=True).alias("request"),
+                F.expr("collect_list(IF(accepted, struct(target_key AS id), NULL)) AS results"),
+                F.expr(
+                    f"""collect_list(
+                        IF(accepted, NULL, struct(target_key AS id, '{REFUSED}' AS message))
+                    ) AS errors"""
+                ),
             )
             .selectExpr(
-                "batch_id",
+                "request.*",
                 "IF(size(errors) = 0, 200, 207) AS http_status",
-                "to_json(struct(results, errors)) AS body",
+                "to_json(struct(sort_array(results) AS results, sort_array(errors) AS errors)) AS body",
                 "string(NULL) AS error",
             )
         )
@@ -63,7 +74,8 @@ class MirrorDestination:
     def update_records(self, object_type: str, updates: DataFrame) -> DataFrame:
         locks = self._of_type(object_type).selectExpr("target_id", "locked_until", "true AS _exists")
         status = (
-            F.when(F.col("_exists").isNull(), 404)
+            F.when(F.isnull("body"), None)
+            .when(F.isnull("_exists"), 404)
             .when(is_unlocked(F.col("sent_at")), 200)
             .otherwise(423)
         )

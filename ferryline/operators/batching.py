@@ -17,19 +17,17 @@ _ITEM_COLUMNS = ("object_type", "target_key", "payload", *OLDEST_FIRST)
 _PARTITION_STRIDE = 2**33
 
 
-def assign_batches(items: DataFrame, settings: QueueSettings, apart: Sequence[str] = ()) -> DataFrame:
+def assign_batches(
+    items: DataFrame, settings: QueueSettings, apart: Sequence[str] = (), at_most: int | None = None
+) -> DataFrame:
     """Add ``shard``, ``batch_no`` and ``item_no`` to sendable changes.
 
     Within each object type and shard the changes fill batches oldest first. No batch mixes values
-    of the ``apart`` columns either.
+    of the ``apart`` columns either. ``at_most`` is a bound on the number of changes, if one is known.
     """
     shard = F.pmod(F.xxhash64("object_type", "target_key"), F.lit(settings.shards)).cast("int")
-    numbered = number_rows(
-        items.withColumn("shard", shard),
-        ["object_type", "shard", *apart],
-        OLDEST_FIRST,
-        bounded=settings.max_rows is not None,
-    )
+    group = ["object_type", "shard", *apart]
+    numbered = number_rows(items.withColumn("shard", shard), group, OLDEST_FIRST, at_most)
     places = {
         "batch_no": F.expr(f"position DIV {settings.batch_size}"),
         "item_no": F.expr(f"CAST(position % {settings.batch_size} AS INT)"),
@@ -38,7 +36,7 @@ def assign_batches(items: DataFrame, settings: QueueSettings, apart: Sequence[st
 
 
 def build_requests(
-    payloads: DataFrame, settings: QueueSettings, apart: Sequence[str] = ()
+    payloads: DataFrame, settings: QueueSettings, apart: Sequence[str] = (), at_most: int | None = None
 ) -> DataFrame:
     """One update request per batch of the changes that have a ``payload``.
 
@@ -49,7 +47,8 @@ def build_requests(
     items = payloads.where("payload IS NOT NULL").select(*_ITEM_COLUMNS, *apart)
     in_order = F.sort_array(F.collect_list(F.struct("item_no", "row_id", "target_key", "payload")))
     batch = ["object_type", "shard", *apart, "batch_no"]
-    batches = assign_batches(items, settings, apart).groupBy(*batch).agg(in_order.alias("items"))
+    batched = assign_batches(items, settings, apart, at_most)
+    batches = batched.groupBy(*batch).agg(in_order.alias("items"))
     lane = "object_type, shard" if settings.keep_order else "items[0].row_id"
     return batches.selectExpr(
         "items[0].row_id AS batch_id",

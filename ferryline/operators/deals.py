@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from ferryline.functions.json_values import constant_map
 from ferryline.functions.replies import is_success, stored_error
 from ferryline.functions.times import iso_seconds
 from ferryline.operators.batching import pack_keys
-from ferryline.operators.scaling import lookup
 from ferryline.settings import DEALS, TransitionSettings
 
 # What a transition calls for. The first three are failures.
@@ -65,22 +62,11 @@ def resolve_deal_ids(
     )
 
 
-def with_deals(rows: DataFrame, destination: Destination, properties: Sequence[str]) -> DataFrame:
-    """Add ``deal``, a map of the named properties of the row's deal, or else a ``read_error``.
-
-    A deal is read once, however many rows have its ``target_id``.
-    """
-    ids = rows.select("target_id").where("target_id != ''").distinct()
-    deals = destination.read(DEALS, properties, ids).selectExpr(
-        "target_id", "properties AS deal", "error AS read_error"
-    )
-    error = F.expr("IF(target_id != '' AND deal IS NULL, coalesce(read_error, 'no such deal'), NULL)")
-    return lookup(rows, deals, ["target_id"]).withColumn("read_error", error)
-
-
-def properties_to_read(settings: TransitionSettings) -> list[str]:
-    """The deal properties that decide whether a write is needed."""
-    return sorted({"pipeline", *(update.property for update in settings.updates.values())})
+def with_deals(invoices: DataFrame, destination: Destination, settings: TransitionSettings) -> DataFrame:
+    """Find and read each invoice's deal: the properties that the rules need, as a map in ``deal``."""
+    properties = sorted({"pipeline", *(update.property for update in settings.updates.values())})
+    resolved = resolve_deal_ids(invoices, destination, settings).drop("origin")
+    return destination.read(DEALS, properties, resolved).withColumnRenamed("record", "deal")
 
 
 def _update_field(settings: TransitionSettings, name: str) -> Column:
@@ -110,8 +96,6 @@ def plan_updates(
     A fixed value is sent even if the deal could not be read. A won stage cannot be, because it
     depends on the deal's pipeline.
     """
-    resolved = resolve_deal_ids(transitions, destination, settings)
-    read = with_deals(resolved, destination, properties_to_read(settings))
     action = F.expr(
         f"""CASE
             WHEN target_id IS NULL THEN '{NO_TARGET}'
@@ -122,9 +106,10 @@ def plan_updates(
         END"""
     )
     return (
-        read.withColumns(wanted_columns(settings))
+        with_deals(transitions, destination, settings)
+        .withColumns(wanted_columns(settings))
         .withColumns({"action": action, "message": _failure_message(action, settings)})
-        .drop("deal", "origin")
+        .drop("deal")
     )
 
 
@@ -148,18 +133,9 @@ def send_updates(plan: DataFrame, destination: Destination, settings: Transition
     """
     note = audit_note(settings)
     properties = F.create_map("property", "wanted", F.lit(settings.note_property), note)
-    body = F.to_json(F.struct(properties.alias("properties")))
-    needs_write = F.col("action") == SEND
-
-    replies = destination.update_records(DEALS, plan.where(needs_write).withColumn("body", body))
-    sent = replies.withColumn("succeeded", is_success(F.col("http_status"))).drop("http_status")
-    unsent = plan.where(~needs_write).withColumns(
-        {
-            "succeeded": F.col("action") == NOOP,
-            "error": F.concat_ws(": ", "message", "search_error", "read_error"),
-        }
-    )
-    succeeded = F.col("succeeded")
-    return sent.unionByName(unsent).withColumns(
-        {"audit_note": note, "error": F.when(~succeeded, stored_error("error"))}
+    body = F.when(F.col("action") == SEND, F.to_json(F.struct(properties.alias("properties"))))
+    succeeded = (F.col("action") == NOOP) | is_success(F.col("http_status"))
+    error = F.expr("IF(message IS NULL, error, concat_ws(': ', message, search_error, read_error))")
+    return destination.update_records(DEALS, plan.withColumn("body", body)).withColumns(
+        {"succeeded": succeeded, "audit_note": note, "error": F.when(~succeeded, stored_error(error))}
     )

@@ -38,8 +38,7 @@ def judge_arrivals(feed: DataFrame, queue: DataFrame) -> DataFrame:
     """Give each arrival a ``verdict``.
 
     It is REJECTED for its ``bad_column``, KNOWN if the queue holds the change, a REPEAT of an earlier
-    arrival, or else INSERTED. Only inserted arrivals keep a status and a retry count, with the
-    queue's defaults filled in.
+    arrival, or else INSERTED. Inserted arrivals get the queue's defaults in place of nulls.
     """
     checked = feed.withColumn("bad_column", faulty_column(check_json=True))
     firsts = (
@@ -54,7 +53,7 @@ def judge_arrivals(feed: DataFrame, queue: DataFrame) -> DataFrame:
         .otherwise(INSERTED)
     )
     defaults = {
-        name: F.when(verdict == INSERTED, F.coalesce(name, F.lit(default)))
+        name: F.coalesce(name, F.when(verdict == INSERTED, default))
         for name, default in QUEUE.defaults.items()
     }
     judged = lookup(checked, not_in(firsts, queue, "row_id"), ["row_id"])

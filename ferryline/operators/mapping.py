@@ -26,8 +26,7 @@ def translate(changes: DataFrame, mappings: PropertyMappings) -> DataFrame:
     wanted = F.map_filter(
         members("properties"), lambda key, value: names[key].isNotNull() & ~F.is_variant_null(value)
     )
-    renamed = F.transform_keys(wanted, lambda key, _: names[key])
-    mapped = F.transform_values(renamed, lambda _, value: as_scalar(value))
+    mapped = F.transform_keys(wanted, lambda key, _: names[key])
     return with_computed(changes.withColumns(address_columns()), "mapped", mapped)
 
 
@@ -47,9 +46,13 @@ def property_count() -> Column:
 
 
 def explode_properties(changes: DataFrame, mappings: PropertyMappings) -> DataFrame:
-    """One row per change and mapped ``property``, with its ``value`` and the change's address."""
-    translated = translate(changes, mappings)
-    return translated.select("*", F.explode("mapped").alias("property", "value")).drop("mapped")
+    """One row per change and mapped ``property``, with the address and the ``value`` to send."""
+    return (
+        translate(changes, mappings)
+        .select("*", F.explode("mapped").alias("property", "value"))
+        .withColumn("value", as_scalar(F.col("value")))
+        .drop("mapped")
+    )
 
 
 def typed_properties(changes: DataFrame, mappings: PropertyMappings) -> DataFrame:
@@ -70,7 +73,7 @@ def with_payloads(changes: DataFrame, mappings: PropertyMappings) -> DataFrame:
     item = F.struct(
         F.col("target_key").alias("id"),
         non_empty("id_property").alias("idProperty"),
-        F.col("mapped").alias("properties"),
+        F.transform_values("mapped", lambda _, value: as_scalar(value)).alias("properties"),
     )
     sendable = is_sendable()
     added = {

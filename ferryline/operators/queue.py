@@ -76,7 +76,7 @@ def select_due(queue: DataFrame, as_of: datetime, settings: QueueSettings = SCHE
 def rank_due(queue: DataFrame, as_of: datetime, settings: QueueSettings = SCHEDULED) -> DataFrame:
     """:func:`select_due` with each change's ``place`` in the run, from 1."""
     due = select_due(queue, as_of, settings)
-    numbered = number_rows(due, [], OLDEST_FIRST, bounded=settings.max_rows is not None)
+    numbered = number_rows(due, [], OLDEST_FIRST, at_most=settings.max_rows)
     return numbered.withColumn("place", F.col("position") + 1).drop("position")
 
 

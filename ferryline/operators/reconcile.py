@@ -22,11 +22,6 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
     return replies.dropDuplicates(["batch_id", "attempt"])
 
 
-def final_replies(replies: DataFrame) -> DataFrame:
-    """The reply to the last attempt at each batch."""
-    return last_per(replies.drop("called_at", "retry_after"), ["batch_id"], ["attempt"])
-
-
 def with_contents(replies: DataFrame) -> DataFrame:
     """Add the keys that a reply ``accepted``, the entries it ``refused``, and if it is ``broken``."""
     parsed = F.col("_parsed")
@@ -39,6 +34,12 @@ def with_contents(replies: DataFrame) -> DataFrame:
     return with_body.withColumns(contents).drop("_parsed")
 
 
+def with_final_reply(sent: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each recorded batch with the contents of the reply to its last attempt, if it has any."""
+    attempts = replies.select("batch_id", "attempt", "http_status", "body", "error")
+    return sent.join(with_contents(last_per(attempts, ["batch_id"], ["attempt"])), "batch_id", "left")
+
+
 def reply_entries(replies: DataFrame) -> DataFrame:
     """One row per result or error in every reply whose body is a JSON object."""
     lists = F.expr(
@@ -55,25 +56,18 @@ def reply_entries(replies: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(sent: DataFrame, replies: DataFrame, answer_repeats: bool = False) -> DataFrame:
-    """The ``outcome`` and ``sync_error`` of each item in the ``inputs`` of the ``sent`` batches.
+def reconcile(answered: DataFrame, answer_repeats: bool = False) -> DataFrame:
+    """The ``outcome`` and ``sync_error`` of each item, from batches with their replies' contents.
 
-    ``replies`` holds at most one row per ``batch_id``. A broken reply fails its whole batch.
-    Otherwise an item fails if an error names its key, and else succeeds if a result does. A reply
-    names keys rather than items, so of several items with one key only the last is settled, unless
-    ``answer_repeats`` is set. All other items are UNACKNOWLEDGED.
+    A broken reply fails its whole batch. Otherwise an item fails if an error names its key, and else
+    succeeds if a result does. A reply names keys rather than items, so of several items with one key
+    only the last is settled, unless ``answer_repeats`` is set. All others are UNACKNOWLEDGED.
 
     A batch is small, so its items are matched within its row and are never shuffled.
     """
-    contents = with_contents(replies.select("batch_id", "http_status", "body", "error"))
-    items = (
-        sent.select("batch_id", "sent_at", "inputs")
-        .join(contents, "batch_id", "left")
-        .selectExpr(
-            "*", "reverse(inputs.target_key) AS keys_backwards", "refused.target_key AS refused_keys"
-        )
-        .select("*", F.posexplode("inputs").alias("item_no", "item"))
-    )
+    items = answered.selectExpr(
+        "*", "reverse(inputs.target_key) AS keys_backwards", "refused.target_key AS refused_keys"
+    ).select("*", F.posexplode("inputs").alias("item_no", "item"))
     key, broken = F.col("item.target_key"), F.col("broken")
     is_last = F.expr("item_no = size(keys_backwards) - array_position(keys_backwards, item.target_key)")
     answerable = is_last | F.lit(answer_repeats)
@@ -94,7 +88,7 @@ def reconcile(sent: DataFrame, replies: DataFrame, answer_repeats: bool = False)
 
 def recorded_outcomes(sent: DataFrame, replies: DataFrame) -> DataFrame:
     """One outcome per change in a log of requests and replies: that of the last time it was sent."""
-    items = reconcile(sent, final_replies(replies))
+    items = reconcile(with_final_reply(sent, replies))
     return last_per(items, ["row_id"], ["sent_at", "batch_id", "item_no"])
 
 

@@ -5,20 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.functions.addresses import ADDRESS, every_identity
+from ferryline.functions.addresses import ADDRESS, BY_ID
 from ferryline.operators.scaling import last_per
 
 
+def _by_id(records: DataFrame, *columns: str) -> DataFrame:
+    return records.selectExpr(
+        "object_type", f"'{BY_ID}' AS id_property", "target_id AS target_key", *columns
+    )
+
+
+def _by_key(records: DataFrame, *columns: str) -> DataFrame:
+    return records.where("business_key_property != '' AND business_key != ''").selectExpr(
+        "object_type", "business_key_property AS id_property", "business_key AS target_key", *columns
+    )
+
+
 def address_locks(records: DataFrame) -> DataFrame:
-    """Per address, how many records it ``matches`` and the time until which all are locked."""
-    return (
-        records.select("object_type", "locked_until", every_identity())
-        .groupBy(*ADDRESS)
-        .agg(
-            F.count("*").alias("matches"),
-            F.expr("IF(count(locked_until) = count(*), min(locked_until), NULL) AS locked_until"),
-        )
+    """Per address, how many records it ``matches`` and the time until which all are locked.
+
+    An id names one record, so only business keys have to be grouped.
+    """
+    keys = _by_key(records, "locked_until").groupBy(*ADDRESS)
+    shared = keys.agg(
+        F.count("*").alias("matches"),
+        F.expr("IF(count(locked_until) = count(*), min(locked_until), NULL) AS locked_until"),
     )
+    return _by_id(records, "1L AS matches", "locked_until").unionByName(shared)
 
 
 def is_unlocked(at: Column) -> Column:
@@ -33,6 +46,6 @@ def is_writable(at: Column) -> Column:
 
 def record_per_address(records: DataFrame, *columns: str) -> DataFrame:
     """Per address, the ``record_id`` and ``columns`` of the match with the greatest id."""
-    record_id = F.col("target_id").alias("record_id")
-    addressed = records.select("object_type", record_id, *columns, every_identity())
-    return last_per(addressed, ADDRESS, ["record_id"])
+    wanted = ("target_id AS record_id", *columns)
+    shared = last_per(_by_key(records, *wanted), ADDRESS, ["record_id"])
+    return _by_id(records, *wanted).unionByName(shared)

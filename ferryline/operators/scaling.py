@@ -15,6 +15,9 @@ from ferryline.storage.folders import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 
+# One task sorts this many rows in less time than it takes to share them out.
+MAX_WINDOW_ROWS = 50_000
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
@@ -70,14 +73,14 @@ def _one_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: C
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], *, bounded: bool = False
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], at_most: int | None = None
 ) -> DataFrame:
     """Add ``position``, the row's place in its group from 0. ``order`` must leave no ties.
 
     The rows are sorted into slices of about equal size, and each slice continues the count of the
-    slices before it. Rows that a limit has already ``bounded`` need only a plain window.
+    slices before it. Only if there are known to be ``at_most`` a few does a plain window do it.
     """
-    if bounded:
+    if at_most is not None and at_most <= MAX_WINDOW_ROWS:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn("position", place.cast("long") - 1)
 
@@ -120,7 +123,7 @@ def _running(
 ) -> DataFrame:
     sliced = materialize(_sliced(rows, [*group, *order]))
     piece = [*group, "_slice"]
-    # Only a slice's first group can have begun in an earlier one, so this has one row per slice.
+    # Only a slice's first group can have begun in an earlier one, so this has at most a row per slice.
     carried = (
         sliced.groupBy(*piece)
         .agg(aggregate(value).alias("_total"))
@@ -129,7 +132,7 @@ def _running(
     )
     within_slice = aggregate(value).over(Window.partitionBy(*piece).orderBy(*order))
     return (
-        sliced.join(_broadcast_if_small(carried), piece, "left")
+        sliced.join(F.broadcast(carried), piece, "left")
         .withColumn(name, combine(within_slice, F.col("_carried")))
         .drop("_slice", "_carried")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ferryline.delivery.destination import Destination
 from ferryline.operators.batching import build_requests
-from ferryline.operators.reconcile import reconcile
+from ferryline.operators.reconcile import reconcile, with_contents
 from ferryline.settings import SKIPPED, QueueSettings
 from ferryline.sources.schemas import OUTCOMES
 
@@ -26,13 +26,15 @@ PAYLOAD_COLUMNS = (
 def send_changes(payloads: DataFrame, destination: Destination, settings: QueueSettings) -> DataFrame:
     """Send each change at its ``sent_at``, and return one outcome per change.
 
-    Changes without a payload are not sent; their outcome is SKIPPED.
+    Changes without a payload are not sent; their outcome is SKIPPED. The ``payloads`` are counted
+    and read twice, so they should be stored.
     """
     # An id and a business key can be the same text for different records. A reply could not tell
     # them apart, so they travel separately wherever each item needs its own answer.
     apart = ["sent_at", "id_property"] if settings.answer_repeats else ["sent_at"]
-    requests = build_requests(payloads, settings, apart)
-    answered = reconcile(requests, destination.update_batches(requests), settings.answer_repeats)
+    requests = build_requests(payloads, settings, apart, at_most=payloads.count())
+    replies = with_contents(destination.update_batches(requests))
+    answered = reconcile(replies, settings.answer_repeats)
     skipped = payloads.where("skip_reason IS NOT NULL").select(
         "row_id", "sent_at", F.lit(SKIPPED).alias("outcome")
     )

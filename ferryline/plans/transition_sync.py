@@ -28,7 +28,6 @@ from ferryline.operators.transitions import (
     usable_rows,
 )
 from ferryline.settings import POLL_INTERVAL, TransitionSettings, require_positive
-from ferryline.storage.folders import materialize
 from ferryline.storage.runs import Run, RunReport
 from ferryline.storage.tables import StoredTable
 
@@ -82,7 +81,7 @@ def deliver(
     """
 
     def send() -> DataFrame:
-        plan = materialize(plan_updates(transitions.select(*TRANSITION_COLUMNS), destination, settings))
+        plan = plan_updates(transitions.select(*TRANSITION_COLUMNS), destination, settings)
         return send_updates(plan.withColumn("sent_at", instant(run.as_of)), destination, settings)
 
     return run.stage("outcomes", send)

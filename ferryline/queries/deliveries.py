@@ -16,11 +16,11 @@ from ferryline.operators.batching import build_requests
 from ferryline.operators.mapping import with_payloads
 from ferryline.operators.queue import backlog
 from ferryline.operators.reconcile import (
-    final_replies,
     find_orphan_errors,
     reconcile,
     reply_entries,
     with_contents,
+    with_final_reply,
 )
 from ferryline.queries import EXPORT_TIME
 from ferryline.queries.rehearsal import Rehearsal
@@ -37,8 +37,7 @@ def batch_sink(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME)
 
     def send() -> DataFrame:
         requests = build_requests(payloads, BACKLOG).withColumn("sent_at", instant(as_of))
-        batches = requests.select("batch_id", "object_type", "batch_no")
-        return batches.join(destination.update_batches(requests), "batch_id")
+        return destination.update_batches(requests)
 
     return with_contents(run.stage("replies", send)).selectExpr(
         "object_type",
@@ -86,7 +85,8 @@ def explode_responses(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every item of the recorded batches, by its batch's last reply."""
     export = Inputs(spark, folder)
-    return reconcile(export.read(SENT_BATCHES), final_replies(export.read(BATCH_REPLIES))).drop("sent_at")
+    answered = with_final_reply(export.read(SENT_BATCHES), export.read(BATCH_REPLIES))
+    return reconcile(answered).drop("sent_at")
 
 
 def orphan_errors(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,25 @@ from importlib.resources import files
 _FOLDER = files("ferryline.queries") / "sql"
 _SHARED_TERMS = "_terms"
 
+# Columns that hold JSON text. Its spelling is free, so it has to be compared once parsed.
+JSON_COLUMNS = {"build_payloads": "payload", "batch_requests": "body", "batch_sink": "body"}
+
+# Queries that also return their own duration, which the SQL leaves out.
+TIMED_QUERIES = ("queue_run_stats", "transition_run_stats")
+
+
+def _text(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def with_terms(statement: str) -> str:
+    """``statement`` made self-contained by the shared terms that it may use."""
+    return f"{_text(_SHARED_TERMS)}SELECT * FROM (\n{statement})"
+
 
 def expected_sql(query: str) -> str:
-    """One self-contained statement for the query of that name."""
-    terms, body = (
-        (_FOLDER / f"{name}.sql").read_text(encoding="utf-8") for name in (_SHARED_TERMS, query)
-    )
-    return f"{terms}SELECT * FROM (\n{body})"
+    """The statement for the query of that name."""
+    return with_terms(_text(query))
 
 
 def queries_with_sql() -> list[str]:

@@ -8,13 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryline.operators.deals import SEND, plan_updates, search_deals, with_deals
+from ferryline.operators.deals import SEND, plan_updates, search_deals
 from ferryline.operators.state import distinct_invoices
 from ferryline.operators.transitions import TRANSITION_COLUMNS, find_transitions, with_text_ids
 from ferryline.plans import transition_sync as jobs
 from ferryline.queries import EXPORT_TIME
 from ferryline.queries.rehearsal import Rehearsal, no_wait
-from ferryline.settings import INVOICE_RULES, TransitionRule, TransitionSettings
+from ferryline.settings import DEALS, INVOICE_RULES, TransitionRule, TransitionSettings
 from ferryline.sources.inputs import Inputs
 from ferryline.sources.schemas import DEAL_REPLIES, STATE
 from ferryline.storage.runs import RunReport
@@ -45,8 +45,8 @@ def remote_record_fetch(
     """Read every deal that the state points at from the destination."""
     export = Rehearsal(spark, folder)
     ids = export.read(STATE).select("target_id").where("target_id != ''").distinct()
-    deal = F.col("deal")
-    return with_deals(ids, export.destination(), properties).select(
+    deal = F.col("record")
+    return export.destination().read(DEALS, properties, ids).select(
         "target_id",
         deal.isNotNull().alias("found"),
         *(deal[name].alias(name) for name in properties),

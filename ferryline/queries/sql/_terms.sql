@@ -238,7 +238,7 @@ synced_state AS (
         first_seen_at, (FROM clock), coalesce(deal_id, target_id),
         CASE WHEN succeeds THEN 'SUCCESS' ELSE 'FAILED' END,
         CASE WHEN succeeds THEN NULL
-             WHEN action = 'READ_FAILED' THEN 'read failed: no such deal'
+             WHEN action = 'READ_FAILED' THEN 'read failed: no such record'
              ELSE left(coalesce(message, 'refused'), 1024) END,
         CASE WHEN succeeds THEN note END
     FROM tracked JOIN decisions USING (id)

@@ -1,4 +1,7 @@
-"""The streaming jobs, run over an export until it is drained. Each returns its final table."""
+"""The streaming jobs, run over an export until it is drained. Each returns its final table.
+
+``bytes_per_trigger`` only decides how the input is cut. It has no effect on the result.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ferryline.queries import EXPORT_TIME
 from ferryline.queries.rehearsal import Rehearsal, sync_states
+from ferryline.sources.inputs import BYTES_PER_TRIGGER
 from ferryline.sources.schemas import BATCH_REPLIES, FEED, POLLS, QUEUE, SENT_BATCHES, STATE
 from ferryline.streaming.invoices import SnapshotStream, TransitionStream
 from ferryline.streaming.late_changes import LateChangeStream
@@ -21,34 +25,42 @@ from ferryline.streaming.triggers import UNTIL_DRAINED, Schedule
 _AFTER_EVERY_POLL = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 
-def stream_queue_sync(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def stream_queue_sync(
+    spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """Send and settle the queue's changes as a stream, with the clock held at ``as_of``."""
-    export = Rehearsal(spark, folder)
+    export = Rehearsal(spark, folder, bytes_per_trigger)
     job = QueueStream(export.workspace, export.mappings(), export.destination())
     job.start(export.stream(QUEUE), Schedule(every=None, clock=lambda: as_of)).awaitTermination()
     return sync_states(job.queue)
 
 
-def stream_late_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_changes(
+    spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """Pass on each change of the feed once, and mark those that came too late for the window."""
-    export = Rehearsal(spark, folder)
+    export = Rehearsal(spark, folder, bytes_per_trigger)
     job = LateChangeStream(export.workspace)
     replay_in_order(export, FEED, "received_at", partial(job.start, schedule=UNTIL_DRAINED))
     return job.changes().select("row_id", "arrival_id", "object_type", "last_changed_at", "poll_at", "late")
 
 
-def stream_retry_to_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+def stream_retry_to_dead_letters(
+    spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """Deliver the feed's changes, and go on polling until each has settled one way or another."""
-    export = Rehearsal(spark, folder)
+    export = Rehearsal(spark, folder, bytes_per_trigger)
     job = RetryStream(export.workspace, export.mappings(), export.destination())
     schedule = Schedule(every=None, clock=lambda: _AFTER_EVERY_POLL)
     replay_in_order(export, FEED, "received_at", partial(job.start, schedule=schedule))
     return job.settled()
 
 
-def stream_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_transitions(
+    spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """Run the invoice sync on the stream of polls. Returns each invoice's status and firings."""
-    export = Rehearsal(spark, folder)
+    export = Rehearsal(spark, folder, bytes_per_trigger)
     job = TransitionStream(
         export.workspace, export.table(STATE), export.destination(), export.transition_settings()
     )
@@ -56,25 +68,31 @@ def stream_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return job.summary()
 
 
-def stream_snapshot_upsert(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def stream_snapshot_upsert(
+    spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """Bring the snapshot taken at ``as_of`` up to date from the stream of polls."""
-    export = Rehearsal(spark, folder)
+    export = Rehearsal(spark, folder, bytes_per_trigger)
     job = SnapshotStream(export.workspace, export.snapshot(), as_of)
     replay_in_order(export, POLLS, "polled_at", partial(job.start, schedule=UNTIL_DRAINED))
     return job.current.read()
 
 
-def stream_delivery_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_delivery_health(
+    spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """Count the stream of replies by kind per five minutes."""
-    export = Rehearsal(spark, folder)
+    export = Rehearsal(spark, folder, bytes_per_trigger)
     job = DeliveryHealthStream(export.workspace)
     job.start(export.stream(BATCH_REPLIES), UNTIL_DRAINED).awaitTermination()
     return job.windows.read()
 
 
-def stream_reconcile_responses(spark: SparkSession, folder: str) -> DataFrame:
+def stream_reconcile_responses(
+    spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """Pair the streams of batches and replies. Returns the verdict on each batch."""
-    export = Rehearsal(spark, folder)
+    export = Rehearsal(spark, folder, bytes_per_trigger)
     job = ReconcileStream(export.workspace)
     job.start(export.stream(SENT_BATCHES), export.stream(BATCH_REPLIES), UNTIL_DRAINED).awaitTermination()
     return job.verdicts.read()

@@ -36,9 +36,9 @@ def load_change_feed(spark: SparkSession, folder: str, as_of: datetime = EXPORT_
     export = Rehearsal(spark, folder)
     run, rejected = export.workspace.run("load_feed", as_of), export.workspace.table(REJECTED_ARRIVALS)
     judged = load_feed(run, export.table(QUEUE), rejected, export.read(FEED)).rows
-    change_date = F.when(F.col("verdict") == INSERTED, utc_date("last_changed_at"))
-    return judged.withColumn("change_date", change_date).select(
-        "arrival_id", "row_id", "verdict", "bad_column", "sync_status", "retry_count", "change_date"
+    as_queued = F.struct("sync_status", "retry_count", utc_date("last_changed_at").alias("change_date"))
+    return judged.withColumn("queued", F.when(F.col("verdict") == INSERTED, as_queued)).select(
+        "arrival_id", "row_id", "verdict", "bad_column", "queued.*"
     )
 
 

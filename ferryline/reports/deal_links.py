@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ferryline.delivery.destination import Destination
 from ferryline.functions.json_values import constant_map
-from ferryline.operators.deals import properties_to_read, resolve_deal_ids, wanted_columns, with_deals
+from ferryline.operators.deals import wanted_columns, with_deals
 from ferryline.operators.scaling import lookup
 from ferryline.operators.transitions import (
     pair_with_state,
@@ -64,9 +64,8 @@ def missed_updates(
     expectations = pair_with_state(usable_rows(snapshot), state).select(
         "entity_id", "target_id", F.explode(behind).alias("transition")
     )
-    resolved = resolve_deal_ids(materialize(expectations), destination, settings)
     return (
-        with_deals(resolved, destination, properties_to_read(settings))
+        with_deals(expectations, destination, settings)
         .withColumns(wanted_columns(settings))
         .where("deal IS NOT NULL AND wanted IS NOT NULL AND deal[property] IS DISTINCT FROM wanted")
         .selectExpr("entity_id", "property", "target_id", "wanted", "deal[property] AS actual")

@@ -64,8 +64,9 @@ def hot_records(queue: DataFrame, share: float = 0.002) -> DataFrame:
         .select(address, (F.spark_partition_id() % _MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(address, {tracked}) AS part"))
-        .selectExpr("sum(rows) AS total", f"approx_top_k_combine(part, {tracked}) AS sketch")
-        .where("total > 0")
+        # Grouping by a constant gives no row for an empty queue, where there is nothing to combine.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total"), F.expr(f"approx_top_k_combine(part, {tracked}) AS sketch"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {listed}))")
     )
     parts = F.from_json("item", "map<string,string>")

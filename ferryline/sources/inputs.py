@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ferryline.settings import TransitionSettings
 from ferryline.sources.configuration import PropertyMappings, load_won_stages
 from ferryline.sources.schemas import MAPPINGS, SNAPSHOT, WON_STAGES, TableSpec
+from ferryline.storage.folders import Folder
 
 BYTES_PER_TRIGGER = 32 * 2**30
 
@@ -20,19 +21,23 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    bytes_per_trigger: int = BYTES_PER_TRIGGER
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
 
+    def has(self, spec: TableSpec) -> bool:
+        return bool(Folder(self.spark, self.folder).names(f"{spec.name}.parquet"))
+
     def read(self, spec: TableSpec) -> DataFrame:
         """A table with its declared schema."""
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
-    def stream(self, spec: TableSpec, max_bytes: int = BYTES_PER_TRIGGER) -> DataFrame:
-        """A table as a stream of its files, of which a trigger takes about ``max_bytes``."""
-        reader = self.spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", max_bytes)
+    def stream(self, spec: TableSpec) -> DataFrame:
+        """A table as a stream of its files, of which a trigger takes about ``bytes_per_trigger``."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_trigger)
         # A stream's path must be a folder or a pattern; the braces let it match a single file too.
-        return reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
+        return reader.schema(spec.schema).parquet(f"{self.folder}/{{{spec.name}.parquet}}")
 
     def snapshot(self) -> DataFrame:
         """The invoice snapshot. Its ``id`` keeps the source's type; operators compare it as text."""

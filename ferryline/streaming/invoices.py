@@ -114,7 +114,7 @@ class TransitionStream:
 
         def firing_from(positions: DataFrame) -> DataFrame:
             later = sightings.join(positions, "entity_id").where("sent_at >= since").drop("since")
-            return keep_transitions(later, self.settings.rules)
+            return materialize(keep_transitions(later, self.settings.rules))
 
         stored_status = "coalesce(previous_status, current_status) AS previous_status"
         due = firing_from(starts.selectExpr("entity_id", stored_status, "target_id", "polled_at AS since"))
@@ -130,8 +130,8 @@ class TransitionStream:
         return reduce(DataFrame.unionByName, passes)
 
     def _fire_until_success(self, due: DataFrame) -> DataFrame:
-        plan = plan_updates(materialize(due), self.destination, self.settings)
-        needed = materialize(_up_to_first(plan, F.col("action") == NOOP))
+        plan = plan_updates(due, self.destination, self.settings)
+        needed = _up_to_first(plan, F.col("action") == NOOP)
         return _up_to_first(send_updates(needed, self.destination, self.settings), F.col("succeeded"))
 
 

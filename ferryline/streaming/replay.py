@@ -9,28 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ferryline.sources.inputs import BYTES_PER_TRIGGER, Inputs
+from ferryline.sources.inputs import Inputs
 from ferryline.sources.schemas import TableSpec
 from ferryline.storage.folders import Folder, shared_folder, unique_name
 
 
 def replay_in_order(
-    inputs: Inputs,
-    spec: TableSpec,
-    time_column: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    max_bytes: int = BYTES_PER_TRIGGER,
+    inputs: Inputs, spec: TableSpec, time_column: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
     """Stream a table to ``start``, whose query must stop once drained, and wait for the end.
 
     The files of a table are in no order. One that is too large for a single trigger is therefore
-    copied into time slices of about ``max_bytes``, which are released one after the other. Rows with
+    copied into time slices of about that size, which are released one after the other. Rows with
     the same time stay together.
     """
     spark = inputs.spark
-    slices = math.ceil(Folder(spark, inputs.path(spec)).size() / max_bytes)
+    slices = math.ceil(Folder(spark, inputs.path(spec)).size() / inputs.bytes_per_trigger)
     if slices <= 1:
-        start(inputs.stream(spec, max_bytes)).awaitTermination()
+        start(inputs.stream(spec)).awaitTermination()
         return
 
     rows, time = inputs.read(spec), F.unix_micros(time_column)

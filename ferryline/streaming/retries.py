@@ -92,14 +92,14 @@ class RetryStream:
             table(WAITING_CHANGES).replace(changes.where("outcome IS NULL"), run.name)
 
     def _open(self, batch: DataFrame) -> DataFrame:
-        """The changes that were waiting and those that are new, all without an outcome."""
+        """The changes that were waiting and those that are new, with payloads but no outcome."""
         waiting = self.workspace.table(WAITING_CHANGES).read()
         known = waiting.select("row_id").union(self.settled().select("row_id"))
         new = not_in(first_arrivals(batch), known, "row_id").select(
             *CHANGE_COLUMNS, F.lit(0).alias("tries"), next_poll("received_at").alias("due_at")
         )
-        return waiting.unionByName(new).selectExpr(
-            "*", "string(NULL) AS outcome", "string(NULL) AS sync_error", "due_at AS settled_at"
+        return with_payloads(waiting.unionByName(new), self.mappings).selectExpr(
+            "*", "string(NULL) AS outcome", "string(NULL) AS sync_error", "timestamp(NULL) AS settled_at"
         )
 
     def _try_until_none_is_due(self, run: Run, changes: DataFrame) -> DataFrame:
@@ -114,22 +114,15 @@ class RetryStream:
         return reduce(DataFrame.unionByName, resting, changes)
 
     def _try_once(self, due: DataFrame) -> DataFrame:
-        payloads = with_payloads(due, self.mappings).withColumnRenamed("due_at", "sent_at")
-        answers = send_changes(payloads, self.destination, self.settings)
-        answer = F.col("outcome")
+        sent = send_changes(due.withColumnRenamed("due_at", "sent_at"), self.destination, self.settings)
+        answers = sent.selectExpr("row_id", "outcome AS answer", "sync_error")
+        answer = F.col("answer")
         tries = F.col("tries") + (answer != SKIPPED).cast("int")
-        outcome = F.when(answer.isin(SUCCESS, SKIPPED), answer).when(
-            tries >= self.settings.max_failures, DEAD
-        )
-        return (
-            due.select(*CHANGE_COLUMNS, "tries")
-            .join(answers, "row_id")
-            .select(
-                *CHANGE_COLUMNS,
-                tries.alias("tries"),
-                shift("sent_at", POLL_INTERVAL).alias("due_at"),
-                outcome.alias("outcome"),
-                "sync_error",
-                F.col("sent_at").alias("settled_at"),
-            )
-        )
+        exhausted = tries >= self.settings.max_failures
+        progress = {
+            "tries": tries,
+            "outcome": F.when(answer.isin(SUCCESS, SKIPPED), answer).when(exhausted, DEAD),
+            "settled_at": F.col("due_at"),
+            "due_at": shift("due_at", POLL_INTERVAL),
+        }
+        return due.drop("sync_error").join(answers, "row_id").withColumns(progress).drop("answer")
