@@ -71,6 +71,7 @@ class Deployment:
             max_failures=self.options.max_failures,
             shards=self.options.shards,
             answer_repeats=self.options.answer_repeats,
+            fold=self.options.fold,
         )
 
     def destination(self) -> Destination:
@@ -218,6 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
     queue.add_argument("--max-failures", type=int, default=SCHEDULED.max_failures)
     queue.add_argument("--shards", type=int, default=SCHEDULED.shards, help="senders per type")
     queue.add_argument("--answer-repeats", action="store_true", help="settle repeated keys too")
+    queue.add_argument("--fold", action="store_true", help="send one item per record")
 
     destination = parser.add_argument_group("destination")
     kind = destination.add_mutually_exclusive_group()

@@ -56,7 +56,8 @@ def json_type(value: Column | str) -> Column:
 
 def as_scalar(value: Column) -> Column:
     """Turn an array or object into a string of compact JSON with sorted keys."""
-    return F.when(json_type(value) == "nested", F.to_json(value).cast("variant")).otherwise(value)
+    text = value.cast("string")
+    return F.when(F.substring(text, 1, 1).isin("[", "{"), text.cast("variant")).otherwise(value)
 
 
 def value_columns(value: Column) -> list[Column]:

@@ -83,7 +83,7 @@ def _widen(templates: DataFrame, min_variants: int, min_fixed_words: int) -> Dat
     Templates are never compared in pairs. Each word gets a hash of its *context*, all the other
     words in their places, and templates that differ only in that word meet under that hash.
     """
-    worded = templates.selectExpr("template", "md5(template) AS template_key", "split(template, ' ') AS words")
+    worded = templates.selectExpr("*", "md5(template) AS template_key", "split(template, ' ') AS words")
     places = (
         worded.selectExpr(
             "template_key",

@@ -17,17 +17,15 @@ _ITEM_COLUMNS = ("object_type", "target_key", "payload", *OLDEST_FIRST)
 _PARTITION_STRIDE = 2**33
 
 
-def assign_batches(
-    items: DataFrame, settings: QueueSettings, apart: Sequence[str] = (), at_most: int | None = None
-) -> DataFrame:
+def assign_batches(items: DataFrame, settings: QueueSettings, apart: Sequence[str] = ()) -> DataFrame:
     """Add ``shard``, ``batch_no`` and ``item_no`` to sendable changes.
 
     Within each object type and shard the changes fill batches oldest first. No batch mixes values
-    of the ``apart`` columns either. ``at_most`` is a bound on the number of changes, if one is known.
+    of the ``apart`` columns either. The ``items`` are read more than once, so they should be stored.
     """
     shard = F.pmod(F.xxhash64("object_type", "target_key"), F.lit(settings.shards)).cast("int")
     group = ["object_type", "shard", *apart]
-    numbered = number_rows(items.withColumn("shard", shard), group, OLDEST_FIRST, at_most)
+    numbered = number_rows(items.withColumn("shard", shard), group, OLDEST_FIRST, at_most=items.count())
     places = {
         "batch_no": F.expr(f"position DIV {settings.batch_size}"),
         "item_no": F.expr(f"CAST(position % {settings.batch_size} AS INT)"),
@@ -35,10 +33,8 @@ def assign_batches(
     return numbered.withColumns(places).drop("position")
 
 
-def build_requests(
-    payloads: DataFrame, settings: QueueSettings, apart: Sequence[str] = (), at_most: int | None = None
-) -> DataFrame:
-    """One update request per batch of the changes that have a ``payload``.
+def build_requests(payloads: DataFrame, settings: QueueSettings, apart: Sequence[str] = ()) -> DataFrame:
+    """One update request per batch of the stored changes that have a ``payload``.
 
     A request has its JSON ``body`` and, in the same order, the ``inputs`` that it carries. Its
     ``batch_id`` is the ``row_id`` of the first of them. Requests that share a ``lane`` must go out
@@ -47,8 +43,7 @@ def build_requests(
     items = payloads.where("payload IS NOT NULL").select(*_ITEM_COLUMNS, *apart)
     in_order = F.sort_array(F.collect_list(F.struct("item_no", "row_id", "target_key", "payload")))
     batch = ["object_type", "shard", *apart, "batch_no"]
-    batched = assign_batches(items, settings, apart, at_most)
-    batches = batched.groupBy(*batch).agg(in_order.alias("items"))
+    batches = assign_batches(items, settings, apart).groupBy(*batch).agg(in_order.alias("items"))
     lane = "object_type, shard" if settings.keep_order else "items[0].row_id"
     return batches.selectExpr(
         "items[0].row_id AS batch_id",

@@ -77,10 +77,10 @@ def _update_field(settings: TransitionSettings, name: str) -> Column:
 def wanted_columns(settings: TransitionSettings) -> dict[str, Column]:
     """The ``property`` that a ``transition`` sets on its ``deal``, and the value ``wanted`` there."""
     won_stage = constant_map(settings.won_stages)[F.expr("deal['pipeline']")]
-    return {
-        "property": _update_field(settings, "property"),
-        "wanted": F.coalesce(_update_field(settings, "value"), won_stage),
-    }
+    name = _update_field(settings, "property")
+    undefined = F.raise_error(F.format_string("no deal update is defined for transition %s", "transition"))
+    value = F.coalesce(_update_field(settings, "value"), won_stage)
+    return {"property": name, "wanted": F.when(name.isNull(), undefined).otherwise(value)}
 
 
 def audit_note(settings: TransitionSettings) -> Column:

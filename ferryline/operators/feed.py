@@ -42,7 +42,8 @@ def judge_arrivals(feed: DataFrame, queue: DataFrame) -> DataFrame:
     """
     checked = feed.withColumn("bad_column", faulty_column(check_json=True))
     firsts = (
-        checked.where("bad_column IS NULL")
+        not_in(checked, queue, "row_id")
+        .where("bad_column IS NULL")
         .groupBy("row_id")
         .agg(F.min_by("arrival_id", F.struct(*ARRIVAL_ORDER)).alias("first_new"))
     )
@@ -56,5 +57,5 @@ def judge_arrivals(feed: DataFrame, queue: DataFrame) -> DataFrame:
         name: F.coalesce(name, F.when(verdict == INSERTED, default))
         for name, default in QUEUE.defaults.items()
     }
-    judged = lookup(checked, not_in(firsts, queue, "row_id"), ["row_id"])
+    judged = lookup(checked, firsts, ["row_id"])
     return judged.withColumns({"verdict": verdict, **defaults}).drop("first_new")

@@ -63,6 +63,12 @@ def typed_properties(changes: DataFrame, mappings: PropertyMappings) -> DataFram
     )
 
 
+def request_item(properties: Column) -> Column:
+    """The JSON that sets ``properties`` at a row's address. Only a business key has ``idProperty``."""
+    identity = F.col("target_key").alias("id"), non_empty("id_property").alias("idProperty")
+    return F.to_json(F.struct(*identity, properties.alias("properties")), {"ignoreNullFields": "true"})
+
+
 def with_payloads(changes: DataFrame, mappings: PropertyMappings) -> DataFrame:
     """Add each change's request item as JSON text in ``payload``, or else a ``skip_reason``."""
     skip_reason = (
@@ -70,17 +76,13 @@ def with_payloads(changes: DataFrame, mappings: PropertyMappings) -> DataFrame:
         .when(~has_properties(), NO_PROPERTIES)
         .when(F.col("target_key").isNull(), NO_IDENTITY)
     )
-    item = F.struct(
-        F.col("target_key").alias("id"),
-        non_empty("id_property").alias("idProperty"),
-        F.transform_values("mapped", lambda _, value: as_scalar(value)).alias("properties"),
-    )
+    item = request_item(F.transform_values("mapped", lambda _, value: as_scalar(value)))
     sendable = is_sendable()
     added = {
         "property_count": property_count(),
         "skip_reason": skip_reason,
         "target_key": F.when(sendable, F.col("target_key")),
         "id_property": F.when(sendable, F.col("id_property")),
-        "payload": F.when(sendable, F.to_json(item)),
+        "payload": F.when(sendable, item),
     }
     return translate(changes, mappings).withColumns(added).drop("mapped")

@@ -91,6 +91,12 @@ def claim(queue: DataFrame, taken: DataFrame, as_of: datetime) -> DataFrame:
     return queue.join(claims, "row_id", "left").withColumns(changes).drop("_claimed_at")
 
 
+def still_claimed(taken: DataFrame, queue: DataFrame, as_of: datetime) -> DataFrame:
+    """The ``taken`` changes whose claim from ``as_of`` has not been released or settled since."""
+    held = (F.col("sync_status") == IN_PROGRESS) & (F.col("sync_attempted_at") == instant(as_of))
+    return taken.join(queue.where(held).select("row_id").distinct(), "row_id", "left_semi")
+
+
 def merge_outcomes(queue: DataFrame, outcomes: DataFrame, as_of: datetime) -> DataFrame:
     """Settle claimed changes by their ``outcome`` and ``sync_error``, one per ``row_id``.
 

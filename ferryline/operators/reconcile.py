@@ -34,12 +34,6 @@ def with_contents(replies: DataFrame) -> DataFrame:
     return with_body.withColumns(contents).drop("_parsed")
 
 
-def with_final_reply(sent: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each recorded batch with the contents of the reply to its last attempt, if it has any."""
-    attempts = replies.select("batch_id", "attempt", "http_status", "body", "error")
-    return sent.join(with_contents(last_per(attempts, ["batch_id"], ["attempt"])), "batch_id", "left")
-
-
 def reply_entries(replies: DataFrame) -> DataFrame:
     """One row per result or error in every reply whose body is a JSON object."""
     lists = F.expr(
@@ -57,7 +51,7 @@ def reply_entries(replies: DataFrame) -> DataFrame:
 
 
 def reconcile(answered: DataFrame, answer_repeats: bool = False) -> DataFrame:
-    """The ``outcome`` and ``sync_error`` of each item, from batches with their replies' contents.
+    """One row per item of batches with their replies' contents, adding ``outcome`` and ``sync_error``.
 
     A broken reply fails its whole batch. Otherwise an item fails if an error names its key, and else
     succeeds if a result does. A reply names keys rather than items, so of several items with one key
@@ -76,20 +70,20 @@ def reconcile(answered: DataFrame, answer_repeats: bool = False) -> DataFrame:
     accepted = answerable & F.array_contains("accepted", key)
     outcome = F.when(broken | refused, FAILED).when(accepted, SUCCESS).otherwise(UNACKNOWLEDGED)
     error = F.when(broken, stored_error("error")).when(refused, stored_error(first_error["message"]))
-    return items.select(
-        "batch_id",
-        "sent_at",
-        "item_no",
-        "item.row_id",
-        outcome.alias("outcome"),
-        error.alias("sync_error"),
-    )
+    return items.select("*", "item.*", outcome.alias("outcome"), error.alias("sync_error"))
+
+
+def reconcile_log(sent: DataFrame, replies: DataFrame) -> DataFrame:
+    """The outcome of each item of the recorded batches, by the reply to its batch's last attempt."""
+    attempts = replies.select("batch_id", "attempt", "http_status", "body", "error")
+    final = with_contents(last_per(attempts, ["batch_id"], ["attempt"]))
+    items = reconcile(sent.join(final, "batch_id", "left"))
+    return items.select("batch_id", "item_no", "row_id", "outcome", "sync_error", "sent_at")
 
 
 def recorded_outcomes(sent: DataFrame, replies: DataFrame) -> DataFrame:
     """One outcome per change in a log of requests and replies: that of the last time it was sent."""
-    items = reconcile(with_final_reply(sent, replies))
-    return last_per(items, ["row_id"], ["sent_at", "batch_id", "item_no"])
+    return last_per(reconcile_log(sent, replies), ["row_id"], ["sent_at", "batch_id", "item_no"])
 
 
 def find_orphan_errors(sent: DataFrame, replies: DataFrame) -> DataFrame:

@@ -46,8 +46,8 @@ def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     An anti join would shuffle all of ``stored``. Narrowing it to the keys in question first is a
     plain scan of one column whenever those are few enough to broadcast.
     """
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    known = lookup(stored.select(key), rows.select(key).distinct(), [key], "left_semi").distinct()
+    return lookup(rows, known, [key], "left_anti")
 
 
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sending changes to a destination in batches."""
+"""Sending changes to a destination in batches, and working out what became of each."""
 
 from __future__ import annotations
 
@@ -6,36 +6,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.delivery.destination import Destination
+from ferryline.functions.addresses import ADDRESS
 from ferryline.operators.batching import build_requests
+from ferryline.operators.mapping import request_item, with_payloads
+from ferryline.operators.queue import OLDEST_FIRST
 from ferryline.operators.reconcile import reconcile, with_contents
+from ferryline.operators.scaling import last_per, lookup
 from ferryline.settings import SKIPPED, QueueSettings
+from ferryline.sources.configuration import PropertyMappings
 from ferryline.sources.schemas import OUTCOMES
+from ferryline.storage.folders import materialize
 
-# What sending needs to know about a change.
-PAYLOAD_COLUMNS = (
-    "row_id",
-    "object_type",
-    "id_property",
-    "target_key",
-    "last_changed_at",
-    "payload",
-    "skip_reason",
-)
+_FOLDED_TOGETHER = (*ADDRESS, "sent_at")
 
 
-def send_changes(payloads: DataFrame, destination: Destination, settings: QueueSettings) -> DataFrame:
-    """Send each change at its ``sent_at``, and return one outcome per change.
+def prepare_payloads(changes: DataFrame, mappings: PropertyMappings) -> DataFrame:
+    """All that sending needs to know about each change. Jobs store this, to parse its JSON once."""
+    return with_payloads(changes, mappings).select(*OLDEST_FIRST, *ADDRESS, "payload", "skip_reason")
 
-    Changes without a payload are not sent; their outcome is SKIPPED. The ``payloads`` are counted
-    and read twice, so they should be stored.
-    """
+
+def send_batches(payloads: DataFrame, destination: Destination, settings: QueueSettings) -> DataFrame:
+    """Send each of the stored ``payloads`` at its ``sent_at``. Returns each request with its reply."""
+    items = materialize(_fold(payloads)) if settings.fold else payloads
     # An id and a business key can be the same text for different records. A reply could not tell
     # them apart, so they travel separately wherever each item needs its own answer.
-    apart = ["sent_at", "id_property"] if settings.answer_repeats else ["sent_at"]
-    requests = build_requests(payloads, settings, apart, at_most=payloads.count())
-    replies = with_contents(destination.update_batches(requests))
-    answered = reconcile(replies, settings.answer_repeats)
-    skipped = payloads.where("skip_reason IS NOT NULL").select(
-        "row_id", "sent_at", F.lit(SKIPPED).alias("outcome")
+    apart = ["sent_at", "id_property"] if settings.answer_repeats or settings.fold else ["sent_at"]
+    return destination.update_batches(build_requests(items, settings, apart))
+
+
+def outcomes_of(payloads: DataFrame, replies: DataFrame, settings: QueueSettings) -> DataFrame:
+    """One outcome per change, from the ``replies`` that :func:`send_batches` got for ``payloads``.
+
+    A change without a payload was not sent; its outcome is SKIPPED.
+    """
+    answered = reconcile(with_contents(replies), settings.answer_repeats)
+    if settings.fold:
+        answered = _unfold(answered, payloads)
+    skipped = payloads.where("payload IS NULL").select("row_id", "sent_at", F.lit(SKIPPED).alias("outcome"))
+    return answered.select(OUTCOMES.schema.names).unionByName(skipped, allowMissingColumns=True)
+
+
+def _fold(payloads: DataFrame) -> DataFrame:
+    """One payload per address with the latest value of each property, under its newest change."""
+    properties = F.from_json("payload", "properties map<string,variant>")["properties"]
+    values = payloads.select(*_FOLDED_TOGETHER, *OLDEST_FIRST, F.explode(properties))
+    return (
+        last_per(values, [*_FOLDED_TOGETHER, "key"], OLDEST_FIRST)
+        .groupBy(*_FOLDED_TOGETHER)
+        .agg(
+            F.max(F.struct(*OLDEST_FIRST)).alias("newest"),
+            F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("latest"),
+        )
+        .select(*_FOLDED_TOGETHER, "newest.*", request_item(F.col("latest")).alias("payload"))
+    )
+
+
+def _unfold(answered: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Give every change the outcome of the item it was folded into. The newest keeps the ``item_no``."""
+    answers = answered.selectExpr(
+        *_FOLDED_TOGETHER, "row_id AS newest", "batch_id", "item_no", "outcome", "sync_error"
     )
-    return OUTCOMES.enforce(answered.unionByName(skipped, allowMissingColumns=True))
+    changes = payloads.where("payload IS NOT NULL").select("row_id", *_FOLDED_TOGETHER)
+    own_item_no = F.expr("IF(row_id = newest, item_no, NULL)")
+    return lookup(changes, answers, _FOLDED_TOGETHER).withColumn("item_no", own_item_no)

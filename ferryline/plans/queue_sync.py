@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from ferryline.delivery.destination import Destination
 from ferryline.functions.times import instant, wait_until
-from ferryline.operators.mapping import with_payloads
 from ferryline.operators.queue import (
     RUN_COUNTERS,
     claim,
@@ -20,9 +19,10 @@ from ferryline.operators.queue import (
     is_due,
     merge_outcomes,
     select_due,
+    still_claimed,
 )
 from ferryline.operators.reconcile import recorded_outcomes
-from ferryline.operators.sending import PAYLOAD_COLUMNS, send_changes
+from ferryline.operators.sending import outcomes_of, prepare_payloads, send_batches
 from ferryline.settings import FAILED, IN_PROGRESS, POLL_INTERVAL, SCHEDULED, SUCCESS, QueueSettings
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.sources.schemas import OUTCOMES
@@ -43,31 +43,36 @@ def sync_queue(
     goes on after the last finished step, so it sends no settled batch again and counts no failure
     twice. Only the dates that hold taken changes are rewritten, and nothing at all if none is due.
     """
-    claiming = run.child("claim")
-    since = settings.cutoff(run.as_of)
-    if not queue.has(claiming.name) and queue.read(since).where(is_due(run.as_of, settings)).isEmpty():
-        return run.report(dict.fromkeys(RUN_COUNTERS, 0), OUTCOMES.empty(run.folder.spark))
+    claiming, since = run.child("claim"), settings.cutoff(run.as_of)
+    resumed = queue.has(claiming.name)
+    if not resumed and queue.read(since).where(is_due(run.as_of, settings)).isEmpty():
+        return run.report(dict.fromkeys(RUN_COUNTERS, 0), OUTCOMES.empty(run.spark))
 
     def take() -> DataFrame:
-        due = select_due(queue.read(since), run.as_of, settings)
-        return with_payloads(due, mappings).select(*PAYLOAD_COLUMNS)
+        return prepare_payloads(select_due(queue.read(since), run.as_of, settings), mappings)
 
     with queue.writer(run.name):
         taken = claiming.based_on(queue).stage("taken", take)
         dates = queue.dates_of(taken)
         queue.update(lambda rows: claim(rows, taken, run.as_of), claiming.name, dates)
-        run.stage("skipped", lambda: taken.where("skip_reason IS NOT NULL").drop("payload"))
-        outcomes = deliver(run, taken, destination, settings)
+        run.stage("skipped", lambda: taken.where("payload IS NULL").drop("payload"))
+        held = still_claimed(taken, queue.read(since), run.as_of) if resumed else taken
+        outcomes = deliver(run, held, destination, settings)
         queue.update(lambda rows: merge_outcomes(rows, outcomes, run.as_of), run.name, dates)
     return run.report(count_outcomes(outcomes).first().asDict(), outcomes)
 
 
-def deliver(
-    run: Run, payloads: DataFrame, destination: Destination, settings: QueueSettings
-) -> DataFrame:
+def send(run: Run, payloads: DataFrame, destination: Destination, settings: QueueSettings) -> DataFrame:
+    """Send ``payloads`` once per run, and return the stored requests with their replies."""
+    stamped = payloads.withColumn("sent_at", instant(run.as_of))
+    return run.stage("replies", lambda: send_batches(stamped, destination, settings))
+
+
+def deliver(run: Run, payloads: DataFrame, destination: Destination, settings: QueueSettings) -> DataFrame:
     """Send ``payloads`` once per run, and return their stored outcomes."""
+    replies = send(run, payloads, destination, settings)
     stamped = payloads.withColumn("sent_at", instant(run.as_of))
-    return run.stage("outcomes", lambda: send_changes(stamped, destination, settings))
+    return run.stage("outcomes", lambda: outcomes_of(stamped, replies, settings))
 
 
 def claim_due(run: Run, queue: StoredTable, settings: QueueSettings = SCHEDULED) -> RunReport:
@@ -125,5 +130,5 @@ def drain_queue(
             break
         totals.update({name: report.counters[name] for name in RUN_COUNTERS})
         outcomes.append(report.rows)
-    rows = reduce(DataFrame.unionByName, outcomes, OUTCOMES.empty(run.folder.spark))
+    rows = reduce(DataFrame.unionByName, outcomes, OUTCOMES.empty(run.spark))
     return run.report({"runs": len(outcomes), **totals}, rows)

@@ -2,44 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.delivery.api import batch_update_call
-from ferryline.delivery.policies import RequestBudget, RetryPolicy, VirtualClock
+from ferryline.delivery.destination import Destination
+from ferryline.delivery.policies import Clock, RequestBudget, RetryPolicy, VirtualClock
 from ferryline.delivery.sender import Sender
-from ferryline.delivery.transports import accept_all, play_back
-from ferryline.functions.times import instant
-from ferryline.operators.batching import build_requests
-from ferryline.operators.mapping import with_payloads
-from ferryline.operators.queue import backlog
-from ferryline.operators.reconcile import (
-    find_orphan_errors,
-    reconcile,
-    reply_entries,
-    with_contents,
-    with_final_reply,
-)
+from ferryline.delivery.transports import Transport, accept_all, play_back
+from ferryline.operators.reconcile import find_orphan_errors, reconcile_log, reply_entries, with_contents
+from ferryline.plans.queue_sync import send
 from ferryline.queries import EXPORT_TIME
 from ferryline.queries.rehearsal import Rehearsal
 from ferryline.settings import BACKLOG
 from ferryline.sources.inputs import Inputs
-from ferryline.sources.schemas import BATCH_REPLIES, QUEUE, SENT_BATCHES
+from ferryline.sources.schemas import BATCH_REPLIES, SENT_BATCHES
 
 
-def batch_sink(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def batch_sink(
+    spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME, destination: Destination | None = None
+) -> DataFrame:
     """Deliver the backlog, one request per batch, and store the replies. Returns one per request."""
     export = Rehearsal(spark, folder)
-    run, destination = export.workspace.run("send_backlog", as_of), export.destination()
-    payloads = with_payloads(backlog(export.read(QUEUE)), export.mappings())
-
-    def send() -> DataFrame:
-        requests = build_requests(payloads, BACKLOG).withColumn("sent_at", instant(as_of))
-        return destination.update_batches(requests)
-
-    return with_contents(run.stage("replies", send)).selectExpr(
+    run = export.workspace.run("send_backlog", as_of)
+    replies = send(run, export.backlog_payloads(run), destination or export.destination(), BACKLOG)
+    return with_contents(replies).selectExpr(
         "object_type",
         "batch_no",
         "size(accepted) AS accepted",
@@ -49,15 +39,26 @@ def batch_sink(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME)
     )
 
 
-def throttled_sink(spark: SparkSession, folder: str, budget: RequestBudget = RequestBudget()) -> DataFrame:
+def throttled_sink(
+    spark: SparkSession,
+    folder: str,
+    budget: RequestBudget = RequestBudget(),
+    transport: Transport = accept_all,
+    clock: Callable[[], Clock] = VirtualClock,
+) -> DataFrame:
     """When each recorded batch would go out if all were ready at once and shared one budget."""
     batches = Inputs(spark, folder).read(SENT_BATCHES).withColumn("item_count", F.size("inputs"))
-    sender = Sender(accept_all, budget, clock=VirtualClock)
-    replies = sender.send(_as_requests(batches), lane="batch_id")
+    replies = Sender(transport, budget, clock=clock).send(_as_requests(batches), lane="batch_id")
     return replies.select("batch_id", "item_count", "start_second")
 
 
-def retrying_sink(spark: SparkSession, folder: str, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
+def retrying_sink(
+    spark: SparkSession,
+    folder: str,
+    retry: RetryPolicy = RetryPolicy(),
+    transport: Transport = play_back,
+    clock: Callable[[], Clock] = VirtualClock,
+) -> DataFrame:
     """How often a retry policy tries each recorded batch, and how long it waits, given its replies."""
     export = Inputs(spark, folder)
     recorded = (
@@ -67,16 +68,11 @@ def retrying_sink(spark: SparkSession, folder: str, retry: RetryPolicy = RetryPo
         .agg(F.collect_set(F.struct("attempt", "http_status", "retry_after")).alias("recorded"))
     )
     batches = export.read(SENT_BATCHES).join(recorded, "batch_id", "left")
-    sender = Sender(play_back, budget=None, retry=retry, clock=VirtualClock)
+    sender = Sender(transport, budget=None, retry=retry, clock=clock)
     replies = sender.send(_as_requests(batches), lane="batch_id")
     return replies.select("batch_id", "attempts", "http_status", "waited_seconds", "outcome")
 
 
-def _as_requests(batches: DataFrame) -> DataFrame:
-    """Recorded batches as calls. The log does not keep their bodies."""
-    return batches.drop("sent_at", "inputs").withColumns(batch_update_call(body=None))
-
-
 def explode_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The recorded replies flattened to one row per acknowledged or refused item."""
     return reply_entries(Inputs(spark, folder).read(BATCH_REPLIES))
@@ -85,11 +81,15 @@ def explode_responses(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every item of the recorded batches, by its batch's last reply."""
     export = Inputs(spark, folder)
-    answered = with_final_reply(export.read(SENT_BATCHES), export.read(BATCH_REPLIES))
-    return reconcile(answered).drop("sent_at")
+    return reconcile_log(export.read(SENT_BATCHES), export.read(BATCH_REPLIES)).drop("sent_at")
 
 
 def orphan_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The destination's errors that cannot be traced to any change that was sent."""
     export = Inputs(spark, folder)
     return find_orphan_errors(export.read(SENT_BATCHES), export.read(BATCH_REPLIES))
+
+
+def _as_requests(batches: DataFrame) -> DataFrame:
+    """Recorded batches as calls. The log does not keep their bodies."""
+    return batches.drop("sent_at", "inputs").withColumns(batch_update_call(body=None))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferryline.delivery.destination import Destination
 from ferryline.operators.deals import SEND, plan_updates, search_deals
 from ferryline.operators.state import distinct_invoices
 from ferryline.operators.transitions import TRANSITION_COLUMNS, find_transitions, with_text_ids
@@ -29,24 +30,24 @@ def detect_transitions(
     return transitions.orderBy("id").select(*TRANSITION_COLUMNS)
 
 
-def remote_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def remote_key_lookup(spark: SparkSession, folder: str, destination: Destination | None = None) -> DataFrame:
     """Search the destination for the deal of every invoice in the snapshot."""
     export = Rehearsal(spark, folder)
     keys = with_text_ids(export.snapshot()).selectExpr("id AS key").where("key != ''").distinct()
-    found = search_deals(keys, export.destination(), TransitionSettings())
+    found = search_deals(keys, destination or export.destination(), TransitionSettings())
     return keys.join(found, "key", "left").selectExpr(
         "key AS job_key", "target_id", "zeroifnull(hit_count) AS hit_count"
     )
 
 
 def remote_record_fetch(
-    spark: SparkSession, folder: str, properties: Sequence[str] = ("pipeline", "dealstage", "status_code")
+    spark: SparkSession, folder: str, destination: Destination | None = None
 ) -> DataFrame:
-    """Read every deal that the state points at from the destination."""
+    """Read the stage and install properties of every deal that the state points at."""
     export = Rehearsal(spark, folder)
     ids = export.read(STATE).select("target_id").where("target_id != ''").distinct()
-    deal = F.col("record")
-    return export.destination().read(DEALS, properties, ids).select(
+    properties, deal = ("pipeline", "dealstage", "status_code"), F.col("record")
+    return (destination or export.destination()).read(DEALS, properties, ids).select(
         "target_id",
         deal.isNotNull().alias("found"),
         *(deal[name].alias(name) for name in properties),
@@ -64,15 +65,17 @@ def classify_transitions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def record_sink(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def record_sink(
+    spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME, destination: Destination | None = None
+) -> DataFrame:
     """Send the deal updates that the transitions need. Returns each one and its stored answer."""
     export = Rehearsal(spark, folder)
     run, settings = export.workspace.run("send_deal_updates", as_of), export.transition_settings()
     transitions = run.stage(
         "transitions", lambda: find_transitions(export.snapshot(), export.read(STATE), settings.rules)
     )
-    sent = jobs.deliver(run, transitions, export.destination(), settings).where(F.col("action") == SEND)
-    return sent.selectExpr(
+    outcomes = jobs.deliver(run, transitions, destination or export.destination(), settings)
+    return outcomes.where(F.col("action") == SEND).selectExpr(
         "entity_id", "target_id", "property", "wanted AS new_value", "audit_note", "succeeded AS accepted"
     )
 

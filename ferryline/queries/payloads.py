@@ -19,6 +19,7 @@ from ferryline.queries.rehearsal import Rehearsal
 from ferryline.settings import BACKLOG
 from ferryline.sources.inputs import Inputs
 from ferryline.sources.schemas import QUEUE, RECORDS
+from ferryline.storage.folders import materialize
 
 
 def map_properties(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,8 +39,8 @@ def build_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def batch_requests(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Cut the backlog into ordered requests and store them. Returns each one with its JSON body."""
     export = Rehearsal(spark, folder)
-    payloads = with_payloads(backlog(export.read(QUEUE)), export.mappings())
     run = export.workspace.run("plan_requests", as_of)
+    payloads = export.backlog_payloads(run)
     return run.stage("requests", lambda: build_requests(payloads, BACKLOG)).selectExpr(
         "object_type",
         "batch_no",
@@ -54,7 +55,7 @@ def sharded_batches(spark: SparkSession, folder: str, shards: int = 16) -> DataF
     """Share the backlog out among parallel senders, with each record's changes still in order."""
     export = Inputs(spark, folder)
     sendable = translate(backlog(export.read(QUEUE)), export.mappings()).where(is_sendable())
-    items = sendable.select("row_id", "object_type", "target_key", "last_changed_at")
+    items = materialize(sendable.select("row_id", "object_type", "target_key", "last_changed_at"))
     return assign_batches(items, replace(BACKLOG, shards=shards)).select(
         "row_id", "object_type", "target_key", "shard", "batch_no", "item_no"
     )

@@ -8,13 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryline.operators.mapping import with_payloads
-from ferryline.operators.queue import backlog, count_outcomes, rank_due
-from ferryline.operators.sending import PAYLOAD_COLUMNS
+from ferryline.operators.queue import count_outcomes, rank_due
 from ferryline.plans.queue_sync import claim_due, deliver, drain_queue, settle_from_replies, sync_queue
 from ferryline.queries import EXPORT_TIME
 from ferryline.queries.rehearsal import Rehearsal, no_wait, sync_states
-from ferryline.settings import BACKLOG, SCHEDULED, QueueSettings
+from ferryline.settings import BACKLOG, FOLDED_BACKLOG, SCHEDULED, QueueSettings
 from ferryline.sources.inputs import Inputs
 from ferryline.sources.schemas import BATCH_REPLIES, QUEUE, SENT_BATCHES
 
@@ -65,13 +63,16 @@ def queue_sync_backlog(
     return sync_states(queue).join(outcomes.select("row_id", "outcome"), "row_id", "left")
 
 
+def folded_queue_sync(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+    """A catch-up run that sends one item per record, so that a busy record cannot hold it up."""
+    return queue_sync_backlog(spark, folder, as_of, FOLDED_BACKLOG)
+
+
 def queue_run_stats(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Send the whole backlog, and return the run's counters and duration as one row."""
     export = Rehearsal(spark, folder)
     run = export.workspace.run("catch_up", as_of)
-    payloads = with_payloads(backlog(export.read(QUEUE)), export.mappings())
-    taken = run.stage("taken", lambda: payloads.select(*PAYLOAD_COLUMNS))
-    outcomes = deliver(run, taken, export.destination(), BACKLOG)
+    outcomes = deliver(run, export.backlog_payloads(run), export.destination(), BACKLOG)
     return count_outcomes(outcomes).withColumn("duration_ms", F.lit(run.duration_ms()).cast("long"))
 
 

@@ -8,9 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ferryline.delivery.mirror import MirrorDestination
-from ferryline.operators.queue import distinct_changes
+from ferryline.operators.queue import backlog, distinct_changes
+from ferryline.operators.sending import prepare_payloads
 from ferryline.sources.inputs import Inputs
-from ferryline.sources.schemas import RECORDS, TableSpec
+from ferryline.sources.schemas import QUEUE, RECORDS, TableSpec
+from ferryline.storage.runs import Run
 from ferryline.storage.tables import StoredTable
 from ferryline.storage.workspace import Workspace
 
@@ -26,6 +28,10 @@ class Rehearsal(Inputs):
         """A stored table that starts out with the export's rows."""
         return self.workspace.table(spec, initial=self.read(spec))
 
+    def backlog_payloads(self, run: Run) -> DataFrame:
+        """The payloads of every eligible change, stored as a step of ``run``."""
+        return run.stage("taken", lambda: prepare_payloads(backlog(self.read(QUEUE)), self.mappings()))
+
     def destination(self) -> MirrorDestination:
         return MirrorDestination(self.read(RECORDS))
 

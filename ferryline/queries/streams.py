@@ -26,7 +26,10 @@ _AFTER_EVERY_POLL = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 
 def stream_queue_sync(
-    spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME, bytes_per_trigger: int = BYTES_PER_TRIGGER
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = EXPORT_TIME,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Send and settle the queue's changes as a stream, with the clock held at ``as_of``."""
     export = Rehearsal(spark, folder, bytes_per_trigger)
@@ -69,7 +72,10 @@ def stream_transitions(
 
 
 def stream_snapshot_upsert(
-    spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME, bytes_per_trigger: int = BYTES_PER_TRIGGER
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = EXPORT_TIME,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Bring the snapshot taken at ``as_of`` up to date from the stream of polls."""
     export = Rehearsal(spark, folder, bytes_per_trigger)

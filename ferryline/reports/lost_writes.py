@@ -17,6 +17,7 @@ from ferryline.operators.records import record_per_address
 from ferryline.operators.scaling import last_per, lookup, running_max, with_computed
 from ferryline.settings import SCHEDULED, SUCCESS, QueueSettings
 from ferryline.sources.configuration import PropertyMappings
+from ferryline.storage.folders import materialize
 
 
 def _synced(queue: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def overwrites(queue: DataFrame, mappings: PropertyMappings) -> DataFrame:
     group, order = [*ADDRESS, "property"], ["sync_succeeded_at", *OLDEST_FIRST]
     writes = explode_properties(arrived, mappings).where("target_key IS NOT NULL")
     return (
-        running_max(writes.select(*group, *order), group, order, "last_changed_at", "newest")
+        running_max(materialize(writes.select(*group, *order)), group, order, "last_changed_at", "newest")
         .where("newest > last_changed_at")
         .selectExpr("row_id", "property", "object_type", "target_key", "newest AS newest_overwritten_at")
     )

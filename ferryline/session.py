@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     # Polls and triggers build the same many small plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike the default type, this one has statistics, so the look-back filter can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

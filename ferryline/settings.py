@@ -47,6 +47,8 @@ class QueueSettings:
             overtakes an older one. Without it, any worker may send any request.
         answer_repeats: Settle every item of a key that a request repeats. Without it, only the last
             such item is settled and the earlier ones stay claimed.
+        fold: Send all changes to a record as one item, with the latest value of each property, and
+            settle them together. A very busy record then costs no more requests than a quiet one.
     """
 
     window: timedelta | None = timedelta(minutes=10)
@@ -56,6 +58,7 @@ class QueueSettings:
     shards: int = 1
     keep_order: bool = True
     answer_repeats: bool = False
+    fold: bool = False
 
     def __post_init__(self) -> None:
         require_positive(
@@ -70,8 +73,15 @@ class QueueSettings:
         return None if self.window is None else as_of - self.window
 
 
+# The run at every poll: a bounded number of recent changes, in order.
 SCHEDULED = QueueSettings()
+
+# Catch-up runs from many workers at once. Only folding also rules out that a record's changes
+# overtake each other, since each record then gets a single write.
 BACKLOG = QueueSettings(window=None, max_rows=None, keep_order=False)
+FOLDED_BACKLOG = QueueSettings(window=None, max_rows=None, keep_order=False, fold=True)
+
+# Streams: every change gets its own answer, so that it does not matter where a trigger ends.
 CONTINUOUS = QueueSettings(window=None, max_rows=None, shards=16, answer_repeats=True)
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ferryline.storage.folders import Folder, unique_name
@@ -43,6 +43,10 @@ class Run:
     def folder(self) -> Folder:
         return self.root / self.name
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.root.spark
+
     def child(self, name: str, as_of: datetime | None = None) -> Run:
         """A run within this one, with steps of its own."""
         return Run(self.root, f"{self.name}/{name}", as_of or self.as_of)
@@ -74,7 +78,7 @@ class Run:
             return {"folder": name, "schema": rows.schema.jsonValue()}
 
         staged = self.remember(step, write)
-        reader = self.root.spark.read.schema(StructType.fromJson(staged["schema"]))
+        reader = self.spark.read.schema(StructType.fromJson(staged["schema"]))
         return reader.parquet((self.folder / staged["folder"]).path)
 
     def duration_ms(self) -> int:

@@ -21,6 +21,10 @@ from ferryline.storage.folders import Folder, unique_name
 
 LEASE = timedelta(hours=1)
 REMEMBERED_LABELS = 2000
+
+# Each append adds a folder. A date that has this many is merged into one by the next write.
+MAX_FOLDERS_PER_DATE = 48
+
 _UNDATED = "all"
 
 
@@ -94,7 +98,11 @@ class StoredTable:
         base = self._current()
         if label in base.versions_by_label:
             return
-        stale = [date for date in base.folders_by_date if dates is None or date in dates]
+        stale = [
+            date
+            for date, names in base.folders_by_date.items()
+            if dates is None or date in dates or len(names) >= MAX_FOLDERS_PER_DATE
+        ]
         folders = {date: names for date, names in base.folders_by_date.items() if date not in stale}
         for date, name in self._write(change(self._rows(base, stale))).items():
             folders[date] = [*folders.get(date, []), name]

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.delivery.destination import Destination
-from ferryline.operators.mapping import with_payloads
 from ferryline.operators.queue import claim, count_outcomes, distinct_changes, is_due, merge_outcomes
 from ferryline.operators.scaling import not_in
-from ferryline.operators.sending import PAYLOAD_COLUMNS
+from ferryline.operators.sending import prepare_payloads
 from ferryline.plans.queue_sync import deliver
 from ferryline.settings import CONTINUOUS, QueueSettings
 from ferryline.sources.configuration import PropertyMappings
@@ -51,7 +50,7 @@ class QueueStream:
         with queue.writer(run.name):
             arrived = run.stage("arrived", lambda: not_in(distinct_changes(batch), queue.read(), "row_id"))
             due = arrived.where(is_due(run.as_of, self.settings))
-            taken = run.stage("taken", lambda: with_payloads(due, self.mappings).select(*PAYLOAD_COLUMNS))
+            taken = run.stage("taken", lambda: prepare_payloads(due, self.mappings))
             outcomes = deliver(run, taken, self.destination, self.settings)
             queue.append(merge_outcomes(claim(arrived, taken, run.as_of), outcomes, run.as_of), run.name)
         run.report(count_outcomes(outcomes).first().asDict())

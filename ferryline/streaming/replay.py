@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,13 +30,18 @@ def replay_in_order(
         start(inputs.stream(spec)).awaitTermination()
         return
 
-    rows, time = inputs.read(spec), F.unix_micros(time_column)
-    shares = [number / slices for number in range(1, slices)]
-    bounds = rows.select(F.percentile_approx(time, shares)).first()[0] or [0]
-    slice_no = F.size(F.filter(F.lit(bounds), lambda bound: bound < time))
+    rows = inputs.read(spec).withColumn("_time", F.col(time_column).cast("double"))
+    bounds = rows.approxQuantile("_time", [number / slices for number in range(1, slices)], 0.1 / slices)
+    splits = [-math.inf, *sorted(set(bounds or [0.0])), math.inf]
     folder = shared_folder(spark) / unique_name()
-    sliced = rows.withColumn("slice", F.format_string("%09d", slice_no)).hint("rebalance", "slice")
-    sliced.write.partitionBy("slice").parquet(folder.path)
+    (
+        Bucketizer(splits=splits, inputCol="_time", outputCol="_bucket")
+        .transform(rows)
+        .selectExpr(*spec.schema.names, "format_string('%09d', int(_bucket)) AS slice")
+        .hint("rebalance", "slice")
+        .write.partitionBy("slice")
+        .parquet(folder.path)
+    )
 
     for name in folder.names("slice=*"):
         if not folder.move(name, name.replace("slice=", "released-")):

@@ -16,7 +16,7 @@ from ferryline.functions.times import instant, next_poll, shift
 from ferryline.operators.feed import first_arrivals
 from ferryline.operators.mapping import with_payloads
 from ferryline.operators.scaling import not_in
-from ferryline.operators.sending import send_changes
+from ferryline.operators.sending import outcomes_of, send_batches
 from ferryline.settings import CONTINUOUS, DEAD, POLL_INTERVAL, SKIPPED, SUCCESS, QueueSettings
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.sources.schemas import (
@@ -114,8 +114,11 @@ class RetryStream:
         return reduce(DataFrame.unionByName, resting, changes)
 
     def _try_once(self, due: DataFrame) -> DataFrame:
-        sent = send_changes(due.withColumnRenamed("due_at", "sent_at"), self.destination, self.settings)
-        answers = sent.selectExpr("row_id", "outcome AS answer", "sync_error")
+        payloads = due.withColumnRenamed("due_at", "sent_at")
+        replies = send_batches(payloads, self.destination, self.settings)
+        answers = outcomes_of(payloads, replies, self.settings).selectExpr(
+            "row_id", "outcome AS answer", "sync_error"
+        )
         answer = F.col("answer")
         tries = F.col("tries") + (answer != SKIPPED).cast("int")
         exhausted = tries >= self.settings.max_failures

@@ -15,7 +15,7 @@ TYPES = ["contacts"] * 6 + ["companies", "deals", "Contacts", ""]
 KEYS = ["1", "2", "9", "10", "0", " ", "é", "a@x.example", *map(str, range(20, 50))]
 KEY_PROPERTIES = [None, "", "email", "email", "phone"]
 STATUSES = ["PENDING"] * 4 + ["FAILED", "SUCCESS", "IN_PROGRESS"] * 2 + ["pending", "FAILED "]
-VALUES = ["1200", "12e2", '"1200"', "0", "-0.5", "false", '"false"', '""', "null", r'"é\n"', "[]"]
+VALUES = ["1200", "12e2", '"1200"', "0", "-0.5", "false", '"false"', '""', "null", json.dumps("é\n"), "[]"]
 NESTED = ['{"b": [1, "é"], "a": null}', r'"{\"a\":null,\"b\":[1,\"é\"]}"']
 NOT_OBJECTS = ["", "null", "17", '[{"src_mail": 1}]', '{"src_mail": "cut', r'"{\"src_mail\":1}"']
 INVOICES = ["", "JOB-007", "7", *(f"JOB-{number}" for number in range(1, 70))]

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from ferryline.operators import scaling
 from ferryline.session import session_builder
 from ferryline.storage.folders import Folder
 from ferryline.storage.workspace import Workspace
@@ -18,7 +19,8 @@ def spark(tmp_path_factory):
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     session = (
         session_builder("ferryline-tests")
-        .master("local[*]")
+        # A task gets a second attempt, as it would on a cluster.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
@@ -60,8 +62,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_partitions(configure):
+def many_partitions(configure, monkeypatch):
     """Keeps small inputs spread over several partitions, as large ones would be."""
+    monkeypatch.setattr(scaling, "MAX_WINDOW_ROWS", 0)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

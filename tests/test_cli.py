@@ -33,7 +33,7 @@ def command(spark, workspace, export, capsys):
     return run
 
 
-def test_a_cycle_reports_each_job_and_a_restart_does_only_what_is_left(command, workspace, export, monkeypatch):
+def test_a_restarted_cycle_runs_only_the_jobs_that_did_not_finish(command, workspace, export, monkeypatch):
     assert command("create-tables")["created"] == ["change_queue", "dead_letters", "invoice_state"]
     assert command("create-tables")["created"] == []
 
@@ -47,7 +47,8 @@ def test_a_cycle_reports_each_job_and_a_restart_does_only_what_is_left(command,
     assert second["status"] == "ok"
     assert second["jobs"]["transition_sync"] == first["transition_sync"]
 
-    remaining = run_sql(export, with_terms("FROM synced_queue WHERE sync_status <> 'FAILED' OR retry_count < 5"))
+    not_exhausted = "FROM synced_queue WHERE sync_status <> 'FAILED' OR retry_count < 5"
+    remaining = run_sql(export, with_terms(not_exhausted))
     assert comparable(sync_states(workspace.table(QUEUE)).toArrow()) == comparable(remaining)
     state = workspace.table(STATE).read().distinct().toArrow()
     assert comparable(state) == comparable(run_sql(export, expected_sql("transition_sync")))
@@ -62,7 +63,8 @@ def test_settings_and_a_mappings_file_reach_the_run(command, tmp_path):
     mappings = tmp_path / "mappings.json"
     mappings.write_text("{}")
     command("create-tables")
-    report = command("sync-queue", "--mirror", "--window-minutes", "none", "--max-rows", "7", "--mappings", str(mappings))
+    options = ["--window-minutes", "none", "--max-rows", "7", "--mappings", str(mappings)]
+    report = command("sync-queue", "--mirror", *options)
     assert (report["fetched"], report["skipped"]) == (7, 7)
 
 

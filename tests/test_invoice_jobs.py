@@ -3,8 +3,13 @@
 import pytest
 
 from ferryline.delivery.mirror import MirrorDestination
-from ferryline.operators.deals import resolve_deal_ids, search_deals
-from ferryline.plans.transition_sync import advance_from_replies, fill_deal_cache, seed_state, sync_transitions
+from ferryline.operators.deals import plan_updates, resolve_deal_ids, search_deals
+from ferryline.plans.transition_sync import (
+    advance_from_replies,
+    fill_deal_cache,
+    seed_state,
+    sync_transitions,
+)
 from ferryline.queries.invoice_runs import detect_transitions
 from ferryline.settings import DealUpdate, TransitionRule, TransitionSettings
 from ferryline.sources.schemas import DEAL_REPLIES, RECORDS, SNAPSHOT, STATE
@@ -35,8 +40,8 @@ def test_a_run_searches_reads_and_writes_only_what_it_must(spark, workspace, sta
         "6": {"pipeline": "sales"},
     }
     crm = StubCrm(tmp_path, deals, faults={"GET deals/5": 500, "PATCH deals/6": 400})
-    quotes = {"searched": "", "cached": "2/b c", "done": "3", "unmapped": "4", "unread": "5", "refused": "6", "lost": None}
-    state = state_of(*(tracked(name, "QO", cached) for name, cached in quotes.items()), tracked("blind", "WO", "5"))
+    quotes = dict(searched="", cached="2/b c", done="3", unmapped="4", unread="5", refused="6", lost=None)
+    state = state_of(*(tracked(name, "QO", quotes[name]) for name in quotes), tracked("blind", "WO", "5"))
     snapshot = snapshot_of(spark, *((name, "WO") for name in quotes), ("blind", "IN"), ("new", "WO"))
 
     for _ in range(2):
@@ -53,12 +58,16 @@ def test_a_run_searches_reads_and_writes_only_what_it_must(spark, workspace, sta
         "blind": ("IN", "5", INSTALL_NOTE, None),
         "new": ("WO", None, None, None),
     }
-    expected = dict(seeded=1, state_rows=9, transitions_detected=8, qo_to_wo=3, wo_to_in=1, successes=4, failures=4)
+    expected = dict(
+        seeded=1, state_rows=9, transitions_detected=8, qo_to_wo=3, wo_to_in=1, successes=4, failures=4
+    )
     assert expected.items() < report.counters.items()
 
     ((_, search),) = crm.requests("POST")
     assert search == {
-        "filterGroups": [{"filters": [{"propertyName": "job_key", "operator": "IN", "values": ["lost", "searched"]}]}],
+        "filterGroups": [
+            {"filters": [{"propertyName": "job_key", "operator": "IN", "values": ["lost", "searched"]}]}
+        ],
         "properties": ["job_key"],
         "limit": 100,
     }
@@ -76,7 +85,8 @@ def test_a_search_follows_pages_and_a_failed_one_marks_only_its_keys(spark, tmp_
     crm = StubCrm(tmp_path, {str(number): {"job_key": "a"} for number in range(250)}, faults={'"d"': 429})
     keys = spark.createDataFrame([(key,) for key in "abcda"], "key string")
     found = search_deals(keys, crm.destination(), TransitionSettings(keys_per_search=2))
-    assert by_key(found.selectExpr("*", "error IS NOT NULL AS failed"), "key", "target_id", "hit_count", "failed") == {
+    flagged = found.selectExpr("*", "error IS NOT NULL AS failed")
+    assert by_key(flagged, "key", "target_id", "hit_count", "failed") == {
         "a": ("99", 250, False),
         "c": (None, 0, True),
         "d": (None, 0, True),
@@ -103,10 +113,11 @@ def test_one_deal_gets_its_updates_in_order_of_the_invoices(spark, workspace, st
 def test_failed_transitions_are_retried_at_later_polls_across_stops(spark, workspace, state_of, with_stops):
     locks = {"free": None, "brief": minutes(5), "long": minutes(60)}
     deals = [deal(f"deal {name}", job_key=name, locked_until=until) for name, until in locks.items()]
-    mirror, state = MirrorDestination(frame(spark, RECORDS, deals)), state_of(*(tracked(name, "QO") for name in locks))
+    run, mirror = workspace.run("sync", NOW), MirrorDestination(frame(spark, RECORDS, deals))
+    state = state_of(*(tracked(name, "QO") for name in locks))
     snapshot = snapshot_of(spark, *((name, "WO") for name in locks), ("new", "QO"))
 
-    report = with_stops(lambda: sync_transitions(workspace.run("sync", NOW), state, snapshot, mirror, SETTINGS, polls=3))
+    report = with_stops(lambda: sync_transitions(run, state, snapshot, mirror, SETTINGS, polls=3))
 
     assert by_key(report.rows, "entity_id", "tries") == {"free": 1, "brief": 2, "long": 3}
     assert by_key(state.read(), "id", "last_known_status", "last_updated_at", "target_id") == {
@@ -120,7 +131,8 @@ def test_failed_transitions_are_retried_at_later_polls_across_stops(spark, works
 def test_a_restart_between_polls_does_not_repeat_a_successful_update(spark, workspace, state_of, tmp_path):
     crm = StubCrm(tmp_path, {"1": {}})
     state = state_of(tracked("a", "WO", "1"), tracked("b", "WO", "gone"))
-    job = (workspace.run("sync", NOW), state, snapshot_of(spark, ("a", "IN"), ("b", "IN")), crm.destination(), SETTINGS)
+    snapshot = snapshot_of(spark, ("a", "IN"), ("b", "IN"))
+    job = (workspace.run("sync", NOW), state, snapshot, crm.destination(), SETTINGS)
 
     def stop_before_the_second_poll(poll_at):
         if poll_at > NOW:
@@ -153,8 +165,16 @@ def test_rules_without_an_update_or_without_a_change_are_refused():
         TransitionSettings(rules=[TransitionRule("QO_TO_WO", "QO", "QO")])
 
 
+def test_a_transition_with_an_unknown_label_is_refused(spark):
+    unknown = spark.createDataFrame([("a", "XX_TO_YY", "1")], ["entity_id", "transition", "target_id"])
+    plan = plan_updates(unknown, MirrorDestination(frame(spark, RECORDS, [deal("1")])), SETTINGS)
+    with pytest.raises(Exception, match="no deal update is defined for transition XX_TO_YY"):
+        plan.select("action").collect()
+
+
 def test_numeric_ids_are_compared_as_text_but_ordered_as_numbers(spark, tmp_path):
-    write_rows(tmp_path / "invoice_state.parquet", STATE, [tracked(name, "QO") for name in ("9", "10", "JOB-1")])
+    state = [tracked(name, "QO") for name in ("9", "10", "JOB-1")]
+    write_rows(tmp_path / "invoice_state.parquet", STATE, state)
     snapshot = spark.createDataFrame([(10, "WO"), (9, "WO"), (1, "WO")], "id long, status string")
     snapshot.write.parquet(str(tmp_path / "invoice_snapshot.parquet"))
     assert [row.entity_id for row in detect_transitions(spark, str(tmp_path)).collect()] == ["9", "10"]
@@ -169,8 +189,11 @@ def test_seeding_sets_unusable_rows_aside_and_adds_an_invoice_once(spark, worksp
     first = with_stops(lambda: seed_state(run, state, snapshot))
     second = seed_state(workspace.run("seed", minutes(5)), state, snapshot)
 
-    assert [(report.counters["seeded"], report.counters["state_rows"]) for report in (first, second)] == [(1, 2), (0, 2)]
-    assert by_key(state.read(), "id", "last_known_status", "first_seen_at") == {"old": ("QO", None), "new": ("", NOW)}
+    assert (first.counters["seeded"], second.counters["seeded"], second.counters["state_rows"]) == (1, 0, 2)
+    assert by_key(state.read(), "id", "last_known_status", "first_seen_at") == {
+        "old": ("QO", None),
+        "new": ("", NOW),
+    }
     assert by_key(run.stage("quarantine", pytest.fail), "status", "problem") == {
         None: "NO_STATUS",
         "QO": "NO_ID",
@@ -189,7 +212,7 @@ def test_filling_the_cache_searches_only_for_invoices_without_a_deal(workspace,
 
 def test_a_log_of_replies_moves_an_invoice_only_one_step(spark, workspace, state_of, with_stops):
     accepted = {"entity_id": "a", "target_id": "1", "called_at": NOW, "http_status": 200}
-    calls = [{"call_id": n, "transition": label, **accepted} for n, label in enumerate(["QO_TO_WO", "WO_TO_IN"])]
+    calls = [{"call_id": n, "transition": rule.label, **accepted} for n, rule in enumerate(SETTINGS.rules)]
     state, replies = state_of(tracked("a", "QO")), frame(spark, DEAL_REPLIES, calls)
     with_stops(lambda: advance_from_replies(workspace.run("settle", NOW), state, replies, SETTINGS))
     advance_from_replies(workspace.run("settle", minutes(5)), state, replies, SETTINGS)

@@ -18,7 +18,8 @@ def area_under_curve(scored):
 
 
 def test_the_model_ranks_held_out_failures_first_and_is_repeatable(spark, sample_export):
-    scores = [by_key(predict_sync_failure(spark, sample_export), "row_id", "failure_risk", "label") for _ in "12"]
+    runs = [predict_sync_failure(spark, sample_export) for _ in range(2)]
+    scores = [by_key(scored, "row_id", "failure_risk", "label") for scored in runs]
     recent = run_sql(sample_export, with_terms("FROM changes WHERE change_date >= '2025-03-25'"))
     assert scores[0] == scores[1]
     assert scores[0].keys() == set(recent["row_id"].to_pylist())
@@ -66,9 +67,9 @@ def test_templates_are_recovered_from_their_messages(spark):
     # All messages are made up for this test.
     names, teams = ("total", "crew_size", "tier"), ("north", "south", "east")
     messages = {
-        "upstream answered <*> (trace <*>)": ["upstream answered 503 (trace 9f2c-11)", "upstream  answered 500 (trace 7)"],
+        "answered <*> (trace <*>)": ["answered 503 (trace 9f2c-11)", "answered  500 (trace 7)"],
         'value "<*>" is not a number for <*>': [f'value "1 k" is not a number for {name}' for name in names],
-        "property <*> is held by team <*>": [f"property {n} is held by team {t}" for n in names for t in teams],
+        "field <*> is held by team <*>": [f"field {n} is held by team {t}" for n in names for t in teams],
         "mail to <*> bounced": ["mail to a.b@x.example bounced"],
         "check failed: [règle 🧩 non remplie;]+": [
             ("check failed: " + "règle 🧩 non remplie; " * 5000)[:end] for end in (1024, 1030, 1035, None)

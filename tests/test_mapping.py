@@ -27,7 +27,7 @@ def test_keys_are_renamed_and_values_keep_their_json_type(spark):
         '{"src_mail": "", "src_spend": 0, "src_tags": false}': {"email": "", "spend": 0, "tags": False},
         '{"src_spend": 123456789012345678901234567890}': {"spend": 123456789012345678901234567890},
         '{"src_tags": {"b": [1, "é"], "a": null}}': {"tags": '{"a":null,"b":[1,"é"]}'},
-        r'{"src_mail": "\"🌿\n"}': {"email": '"🌿\n'},
+        json.dumps({"src_mail": '"🌿\n'}): {"email": '"🌿\n'},
         json.dumps({"src_mail": "é" * 100_000}): {"email": "é" * 100_000},
     }
     items = items_of(spark, [change(text, properties=text) for text in cases])
@@ -77,7 +77,7 @@ def test_unsendable_changes_get_the_first_reason_that_fits(spark):
 def test_only_a_whole_json_value_is_valid(spark):
     objects, other_values = ["{}", ' {"a": 1}\n'], ["null", "17", '"{}"', "[{}]"]
     # Corrupted on purpose.
-    invalid = ["", " ", '{"a": 1} x', '{"a": 1}]', "{},{}", "1,3", '{"a": 1,}', "{'a': 1}", "NaN", '{"a', None]
+    invalid = [None, "", " ", '{"a": 1} x', "{}]", "{},{}", "1,3", '{"a": 1,}', "{'a': 1}", "NaN", '{"a']
     texts = spark.createDataFrame([(text,) for text in objects + other_values + invalid], "text string")
     checked = texts.withColumns({"valid": is_json("text"), "object": members("text").isNotNull()})
     assert by_key(checked, "text", "valid", "object") == {
@@ -88,8 +88,8 @@ def test_only_a_whole_json_value_is_valid(spark):
 
 
 def test_values_are_equal_only_within_a_json_type(spark):
-    equal = [("12e3", "12000"), ("1.50", "1.5"), (r'"é"', '"é"'), ("1e40", "10e39")]
-    unequal = [("1", '"1"'), ("1", "true"), ("9007199254740993", "9007199254740992"), ("1e-20", "0"), ("1", None)]
+    equal = [("12e3", "12000"), ("1.50", "1.5"), (json.dumps("é"), '"é"'), ("1e40", "10e39")]
+    unequal = [("1", '"1"'), ("1", "true"), (str(2**53 + 1), str(2**53)), ("1e-20", "0"), ("1", None)]
     pairs = spark.createDataFrame(equal + unequal, "one string, other string")
     same = same_value(F.parse_json("one"), F.parse_json("other"))
     assert [row.same for row in pairs.withColumn("same", same).collect()] == [True] * 4 + [False] * 5

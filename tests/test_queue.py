@@ -64,11 +64,13 @@ def test_outcomes_settle_only_claimed_changes_and_only_once(spark):
     }
 
 
-@pytest.mark.parametrize("count, size, expected", [(4, 2, [2, 2]), (3, 2, [2, 1]), (0, 10, []), (2, 100, [2])])
+@pytest.mark.parametrize(
+    "count, size, expected", [(4, 2, [2, 2]), (3, 2, [2, 1]), (0, 10, []), (2, 100, [2])]
+)
 def test_batches_are_full_but_for_the_last_and_skipped_changes_take_no_room(spark, count, size, expected):
     changes = [change(f"r{number}") for number in range(count)] + [change("r0 skipped", properties="{}")]
     payloads = with_payloads(frame(spark, QUEUE, changes), MAPPINGS)
-    requests = by_key(build_requests(payloads, QueueSettings(batch_size=size), at_most=5), "batch_no", "inputs")
+    requests = by_key(build_requests(payloads, QueueSettings(batch_size=size)), "batch_no", "inputs")
     assert [len(requests[number]) for number in range(len(requests))] == expected
 
 
@@ -82,10 +84,11 @@ def test_a_request_has_one_type_and_lists_its_items_oldest_first(spark, many_par
     oldest_first = [str(age) for age in reversed(range(12))]
     assert [item["target_key"] for item in inputs] == oldest_first
     assert [item["id"] for item in json.loads(body)["inputs"]] == oldest_first
-    assert json.loads(requests["companies"][1]) == {"inputs": [{"id": "1", "properties": {"website": "x.example"}}]}
+    _, body = requests["companies"]
+    assert json.loads(body) == {"inputs": [{"id": "1", "properties": {"website": "x.example"}}]}
 
 
-def test_shards_are_even_and_do_not_depend_on_the_input_order(spark):
+def test_shards_are_even_and_do_not_depend_on_the_input_order(spark, many_partitions):
     items = spark.range(3000).selectExpr(
         "string(id) AS row_id",
         "'contacts' AS object_type",
@@ -116,7 +119,8 @@ def test_the_sharded_backlog_is_numbered_oldest_first_within_each_shard(spark, s
 
 
 def test_each_search_key_is_packed_once(spark, many_partitions):
-    keys = spark.range(2000).selectExpr("CASE id WHEN 0 THEN '' WHEN 1 THEN NULL ELSE string(id % 950) END AS key")
+    key = "CASE id WHEN 0 THEN '' WHEN 1 THEN NULL ELSE string(id % 950) END AS key"
+    keys = spark.range(2000).selectExpr(key)
     packs = [row["keys"] for row in dicts(pack_keys(keys, 100))]
     assert sorted(int(key) for pack in packs for key in pack) == list(range(950))
     assert max(map(len, packs)) == 100

@@ -8,7 +8,7 @@ import pytest
 from ferryline.delivery.mirror import MirrorDestination
 from ferryline.plans.maintenance import load_feed, move_exhausted, redrive, release_claims
 from ferryline.plans.queue_sync import claim_due, drain_queue, settle_from_replies, sync_queue
-from ferryline.settings import BACKLOG, QueueSettings
+from ferryline.settings import BACKLOG, FOLDED_BACKLOG, QueueSettings
 from ferryline.sources import schemas
 from ferryline.sources.schemas import DEAD_LETTERS, QUEUE, RECORDS
 from ferryline.storage.tables import StoredTable
@@ -56,7 +56,8 @@ def test_a_failed_request_fails_only_its_own_changes(workspace, table, tmp_path)
 
 
 def test_a_run_with_nothing_due_writes_nothing(workspace, table):
-    report = sync_queue(workspace.run("sync", NOW), table(QUEUE, [change("a", retry_count=5)]), MAPPINGS, None)
+    queue = table(QUEUE, [change("a", retry_count=5)])
+    report = sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, destination=None)
     assert not any(counts(report).values())
     assert not Path(workspace.folder.path).exists()
 
@@ -83,6 +84,35 @@ def test_a_run_that_stopped_before_its_claim_does_not_resend_what_others_took(
     assert [item["id"] for _, body in crm.requests() for item in body["inputs"]] == ["2"]
 
 
+def test_a_run_that_stopped_after_its_claim_does_not_send_what_was_released_since(workspace, table, tmp_path):
+    queue, crm = table(QUEUE, [change("a")]), StubCrm(tmp_path, {"1": {}})
+    with pytest.raises(AttributeError, match="update_batches"):
+        sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, destination=None)
+    release_claims(workspace.run("release", minutes(60)), queue, MAPPINGS)
+
+    sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, crm.destination())
+    assert crm.requests() == []
+    assert states(queue) == {"a": ("PENDING", 0)}
+
+
+def test_folding_sends_one_item_per_record_and_settles_all_its_changes(workspace, table, tmp_path):
+    busy = [change(f"busy{number:03}", properties=f'{{"src_spend": {number}}}') for number in range(250)]
+    oldest = change("oldest", properties='{"src_tags": [1], "src_spend": -1}', last_changed_at=minutes(-9))
+    queue = table(QUEUE, [*busy, oldest, change("refused", target_id="gone")])
+    crm = StubCrm(tmp_path, {"1": {}})
+
+    report = sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, crm.destination(), FOLDED_BACKLOG)
+
+    ((_, body),) = crm.requests()
+    assert body["inputs"] == [
+        {"id": "1", "properties": {"spend": 249, "tags": "[1]"}},
+        {"id": "gone", "properties": {"spend": 1}},
+    ]
+    assert counts(report) == dict(
+        fetched=252, skipped=0, batches=1, successes=251, failures=1, unacknowledged=0
+    )
+
+
 @pytest.mark.parametrize(
     "answer_repeats, expected",
     [(False, ["IN_PROGRESS", "IN_PROGRESS", "FAILED"]), (True, ["SUCCESS", "FAILED", "SUCCESS"])],
@@ -91,26 +121,31 @@ def test_an_id_and_a_business_key_with_the_same_text(spark, workspace, table, an
     by_phone = change("b", target_id=None, business_key="1", business_key_property="phone")
     queue = table(QUEUE, [change("a"), by_phone, change("c")])
     mirror = MirrorDestination(frame(spark, RECORDS, [record("1")]))
-    sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, mirror, QueueSettings(answer_repeats=answer_repeats))
+    settings = QueueSettings(answer_repeats=answer_repeats)
+    sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, mirror, settings)
     assert by_key(queue.read(), "row_id", "sync_status") == dict(zip("abc", expected))
 
 
 def test_draining_counts_no_failure_twice_wherever_it_is_stopped(spark, workspace, table, with_stops):
     queue = table(QUEUE, [change(name, target_id=name) for name in ("free", "locked", "gone")])
-    mirror = MirrorDestination(frame(spark, RECORDS, [record("free"), record("locked", locked_until=minutes(5))]))
+    records = frame(spark, RECORDS, [record("free"), record("locked", locked_until=minutes(5))])
+    run, mirror = workspace.run("drain", NOW), MirrorDestination(records)
     settings, polls = replace(BACKLOG, max_failures=2), set()
 
-    report = with_stops(lambda: drain_queue(workspace.run("drain", NOW), queue, MAPPINGS, mirror, settings, polls.add))
+    report = with_stops(lambda: drain_queue(run, queue, MAPPINGS, mirror, settings, wait=polls.add))
 
     assert states(queue) == {"free": ("SUCCESS", 0), "locked": ("SUCCESS", 1), "gone": ("FAILED", 2)}
-    assert counts(report) == dict(runs=2, fetched=5, skipped=0, batches=2, successes=2, failures=3, unacknowledged=0)
+    assert counts(report) == dict(
+        runs=2, fetched=5, skipped=0, batches=2, successes=2, failures=3, unacknowledged=0
+    )
     assert polls == {NOW, minutes(5), minutes(10)}
 
 
 def test_recorded_replies_settle_a_change_once(spark, workspace, table, with_stops):
     queue = table(QUEUE, [change("a", sync_status="IN_PROGRESS")])
     batch = {"batch_id": 1, "sent_at": NOW, "inputs": [{"row_id": "a", "target_key": "1"}]}
-    log = frame(spark, schemas.SENT_BATCHES, [batch]), frame(spark, schemas.BATCH_REPLIES, [{"batch_id": 1, "attempt": 1}])
+    timeout = {"batch_id": 1, "attempt": 1}
+    log = frame(spark, schemas.SENT_BATCHES, [batch]), frame(spark, schemas.BATCH_REPLIES, [timeout])
     with_stops(lambda: settle_from_replies(workspace.run("settle", NOW), queue, *log))
     settle_from_replies(workspace.run("settle", minutes(5)), queue, *log)
     assert states(queue) == {"a": ("FAILED", 1)}
@@ -123,7 +158,8 @@ def test_loading_a_feed_again_appends_nothing(spark, workspace, table, with_stop
         change("new", target_id="first", sync_status=None, retry_count=None),
         change("new", target_id="second"),
     ]
-    feed = frame(spark, schemas.FEED, [{"arrival_id": n, "received_at": NOW, **row} for n, row in enumerate(arrivals)])
+    numbered = [{"arrival_id": number, "received_at": NOW, **row} for number, row in enumerate(arrivals)]
+    feed = frame(spark, schemas.FEED, numbered)
     queue, rejected = table(QUEUE, [change("known")]), workspace.table(schemas.REJECTED_ARRIVALS)
 
     first = with_stops(lambda: load_feed(workspace.run("load", NOW), queue, rejected, feed))
@@ -131,8 +167,9 @@ def test_loading_a_feed_again_appends_nothing(spark, workspace, table, with_stop
 
     assert counts(first) == {"KNOWN": 1, "REJECTED": 1, "INSERTED": 1, "REPEAT": 1}
     assert counts(second) == {"KNOWN": 3, "REJECTED": 1}
-    assert by_key(queue.read(), "row_id", "target_id", "sync_status", "retry_count")["new"] == ("first", "PENDING", 0)
-    assert by_key(rejected.read(), "arrival_id", "bad_column", "sync_status") == {1: ("properties", "PENDING")}
+    assert by_key(queue.read(), "row_id", "target_id") == {"known": "1", "new": "first"}
+    assert states(queue)["new"] == ("PENDING", 0)
+    assert by_key(rejected.read(), "arrival_id", "bad_column", "retry_count") == {1: ("properties", 0)}
 
 
 def test_moving_dead_letters_loses_and_repeats_nothing(workspace, table, with_stops):
@@ -167,7 +204,10 @@ def test_a_redrive_loses_and_repeats_nothing(spark, workspace, table, with_stops
 
 def test_a_release_changes_only_the_status_of_unanswered_old_claims(spark, workspace, table):
     claimed = {"sync_status": "IN_PROGRESS", "retry_count": 2, "sync_error": "earlier"}
-    kept = [change("running", sync_attempted_at=minutes(-9), **claimed), change("useless", properties="{}", **claimed)]
+    kept = [
+        change("running", sync_attempted_at=minutes(-9), **claimed),
+        change("useless", properties="{}", **claimed),
+    ]
     stuck = change("a stuck one", sync_attempted_at=minutes(-10), **claimed)
     queue = table(QUEUE, [stuck, *kept])
     release_claims(workspace.run("release", NOW), queue, MAPPINGS)

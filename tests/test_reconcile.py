@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from ferryline.operators.reconcile import reconcile, with_final_reply
+from ferryline.operators.reconcile import reconcile_log
 from ferryline.sources.schemas import BATCH_REPLIES, SENT_BATCHES
 from tests.support import NOW, dicts, frame
 
@@ -54,8 +54,8 @@ def outcomes(spark):
         inputs = [{"row_id": name, "target_key": key} for key in keys]
         batches.append({"batch_id": batch_id, "sent_at": NOW, "inputs": inputs})
         replies += [{"batch_id": batch_id, "attempt": n, **reply} for n, reply in enumerate(attempts, 1)]
-    answered = with_final_reply(frame(spark, SENT_BATCHES, batches), frame(spark, BATCH_REPLIES, replies * 2))
-    return dicts(reconcile(answered).orderBy("item_no"))
+    items = reconcile_log(frame(spark, SENT_BATCHES, batches), frame(spark, BATCH_REPLIES, replies * 2))
+    return dicts(items.orderBy("item_no"))
 
 
 @pytest.mark.parametrize("case", CASES)

@@ -21,7 +21,10 @@ from tests.support import NOW, by_key, dicts
 def skewed(spark):
     """Rows of which half share one key, in no order, with many tied times."""
     return spark.range(4000, numPartitions=4).selectExpr(
-        "id", "string(IF(id % 2 = 0, 5, id % 37)) AS key", "id * 7919 % 13 AS time", "id * 31 % 101 - 50 AS value"
+        "id",
+        "string(IF(id % 2 = 0, 5, id % 37)) AS key",
+        "id * 7919 % 13 AS time",
+        "id * 31 % 101 - 50 AS value",
     )
 
 
@@ -40,6 +43,7 @@ def plan_of(rows, capsys):
 @pytest.mark.parametrize("at_most, max_broadcast_rows", [(None, 1000), (None, 1), (4000, 1000)])
 def test_rows_are_numbered_as_by_a_window(skewed, many_partitions, monkeypatch, at_most, max_broadcast_rows):
     monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(scaling, "MAX_WINDOW_ROWS", 4000)
     numbered = number_rows(skewed, ["key"], ["time", "id"], at_most)
     expected = {row["id"]: place for rows in in_order_by_key(skewed) for place, row in enumerate(rows)}
     assert by_key(numbered, "id", "position") == expected
@@ -98,7 +102,8 @@ def test_components_match_a_flood_fill(spark):
 def test_the_selection_reaches_the_scan_and_needs_no_full_sort(spark, sample_export, capsys):
     plan = plan_of(select_due(Inputs(spark, sample_export).read(QUEUE), NOW), capsys)
     (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
-    assert all(test in pushed for test in ("In(sync_status", "LessThan(retry_count", "OrEqual(last_changed_at"))
+    for condition in ("In(sync_status", "LessThan(retry_count", "GreaterThanOrEqual(last_changed_at"):
+        assert condition in pushed
     assert "TakeOrderedAndProject" in plan
 
 

@@ -17,13 +17,15 @@ def export(spark, tmp_path_factory):
         "string(id) AS row_id",
         "IF(id % 11 = 0, 'deals', 'contacts') AS object_type",
         """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 = 0 THEN NULL
-                WHEN id % 5 = 0 THEN string(floor(sqrt(id % 3001))) ELSE string(id % 90001) END AS target_id""",
+                WHEN id % 5 = 0 THEN string(floor(sqrt(id % 3001)))
+                ELSE string(id % 90001) END AS target_id""",
         "IF(id % 2 = 0, 'hot', '') AS business_key",
         "'email' AS business_key_property",
         "'{}' AS properties",
         "timestamp_seconds(1741000000 + id % 4 * 3 * 86400 + id % 1000) AS last_changed_at",
         "timestamp(NULL) AS sync_attempted_at",
-        "IF(id % 13 = 0, NULL, last_changed_at + make_dt_interval(0, 0, 0, id * 7919 % 100003 / 8 - 50)) AS sync_succeeded_at",
+        """IF(id % 13 = 0, NULL, last_changed_at + make_dt_interval(0, 0, 0, id * 7919 % 100003 / 8 - 50))
+           AS sync_succeeded_at""",
         "IF(id % 17 = 0, 'FAILED', 'SUCCESS') AS sync_status",
         "string(NULL) AS sync_error",
         "0L AS retry_count",
@@ -44,9 +46,11 @@ def test_latency_quantiles_are_within_half_a_percent_of_their_rank(spark, export
     key = ("change_date", "object_type")
     statement = """
         SELECT change_date, object_type, list(seconds ORDER BY seconds) AS latencies
-        FROM (SELECT *, (epoch_us(sync_succeeded_at) - epoch_us(last_changed_at)) / 1e6 AS seconds FROM changes)
+        FROM (SELECT *, (epoch_us(sync_succeeded_at) - epoch_us(last_changed_at)) / 1e6 AS seconds
+              FROM changes)
         WHERE sync_status = 'SUCCESS' AND seconds >= 0 GROUP BY ALL"""
-    truth, estimates = exact(export, statement, *key), keyed(dicts(insights.approx_sync_latency(spark, export)), *key)
+    truth = exact(export, statement, *key)
+    estimates = keyed(dicts(insights.approx_sync_latency(spark, export)), *key)
     assert estimates.keys() == truth.keys()
     for day, estimate in estimates.items():
         latencies = truth[day]["latencies"]
@@ -77,7 +81,7 @@ def test_distinct_records_are_within_five_percent(spark, export):
 
 def test_all_hot_records_and_no_cold_ones_are_reported(spark, export):
     key = ("object_type", "id_property", "target_key")
-    statement = f"SELECT {', '.join(key)}, count(*) AS n FROM changes WHERE target_key IS NOT NULL GROUP BY ALL"
+    statement = f"SELECT {', '.join(key)}, count(*) AS n FROM changes WHERE target_key <> '' GROUP BY ALL"
     counts = {address: row["n"] for address, row in exact(export, statement, *key).items()}
     total = sum(counts.values())
     reported = keyed(dicts(insights.approx_hot_records(spark, export)), *key)

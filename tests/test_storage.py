@@ -10,6 +10,7 @@ import pytest
 
 from ferryline.plans.maintenance import create_table
 from ferryline.sources.schemas import DEAD_LETTERS, QUEUE, STATE
+from ferryline.storage import tables
 from ferryline.storage.folders import materialize, shared_folder
 from ferryline.storage.tables import ConcurrentWriteError
 from tests.support import NOW, TICK, by_key, change, frame, minutes, tracked
@@ -54,7 +55,8 @@ def test_absent_columns_get_their_defaults(spark, workspace):
     create_table(queue, bare, NOW)
     create_table(dead_letters, queue.read(), NOW)
     assert queue.read().dtypes == QUEUE.empty(spark).dtypes
-    assert by_key(queue.read(), "row_id", "sync_status", "retry_count", "target_id") == {"a": ("PENDING", 0, None)}
+    filled = by_key(queue.read(), "row_id", "sync_status", "retry_count", "target_id")
+    assert filled == {"a": ("PENDING", 0, None)}
     assert by_key(dead_letters.read(), "row_id", "dlq_inserted_at") == {"a": NOW}
 
 
@@ -77,6 +79,14 @@ def test_a_labelled_write_happens_once_and_earlier_readers_keep_their_rows(spark
     assert earlier.count() == 2
 
 
+def test_appended_folders_are_merged_before_they_pile_up(spark, queue, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DATE", 2)
+    for name in ("second", "third"):
+        queue.append(frame(spark, QUEUE, [change(name, last_changed_at=NOW)]))
+    assert ids(queue) == ["april", "march", "second", "third"]
+    assert len(queue.read(since=NOW).inputFiles()) == 1
+
+
 def test_of_two_writes_from_one_version_the_second_fails(spark, queue):
     def overtaken(rows):
         queue.append(frame(spark, QUEUE, [change("winner")]))

@@ -94,7 +94,7 @@ def sighting(invoice, status, minute):
 
 def reply(batch_id, attempt, status, called_at=NOW):
     body = '{"results": [{"id": "1"}]}'
-    return {"batch_id": batch_id, "attempt": attempt, "http_status": status, "called_at": called_at, "body": body}
+    return dict(batch_id=batch_id, attempt=attempt, http_status=status, called_at=called_at, body=body)
 
 
 def test_the_queue_stream_settles_a_change_once(spark, workspace, inbox, with_stops):
@@ -126,7 +126,8 @@ def test_timely_late_and_incomplete_arrivals_go_to_separate_tables(workspace, in
         arrival(3, "completed later", object_type=None),
     ]
     with_stops(partial(drain, job, inbox.add(schemas.FEED, *first)))
-    drain(job, inbox.add(schemas.FEED, arrival(4, "late", minutes(9000)), arrival(5, "completed later", minutes(1))))
+    second = [arrival(4, "late", minutes(9000)), arrival(5, "completed later", minutes(1))]
+    drain(job, inbox.add(schemas.FEED, *second))
 
     def arrivals_in(spec):
         return by_key(workspace.table(spec).read(), "row_id", "arrival_id")
@@ -146,7 +147,10 @@ def test_refused_changes_wait_in_a_table_until_their_next_poll(workspace, inbox,
     arrivals = [arrival(1, "locked"), arrival(2, "gone", target_id="2"), arrival(3, "empty", properties="{}")]
     with_stops(partial(drain, retry_stream, inbox.add(schemas.FEED, *arrivals)))
     waiting = workspace.table(WAITING_CHANGES)
-    assert by_key(waiting.read(), "row_id", "tries", "due_at") == dict.fromkeys(["locked", "gone"], (1, minutes(5)))
+    assert by_key(waiting.read(), "row_id", "tries", "due_at") == {
+        "locked": (1, minutes(5)),
+        "gone": (1, minutes(5)),
+    }
 
     with_stops(partial(retry_stream.poll, minutes(5)))
     assert waiting.read().isEmpty()
@@ -163,7 +167,8 @@ def test_refused_changes_wait_in_a_table_until_their_next_poll(workspace, inbox,
 
 def test_a_running_stream_retries_without_new_input(workspace, inbox, retry_stream):
     clock = partial(next, iter([NOW]), minutes(5))
-    query = retry_stream.start(inbox.add(schemas.FEED, arrival(1, "a")), Schedule(timedelta(seconds=1), clock))
+    feed = inbox.add(schemas.FEED, arrival(1, "a"))
+    query = retry_stream.start(feed, Schedule(timedelta(seconds=1), clock))
     try:
         deadline = time.monotonic() + 120
         while retry_stream.settled().isEmpty() and time.monotonic() < deadline:
@@ -179,7 +184,13 @@ def test_an_invoice_fires_from_the_status_last_synced(spark, workspace, inbox, w
     state = workspace.table(schemas.STATE, initial=frame(spark, schemas.STATE, known))
     mirror = MirrorDestination(frame(spark, schemas.RECORDS, deals))
     job = TransitionStream(workspace, state, mirror, TransitionSettings({"sales": "won"}))
-    histories = {"jump": "IN IN", "detour": "HD WO", "both": "WO IN", "locked": "WO WO", "first seen": "WO QO"}
+    histories = {
+        "jump": "IN IN",
+        "detour": "HD WO",
+        "both": "WO IN",
+        "locked": "WO WO",
+        "first seen": "WO QO",
+    }
     polls = [
         sighting(invoice, status, minute)
         for invoice, statuses in histories.items()
@@ -203,17 +214,21 @@ def test_an_invoice_fires_from_the_status_last_synced(spark, workspace, inbox, w
 def test_a_trigger_with_many_polls_sends_an_accepted_update_once(spark, workspace, inbox, tmp_path):
     crm = StubCrm(tmp_path, {"1": {}})
     known = frame(spark, schemas.STATE, [tracked("a", "WO", "1"), tracked("b", "WO", "gone")])
-    job = TransitionStream(workspace, workspace.table(schemas.STATE, known), crm.destination(), TransitionSettings())
-    drain(job, inbox.add(schemas.POLLS, *(sighting(name, "IN", minute) for name in "ab" for minute in (5, 10, 15))))
+    state = workspace.table(schemas.STATE, initial=known)
+    job = TransitionStream(workspace, state, crm.destination(), TransitionSettings())
+    polls = [sighting(name, "IN", minute) for name in "ab" for minute in (5, 10, 15)]
+    drain(job, inbox.add(schemas.POLLS, *polls))
     assert sorted(path for path, _ in crm.requests("PATCH")) == ["deals/1", *["deals/gone"] * 3]
 
 
 def test_an_older_poll_never_replaces_a_newer_one(spark, workspace, inbox, with_stops):
-    snapshot = frame(spark, schemas.SNAPSHOT, [{"id": name, "status": "QO"} for name in ("a", "tied", "absent")])
+    snapshot = frame(spark, schemas.SNAPSHOT, [sighting(name, "QO", 0) for name in ("a", "tied", "absent")])
     job = SnapshotStream(workspace, snapshot, NOW)
     with_stops(partial(drain, job, inbox.add(schemas.POLLS, sighting("a", "IN", 10))))
-    drain(job, inbox.add(schemas.POLLS, sighting("a", "WO", 5), sighting("new", "WO", 5), sighting("tied", "WO", 0)))
-    assert by_key(job.current.read(), "id", "status") == {"a": "IN", "tied": "WO", "absent": "QO", "new": "WO"}
+    older = [sighting("a", "WO", 5), sighting("new", "WO", 5), sighting("tied", "WO", 0)]
+    drain(job, inbox.add(schemas.POLLS, *older))
+    statuses = by_key(job.current.read(), "id", "status")
+    assert statuses == {"a": "IN", "tied": "WO", "absent": "QO", "new": "WO"}
 
 
 @pytest.mark.parametrize("max_delay, late_calls", [(None, 1), (timedelta(hours=1), 0)])
@@ -235,7 +250,8 @@ def test_batches_and_replies_meet_in_either_order(workspace, inbox, with_stops,
 
     job = ReconcileStream(workspace, max_delay=max_delay)
     sent = inbox.add(schemas.SENT_BATCHES, batch(1), batch(3), batch(4))
-    with_stops(partial(drain, job, sent, inbox.add(schemas.BATCH_REPLIES, reply(2, 1, 500), reply(3, 2, 200))))
+    replies = inbox.add(schemas.BATCH_REPLIES, reply(2, 1, 500), reply(3, 2, 200))
+    with_stops(partial(drain, job, sent, replies))
     later = [reply(1, 1, 200, minutes(9)), reply(3, 1, 500), reply(4, 1, 200, minutes(9) + TICK)]
     drain(job, inbox.add(schemas.SENT_BATCHES, batch(2)), inbox.add(schemas.BATCH_REPLIES, *later))
     verdicts = by_key(job.verdicts.read(), "batch_id", "verdict")
