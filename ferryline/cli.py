@@ -11,7 +11,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -26,7 +26,7 @@ from ferryline.functions.times import in_utc, utc_now
 from ferryline.plans import maintenance, queue_sync, transition_sync
 from ferryline.plans.cycle import SyncTables, failed_jobs, run_cycle
 from ferryline.session import session_builder
-from ferryline.settings import SCHEDULED, QueueSettings, TransitionSettings
+from ferryline.settings import INVOICE_UPDATES, SCHEDULED, QueueSettings, TransitionSettings
 from ferryline.sources import schemas
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.sources.inputs import Inputs
@@ -37,6 +37,8 @@ logger = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "FERRYLINE_API_TOKEN"
 
+_OWN_TABLES = (schemas.QUEUE, schemas.DEAD_LETTERS, schemas.STATE)
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -55,8 +57,10 @@ class Deployment:
 
     @property
     def tables(self) -> SyncTables:
-        table = self.workspace.table
-        return SyncTables(table(schemas.QUEUE), table(schemas.DEAD_LETTERS), table(schemas.STATE))
+        tables = [self.workspace.table(spec) for spec in _OWN_TABLES]
+        if not all(table.exists() for table in tables):
+            raise FileNotFoundError(f"{self.options.workspace} lacks the tables: run create-tables first")
+        return SyncTables(*tables)
 
     def mappings(self) -> PropertyMappings:
         path = self.options.mappings
@@ -74,6 +78,15 @@ class Deployment:
             fold=self.options.fold,
         )
 
+    def transition_settings(self) -> TransitionSettings:
+        install = replace(INVOICE_UPDATES["WO_TO_IN"], property=self.options.install_property)
+        return replace(
+            self.inputs.transition_settings(),
+            updates={**INVOICE_UPDATES, "WO_TO_IN": install},
+            key_property=self.options.key_property,
+            note_property=self.options.note_property,
+        )
+
     def destination(self) -> Destination:
         if self.options.mirror:
             return MirrorDestination(self.inputs.read(schemas.RECORDS))
@@ -85,91 +98,91 @@ class Deployment:
 
 
 def _create_tables(run: Run, site: Deployment) -> dict:
-    """create the queue, dead-letter and state tables, with the rows that the inputs have for them"""
+    """Create the queue, dead-letter and state tables, with the rows that the inputs have for them."""
     created = []
-    for spec in (schemas.QUEUE, schemas.DEAD_LETTERS, schemas.STATE):
-        rows = site.inputs.read(spec) if site.inputs.has(spec) else spec.empty(site.spark)
+    for spec in _OWN_TABLES:
+        rows = site.inputs.read_as_stored(spec) if site.inputs.has(spec) else spec.empty(site.spark)
         if maintenance.create_table(site.workspace.table(spec), rows, run.as_of):
             created.append(spec.name)
     return {"created": created}
 
 
 def _cycle(run: Run, site: Deployment) -> dict:
-    """sync the queue, move dead letters and sync the invoices"""
+    """Sync the queue, move dead letters and sync the invoices."""
     reports = run_cycle(
         run,
         site.tables,
         site.inputs.snapshot(),
         site.mappings(),
         site.destination(),
-        site.inputs.transition_settings(),
+        site.transition_settings(),
         site.queue_settings(),
     )
     return {"status": "error" if failed_jobs(reports) else "ok", "jobs": reports}
 
 
 def _load_feed(run: Run, site: Deployment) -> dict:
-    """append the producer's new arrivals to the queue"""
+    """Append the producer's new arrivals to the queue."""
     rejected, feed = site.workspace.table(schemas.REJECTED_ARRIVALS), site.inputs.read(schemas.FEED)
     return maintenance.load_feed(run, site.tables.queue, rejected, feed).counters
 
 
 def _sync_queue(run: Run, site: Deployment) -> dict:
-    """send the changes that are due and merge the outcomes"""
+    """Send the changes that are due and merge the outcomes."""
     arguments = (site.tables.queue, site.mappings(), site.destination(), site.queue_settings())
     return queue_sync.sync_queue(run, *arguments).counters
 
 
 def _drain_queue(run: Run, site: Deployment) -> dict:
-    """sync the queue at every poll until nothing is due"""
+    """Sync the queue at every poll until nothing is due."""
     arguments = (site.tables.queue, site.mappings(), site.destination(), site.queue_settings())
     return queue_sync.drain_queue(run, *arguments).counters
 
 
 def _settle_queue(run: Run, site: Deployment) -> dict:
-    """settle claimed changes from recorded replies"""
+    """Settle claimed changes from recorded replies."""
     sent, replies = site.inputs.read(schemas.SENT_BATCHES), site.inputs.read(schemas.BATCH_REPLIES)
     return queue_sync.settle_from_replies(run, site.tables.queue, sent, replies).counters
 
 
 def _release_claims(run: Run, site: Deployment) -> dict:
-    """make changes whose claim went unanswered pending again"""
+    """Make changes whose claim went unanswered pending again."""
     return maintenance.release_claims(run, site.tables.queue, site.mappings()).counters
 
 
 def _move_dead_letters(run: Run, site: Deployment) -> dict:
-    """move exhausted changes out of the queue"""
+    """Move exhausted changes out of the queue."""
     tables, max_failures = site.tables, site.options.max_failures
     return maintenance.move_exhausted(run, tables.queue, tables.dead_letters, max_failures).counters
 
 
 def _redrive(run: Run, site: Deployment) -> dict:
-    """requeue the dead letters that could now be delivered"""
+    """Requeue the dead letters that could now be delivered."""
     tables, records = site.tables, site.inputs.read(schemas.RECORDS)
     report = maintenance.redrive(run, tables.queue, tables.dead_letters, site.mappings(), records)
     return report.counters
 
 
 def _seed_state(run: Run, site: Deployment) -> dict:
-    """start tracking untracked invoices"""
+    """Start tracking untracked invoices."""
     return transition_sync.seed_state(run, site.tables.state, site.inputs.snapshot()).counters
 
 
 def _sync_invoices(run: Run, site: Deployment) -> dict:
-    """update the deals of invoices whose status has moved"""
-    arguments = (site.inputs.snapshot(), site.destination(), site.inputs.transition_settings())
+    """Update the deals of invoices whose status has moved."""
+    arguments = (site.inputs.snapshot(), site.destination(), site.transition_settings())
     return transition_sync.sync_transitions(run, site.tables.state, *arguments).counters
 
 
 def _settle_invoices(run: Run, site: Deployment) -> dict:
-    """advance the state from recorded replies"""
-    replies, settings = site.inputs.read(schemas.DEAL_REPLIES), TransitionSettings()
+    """Advance the state from recorded replies."""
+    replies, settings = site.inputs.read(schemas.DEAL_REPLIES), site.transition_settings()
     return transition_sync.advance_from_replies(run, site.tables.state, replies, settings).counters
 
 
 def _fill_deal_cache(run: Run, site: Deployment) -> dict:
-    """look up the deals of invoices that have none cached"""
-    destination, settings = site.destination(), TransitionSettings()
+    """Look up the deals of invoices that have none cached."""
+    destination, settings = site.destination(), site.transition_settings()
     return transition_sync.fill_deal_cache(run, site.tables.state, destination, settings).counters
 
 
@@ -191,7 +204,10 @@ JOBS: dict[str, Callable[[Run, Deployment], dict]] = {
 
 
 def _time(text: str) -> datetime:
-    return in_utc(datetime.fromisoformat(text))
+    try:
+        return in_utc(datetime.fromisoformat(text))
+    except ValueError as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from None
 
 
 def _limit(text: str) -> int | None:
@@ -221,6 +237,11 @@ def build_parser() -> argparse.ArgumentParser:
     queue.add_argument("--answer-repeats", action="store_true", help="settle repeated keys too")
     queue.add_argument("--fold", action="store_true", help="send one item per record")
 
+    deals = parser.add_argument_group("deal properties for the invoice sync")
+    deals.add_argument("--key-property", default=TransitionSettings.key_property, help="holds the invoice id")
+    deals.add_argument("--install-property", default=INVOICE_UPDATES["WO_TO_IN"].property)
+    deals.add_argument("--note-property", default=TransitionSettings.note_property)
+
     destination = parser.add_argument_group("destination")
     kind = destination.add_mutually_exclusive_group()
     kind.add_argument("--api-url", help=f"base URL of the objects; the token is in ${TOKEN_VARIABLE}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.times import instant
 from ferryline.operators.mapping import NO_IDENTITY, NO_PROPERTIES, has_properties, translate
-from ferryline.operators.scaling import number_rows
+from ferryline.operators.scaling import lookup, number_rows
 from ferryline.settings import (
     FAILED,
     IN_PROGRESS,
@@ -88,7 +88,7 @@ def claim(queue: DataFrame, taken: DataFrame, as_of: datetime) -> DataFrame:
         "sync_status": F.when(claimed, IN_PROGRESS).otherwise(F.col("sync_status")),
         "sync_attempted_at": F.coalesce("_claimed_at", "sync_attempted_at"),
     }
-    return queue.join(claims, "row_id", "left").withColumns(changes).drop("_claimed_at")
+    return lookup(queue, claims, ["row_id"]).withColumns(changes).drop("_claimed_at")
 
 
 def still_claimed(taken: DataFrame, queue: DataFrame, as_of: datetime) -> DataFrame:
@@ -113,7 +113,7 @@ def merge_outcomes(queue: DataFrame, outcomes: DataFrame, as_of: datetime) -> Da
         "sync_succeeded_at": F.when(succeeded, instant(as_of)).otherwise(F.col("sync_succeeded_at")),
         "retry_count": F.col("retry_count") + F.when(failed, 1).otherwise(0),
     }
-    return queue.join(settling, "row_id", "left").withColumns(changes).drop("_outcome", "_error")
+    return lookup(queue, settling, ["row_id"]).withColumns(changes).drop("_outcome", "_error")
 
 
 def count_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def find_stuck_claims(
 def release(queue: DataFrame, stuck: DataFrame) -> DataFrame:
     """Give stuck changes their ``next_status``. A release is no failure and costs no try."""
     return (
-        queue.join(stuck.select("row_id", "next_status"), "row_id", "left")
+        lookup(queue, stuck.select("row_id", "next_status"), ["row_id"])
         .withColumn("sync_status", F.coalesce("next_status", "sync_status"))
         .drop("next_status")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ferryline.functions.replies import is_success, stored_error
 from ferryline.functions.times import instant
 from ferryline.operators.deals import audit_note
-from ferryline.operators.scaling import last_per
+from ferryline.operators.scaling import last_per, lookup
 from ferryline.settings import FAILED, SUCCESS, TransitionSettings
 
 
@@ -57,7 +57,7 @@ def merge_state(state: DataFrame, outcomes: DataFrame) -> DataFrame:
         for name in updates.schema["_update"].dataType.names
     }
     return (
-        state.join(updates, "id", "left")
+        lookup(state, updates, ["id"])
         .withColumns({**overwritten, "target_id": F.coalesce("_deal_id", "target_id")})
         .drop("_update", "_deal_id")
     )
@@ -66,7 +66,7 @@ def merge_state(state: DataFrame, outcomes: DataFrame) -> DataFrame:
 def cache_deal_ids(state: DataFrame, found: DataFrame) -> DataFrame:
     """Store the deal ids that a search found, and change nothing else."""
     return (
-        state.join(found.selectExpr("entity_id AS id", "target_id AS _deal_id"), "id", "left")
+        lookup(state, found.selectExpr("entity_id AS id", "target_id AS _deal_id"), ["id"])
         .withColumn("target_id", F.coalesce("_deal_id", "target_id"))
         .drop("_deal_id")
     )

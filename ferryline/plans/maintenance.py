@@ -54,7 +54,7 @@ def move_exhausted(
     loses nothing, and running again repeats nothing.
     """
     with queue.writer(run.name), dead_letters.writer(run.name):
-        exhausted = distinct_changes(queue.read().where(is_exhausted(max_failures)))
+        exhausted = distinct_changes(queue.read_open().where(is_exhausted(max_failures)))
         dates = queue.dates_of(exhausted)
         if dates:
             letters = not_in(exhausted, dead_letters.read(), "row_id")
@@ -95,7 +95,7 @@ def release_claims(
     """Make changes whose claim went unanswered PENDING again. The report's rows are all stuck ones."""
     with queue.writer(run.name):
         stuck = run.based_on(queue).stage(
-            "stuck", lambda: find_stuck_claims(queue.read(), mappings, run.as_of, timeout)
+            "stuck", lambda: find_stuck_claims(queue.read_open(), mappings, run.as_of, timeout)
         )
         released = stuck.where(F.col("next_status") == PENDING)
         dates = queue.dates_of(released)

@@ -41,22 +41,23 @@ def sync_queue(
 
     The claim is stored before anything is sent, and the outcomes before they are merged. A restart
     goes on after the last finished step, so it sends no settled batch again and counts no failure
-    twice. Only the dates that hold taken changes are rewritten, and nothing at all if none is due.
+    twice. Only the unfinished changes of the dates concerned are rewritten, and nothing at all if no
+    change is due.
     """
     claiming, since = run.child("claim"), settings.cutoff(run.as_of)
     resumed = queue.has(claiming.name)
-    if not resumed and queue.read(since).where(is_due(run.as_of, settings)).isEmpty():
+    if not resumed and queue.read_open(since).where(is_due(run.as_of, settings)).isEmpty():
         return run.report(dict.fromkeys(RUN_COUNTERS, 0), OUTCOMES.empty(run.spark))
 
     def take() -> DataFrame:
-        return prepare_payloads(select_due(queue.read(since), run.as_of, settings), mappings)
+        return prepare_payloads(select_due(queue.read_open(since), run.as_of, settings), mappings)
 
     with queue.writer(run.name):
         taken = claiming.based_on(queue).stage("taken", take)
         dates = queue.dates_of(taken)
         queue.update(lambda rows: claim(rows, taken, run.as_of), claiming.name, dates)
         run.stage("skipped", lambda: taken.where("payload IS NULL").drop("payload"))
-        held = still_claimed(taken, queue.read(since), run.as_of) if resumed else taken
+        held = still_claimed(taken, queue.read_open(since), run.as_of) if resumed else taken
         outcomes = deliver(run, held, destination, settings)
         queue.update(lambda rows: merge_outcomes(rows, outcomes, run.as_of), run.name, dates)
     return run.report(count_outcomes(outcomes).first().asDict(), outcomes)
@@ -78,7 +79,7 @@ def deliver(run: Run, payloads: DataFrame, destination: Destination, settings: Q
 def claim_due(run: Run, queue: StoredTable, settings: QueueSettings = SCHEDULED) -> RunReport:
     """Only claim the changes that are due. The report's rows are the changes claimed."""
     with queue.writer(run.name):
-        due = select_due(queue.read(settings.cutoff(run.as_of)), run.as_of, settings)
+        due = select_due(queue.read_open(settings.cutoff(run.as_of)), run.as_of, settings)
         taken = run.based_on(queue).stage("taken", lambda: due.select("row_id", "last_changed_at"))
         dates = queue.dates_of(taken)
         if dates:
@@ -94,7 +95,7 @@ def settle_from_replies(run: Run, queue: StoredTable, sent: DataFrame, replies:
     """
 
     def settling() -> DataFrame:
-        claimed = queue.read().where(f"sync_status = '{IN_PROGRESS}'")
+        claimed = queue.read_open().where(f"sync_status = '{IN_PROGRESS}'")
         return (
             recorded_outcomes(sent, replies)
             .where(f"outcome IN ('{SUCCESS}', '{FAILED}')")

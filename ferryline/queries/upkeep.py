@@ -26,7 +26,7 @@ def create_sync_tables(spark: SparkSession, folder: str, as_of: datetime = EXPOR
     layouts = []
     for spec, key in ((QUEUE, "row_id"), (DEAD_LETTERS, "row_id"), (STATE, "id")):
         table = export.workspace.table(spec)
-        create_table(table, export.read(spec), as_of)
+        create_table(table, export.read_as_stored(spec), as_of)
         layouts.append(table_layout(table, key))
     return reduce(DataFrame.unionByName, layouts)
 

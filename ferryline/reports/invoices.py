@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferryline.functions.times import instant
+from ferryline.functions.times import floor_to, instant
 from ferryline.operators.transitions import fires, status_per_id, usable_rows, with_text_ids
 from ferryline.settings import INVOICE_RULES, TransitionRule
 
@@ -52,25 +52,40 @@ def state_differences(
 def status_history(snapshot: DataFrame, taken_at: datetime, polls: DataFrame) -> DataFrame:
     """One row per invoice and unbroken run of one status, with the period in which it was valid.
 
-    The windows see at most one row per invoice and poll, however often a poll repeats an invoice.
+    Runs are found within each hour first. Only an hour's first and last run can reach into another
+    hour, so only those meet in the second step, however often an invoice was seen.
     """
     first = with_text_ids(snapshot).withColumn("polled_at", instant(taken_at))
-    seen = usable_rows(first.unionByName(polls), ["polled_at"])
-    invoice = Window.partitionBy("id")
-    in_order = invoice.orderBy("polled_at")
-    run_starts = seen.withColumns(
-        {
-            "previous_status": F.lag("status").over(in_order),
-            "number": F.row_number().over(in_order),
-            "end_number": F.count("*").over(invoice) + 1,
-        }
-    ).where("previous_status IS DISTINCT FROM status")
-    next_number = F.coalesce(F.lead("number").over(in_order), "end_number")
-    return run_starts.select(
+    sightings = usable_rows(first.unionByName(polls), ["polled_at"]).selectExpr(
         "id",
-        F.col("polled_at").alias("valid_from"),
-        F.lead("polled_at").over(in_order).alias("valid_to"),
+        "polled_at AS valid_from",
+        "timestamp(NULL) AS valid_to",
         "status",
-        "previous_status",
-        (next_number - F.col("number")).alias("observations"),
+        "string(NULL) AS previous_status",
+        "1L AS observations",
+    )
+    hourly = _merge_runs(sightings, part=floor_to("valid_from", timedelta(hours=1)))
+    complete = F.expr("previous_status IS NOT NULL AND valid_to IS NOT NULL")
+    return _merge_runs(hourly, part=F.when(complete, F.col("valid_from")))
+
+
+def _merge_runs(runs: DataFrame, part: Column) -> DataFrame:
+    """Within each invoice and ``part``, close the runs' open ends and merge those of one status."""
+    in_order = Window.partitionBy("id", "part").orderBy("valid_from")
+    closed = {
+        "previous_status": F.coalesce("previous_status", F.lag("status").over(in_order)),
+        "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+    }
+    return (
+        runs.withColumn("part", part)
+        .withColumns(closed)
+        .withColumn("run", F.count_if(F.expr("previous_status != status")).over(in_order))
+        .groupBy("id", "part", "run", "status")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.min_by("previous_status", "valid_from").alias("previous_status"),
+            F.sum("observations").alias("observations"),
+        )
+        .select(runs.columns)
     )

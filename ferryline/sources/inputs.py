@@ -33,6 +33,10 @@ class Inputs:
         """A table with its declared schema."""
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
+    def read_as_stored(self, spec: TableSpec) -> DataFrame:
+        """A table with the columns and types that its files have."""
+        return self.spark.read.parquet(self.path(spec))
+
     def stream(self, spec: TableSpec) -> DataFrame:
         """A table as a stream of its files, of which a trigger takes about ``bytes_per_trigger``."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_trigger)
@@ -41,8 +45,8 @@ class Inputs:
 
     def snapshot(self) -> DataFrame:
         """The invoice snapshot. Its ``id`` keeps the source's type; operators compare it as text."""
-        rows = self.spark.read.parquet(self.path(SNAPSHOT))
-        return rows.select("id", F.col("status").cast(SNAPSHOT.schema["status"].dataType))
+        status = F.col("status").cast(SNAPSHOT.schema["status"].dataType)
+        return self.read_as_stored(SNAPSHOT).select("id", status)
 
     def mappings(self) -> PropertyMappings:
         return PropertyMappings.from_table(self.read(MAPPINGS))

@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from ferryline.functions.times import instant
-from ferryline.settings import PENDING
+from ferryline.settings import PENDING, SUCCESS
 
 
 @dataclass(frozen=True)
 class DatePartition:
-    """Folders called ``name`` that split a table by the UTC date of ``column``."""
+    """Folders called ``name`` that split a table by the UTC date of ``column``.
+
+    Rows that meet the SQL condition ``final_when`` never change again. They get folders of their own
+    within each date, so that updating the other rows does not rewrite them.
+    """
 
     name: str
     column: str
+    final_when: str | None = None
 
 
 @dataclass(frozen=True)
@@ -93,7 +98,7 @@ QUEUE = TableSpec(
     .add("sync_error", "string")
     .add("retry_count", "long", nullable=False),
     defaults={"sync_status": PENDING, "retry_count": 0},
-    partition=DatePartition("change_date", "last_changed_at"),
+    partition=DatePartition("change_date", "last_changed_at", final_when=f"sync_status = '{SUCCESS}'"),
     cluster_by=("object_type", "sync_status"),
 )
 

@@ -29,11 +29,12 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def names(self, pattern: str) -> list[str]:
-        """The entries that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        """The relative paths that match a glob pattern, sorted."""
+        paths = (status.getPath().toString() for status in self._matches(pattern))
+        return ["/".join(path.rsplit("/", pattern.count("/") + 1)[1:]) for path in paths]
 
     def last_name(self, pattern: str) -> str | None:
-        """The greatest of :meth:`names`, without fetching the others."""
+        """The greatest entry that matches a glob pattern, without fetching the others."""
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 

@@ -1,19 +1,22 @@
 """Parquet tables that change all at once.
 
-Plain Parquet cannot be updated, and overwriting a folder is not atomic. So every write goes to a
-new folder, and then a numbered commit file lists the folders that now make up the table. A write
-that stops halfway is never seen, and dates that it does not touch are not rewritten.
+Plain Parquet cannot be updated, and overwriting a folder is not atomic. So every write goes to new
+folders, and then a numbered commit file lists the folders that now make up the table. A write that
+stops halfway is never seen, and folders that it does not touch are not rewritten.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ferryline.functions.times import in_utc, utc_date
 from ferryline.sources.schemas import TableSpec
@@ -25,27 +28,30 @@ REMEMBERED_LABELS = 2000
 # Each append adds a folder. A date that has this many is merged into one by the next write.
 MAX_FOLDERS_PER_DATE = 48
 
-_UNDATED = "all"
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job is writing the table, or changed it first."""
 
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    folders_by_date: dict[str, list[str]] = field(default_factory=dict)
-    versions_by_label: dict[str, int] = field(default_factory=dict)
+class _Part(NamedTuple):
+    folder: str
+    date: str | None = None
+    final: bool = False
+
+
+class _Commit(NamedTuple):
+    version: int
+    parts: list[_Part]
+    versions_by_label: dict[str, int]
 
 
 def _numbered(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _newest(folder: Folder) -> dict:
+def _newest(folder: Folder) -> dict | None:
     name = folder.last_name("*.json")
-    return folder.read_json(name) if name else {}
+    return folder.read_json(name) if name else None
 
 
 @dataclass(frozen=True)
@@ -71,11 +77,18 @@ class StoredTable:
         commit = self._current()
         return commit.versions_by_label.get(label, commit.version + 1) - 1
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """The table as it is now. With ``since``, earlier dates need not be read."""
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not affect the result."""
+        commit = self._current()
+        return self._rows(commit, commit.parts)
+
+    def read_open(self, since: datetime | None = None) -> DataFrame:
+        """Like :meth:`read`, but skips the folders of final rows and of dates before ``since``."""
         commit = self._current()
-        first = in_utc(since).date().isoformat() if since else ""
-        return self._rows(commit, [date for date in commit.folders_by_date if date >= first])
+        parts = [part for part in commit.parts if not part.final]
+        if since is not None:
+            parts = [part for part in parts if part.date >= in_utc(since).date().isoformat()]
+        return self._rows(commit, parts)
 
     def dates_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of ``rows`` fall on each of the table's dates."""
@@ -94,23 +107,26 @@ class StoredTable:
         label: str | None = None,
         dates: Collection[str] | None = None,
     ) -> None:
-        """Replace the rows by ``change(rows)``. ``dates`` names the only dates it would alter."""
+        """Replace the rows by ``change(rows)``.
+
+        Giving ``dates`` says that it alters only rows of those dates that are not final. The other
+        rows then need not be read or written.
+        """
         base = self._current()
         if label in base.versions_by_label:
             return
-        stale = [
-            date
-            for date, names in base.folders_by_date.items()
-            if dates is None or date in dates or len(names) >= MAX_FOLDERS_PER_DATE
-        ]
-        folders = {date: names for date, names in base.folders_by_date.items() if date not in stale}
-        for date, name in self._write(change(self._rows(base, stale))).items():
-            folders[date] = [*folders.get(date, []), name]
+        crowding = Counter((part.date, part.final) for part in base.parts)
+
+        def is_stale(part: _Part) -> bool:
+            altered = dates is None or (part.date in dates and not part.final)
+            return altered or crowding[part.date, part.final] >= MAX_FOLDERS_PER_DATE
 
+        written = self._write(change(self._rows(base, filter(is_stale, base.parts))))
+        kept = [part for part in base.parts if not is_stale(part)]
         version = base.version + 1
         labels = [*base.versions_by_label.items(), *([(label, version)] if label else [])]
-        commit = _Commit(version, folders, dict(labels[-REMEMBERED_LABELS:]))
-        if not (self.folder / "commits").create_json(_numbered(version), asdict(commit)):
+        commit = _Commit(version, kept + written, dict(labels[-REMEMBERED_LABELS:]))
+        if not (self.folder / "commits").create_json(_numbered(version), commit._asdict()):
             raise ConcurrentWriteError(f"{self.spec.name} changed while it was being written")
 
     @contextmanager
@@ -122,10 +138,9 @@ class StoredTable:
             raise ConcurrentWriteError(f"{self.spec.name} is being written by {held['owner']}")
 
         def record(number: int, until: float) -> bool:
-            entry = {"number": number, "owner": owner, "until": until}
-            return leases.create_json(_numbered(number), entry)
+            return leases.create_json(_numbered(number), {"number": number, "owner": owner, "until": until})
 
-        number = held.get("number", 0) + 1
+        number = held["number"] + 1 if held else 1
         if not record(number, until=time.time() + lease.total_seconds()):
             raise ConcurrentWriteError(f"another writer took {self.spec.name} first")
         try:
@@ -134,34 +149,38 @@ class StoredTable:
             record(number + 1, until=0)
 
     def _current(self) -> _Commit:
-        return _Commit(**_newest(self.folder / "commits"))
+        stored = _newest(self.folder / "commits")
+        if stored is None:
+            return _Commit(0, [], {})
+        return _Commit(**{**stored, "parts": [_Part(*part) for part in stored["parts"]]})
 
-    def _rows(self, commit: _Commit, dates: Collection[str]) -> DataFrame:
-        spark = self.folder.spark
+    def _rows(self, commit: _Commit, parts: Iterable[_Part]) -> DataFrame:
         if commit.version == 0 and self.initial is not None:
             return self.initial
-        paths = [(self.folder / name).path for date in dates for name in commit.folders_by_date[date]]
+        spark, paths = self.folder.spark, [(self.folder / part.folder).path for part in parts]
         return spark.read.schema(self.spec.schema).parquet(*paths) if paths else self.spec.empty(spark)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write ``rows`` in the table's layout, and return the new folder of each date.
+    def _write(self, rows: DataFrame) -> list[_Part]:
+        """Write ``rows`` to new folders in the table's layout.
 
-        A rebalance, unlike a repartition, lets Spark split a crowded date over many tasks.
+        A rebalance, unlike a repartition, lets Spark split a crowded date or key over many tasks.
         """
         name = f"data/{unique_name()}"
         target, partition, order = self.folder / name, self.spec.partition, self.spec.cluster_by
         rows = self.spec.enforce(rows)
         if partition is None:
-            if order:
-                rows = rows.hint("rebalance", *order).sortWithinPartitions(*order)
-            rows.write.parquet(target.path)
-            return {_UNDATED: name}
-        (
-            rows.withColumn(partition.name, utc_date(partition.column))
-            .hint("rebalance", partition.name)
-            .sortWithinPartitions(partition.name, *order)
-            .write.partitionBy(partition.name)
-            .parquet(target.path)
-        )
-        written = target.names(f"{partition.name}=*")
-        return {dated.partition("=")[2]: f"{name}/{dated}" for dated in written}
+            clustered = rows.hint("rebalance", *order).sortWithinPartitions(*order) if order else rows
+            clustered.write.parquet(target.path)
+            return [_Part(name)]
+
+        levels = {partition.name: utc_date(partition.column)}
+        if partition.final_when:
+            levels["final"] = F.expr(partition.final_when)
+        laid_out = rows.withColumns(levels).hint("rebalance", *levels).sortWithinPartitions(*levels, *order)
+        laid_out.write.partitionBy(*levels).parquet(target.path)
+
+        def describe(folder: str) -> _Part:
+            values = dict(level.split("=") for level in folder.split("/"))
+            return _Part(f"{name}/{folder}", values[partition.name], values.get("final") == "true")
+
+        return [describe(folder) for folder in target.names("/".join(f"{level}=*" for level in levels))]

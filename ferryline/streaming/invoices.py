@@ -6,23 +6,22 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ferryline.delivery.destination import Destination
 from ferryline.functions.times import instant
-from ferryline.operators.deals import NOOP, plan_updates, send_updates
+from ferryline.operators.firings import (
+    advanced_positions,
+    fire_until_success,
+    firings_from,
+    starting_positions,
+)
 from ferryline.operators.scaling import first_per, last_per, upsert
 from ferryline.operators.state import is_untracked, merge_state, track
-from ferryline.operators.transitions import (
-    keep_transitions,
-    pair_with_state,
-    unusable_rows,
-    usable_rows,
-    with_text_ids,
-)
+from ferryline.operators.transitions import pair_with_state, unusable_rows, usable_rows, with_text_ids
 from ferryline.settings import TransitionSettings
 from ferryline.sources.schemas import POLLS, DatePartition, TableSpec
 from ferryline.storage.folders import materialize
@@ -110,36 +109,14 @@ class TransitionStream:
         Going poll by poll would take a Spark job for each. Instead, one pass takes all invoices as
         far as their next success, and the next pass goes on with those that had one.
         """
-        sightings = seen.selectExpr("id AS entity_id", "status AS current_status", "polled_at AS sent_at")
-
-        def firing_from(positions: DataFrame) -> DataFrame:
-            later = sightings.join(positions, "entity_id").where("sent_at >= since").drop("since")
-            return materialize(keep_transitions(later, self.settings.rules))
-
-        stored_status = "coalesce(previous_status, current_status) AS previous_status"
-        due = firing_from(starts.selectExpr("entity_id", stored_status, "target_id", "polled_at AS since"))
-        passes = []
+        rules = self.settings.rules
+        due, passes = materialize(firings_from(starting_positions(starts), seen, rules)), []
         while not passes or not due.isEmpty():
-            passes.append(run.stage(f"pass-{len(passes)}", partial(self._fire_until_success, due)))
-            advanced = passes[-1].where("succeeded")
-            due = firing_from(
-                advanced.selectExpr(
-                    "entity_id", "current_status AS previous_status", "target_id", "sent_at AS since"
-                )
-            )
+            fire = partial(fire_until_success, due, self.destination, self.settings)
+            passes.append(run.stage(f"pass-{len(passes)}", fire))
+            due = materialize(firings_from(advanced_positions(passes[-1]), seen, rules))
         return reduce(DataFrame.unionByName, passes)
 
-    def _fire_until_success(self, due: DataFrame) -> DataFrame:
-        plan = plan_updates(due, self.destination, self.settings)
-        needed = _up_to_first(plan, F.col("action") == NOOP)
-        return _up_to_first(send_updates(needed, self.destination, self.settings), F.col("succeeded"))
-
-
-def _up_to_first(firings: DataFrame, condition: Column) -> DataFrame:
-    """Each invoice's firings, at most one per poll, up to the first that meets ``condition``."""
-    first = F.min(F.when(condition, F.col("sent_at"))).over(Window.partitionBy("entity_id"))
-    return firings.withColumn("_end", first).where("_end IS NULL OR sent_at <= _end").drop("_end")
-
 
 @dataclass(frozen=True)
 class SnapshotStream:

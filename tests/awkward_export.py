@@ -18,7 +18,7 @@ STATUSES = ["PENDING"] * 4 + ["FAILED", "SUCCESS", "IN_PROGRESS"] * 2 + ["pendin
 VALUES = ["1200", "12e2", '"1200"', "0", "-0.5", "false", '"false"', '""', "null", json.dumps("é\n"), "[]"]
 NESTED = ['{"b": [1, "é"], "a": null}', r'"{\"a\":null,\"b\":[1,\"é\"]}"']
 NOT_OBJECTS = ["", "null", "17", '[{"src_mail": 1}]', '{"src_mail": "cut', r'"{\"src_mail\":1}"']
-INVOICES = ["", "JOB-007", "7", *(f"JOB-{number}" for number in range(1, 70))]
+INVOICES = ["", "JOB-007", "7", *(f"JOB-{number}" for number in range(1, 200))]
 INVOICE_STATUSES = ["QO", "WO", "WO", "IN"] * 3 + ["HD", "wo", ""]
 HTTP_STATUSES = [200, 200, 207, 207, 204, 400, 429, 429, 500, 503, None]
 ERRORS = [None, "", 'no record "12" in 3 tries', 'no record "ab" in 45 tries', 'odd " 7', "🧩" * 1030]
@@ -71,7 +71,7 @@ class _Generator(random.Random):
             "target_id": target_id,
             "business_key": self.maybe(KEYS[:14]),
             "business_key_property": self.choice(KEY_PROPERTIES),
-            "job_key": self.choice([None, "", "TBD", "job 7", "JOB–3", "007", *INVOICES[:25]]),
+            "job_key": self.choice([None, "", "TBD", "job 7", "JOB–3", "007", *INVOICES[:45]]),
             "pipeline": self.choice(["sales", "sales", "service", "unlisted", "", None]),
             "dealstage": self.choice(["won", "closed", "open", None]),
             "status_code": self.choice(["Install Completed", "install completed", "", None]),
@@ -79,9 +79,9 @@ class _Generator(random.Random):
             "locked_until": self.choice(LOCKS),
         }
 
-    def sighting(self):
+    def sighting(self, invoice):
         return {
-            "id": self.choice([None, *INVOICES]),
+            "id": invoice,
             "status": self.choice([None, *INVOICE_STATUSES]),
             "polled_at": minutes(5 * self.randint(-1, 12)),
         }
@@ -158,6 +158,7 @@ def awkward_tables(seed):
         for attempt in range(1, make.randint(1, 6))
         if make.random() < 0.9
     ]
+    snapshot = [make.sighting(name) for name in [None, *INVOICES[:190], *INVOICES[::9]]]
     stages = {"sales": "won", "service": "closed"}
     return [
         (schemas.QUEUE, make.with_copies([make.change(number) for number in range(500)])),
@@ -166,12 +167,12 @@ def awkward_tables(seed):
         (schemas.MAPPINGS, [dict(zip(schemas.MAPPINGS.schema.names, e)) for e in MAPPINGS.entries]),
         (schemas.WON_STAGES, [{"pipeline": name, "won_stage": won} for name, won in stages.items()]),
         (schemas.RECORDS, records),
-        (schemas.SNAPSHOT, make.with_copies([make.sighting() for _ in range(85)])),
-        (schemas.STATE, make.with_copies([make.state(name) for name in make.sample(INVOICES, 62)])),
-        (schemas.POLLS, make.with_copies([make.sighting() for _ in range(600)])),
+        (schemas.SNAPSHOT, make.with_copies(snapshot)),
+        (schemas.STATE, make.with_copies([make.state(name) for name in make.sample(INVOICES, 180)])),
+        (schemas.POLLS, make.with_copies([make.sighting(name) for name in [None, *INVOICES] * 7])),
         (schemas.SENT_BATCHES, [make.batch(number) for number in range(80)]),
         (schemas.BATCH_REPLIES, make.with_copies(replies)),
-        (schemas.DEAL_REPLIES, [make.deal_reply(number) for number in range(300)]),
+        (schemas.DEAL_REPLIES, [make.deal_reply(number) for number in range(800)]),
     ]
 
 

@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
+        # Thousands of tiny jobs finish sooner without generated code and the optimizing compiler.
+        .config("spark.sql.codegen.factoryMode", "NO_CODEGEN")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         # An odd offset with summer time, so that nothing can rely on the session being in UTC.
         .config("spark.sql.session.timeZone", "America/St_Johns")

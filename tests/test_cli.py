@@ -10,7 +10,8 @@ from ferryline.queries.__main__ import main as run_query
 from ferryline.queries.expected import expected_sql, with_terms
 from ferryline.queries.rehearsal import sync_states
 from ferryline.sources.schemas import QUEUE, STATE
-from tests.awkward_export import write_awkward_export
+from tests.awkward_export import INVOICES, write_awkward_export
+from tests.stub_crm import StubCrm
 from tests.support import NOW, comparable, run_sql
 
 
@@ -68,7 +69,19 @@ def test_settings_and_a_mappings_file_reach_the_run(command, tmp_path):
     assert (report["fetched"], report["skipped"]) == (7, 7)
 
 
-def test_a_job_that_sends_needs_a_destination_to_be_chosen(command):
+def test_the_api_gets_the_deal_properties_that_the_options_name(command, tmp_path, monkeypatch):
+    crm = StubCrm(tmp_path, {f"deal {invoice}": {"invoice_no": invoice} for invoice in INVOICES})
+    monkeypatch.setattr(cli, "HttpTransport", lambda url, token: crm)
+    names = ["--key-property", "invoice_no", "--install-property", "fitted", "--note-property", "log"]
+    command("create-tables")
+    command("sync-invoices", "--api-url", "https://crm.example", "--requests-per-minute", "60000", *names)
+    assert {body["properties"][0] for _, body in crm.requests("POST")} == {"invoice_no"}
+    assert {tuple(body["properties"]) for _, body in crm.requests("PATCH")} == {("fitted", "log")}
+
+
+def test_a_sync_needs_its_tables_and_a_destination(command):
+    assert "create-tables" in command("sync-queue", "--mirror")["error"]
+    command("create-tables")
     assert "--api-url" in command("sync-queue")["error"]
 
 

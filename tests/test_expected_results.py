@@ -22,9 +22,11 @@ def exports(sample_export, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, exports):
     """The selected cases' results. They are computed side by side, as each uses about one core."""
+    with_generated_code = spark.newSession()
+    with_generated_code.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
 
     def compute(export, query):
-        return QUERIES[query](spark, exports[export]).toArrow()
+        return QUERIES[query](with_generated_code, exports[export]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(case["export"], case["query"]) for case in selected]

@@ -35,13 +35,23 @@ def files_by_date(rows):
 def test_only_the_utc_dates_that_matter_are_read_or_rewritten(queue):
     before = files_by_date(queue.read())
     assert set(before) == {"2025-03-31", "2025-04-01"}
-    assert set(files_by_date(queue.read(since=NOW))) == {"2025-04-01"}
+    assert set(files_by_date(queue.read_open(since=NOW))) == {"2025-04-01"}
 
     queue.update(lambda rows: rows.replace("april", "renamed"), dates=["2025-04-01"])
     assert ids(queue) == ["march", "renamed"]
     assert files_by_date(queue.read())["2025-03-31"] == before["2025-03-31"]
 
 
+def test_changes_that_have_succeeded_are_not_rewritten_again(spark, queue):
+    queue.append(frame(spark, QUEUE, [change("done", sync_status="SUCCESS", last_changed_at=NOW)]))
+    (final_file,) = set(queue.read().inputFiles()) - set(queue.read_open().inputFiles())
+
+    queue.update(lambda rows: rows.replace("PENDING", "SUCCESS"), dates=["2025-04-01"])
+    assert final_file in queue.read().inputFiles()
+    assert ids(queue) == ["april", "done", "march"]
+    assert [row.row_id for row in queue.read_open().collect()] == ["march"]
+
+
 def test_files_are_sorted_by_the_cluster_columns(spark, workspace):
     state = workspace.table(STATE)
     create_table(state, frame(spark, STATE, [tracked(name, "QO") for name in "cabda"]), NOW)
@@ -84,7 +94,7 @@ def test_appended_folders_are_merged_before_they_pile_up(spark, queue, monkeypat
     for name in ("second", "third"):
         queue.append(frame(spark, QUEUE, [change(name, last_changed_at=NOW)]))
     assert ids(queue) == ["april", "march", "second", "third"]
-    assert len(queue.read(since=NOW).inputFiles()) == 1
+    assert len(queue.read_open(since=NOW).inputFiles()) == 1
 
 
 def test_of_two_writes_from_one_version_the_second_fails(spark, queue):
