@@ -22,13 +22,13 @@ def _identity(id_property: Column, target_key: Column) -> Column:
     return F.struct(id_property.alias("id_property"), target_key.alias("target_key"))
 
 
-def id_identity() -> Column:
+def _id_identity() -> Column:
     """``(id_property, target_key)`` from a row's ``target_id``, or null."""
     target_id = F.col("target_id")
     return F.when(target_id != "", _identity(F.lit(BY_ID), target_id))
 
 
-def key_identity() -> Column:
+def _key_identity() -> Column:
     """``(id_property, target_key)`` from a row's business key, or null."""
     name, key = F.col("business_key_property"), F.col("business_key")
     return F.when((name != "") & (key != ""), _identity(name, key))
@@ -36,10 +36,10 @@ def key_identity() -> Column:
 
 def address_columns() -> dict[str, Column]:
     """A change's ``id_property`` and ``target_key``: by id if it has one, else by business key."""
-    identity = F.coalesce(id_identity(), key_identity())
+    identity = F.coalesce(_id_identity(), _key_identity())
     return {"id_property": identity["id_property"], "target_key": identity["target_key"]}
 
 
 def every_identity() -> Column:
     """A generator of ``id_property`` and ``target_key`` for each way to reach a record."""
-    return F.inline(F.array_compact(F.array(id_identity(), key_identity())))
+    return F.inline(F.array_compact(F.array(_id_identity(), _key_identity())))

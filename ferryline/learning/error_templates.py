@@ -27,7 +27,7 @@ _SHAPING = (
     (r"(?<![\w-])(?=[\w-]*?\d)[\w-]++(?:[.,:]\d[\w-]*+)*+", SLOT),
     (r"(?<!\S)(\S++(?: \S++){0,11}?)(?: \1(?!\S))++", "[$1]+"),
     # A message that was cut off can end partway through one more repetition.
-    (r"(\[([^\[\]]+)[^\[\]]*+\]\+) \2$", "$1"),
+    (r"(\[(?=[^\[\]]*+\]\+ )([^\[\]]+)[^\[\]]*+\]\+) \2$", "$1"),
 )
 
 

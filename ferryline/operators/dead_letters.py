@@ -11,7 +11,7 @@ from ferryline.functions.addresses import ADDRESS
 from ferryline.functions.times import instant
 from ferryline.operators.mapping import is_sendable, translate
 from ferryline.operators.records import address_locks, is_writable
-from ferryline.operators.scaling import last_per, lookup
+from ferryline.operators.scaling import known_keys, last_per, lookup
 from ferryline.settings import PENDING
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.sources.schemas import CHANGE_COLUMNS
@@ -36,7 +36,7 @@ def judge_redrive(
     Requeued changes get the ``sync_status`` and ``retry_count`` of a fresh start.
     """
     letters = latest_letters(dead_letters.select(*CHANGE_COLUMNS, "dlq_inserted_at"))
-    queued = queue.select("row_id").distinct().withColumn("queued", F.lit(True))
+    queued = known_keys(dead_letters, queue, "row_id").withColumn("queued", F.lit(True))
     translated = translate(letters.join(queued, "row_id", "left"), mappings)
     checked = translated.withColumn("sendable", is_sendable()).drop("mapped")
     verdict = (

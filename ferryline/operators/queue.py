@@ -41,9 +41,12 @@ RUN_COUNTERS = {
 }
 
 
-def distinct_changes(queue: DataFrame) -> DataFrame:
-    """One row per change. Rows that share a ``row_id`` are copies, so any of them will do."""
-    return queue.dropDuplicates(["row_id"])
+def distinct_changes(queue: DataFrame, *columns: str) -> DataFrame:
+    """One row per change. Rows that share a ``row_id`` are copies, so any of them will do.
+
+    Naming the few ``columns`` that are needed lets Spark hash the rows instead of sorting them.
+    """
+    return queue.select("row_id", *columns).distinct() if columns else queue.dropDuplicates(["row_id"])
 
 
 def is_eligible(max_failures: int = SCHEDULED.max_failures) -> Column:

@@ -12,7 +12,6 @@ from ferryline.functions.replies import (
     result_keys,
     stored_error,
 )
-from ferryline.operators.queue import UNANSWERED
 from ferryline.operators.scaling import last_per, lookup, with_computed
 from ferryline.settings import FAILED, SUCCESS, UNACKNOWLEDGED
 
@@ -106,11 +105,7 @@ def find_orphan_errors(sent: DataFrame, replies: DataFrame) -> DataFrame:
 
 def judge_batches(answered: DataFrame) -> DataFrame:
     """A ``verdict`` and item counts for rows that pair a batch's ``inputs`` with a reply or none."""
-    verdict = (
-        F.when(F.col("attempt").isNull(), UNANSWERED)
-        .when(F.col("broken"), "BROKEN")
-        .otherwise("ANSWERED")
-    )
+    verdict = F.expr("IF(attempt IS NULL, 'UNANSWERED', IF(broken, 'BROKEN', 'ANSWERED'))")
     counts = {
         "successes": F.expr(
             """IF(broken, 0, size(
@@ -129,5 +124,5 @@ def judge_batches(answered: DataFrame) -> DataFrame:
         with_contents(answered)
         .withColumns({"verdict": verdict, **counts})
         .withColumn("unacknowledged", F.expr("size(inputs) - successes - failures"))
-        .select("batch_id", "attempt", "verdict", *counts, "unacknowledged")
+        .select("batch_id", "sent_at", "attempt", "verdict", *counts, "unacknowledged")
     )

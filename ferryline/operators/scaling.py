@@ -40,14 +40,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
-def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` the much larger table ``stored`` does not hold.
+def known_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` in ``rows`` that the much larger table ``stored`` holds too.
 
-    An anti join would shuffle all of ``stored``. Narrowing it to the keys in question first is a
-    plain scan of one column whenever those are few enough to broadcast.
+    Unlike an anti or outer join, this only scans one column of ``stored`` and does not shuffle it,
+    as long as Spark finds the keys few enough to broadcast.
     """
-    known = lookup(stored.select(key), rows.select(key).distinct(), [key], "left_semi").distinct()
-    return lookup(rows, known, [key], "left_anti")
+    return lookup(stored.select(key), rows.select(key).distinct(), [key], "left_semi").distinct()
+
+
+def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` the much larger table ``stored`` does not hold."""
+    return lookup(rows, known_keys(rows, stored, key), [key], "left_anti")
 
 
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

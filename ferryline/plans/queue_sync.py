@@ -65,15 +65,17 @@ def sync_queue(
 
 def send(run: Run, payloads: DataFrame, destination: Destination, settings: QueueSettings) -> DataFrame:
     """Send ``payloads`` once per run, and return the stored requests with their replies."""
-    stamped = payloads.withColumn("sent_at", instant(run.as_of))
-    return run.stage("replies", lambda: send_batches(stamped, destination, settings))
+    return run.stage("replies", lambda: send_batches(_stamped(payloads, run), destination, settings))
 
 
 def deliver(run: Run, payloads: DataFrame, destination: Destination, settings: QueueSettings) -> DataFrame:
     """Send ``payloads`` once per run, and return their stored outcomes."""
     replies = send(run, payloads, destination, settings)
-    stamped = payloads.withColumn("sent_at", instant(run.as_of))
-    return run.stage("outcomes", lambda: outcomes_of(stamped, replies, settings))
+    return run.stage("outcomes", lambda: outcomes_of(_stamped(payloads, run), replies, settings))
+
+
+def _stamped(payloads: DataFrame, run: Run) -> DataFrame:
+    return payloads.withColumn("sent_at", instant(run.as_of))
 
 
 def claim_due(run: Run, queue: StoredTable, settings: QueueSettings = SCHEDULED) -> RunReport:

@@ -101,4 +101,4 @@ def stream_reconcile_responses(
     export = Rehearsal(spark, folder, bytes_per_trigger)
     job = ReconcileStream(export.workspace)
     job.start(export.stream(SENT_BATCHES), export.stream(BATCH_REPLIES), UNTIL_DRAINED).awaitTermination()
-    return job.verdicts.read()
+    return job.verdicts.read().drop("sent_at")

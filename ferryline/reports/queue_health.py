@@ -26,6 +26,7 @@ from ferryline.settings import (
 from ferryline.sources.configuration import PropertyMappings
 
 CANDIDATE_WINDOW_MINUTES = (5, 10, 15, 30, 60, 360, 1440)
+TIMING_COLUMNS = ("object_type", "sync_status", "last_changed_at", "sync_succeeded_at")
 
 
 def change_date() -> Column:
@@ -42,11 +43,10 @@ def preview_runs(
     queue: DataFrame, mappings: PropertyMappings, as_of: datetime, settings: QueueSettings = SCHEDULED
 ) -> DataFrame:
     """What the ``next_run`` and a run over the whole ``backlog`` would send, per object type."""
-    scopes = select_due(queue, as_of, settings).withColumn("scope", F.lit("next_run")).unionByName(
-        backlog(queue, settings.max_failures).withColumn("scope", F.lit("backlog"))
-    )
+    next_run = select_due(queue, as_of, settings).withColumn("scope", F.lit("next_run"))
+    catch_up = backlog(queue, settings.max_failures).withColumn("scope", F.lit("backlog"))
     return (
-        translate(scopes, mappings)
+        translate(next_run.unionByName(catch_up), mappings)
         .groupBy("scope", "object_type")
         .agg(F.count("*").alias("fetched"), F.count_if(~is_sendable()).alias("skipped"))
         .withColumn("batches", F.expr(f"ceil((fetched - skipped) / {settings.batch_size})"))
@@ -57,7 +57,7 @@ def daily_health(queue: DataFrame) -> DataFrame:
     """Changes, statuses, retries and the mean time to sync, per day and object type."""
     status = F.col("sync_status")
     return (
-        distinct_changes(queue)
+        distinct_changes(queue, *TIMING_COLUMNS, "retry_count")
         .groupBy(change_date(), "object_type")
         .agg(
             F.count("*").alias("changes"),
@@ -93,7 +93,7 @@ def backlog_at_each_poll(
     opening = event(F.col("last_changed_at"), 1, 0)
     closing = F.when(succeeded, event(F.greatest("sync_succeeded_at", "last_changed_at"), 0, 1))
     timed = queue.where(~succeeded | F.col("sync_succeeded_at").isNotNull())
-    events = distinct_changes(timed).select(
+    events = distinct_changes(timed, *TIMING_COLUMNS).select(
         "object_type", F.inline(F.array_compact(F.array(opening, closing)))
     )
     every_poll = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.addresses import ADDRESS, address_columns
 from ferryline.operators.queue import distinct_changes
-from ferryline.reports.queue_health import change_date, latency_seconds
+from ferryline.reports.queue_health import TIMING_COLUMNS, change_date, latency_seconds
 from ferryline.settings import SUCCESS
 
 _MERGERS = 64
@@ -20,7 +20,7 @@ def latency_quantiles(queue: DataFrame, accuracy: int = 2000) -> DataFrame:
 
     The rank of each estimate is off by at most one part in ``accuracy``.
     """
-    synced = distinct_changes(queue.where(F.col("sync_status") == SUCCESS))
+    synced = distinct_changes(queue.where(F.col("sync_status") == SUCCESS), *TIMING_COLUMNS)
     return (
         synced.select(change_date(), "object_type", latency_seconds().alias("latency"))
         .where("latency IS NOT NULL")
@@ -76,4 +76,5 @@ def hot_records(queue: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def _addressed(queue: DataFrame) -> DataFrame:
-    return distinct_changes(queue.withColumns(address_columns()).where("target_key IS NOT NULL"))
+    addressed = queue.withColumns(address_columns()).where("target_key IS NOT NULL")
+    return distinct_changes(addressed, *ADDRESS, "last_changed_at")

@@ -77,10 +77,10 @@ class StoredTable:
         commit = self._current()
         return commit.versions_by_label.get(label, commit.version + 1) - 1
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the result."""
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, whatever is written later. Folders not of ``dates`` are skipped."""
         commit = self._current()
-        return self._rows(commit, commit.parts)
+        return self._rows(commit, (part for part in commit.parts if dates is None or part.date in dates))
 
     def read_open(self, since: datetime | None = None) -> DataFrame:
         """Like :meth:`read`, but skips the folders of final rows and of dates before ``since``."""

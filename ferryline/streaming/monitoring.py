@@ -13,7 +13,8 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from ferryline.operators.reconcile import judge_batches
 from ferryline.operators.scaling import upsert
 from ferryline.settings import POLL_INTERVAL, RUN_TIMEOUT
-from ferryline.sources.schemas import TableSpec
+from ferryline.sources.schemas import DatePartition, TableSpec
+from ferryline.storage.folders import materialize
 from ferryline.storage.runs import Run
 from ferryline.storage.tables import StoredTable
 from ferryline.storage.workspace import Workspace
@@ -45,11 +46,13 @@ BATCH_VERDICTS = TableSpec(
     "batch_verdicts",
     StructType()
     .add("batch_id", "long", nullable=False)
+    .add("sent_at", "timestamp", nullable=False)
     .add("attempt", "integer")
     .add("verdict", "string", nullable=False)
     .add("successes", "integer", nullable=False)
     .add("failures", "integer", nullable=False)
     .add("unacknowledged", "integer", nullable=False),
+    partition=DatePartition("sent_date", "sent_at"),
 )
 
 
@@ -123,11 +126,12 @@ class ReconcileStream:
         ).withColumnRenamed("batch_id", "answered_id")
         deadline = f"sent_at + INTERVAL {_interval(self.timeout)}"
         in_time = F.expr(f"answered_id = batch_id AND called_at >= sent_at AND called_at <= {deadline}")
-        pairs = batches.join(calls, in_time).drop("answered_id", "sent_at", "called_at")
-        candidates = pairs.unionByName(batches.drop("sent_at"), allowMissingColumns=True)
-        verdicts = judge_batches(candidates)
+        pairs = batches.join(calls, in_time).drop("answered_id", "called_at")
+        verdicts = judge_batches(pairs.unionByName(batches, allowMissingColumns=True))
         return start_stream(verdicts, self.workspace, "reconcile_stream", self._store, schedule)
 
     def _store(self, run: Run, verdicts: DataFrame) -> None:
-        # No label: a repeated trigger must read its rows again for Spark to commit its state.
-        self.verdicts.update(lambda stored: upsert(stored, verdicts, "batch_id", "attempt"))
+        # Not a step of the run: a repeated trigger must read its rows again for Spark to commit its state.
+        incoming = materialize(verdicts)
+        dates = self.verdicts.dates_of(incoming)
+        self.verdicts.update(lambda stored: upsert(stored, incoming, "batch_id", "attempt"), dates=dates)

@@ -48,9 +48,14 @@ class QueueStream:
     def _handle(self, run: Run, batch: DataFrame) -> None:
         queue = self.queue
         with queue.writer(run.name):
-            arrived = run.stage("arrived", lambda: not_in(distinct_changes(batch), queue.read(), "row_id"))
+            arrived = run.stage("arrived", lambda: self._new_changes(batch))
             due = arrived.where(is_due(run.as_of, self.settings))
             taken = run.stage("taken", lambda: prepare_payloads(due, self.mappings))
             outcomes = deliver(run, taken, self.destination, self.settings)
             queue.append(merge_outcomes(claim(arrived, taken, run.as_of), outcomes, run.as_of), run.name)
         run.report(count_outcomes(outcomes).first().asDict())
+
+    def _new_changes(self, batch: DataFrame) -> DataFrame:
+        # Copies share their date, so only the batch's own dates can hold earlier ones.
+        same_dates = self.queue.read(self.queue.dates_of(batch))
+        return not_in(distinct_changes(batch), same_dates, "row_id")

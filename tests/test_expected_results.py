@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from ferryline.operators import scaling
 from ferryline.queries.catalog import QUERIES
 from ferryline.queries.expected import JSON_COLUMNS, TIMED_QUERIES, expected_sql, queries_with_sql
 from tests.awkward_export import write_awkward_export
@@ -20,13 +21,24 @@ def exports(sample_export, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, exports):
+def sessions(spark):
+    """A session per export. The awkward one is planned like a large one, with shuffled joins."""
+    usual, as_if_large = spark.newSession(), spark.newSession()
+    usual.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    as_if_large.conf.set("spark.sql.shuffle.partitions", "3")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scaling, "MAX_WINDOW_ROWS", 50)
+        yield {"sample": usual, "awkward": as_if_large, "empty": usual}
+
+
+@pytest.fixture(scope="module")
+def results(request, sessions, exports):
     """The selected cases' results. They are computed side by side, as each uses about one core."""
-    with_generated_code = spark.newSession()
-    with_generated_code.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
 
     def compute(export, query):
-        return QUERIES[query](with_generated_code, exports[export]).toArrow()
+        return QUERIES[query](sessions[export], exports[export]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(case["export"], case["query"]) for case in selected]

@@ -77,7 +77,7 @@ def test_templates_are_recovered_from_their_messages(spark):
         "record is locked": ["record is locked"] * 2,
         "record is missing": ["record is missing"],
         "record is archived": ["record is archived"],
-        "x" * 100_000: ["x" * 100_000],
+        "[" + "x" * 500_000: ["[" + "x" * 500_000],
         "": ["", " "],
     }
     rows = [(template, message) for template, texts in messages.items() for message in texts]
