@@ -186,6 +186,15 @@ def _fill_deal_cache(run: Run, site: Deployment) -> dict:
     return transition_sync.fill_deal_cache(run, site.tables.state, destination, settings).counters
 
 
+def _list_unused(run: Run, site: Deployment) -> dict:
+    """List the data folders that the three tables no longer use."""
+    unused, tables = [], site.tables
+    for table in (tables.queue, tables.dead_letters, tables.state):
+        with table.writer(run.name):
+            unused += table.unused_folders()
+    return {"unused": unused}
+
+
 JOBS: dict[str, Callable[[Run, Deployment], dict]] = {
     "create-tables": _create_tables,
     "cycle": _cycle,
@@ -200,6 +209,7 @@ JOBS: dict[str, Callable[[Run, Deployment], dict]] = {
     "sync-invoices": _sync_invoices,
     "settle-invoices": _settle_invoices,
     "fill-deal-cache": _fill_deal_cache,
+    "list-unused": _list_unused,
 }
 
 

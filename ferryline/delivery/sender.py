@@ -50,8 +50,8 @@ class Sender:
     ) -> DataFrame:
         """Send each row's ``method``, ``path`` and ``body`` now, and return the stored replies.
 
-        Rows that share a ``lane`` go out from one worker, in ``order``. Once a row is accepted, the
-        rows right after it with the same ``once_per`` value are left out.
+        Rows that share a ``lane`` go out from one worker, and each worker sends in ``order``. Once a
+        row is accepted, the rows right after it with the same ``once_per`` value are left out.
 
         A reply has the request's other columns, and ``start_second``, ``attempts``,
         ``waited_seconds``, ``outcome`` (ANSWERED, EXHAUSTED or TIMEOUT), ``http_status``, ``body``
@@ -76,7 +76,7 @@ class Sender:
             if self.budget
             else requests.repartition(lane)
         )
-        replies = shared_out.sortWithinPartitions(lane, *order).mapInArrow(
+        replies = shared_out.sortWithinPartitions(*order, lane).mapInArrow(
             send_partition, StructType([*kept, *_REPLY])
         )
         return materialize(replies.where("attempts > 0"))
@@ -105,7 +105,8 @@ class _Worker:
         method, path, body = (row.pop(name) for name in _REQUEST_COLUMNS)
         reply = {"waited_seconds": 0}
         for attempt in range(1, retry.max_attempts + 1):
-            reply.setdefault("start_second", self._wait_for_turn())
+            started = self._wait_for_turn()
+            reply.setdefault("start_second", started)
             reply["attempts"] = attempt
             try:
                 response = self._sender.transport(Request(method, path, body, attempt, row))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.times import instant
 from ferryline.operators.mapping import NO_IDENTITY, NO_PROPERTIES, has_properties, translate
-from ferryline.operators.scaling import lookup, number_rows
+from ferryline.operators.scaling import first_distinct, lookup, number_rows
 from ferryline.settings import (
     FAILED,
     IN_PROGRESS,
@@ -72,8 +72,10 @@ def backlog(queue: DataFrame, max_failures: int = SCHEDULED.max_failures) -> Dat
 
 def select_due(queue: DataFrame, as_of: datetime, settings: QueueSettings = SCHEDULED) -> DataFrame:
     """The changes that a run at ``as_of`` takes: the oldest ``max_rows`` of those that are due."""
-    due = distinct_changes(queue.where(is_due(as_of, settings)))
-    return due if settings.max_rows is None else due.orderBy(*OLDEST_FIRST).limit(settings.max_rows)
+    due = queue.where(is_due(as_of, settings))
+    if settings.max_rows is None:
+        return distinct_changes(due)
+    return first_distinct(due, "row_id", OLDEST_FIRST, settings.max_rows)
 
 
 def rank_due(queue: DataFrame, as_of: datetime, settings: QueueSettings = SCHEDULED) -> DataFrame:

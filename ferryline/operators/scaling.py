@@ -76,6 +76,21 @@ def _one_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: C
     return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*")
 
 
+def first_distinct(rows: DataFrame, key: str, order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows by ``order``, where rows that share a ``key`` are copies.
+
+    Removing copies would shuffle every row, and a limit would then send ``count`` rows from every
+    partition to one task. So a bound is found first. Keys are hashed into buckets, whose first rows
+    are all different; the ``count``-th of those cannot come before the last row wanted. Only about
+    one and a half times ``count`` rows are within that bound.
+    """
+    rank = F.struct(*order)
+    firsts = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(2 * count))).agg(F.min(rank).alias("first"))
+    bound = firsts.select("first").orderBy("first").offset(count - 1).limit(1)
+    candidates = rows.where(F.coalesce(rank <= bound.scalar(), F.lit(True)))
+    return candidates.dropDuplicates([key]).orderBy(*order).limit(count)
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], at_most: int | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions.times import in_utc, utc_date
@@ -129,6 +129,15 @@ class StoredTable:
         if not (self.folder / "commits").create_json(_numbered(version), commit._asdict()):
             raise ConcurrentWriteError(f"{self.spec.name} changed while it was being written")
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the table no longer consists of, for a retention job to remove.
+
+        A write in progress is among them, so ask while holding :meth:`writer`.
+        """
+        used = {part.folder for part in self._current().parts}
+        written = self.folder.names("/".join(["data/*", *(f"{level}=*" for level in self._levels())]))
+        return [(self.folder / name).path for name in written if name not in used]
+
     @contextmanager
     def writer(self, owner: str, lease: timedelta = LEASE) -> Iterator[None]:
         """Keep other writers out. After a crash the same owner returns at once, others later."""
@@ -160,6 +169,14 @@ class StoredTable:
         spark, paths = self.folder.spark, [(self.folder / part.folder).path for part in parts]
         return spark.read.schema(self.spec.schema).parquet(*paths) if paths else self.spec.empty(spark)
 
+    def _levels(self) -> dict[str, Column]:
+        """The names of the nested partition folders, each with its value for a row."""
+        partition = self.spec.partition
+        if partition is None:
+            return {}
+        final = {"final": F.expr(partition.final_when)} if partition.final_when else {}
+        return {partition.name: utc_date(partition.column), **final}
+
     def _write(self, rows: DataFrame) -> list[_Part]:
         """Write ``rows`` to new folders in the table's layout.
 
@@ -173,9 +190,7 @@ class StoredTable:
             clustered.write.parquet(target.path)
             return [_Part(name)]
 
-        levels = {partition.name: utc_date(partition.column)}
-        if partition.final_when:
-            levels["final"] = F.expr(partition.final_when)
+        levels = self._levels()
         laid_out = rows.withColumns(levels).hint("rebalance", *levels).sortWithinPartitions(*levels, *order)
         laid_out.write.partitionBy(*levels).parquet(target.path)
 

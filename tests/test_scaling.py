@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ferryline.operators import scaling
 from ferryline.operators.components import connected_components
 from ferryline.operators.queue import select_due
-from ferryline.operators.scaling import lookup, number_rows, running_max, running_sum
+from ferryline.operators.scaling import first_distinct, lookup, number_rows, running_max, running_sum
 from ferryline.queries.payloads import build_payloads
 from ferryline.reports.queue_health import daily_health
 from ferryline.sources.inputs import Inputs
@@ -49,6 +49,13 @@ def test_rows_are_numbered_as_by_a_window(skewed, many_partitions, monkeypatch,
     assert by_key(numbered, "id", "position") == expected
 
 
+@pytest.mark.parametrize("count", [1, 100, 3500, 5000])
+def test_the_first_distinct_rows_are_exact_among_ties_and_copies(skewed, count):
+    copies_of_the_first = skewed.selectExpr("0L AS id", "'5' AS key", "0L AS time", "-50L AS value")
+    first = first_distinct(skewed.union(copies_of_the_first).union(skewed), "id", ["time", "id"], count)
+    assert dicts(first) == dicts(skewed.orderBy("time", "id"))[:count]
+
+
 def test_no_task_numbers_a_whole_hot_group(skewed, many_partitions):
     numbered = number_rows(skewed, ["key"], ["time", "id"])
     rows_per_task = numbered.groupBy(F.spark_partition_id()).count()
@@ -101,9 +108,9 @@ def test_components_match_a_flood_fill(spark):
 
 def test_the_selection_reaches_the_scan_and_needs_no_full_sort(spark, sample_export, capsys):
     plan = plan_of(select_due(Inputs(spark, sample_export).read(QUEUE), NOW), capsys)
-    (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     for condition in ("In(sync_status", "LessThan(retry_count", "GreaterThanOrEqual(last_changed_at"):
-        assert condition in pushed
+        assert scans and all(condition in pushed for pushed in scans)
     assert "TakeOrderedAndProject" in plan
 
 

@@ -97,6 +97,18 @@ def test_appended_folders_are_merged_before_they_pile_up(spark, queue, monkeypat
     assert len(queue.read_open(since=NOW).inputFiles()) == 1
 
 
+def test_only_superseded_folders_are_unused(spark, workspace, queue):
+    before = files_by_date(queue.read())
+    queue.update(lambda rows: rows, dates=["2025-04-01"])
+    (unused,) = queue.unused_folders()
+    assert unused in before["2025-04-01"]
+
+    state = workspace.table(STATE)
+    for versions in range(2):
+        state.replace(frame(spark, STATE, [tracked("a", "QO")]))
+        assert len(state.unused_folders()) == versions
+
+
 def test_of_two_writes_from_one_version_the_second_fails(spark, queue):
     def overtaken(rows):
         queue.append(frame(spark, QUEUE, [change("winner")]))
