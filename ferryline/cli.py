@@ -1,7 +1,7 @@
 """Run one job of the sync over the tables in a workspace, and print its report as a line of JSON.
 
 A run is identified by its job and its time. To resume one that stopped, repeat the command with
-the same ``--as-of``.
+the same ``--as-of``. A stream resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.delivery.api import ApiDestination
 from ferryline.delivery.destination import Destination
@@ -32,6 +33,10 @@ from ferryline.sources.configuration import PropertyMappings
 from ferryline.sources.inputs import Inputs
 from ferryline.storage.runs import Run
 from ferryline.storage.workspace import Workspace
+from ferryline.streaming.invoices import TransitionStream
+from ferryline.streaming.queue_sync import QueueStream
+from ferryline.streaming.retries import RetryStream
+from ferryline.streaming.triggers import EVERY_POLL, UNTIL_DRAINED, Schedule
 
 logger = logging.getLogger(__name__)
 
@@ -78,6 +83,13 @@ class Deployment:
             fold=self.options.fold,
         )
 
+    def stream_settings(self) -> QueueSettings:
+        """A stream sees each change once, so it takes all of them and answers each."""
+        return replace(self.queue_settings(), window=None, max_rows=None, answer_repeats=True)
+
+    def schedule(self) -> Schedule:
+        return UNTIL_DRAINED if self.options.until_drained else EVERY_POLL
+
     def transition_settings(self) -> TransitionSettings:
         install = replace(INVOICE_UPDATES["WO_TO_IN"], property=self.options.install_property)
         return replace(
@@ -186,6 +198,29 @@ def _fill_deal_cache(run: Run, site: Deployment) -> dict:
     return transition_sync.fill_deal_cache(run, site.tables.state, destination, settings).counters
 
 
+def _stream_queue(run: Run, site: Deployment) -> dict:
+    """Send and settle queue rows as their files arrive."""
+    job = QueueStream(site.workspace, site.mappings(), site.destination(), site.stream_settings())
+    return _await(job.start(site.inputs.stream(schemas.QUEUE), site.schedule()))
+
+
+def _stream_feed(run: Run, site: Deployment) -> dict:
+    """Deliver arrivals as they come, with retries and dead letters."""
+    job = RetryStream(site.workspace, site.mappings(), site.destination(), site.stream_settings())
+    return _await(job.start(site.inputs.stream(schemas.FEED), site.schedule()))
+
+
+def _stream_invoices(run: Run, site: Deployment) -> dict:
+    """Update deals as invoice polls arrive."""
+    job = TransitionStream(site.workspace, site.tables.state, site.destination(), site.transition_settings())
+    return _await(job.start(site.inputs.stream(schemas.POLLS), site.schedule()))
+
+
+def _await(query: StreamingQuery) -> dict:
+    query.awaitTermination()
+    return {"last_trigger": query.lastProgress and query.lastProgress["batchId"]}
+
+
 def _list_unused(run: Run, site: Deployment) -> dict:
     """List the data folders that the three tables no longer use."""
     unused, tables = [], site.tables
@@ -209,6 +244,9 @@ JOBS: dict[str, Callable[[Run, Deployment], dict]] = {
     "sync-invoices": _sync_invoices,
     "settle-invoices": _settle_invoices,
     "fill-deal-cache": _fill_deal_cache,
+    "stream-queue": _stream_queue,
+    "stream-feed": _stream_feed,
+    "stream-invoices": _stream_invoices,
     "list-unused": _list_unused,
 }
 
@@ -236,6 +274,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--inputs", required=True, help="folder of <table>.parquet; only read")
     parser.add_argument("--as-of", type=_time, default=utc_now(), help="run time with a zone")
     parser.add_argument("--mappings", help="JSON file to use instead of the mappings table")
+    parser.add_argument("--until-drained", action="store_true", help="stop a stream when its input ends")
 
     queue = parser.add_argument_group("queue sync")
     window_minutes = SCHEDULED.window // timedelta(minutes=1)

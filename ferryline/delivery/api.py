@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ferryline.delivery.policies import SINGLE_ATTEMPT
 from ferryline.delivery.sender import Sender
 from ferryline.functions.json_values import parse_as
-from ferryline.operators.scaling import lookup, with_computed
+from ferryline.operators.columns import with_computed
+from ferryline.operators.joins import lookup
 from ferryline.storage.folders import materialize
 
 HITS_PER_PAGE = 100

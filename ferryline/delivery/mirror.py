@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.addresses import ADDRESS, BY_ID
 from ferryline.functions.json_values import members
+from ferryline.operators.joins import lookup
 from ferryline.operators.records import address_locks, is_unlocked, is_writable
-from ferryline.operators.scaling import lookup
 
 REFUSED = "refused"
 _BATCH_ADDRESSES = "inputs array<struct<id: string, idProperty: string>>"

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.operators.joins import lookup
 from ferryline.operators.queue import distinct_changes
 from ferryline.operators.reconcile import distinct_replies, reply_entries
-from ferryline.operators.scaling import lookup
 from ferryline.storage.folders import materialize
 
 SLOT = "<*>"

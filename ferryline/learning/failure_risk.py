@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.addresses import ADDRESS
 from ferryline.functions.json_values import constant_map, json_type
+from ferryline.operators.joins import lookup
 from ferryline.operators.mapping import translate
 from ferryline.operators.records import address_locks
-from ferryline.operators.scaling import lookup
 from ferryline.settings import FAILED, SUCCESS
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.storage.folders import Folder, materialize

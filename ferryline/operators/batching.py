@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.operators.ordering import number_rows
 from ferryline.operators.queue import OLDEST_FIRST
-from ferryline.operators.scaling import number_rows
 from ferryline.settings import QueueSettings
 
 _ITEM_COLUMNS = ("object_type", "target_key", "payload", *OLDEST_FIRST)

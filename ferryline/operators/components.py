@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.operators.scaling import lookup
+from ferryline.operators.joins import lookup
 from ferryline.storage.folders import materialize
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.addresses import ADDRESS
 from ferryline.functions.times import instant
+from ferryline.operators.joins import known_keys, lookup
 from ferryline.operators.mapping import is_sendable, translate
+from ferryline.operators.ordering import last_per
 from ferryline.operators.records import address_locks, is_writable
-from ferryline.operators.scaling import known_keys, last_per, lookup
 from ferryline.settings import PENDING
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.sources.schemas import CHANGE_COLUMNS

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions.json_values import is_json
-from ferryline.operators.scaling import first_per, lookup, not_in
+from ferryline.operators.joins import lookup, not_in
+from ferryline.operators.ordering import first_per
 from ferryline.sources.schemas import QUEUE
 
 ARRIVAL_ORDER = ("received_at", "arrival_id")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ferryline.delivery.destination import Destination
 from ferryline.operators.deals import NOOP, plan_updates, send_updates
-from ferryline.operators.scaling import first_per, lookup
+from ferryline.operators.joins import lookup
+from ferryline.operators.ordering import first_per
 from ferryline.operators.transitions import keep_transitions
 from ferryline.settings import TransitionRule, TransitionSettings
 from ferryline.storage.folders import materialize

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from ferryline.functions.addresses import ADDRESS, BY_ID
 from ferryline.functions.json_values import members, same_value, value_columns
 from ferryline.functions.times import instant
+from ferryline.operators.columns import with_computed
+from ferryline.operators.joins import lookup
 from ferryline.operators.mapping import explode_properties
 from ferryline.operators.queue import OLDEST_FIRST
 from ferryline.operators.records import is_unlocked, record_per_address
-from ferryline.operators.scaling import lookup, with_computed
 from ferryline.sources.configuration import PropertyMappings
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.addresses import address_columns, non_empty
 from ferryline.functions.json_values import as_scalar, json_type, members, value_columns
-from ferryline.operators.scaling import with_computed
+from ferryline.operators.columns import with_computed
 from ferryline.sources.configuration import PropertyMappings
 
 # Why a change cannot be sent.

@@ -1,4 +1,4 @@
-"""Joins, rankings and running values that hold up when one key has most of the rows.
+"""First and last rows, rankings and running values that hold up when one key has most of the rows.
 
 A plain window puts a whole group into one task, and here the groups are as large as an object type
 or the changes to one very busy record. These helpers never do that.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ferryline.storage.folders import materialize
@@ -19,41 +19,6 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_WINDOW_ROWS = 50_000
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
-
-    With ``withColumn`` the optimizer would copy the expression into each later filter on it.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` in a way that lets Spark split a hot key over many tasks.
-
-    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle and
-    nothing later relies on the join's partitioning. A ``table`` that was just grouped by ``keys``
-    rules that out; also joining on a hash of the keys gives each side a shuffle of its own. Spark
-    still broadcasts a side that it finds to be small.
-    """
-    digest = F.xxhash64(*keys)
-    left, right = rows.withColumn("_digest", digest), table.withColumn("_digest", digest)
-    return left.join(right, ["_digest", *keys], how).drop("_digest")
-
-
-def known_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The distinct values of ``key`` in ``rows`` that the much larger table ``stored`` holds too.
-
-    Unlike an anti or outer join, this only scans one column of ``stored`` and does not shuffle it,
-    as long as Spark finds the keys few enough to broadcast.
-    """
-    return lookup(stored.select(key), rows.select(key).distinct(), [key], "left_semi").distinct()
-
-
-def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` the much larger table ``stored`` does not hold."""
-    return lookup(rows, known_keys(rows, stored, key), [key], "left_anti")
-
-
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group by ``order``, nulls first. Groups shrink before the shuffle."""
     return _one_per(rows, keys, order, F.max_by)
@@ -97,7 +62,7 @@ def number_rows(
     """Add ``position``, the row's place in its group from 0. ``order`` must leave no ties.
 
     The rows are sorted into slices of about equal size, and each slice continues the count of the
-    slices before it. Only if there are known to be ``at_most`` a few does a plain window do it.
+    slices before it. A plain window is used only if ``at_most``, a known bound on the rows, is small.
     """
     if at_most is not None and at_most <= MAX_WINDOW_ROWS:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
@@ -162,11 +127,13 @@ def _sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
 
 
-def _earlier_slices(group: Sequence[str]):
+def _earlier_slices(group: Sequence[str]) -> WindowSpec:
+    """A window over summaries, which have one row per group and slice."""
     return Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Spark's estimate for an aggregate follows its input, so look at the real size."""
     head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS:
         return table

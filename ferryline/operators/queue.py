@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions.times import instant
+from ferryline.operators.joins import lookup
 from ferryline.operators.mapping import NO_IDENTITY, NO_PROPERTIES, has_properties, translate
-from ferryline.operators.scaling import first_distinct, lookup, number_rows
+from ferryline.operators.ordering import first_distinct, number_rows
 from ferryline.settings import (
     FAILED,
     IN_PROGRESS,

@@ -12,7 +12,9 @@ from ferryline.functions.replies import (
     result_keys,
     stored_error,
 )
-from ferryline.operators.scaling import last_per, lookup, with_computed
+from ferryline.operators.columns import with_computed
+from ferryline.operators.joins import lookup
+from ferryline.operators.ordering import last_per
 from ferryline.settings import FAILED, SUCCESS, UNACKNOWLEDGED
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions.addresses import ADDRESS, BY_ID
-from ferryline.operators.scaling import last_per
+from ferryline.operators.ordering import last_per
 
 
 def _by_id(records: DataFrame, *columns: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ferryline.delivery.destination import Destination
 from ferryline.functions.addresses import ADDRESS
 from ferryline.operators.batching import build_requests
+from ferryline.operators.joins import lookup
 from ferryline.operators.mapping import request_item, with_payloads
+from ferryline.operators.ordering import last_per
 from ferryline.operators.queue import OLDEST_FIRST
 from ferryline.operators.reconcile import reconcile, with_contents
-from ferryline.operators.scaling import last_per, lookup
 from ferryline.settings import SKIPPED, QueueSettings
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.sources.schemas import OUTCOMES

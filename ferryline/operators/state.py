@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ferryline.functions.replies import is_success, stored_error
 from ferryline.functions.times import instant
 from ferryline.operators.deals import audit_note
-from ferryline.operators.scaling import last_per, lookup
+from ferryline.operators.joins import lookup
+from ferryline.operators.ordering import last_per
 from ferryline.settings import FAILED, SUCCESS, TransitionSettings
 
 

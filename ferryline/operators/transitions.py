@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.operators.scaling import lookup
+from ferryline.operators.joins import lookup
 from ferryline.settings import INVOICE_RULES, TransitionRule
 
 TRANSITION_COLUMNS = ("entity_id", "previous_status", "current_status", "transition", "target_id")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ferryline.operators.dead_letters import REQUEUED, judge_redrive
 from ferryline.operators.feed import INSERTED, REJECTED, judge_arrivals
+from ferryline.operators.joins import not_in
 from ferryline.operators.queue import distinct_changes, find_stuck_claims, is_exhausted, release
-from ferryline.operators.scaling import not_in
 from ferryline.settings import PENDING, RUN_TIMEOUT, SCHEDULED
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.storage.runs import Run, RunReport

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ferryline.delivery.destination import Destination
 from ferryline.functions.json_values import constant_map
 from ferryline.operators.deals import wanted_columns, with_deals
-from ferryline.operators.scaling import lookup
+from ferryline.operators.joins import lookup
 from ferryline.operators.transitions import (
     pair_with_state,
     transition_label,

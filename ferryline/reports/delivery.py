@@ -11,8 +11,8 @@ from ferryline.delivery.policies import RequestBudget
 from ferryline.functions.addresses import address_columns
 from ferryline.functions.times import floor_to, shift
 from ferryline.operators.dead_letters import latest_letters
+from ferryline.operators.ordering import running_sum
 from ferryline.operators.reconcile import distinct_replies
-from ferryline.operators.scaling import running_sum
 
 _MINUTE = timedelta(minutes=1)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.addresses import ADDRESS, BY_ID, every_identity, non_empty
 from ferryline.operators.components import connected_components
-from ferryline.operators.scaling import lookup
+from ferryline.operators.joins import lookup
 from ferryline.storage.folders import materialize
 
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from ferryline.functions.addresses import ADDRESS
 from ferryline.functions.json_values import members, same_value
 from ferryline.functions.times import instant, seconds_between
+from ferryline.operators.columns import with_computed
 from ferryline.operators.folding import fold_changes
+from ferryline.operators.joins import lookup
 from ferryline.operators.mapping import explode_properties, translate
+from ferryline.operators.ordering import last_per, running_max
 from ferryline.operators.queue import OLDEST_FIRST, backlog, distinct_changes
 from ferryline.operators.records import record_per_address
-from ferryline.operators.scaling import last_per, lookup, running_max, with_computed
 from ferryline.settings import SCHEDULED, SUCCESS, QueueSettings
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.storage.folders import materialize

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ferryline.functions.times import instant, micros, next_poll, seconds_between, utc_date
 from ferryline.operators.feed import ARRIVAL_ORDER, REQUIRED_COLUMNS
 from ferryline.operators.mapping import is_sendable, translate
+from ferryline.operators.ordering import first_per
 from ferryline.operators.queue import backlog, distinct_changes, is_exhausted, select_due
-from ferryline.operators.scaling import first_per
 from ferryline.settings import (
     FAILED,
     IN_PROGRESS,

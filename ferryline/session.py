@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # A speculative copy of a sending task would repeat its requests and break their order.
     "spark.speculation": "false",
-    # Hot keys are split at run time, in joins and in table writes.
+    # Hot keys are split at run time in joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

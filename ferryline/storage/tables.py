@@ -54,6 +54,14 @@ def _newest(folder: Folder) -> dict | None:
     return folder.read_json(name) if name else None
 
 
+def _clustered(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` in sorted ranges of even size. The salt splits a crowded date, key or group of copies."""
+    if not order:
+        return rows
+    salted = rows.withColumn("_salt", F.xxhash64(rows.columns[0], F.spark_partition_id()))
+    return salted.repartitionByRange(*order, "_salt").drop("_salt").sortWithinPartitions(*order)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table under ``folder``. Until its first write it holds the ``initial`` rows, or none.
@@ -178,22 +186,14 @@ class StoredTable:
         return {partition.name: utc_date(partition.column), **final}
 
     def _write(self, rows: DataFrame) -> list[_Part]:
-        """Write ``rows`` to new folders in the table's layout.
-
-        A rebalance, unlike a repartition, lets Spark split a crowded date or key over many tasks.
-        """
-        name = f"data/{unique_name()}"
-        target, partition, order = self.folder / name, self.spec.partition, self.spec.cluster_by
-        rows = self.spec.enforce(rows)
+        """Write ``rows`` to new folders in the table's layout."""
+        name, partition, levels = f"data/{unique_name()}", self.spec.partition, self._levels()
+        target = self.folder / name
+        rows = _clustered(self.spec.enforce(rows).withColumns(levels), [*levels, *self.spec.cluster_by])
+        rows.write.partitionBy(*levels).parquet(target.path)
         if partition is None:
-            clustered = rows.hint("rebalance", *order).sortWithinPartitions(*order) if order else rows
-            clustered.write.parquet(target.path)
             return [_Part(name)]
 
-        levels = self._levels()
-        laid_out = rows.withColumns(levels).hint("rebalance", *levels).sortWithinPartitions(*levels, *order)
-        laid_out.write.partitionBy(*levels).parquet(target.path)
-
         def describe(folder: str) -> _Part:
             values = dict(level.split("=") for level in folder.split("/"))
             return _Part(f"{name}/{folder}", values[partition.name], values.get("final") == "true")

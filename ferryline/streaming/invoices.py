@@ -19,7 +19,7 @@ from ferryline.operators.firings import (
     firings_from,
     starting_positions,
 )
-from ferryline.operators.scaling import first_per, last_per, upsert
+from ferryline.operators.ordering import first_per, last_per, upsert
 from ferryline.operators.state import is_untracked, merge_state, track
 from ferryline.operators.transitions import pair_with_state, unusable_rows, usable_rows, with_text_ids
 from ferryline.settings import TransitionSettings

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ferryline.functions.times import next_poll, shift
 from ferryline.operators.feed import first_arrivals, incomplete_arrivals
-from ferryline.operators.scaling import not_in
+from ferryline.operators.joins import not_in
 from ferryline.settings import SCHEDULED
 from ferryline.sources.schemas import FEED, REJECTED_ARRIVALS, DatePartition, TableSpec
 from ferryline.storage.runs import Run

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from ferryline.operators.ordering import upsert
 from ferryline.operators.reconcile import judge_batches
-from ferryline.operators.scaling import upsert
 from ferryline.settings import POLL_INTERVAL, RUN_TIMEOUT
 from ferryline.sources.schemas import DatePartition, TableSpec
 from ferryline.storage.folders import materialize

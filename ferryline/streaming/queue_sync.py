@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.delivery.destination import Destination
+from ferryline.operators.joins import not_in
 from ferryline.operators.queue import claim, count_outcomes, distinct_changes, is_due, merge_outcomes
-from ferryline.operators.scaling import not_in
 from ferryline.operators.sending import prepare_payloads
 from ferryline.plans.queue_sync import deliver
 from ferryline.settings import CONTINUOUS, QueueSettings

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from ferryline.delivery.destination import Destination
 from ferryline.functions.times import instant, next_poll, shift
 from ferryline.operators.feed import first_arrivals
+from ferryline.operators.joins import not_in
 from ferryline.operators.mapping import with_payloads
-from ferryline.operators.scaling import not_in
 from ferryline.operators.sending import outcomes_of, send_batches
 from ferryline.settings import CONTINUOUS, DEAD, POLL_INTERVAL, SKIPPED, SUCCESS, QueueSettings
 from ferryline.sources.configuration import PropertyMappings

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from ferryline.operators import scaling
+from ferryline.operators import ordering
 from ferryline.session import session_builder
 from ferryline.storage.folders import Folder
 from ferryline.storage.workspace import Workspace
@@ -65,7 +65,7 @@ def configure(spark):
 @pytest.fixture
 def many_partitions(configure, monkeypatch):
     """Keeps small inputs spread over several partitions, as large ones would be."""
-    monkeypatch.setattr(scaling, "MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 0)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

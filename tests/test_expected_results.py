@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ferryline.operators import scaling
+from ferryline.operators import ordering
 from ferryline.queries.catalog import QUERIES
 from ferryline.queries.expected import JSON_COLUMNS, TIMED_QUERIES, expected_sql, queries_with_sql
 from tests.awkward_export import write_awkward_export
@@ -29,7 +29,7 @@ def sessions(spark):
     as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     as_if_large.conf.set("spark.sql.shuffle.partitions", "3")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(scaling, "MAX_WINDOW_ROWS", 50)
+        patch.setattr(ordering, "MAX_WINDOW_ROWS", 50)
         yield {"sample": usual, "awkward": as_if_large, "empty": usual}
 
 

@@ -6,10 +6,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from ferryline.operators import scaling
+from ferryline.operators import ordering
 from ferryline.operators.components import connected_components
+from ferryline.operators.joins import lookup
+from ferryline.operators.ordering import first_distinct, number_rows, running_max, running_sum
 from ferryline.operators.queue import select_due
-from ferryline.operators.scaling import first_distinct, lookup, number_rows, running_max, running_sum
 from ferryline.queries.payloads import build_payloads
 from ferryline.reports.queue_health import daily_health
 from ferryline.sources.inputs import Inputs
@@ -42,8 +43,8 @@ def plan_of(rows, capsys):
 
 @pytest.mark.parametrize("at_most, max_broadcast_rows", [(None, 1000), (None, 1), (4000, 1000)])
 def test_rows_are_numbered_as_by_a_window(skewed, many_partitions, monkeypatch, at_most, max_broadcast_rows):
-    monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", max_broadcast_rows)
-    monkeypatch.setattr(scaling, "MAX_WINDOW_ROWS", 4000)
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 4000)
     numbered = number_rows(skewed, ["key"], ["time", "id"], at_most)
     expected = {row["id"]: place for rows in in_order_by_key(skewed) for place, row in enumerate(rows)}
     assert by_key(numbered, "id", "position") == expected

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ferryline.plans.maintenance import create_table
 from ferryline.sources.schemas import DEAD_LETTERS, QUEUE, STATE
@@ -52,11 +53,21 @@ def test_changes_that_have_succeeded_are_not_rewritten_again(spark, queue):
     assert [row.row_id for row in queue.read_open().collect()] == ["march"]
 
 
-def test_files_are_sorted_by_the_cluster_columns(spark, workspace):
+def test_files_hold_sorted_ranges_of_the_cluster_columns(spark, workspace, many_partitions):
     state = workspace.table(STATE)
-    create_table(state, frame(spark, STATE, [tracked(name, "QO") for name in "cabda"]), NOW)
-    (path,) = Path(state.folder.path).rglob("*.parquet")
-    assert pq.read_table(path)["id"].to_pylist() == list("aabcd")
+    names = [f"{number * 37 % 90:02}" for number in range(100)]
+    create_table(state, frame(spark, STATE, [tracked(name, "QO") for name in names]), NOW)
+    files = sorted(Path(state.folder.path).rglob("*.parquet"))
+    assert len(files) > 1
+    assert [name for path in files for name in pq.read_table(path)["id"].to_pylist()] == sorted(names)
+
+
+def test_no_task_writes_all_copies_of_one_change(spark, workspace, many_partitions):
+    copies = spark.range(800, numPartitions=8).withColumns({k: F.lit(v) for k, v in change("a").items()})
+    queue = workspace.table(QUEUE)
+    create_table(queue, copies, NOW)
+    sizes = [pq.read_metadata(path).num_rows for path in Path(queue.folder.path).rglob("*.parquet")]
+    assert sum(sizes) == 800 and max(sizes) <= 200
 
 
 def test_absent_columns_get_their_defaults(spark, workspace):
