@@ -105,26 +105,23 @@ def find_orphan_errors(sent: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def judge_batches(answered: DataFrame) -> DataFrame:
-    """A ``verdict`` and item counts for rows that pair a batch's ``inputs`` with a reply or none."""
-    verdict = F.expr("IF(attempt IS NULL, 'UNANSWERED', IF(broken, 'BROKEN', 'ANSWERED'))")
-    counts = {
-        "successes": F.expr(
-            """IF(broken, 0, size(
-                array_except(array_intersect(inputs.target_key, accepted), refused.target_key)
-            ))"""
-        ),
-        "failures": F.expr(
-            """CASE
-                WHEN attempt IS NULL THEN 0
-                WHEN broken THEN size(inputs)
-                ELSE size(array_intersect(inputs.target_key, refused.target_key))
-            END"""
-        ),
-    }
-    return (
-        with_contents(answered)
-        .withColumns({"verdict": verdict, **counts})
-        .withColumn("unacknowledged", F.expr("size(inputs) - successes - failures"))
-        .select("batch_id", "sent_at", "attempt", "verdict", *counts, "unacknowledged")
+def judge_batches(pairs: DataFrame) -> DataFrame:
+    """A ``verdict`` and item counts for a batch's ``sent_keys``, paired with one reply or with none.
+
+    Of the reply it needs the ``attempt``, the keys ``accepted``, the ``refused_keys`` and ``broken``.
+    """
+    counted = pairs.selectExpr(
+        "batch_id",
+        "sent_at",
+        "attempt",
+        "IF(attempt IS NULL, 'UNANSWERED', IF(broken, 'BROKEN', 'ANSWERED')) AS verdict",
+        """IF(NOT broken, size(array_except(array_intersect(sent_keys, accepted), refused_keys)), 0)
+           AS successes""",
+        """CASE
+            WHEN broken THEN size(sent_keys)
+            WHEN NOT broken THEN size(array_intersect(sent_keys, refused_keys))
+            ELSE 0
+        END AS failures""",
+        "size(sent_keys) AS items",
     )
+    return counted.withColumn("unacknowledged", F.expr("items - successes - failures")).drop("items")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from ferryline.operators.ordering import upsert
-from ferryline.operators.reconcile import judge_batches
+from ferryline.operators.reconcile import judge_batches, with_contents
 from ferryline.settings import POLL_INTERVAL, RUN_TIMEOUT
 from ferryline.sources.schemas import DatePartition, TableSpec
 from ferryline.storage.folders import materialize
@@ -120,10 +120,17 @@ class ReconcileStream:
     def start(
         self, sent: DataFrame, replies: DataFrame, schedule: Schedule = EVERY_POLL
     ) -> StreamingQuery:
-        batches = _forgetting(sent.select("batch_id", "sent_at", "inputs"), "sent_at", self.max_delay)
-        calls = _each_call_once(
-            replies.select("batch_id", "attempt", "called_at", "http_status", "body"), self.max_delay
-        ).withColumnRenamed("batch_id", "answered_id")
+        # The join remembers both sides, so they are cut down to their keys first.
+        keys = sent.selectExpr("batch_id", "sent_at", "inputs.target_key AS sent_keys")
+        batches = _forgetting(keys, "sent_at", self.max_delay)
+        calls = with_contents(_each_call_once(replies, self.max_delay)).selectExpr(
+            "batch_id AS answered_id",
+            "attempt",
+            "called_at",
+            "broken",
+            "accepted",
+            "refused.target_key AS refused_keys",
+        )
         deadline = f"sent_at + INTERVAL {_interval(self.timeout)}"
         in_time = F.expr(f"answered_id = batch_id AND called_at >= sent_at AND called_at <= {deadline}")
         pairs = batches.join(calls, in_time).drop("answered_id", "called_at")
