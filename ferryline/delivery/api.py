@@ -103,6 +103,7 @@ def _call(method: str, path: str, *parts: Column, body: Column | None = None) ->
 
 
 def _search_body(key_property: str) -> Column:
+    """A search in the API's format: one page of the records whose key is among the row's ``keys``."""
     name = F.lit(key_property)
     condition = F.struct(
         name.alias("propertyName"), F.lit("IN").alias("operator"), F.col("keys").alias("values")

@@ -32,8 +32,9 @@ _REPLY = (
 class Sender:
     """Sends requests through ``transport``. Each task gets a ``clock`` of its own.
 
-    Delivery is at least once: a task that is lost sends its requests again. Updates set absolute
-    values, so that is harmless, but speculative execution should be off.
+    Without a ``budget`` every core sends as fast as it can. Delivery is at least once: a task that
+    is lost sends its requests again. Updates set absolute values, so that is harmless, but
+    speculative execution should be off.
     """
 
     transport: Transport
@@ -70,14 +71,12 @@ class Sender:
                     answered = answered.append_column(field, column)
                 yield answered
 
-        # Ranges, unlike hashes, give a few workers about equally many requests each.
-        shared_out = (
-            requests.repartitionByRange(self.budget.workers, lane)
-            if self.budget
-            else requests.repartition(lane)
-        )
-        replies = shared_out.sortWithinPartitions(*order, lane).mapInArrow(
-            send_partition, StructType([*kept, *_REPLY])
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        replies = (
+            # Ranges, unlike hashes, give a few workers about equally many requests each.
+            requests.repartitionByRange(self.budget.workers if self.budget else cores, lane)
+            .sortWithinPartitions(*order, lane)
+            .mapInArrow(send_partition, StructType([*kept, *_REPLY]))
         )
         return materialize(replies.where("attempts > 0"))
 

@@ -40,6 +40,7 @@ def parse_as(text: Column | str, data_type: str) -> Column:
 
 
 def is_json(text: Column | str) -> Column:
+    """Whether the text is one JSON value of any type."""
     return parse_as(text, "variant").isNotNull()
 
 

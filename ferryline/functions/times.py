@@ -31,6 +31,7 @@ def in_utc(moment: datetime) -> datetime:
 
 
 def micros(span: timedelta) -> int:
+    """``span`` in whole microseconds, the unit of Spark's timestamps."""
     return span // timedelta(microseconds=1)
 
 
@@ -57,6 +58,7 @@ def next_poll(time: Column | str) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The date in UTC. ``to_date`` would use the session's zone."""
     return F.date_from_unix_date((F.unix_micros(floor_to(time, _DAY)) / micros(_DAY)).cast("int"))
 
 

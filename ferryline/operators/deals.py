@@ -20,6 +20,11 @@ UNMAPPED = "UNMAPPED"
 NOOP = "NOOP"
 SEND = "SEND"
 
+# The texts that are stored for those failures.
+_NO_TARGET_MESSAGE = "No deal found for %s=%s"
+_READ_FAILED_MESSAGE = "read failed"
+_UNMAPPED_MESSAGE = "Unknown pipeline %s for deal %s — no won stage mapping"
+
 
 def search_deals(keys: DataFrame, destination: Destination, settings: TransitionSettings) -> DataFrame:
     """Search for each distinct ``key`` once, many keys per request.
@@ -115,14 +120,11 @@ def plan_updates(
 
 def _failure_message(action: Column, settings: TransitionSettings) -> Column:
     pipeline = F.expr("""coalesce(concat("'", deal['pipeline'], "'"), 'None')""")
-    no_deal = F.format_string("No deal found for %s=%s", F.lit(settings.key_property), "entity_id")
-    no_stage = F.format_string(
-        "Unknown pipeline %s for deal %s — no won stage mapping", pipeline, "target_id"
-    )
+    key_property = F.lit(settings.key_property)
     return (
-        F.when(action == NO_TARGET, no_deal)
-        .when(action == READ_FAILED, "read failed")
-        .when(action == UNMAPPED, no_stage)
+        F.when(action == NO_TARGET, F.format_string(_NO_TARGET_MESSAGE, key_property, "entity_id"))
+        .when(action == READ_FAILED, _READ_FAILED_MESSAGE)
+        .when(action == UNMAPPED, F.format_string(_UNMAPPED_MESSAGE, pipeline, "target_id"))
     )
 
 

@@ -12,6 +12,7 @@ from ferryline.operators.queue import distinct_changes
 from ferryline.reports.queue_health import TIMING_COLUMNS, change_date, latency_seconds
 from ferryline.settings import SUCCESS
 
+# The number of tasks that merge the partitions' sketches before the last one does.
 _MERGERS = 64
 
 

@@ -89,6 +89,7 @@ def _with_change_columns(schema: StructType, *, validated: bool = True) -> Struc
 # What the producer says about a change, as opposed to what the sync records about it.
 CHANGE_COLUMNS = tuple(_with_change_columns(StructType()).names)
 
+# One row per change to a record. The producer may repeat a row, but only as an exact copy.
 QUEUE = TableSpec(
     "change_queue",
     _with_change_columns(StructType())
@@ -102,6 +103,7 @@ QUEUE = TableSpec(
     cluster_by=("object_type", "sync_status"),
 )
 
+# What became of each change that a run took.
 OUTCOMES = TableSpec(
     "outcomes",
     StructType()
@@ -113,6 +115,7 @@ OUTCOMES = TableSpec(
     .add("sync_error", "string"),
 )
 
+# Changes as the producer hands them in: unchecked, possibly incomplete, repeated or late.
 FEED = TableSpec(
     "change_feed",
     _with_change_columns(
@@ -130,6 +133,7 @@ REJECTED_ARRIVALS = TableSpec(
     StructType(list(FEED.schema)).add("bad_column", "string", nullable=False),
 )
 
+# Changes that used up their tries.
 DEAD_LETTERS = TableSpec(
     "dead_letters",
     _with_change_columns(StructType())
@@ -141,6 +145,7 @@ DEAD_LETTERS = TableSpec(
     partition=DatePartition("insert_date", "dlq_inserted_at"),
 )
 
+# Per invoice, the status last synced or first seen, and the cached id of its deal.
 STATE = TableSpec(
     "invoice_state",
     StructType()
@@ -156,6 +161,7 @@ STATE = TableSpec(
     cluster_by=("id",),
 )
 
+# Each invoice's status now, and what repeated polls of it saw.
 SNAPSHOT = TableSpec("invoice_snapshot", StructType().add("id", "string").add("status", "string"))
 
 POLLS = TableSpec(
@@ -175,6 +181,7 @@ STATUS_HISTORY = TableSpec(
     cluster_by=("id",),
 )
 
+# A mirror of the destination, with one row per object type and id.
 RECORDS = TableSpec(
     "crm_records",
     StructType()
@@ -206,6 +213,7 @@ WON_STAGES = TableSpec(
     .add("won_stage", "string", nullable=False),
 )
 
+# Logs of past traffic: batch requests, the reply to each attempt, and single-deal updates.
 SENT_BATCHES = TableSpec(
     "sent_batches",
     StructType()

@@ -23,6 +23,8 @@ from ferryline.sources.schemas import TableSpec
 from ferryline.storage.folders import Folder, unique_name
 
 LEASE = timedelta(hours=1)
+
+# Enough for the writes of about two days of polls. A run must be restarted within that time.
 REMEMBERED_LABELS = 2000
 
 # Each append adds a folder. A date that has this many is merged into one by the next write.
@@ -75,9 +77,11 @@ class StoredTable:
     initial: DataFrame | None = None
 
     def exists(self) -> bool:
+        """Whether the table has ever been written."""
         return self._current().version > 0
 
     def has(self, label: str) -> bool:
+        """Whether a write with this label is among the recent ones."""
         return label in self._current().versions_by_label
 
     def version_before(self, label: str) -> int:
@@ -104,9 +108,11 @@ class StoredTable:
         return dict(rows.groupBy(date).count().collect())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``. Columns that the table does not declare are ignored."""
         self.update(lambda kept: kept.unionByName(rows.select(kept.columns)), label, dates=())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the whole table."""
         self.update(lambda _: rows, label)
 
     def update(

@@ -8,8 +8,7 @@ from ferryline.operators import ordering
 from ferryline.session import session_builder
 from ferryline.storage.folders import Folder
 from ferryline.storage.workspace import Workspace
-
-_STOPPED = "stopped by the test"
+from tests.support import stop
 
 
 @pytest.fixture(scope="session")
@@ -77,7 +76,7 @@ def with_stops(monkeypatch):
     def stop_the_first_time(folder, name, content):
         if (folder.path, name) not in reached and not folder.path.endswith("leases"):
             reached.add((folder.path, name))
-            raise RuntimeError(_STOPPED)
+            stop()
         return create_json(folder, name, content)
 
     def finish(job):
@@ -87,7 +86,8 @@ def with_stops(monkeypatch):
                 try:
                     result = job()
                 except Exception as failure:
-                    if _STOPPED not in str(failure):
+                    # A stream wraps the exception, so only its text tells.
+                    if "stopped by the test" not in str(failure):
                         raise
                 else:
                     assert stops > 0

@@ -23,6 +23,15 @@ MAPPINGS = PropertyMappings.from_dict(
 )
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop(*_arguments):
+    """Takes the place of the step at which a job should crash."""
+    raise Stopped("stopped by the test")
+
+
 def minutes(count):
     """The time that many minutes after ``NOW``."""
     return NOW + timedelta(minutes=count)

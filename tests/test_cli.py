@@ -12,7 +12,7 @@ from ferryline.queries.rehearsal import sync_states
 from ferryline.sources.schemas import QUEUE, STATE
 from tests.awkward_export import INVOICES, write_awkward_export
 from tests.stub_crm import StubCrm
-from tests.support import NOW, comparable, run_sql
+from tests.support import NOW, comparable, run_sql, stop
 
 
 @pytest.fixture
@@ -43,7 +43,7 @@ def test_a_restarted_cycle_runs_only_the_jobs_that_did_not_finish(command, works
     assert [job["status"] for job in first.values()] == ["error", "error", "ok"]
     assert "another job" in first["queue_sync"]["error"]
 
-    monkeypatch.setattr(cycle, "sync_transitions", None)
+    monkeypatch.setattr(cycle, "sync_transitions", stop)
     second = command("cycle", "--mirror")
     assert second["status"] == "ok"
     assert second["jobs"]["transition_sync"] == first["transition_sync"]

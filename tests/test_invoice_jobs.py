@@ -14,7 +14,7 @@ from ferryline.queries.invoice_runs import detect_transitions
 from ferryline.settings import DealUpdate, TransitionRule, TransitionSettings
 from ferryline.sources.schemas import DEAL_REPLIES, RECORDS, SNAPSHOT, STATE
 from tests.stub_crm import StubCrm
-from tests.support import NOW, by_key, deal, frame, minutes, tracked, write_rows
+from tests.support import NOW, Stopped, by_key, deal, frame, minutes, stop, tracked, write_rows
 
 SETTINGS = TransitionSettings({"sales": "won", "service": "closed"})
 WON_NOTE = "WON (QO→WO) - 2025-04-01T00:00:00Z"
@@ -136,9 +136,9 @@ def test_a_restart_between_polls_does_not_repeat_a_successful_update(spark, work
 
     def stop_before_the_second_poll(poll_at):
         if poll_at > NOW:
-            raise InterruptedError
+            stop()
 
-    with pytest.raises(InterruptedError):
+    with pytest.raises(Stopped):
         sync_transitions(*job, polls=2, wait=stop_before_the_second_poll)
     sync_transitions(*job, polls=2)
     assert sorted(path for path, _ in crm.requests("PATCH")) == ["deals/1", "deals/gone", "deals/gone"]

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +14,9 @@ from ferryline.sources import schemas
 from ferryline.sources.schemas import DEAD_LETTERS, QUEUE, RECORDS
 from ferryline.storage.tables import StoredTable
 from tests.stub_crm import StubCrm
-from tests.support import MAPPINGS, NOW, by_key, change, dicts, frame, minutes, record
+from tests.support import MAPPINGS, NOW, Stopped, by_key, change, dicts, frame, minutes, record, stop
+
+STOPS_AT_SENDING = SimpleNamespace(update_batches=stop)
 
 
 @pytest.fixture
@@ -57,15 +60,15 @@ def test_a_failed_request_fails_only_its_own_changes(workspace, table, tmp_path)
 
 def test_a_run_with_nothing_due_writes_nothing(workspace, table):
     queue = table(QUEUE, [change("a", retry_count=5)])
-    report = sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, destination=None)
+    report = sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, STOPS_AT_SENDING)
     assert not any(counts(report).values())
     assert not Path(workspace.folder.path).exists()
 
 
 def test_the_claim_is_stored_before_anything_is_sent(workspace, table):
     queue = table(QUEUE, [change("a")])
-    with pytest.raises(AttributeError, match="update_batches"):
-        sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, destination=None)
+    with pytest.raises(Stopped):
+        sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, STOPS_AT_SENDING)
     assert states(queue) == {"a": ("IN_PROGRESS", 0)}
     assert counts(claim_due(workspace.run("claim", NOW), queue)) == {"claimed": 0}
 
@@ -75,8 +78,8 @@ def test_a_run_that_stopped_before_its_claim_does_not_resend_what_others_took(
 ):
     queue = table(QUEUE, [change("a", target_id="1"), change("b", target_id="2")])
     crm = StubCrm(tmp_path, {"1": {}, "2": {}})
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(StoredTable, "update", None)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StoredTable, "update", stop)
         sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, crm.destination())
     claim_due(workspace.run("other", NOW), queue, QueueSettings(max_rows=1))
 
@@ -86,8 +89,8 @@ def test_a_run_that_stopped_before_its_claim_does_not_resend_what_others_took(
 
 def test_a_run_that_stopped_after_its_claim_does_not_send_what_was_released_since(workspace, table, tmp_path):
     queue, crm = table(QUEUE, [change("a")]), StubCrm(tmp_path, {"1": {}})
-    with pytest.raises(AttributeError, match="update_batches"):
-        sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, destination=None)
+    with pytest.raises(Stopped):
+        sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, STOPS_AT_SENDING)
     release_claims(workspace.run("release", minutes(60)), queue, MAPPINGS)
 
     sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, crm.destination())

@@ -67,7 +67,7 @@ def test_distinct_records_are_within_five_percent(spark, export):
         SELECT d.change_date, d.object_type, count(*) FILTER (c.change_date = d.change_date) AS changes,
             count(DISTINCT (id_property, target_key)) FILTER (c.change_date = d.change_date) AS day_records,
             count(DISTINCT (id_property, target_key)) AS week_records
-        FROM (SELECT DISTINCT change_date, object_type FROM changes) d
+        FROM (SELECT DISTINCT change_date, object_type FROM changes WHERE target_key IS NOT NULL) d
         JOIN changes c ON c.object_type = d.object_type AND d.change_date - c.change_date BETWEEN 0 AND 6
         WHERE target_key IS NOT NULL GROUP BY ALL"""
     truth = exact(export, statement, *key)
