@@ -10,6 +10,18 @@ from ferryline.storage.folders import Folder
 from ferryline.storage.workspace import Workspace
 from tests.support import stop
 
+# Most tests run many jobs on a few rows, where planning and compiling cost more than they save.
+# Tests of plans and of whole results turn these features back on.
+QUICK_ON_TINY_TABLES = {
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,13 +32,10 @@ def spark(tmp_path_factory):
         session_builder("ferryline-tests")
         # A task gets a second attempt, as it would on a cluster.
         .master("local[*,2]")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config(map=QUICK_ON_TINY_TABLES)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs finish sooner without generated code and the optimizing compiler.
-        .config("spark.sql.codegen.factoryMode", "NO_CODEGEN")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         # An odd offset with summer time, so that nothing can rely on the session being in UTC.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -65,7 +74,7 @@ def configure(spark):
 def many_partitions(configure, monkeypatch):
     """Keeps small inputs spread over several partitions, as large ones would be."""
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 0)
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "8"})
 
 
 @pytest.fixture

@@ -24,9 +24,9 @@ def exports(sample_export, tmp_path_factory):
 def sessions(spark):
     """A session per export. The awkward one is planned like a large one, with shuffled joins."""
     usual, as_if_large = spark.newSession(), spark.newSession()
-    usual.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
-    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for setting in ("codegen.factoryMode", "adaptive.enabled", "autoBroadcastJoinThreshold"):
+        usual.conf.unset(f"spark.sql.{setting}")
+    usual.conf.set("spark.sql.shuffle.partitions", "8")
     as_if_large.conf.set("spark.sql.shuffle.partitions", "3")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "MAX_WINDOW_ROWS", 50)

@@ -51,7 +51,7 @@ def test_rows_are_numbered_as_by_a_window(skewed, many_partitions, monkeypatch,
 
 
 @pytest.mark.parametrize("count", [1, 100, 3500, 5000])
-def test_the_first_distinct_rows_are_exact_among_ties_and_copies(skewed, count):
+def test_the_first_distinct_rows_are_exact_among_ties_and_copies(skewed, many_partitions, count):
     copies_of_the_first = skewed.selectExpr("0L AS id", "'5' AS key", "0L AS time", "-50L AS value")
     first = first_distinct(skewed.union(copies_of_the_first).union(skewed), "id", ["time", "id"], count)
     assert dicts(first) == dicts(skewed.orderBy("time", "id"))[:count]
@@ -76,7 +76,8 @@ def test_running_values_carry_over_from_slice_to_slice(skewed, many_partitions,
 def test_spark_splits_the_hot_key_of_a_lookup_but_not_of_a_plain_join(spark, configure, capsys):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",

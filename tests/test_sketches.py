@@ -8,6 +8,8 @@ from ferryline.queries import insights
 from ferryline.queries.expected import with_terms
 from tests.support import dicts, run_sql
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 
 @pytest.fixture(scope="module")
 def export(spark, tmp_path_factory):
