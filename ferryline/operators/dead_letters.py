@@ -25,7 +25,7 @@ def latest_letters(dead_letters: DataFrame) -> DataFrame:
     return last_per(dead_letters, ["row_id"], ["dlq_inserted_at"])
 
 
-def judge_redrive(
+def triage_letters(
     dead_letters: DataFrame,
     queue: DataFrame,
     mappings: PropertyMappings,

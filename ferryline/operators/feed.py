@@ -35,7 +35,7 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     return first_per(feed.dropna(subset=REQUIRED_COLUMNS), ["row_id"], ARRIVAL_ORDER)
 
 
-def judge_arrivals(feed: DataFrame, queue: DataFrame) -> DataFrame:
+def classify_arrivals(feed: DataFrame, queue: DataFrame) -> DataFrame:
     """Give each arrival a ``verdict``.
 
     It is REJECTED for its ``bad_column``, KNOWN if the queue holds the change, a REPEAT of an earlier
@@ -58,5 +58,5 @@ def judge_arrivals(feed: DataFrame, queue: DataFrame) -> DataFrame:
         name: F.coalesce(name, F.when(verdict == INSERTED, default))
         for name, default in QUEUE.defaults.items()
     }
-    judged = lookup(checked, firsts, ["row_id"])
-    return judged.withColumns({"verdict": verdict, **defaults}).drop("first_new")
+    classified = lookup(checked, firsts, ["row_id"])
+    return classified.withColumns({"verdict": verdict, **defaults}).drop("first_new")

@@ -49,7 +49,7 @@ def net_updates(changes: DataFrame, mappings: PropertyMappings) -> DataFrame:
     return folded.groupBy(*ADDRESS).agg(F.map_from_entries(entries).alias("wanted"))
 
 
-def judge_updates(changes: DataFrame, mappings: PropertyMappings, records: DataFrame) -> DataFrame:
+def classify_updates(changes: DataFrame, mappings: PropertyMappings, records: DataFrame) -> DataFrame:
     """Say per address whether its net update alters the record: SEND, NOOP or NO_RECORD."""
     stored = record_per_address(records, "properties")
     paired = net_updates(changes, mappings).join(stored, list(ADDRESS), "left")

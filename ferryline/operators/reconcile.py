@@ -105,7 +105,7 @@ def find_orphan_errors(sent: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def judge_batches(pairs: DataFrame) -> DataFrame:
+def classify_batches(pairs: DataFrame) -> DataFrame:
     """A ``verdict`` and item counts for a batch's ``sent_keys``, paired with one reply or with none.
 
     Of the reply it needs the ``attempt``, the keys ``accepted``, the ``refused_keys`` and ``broken``.

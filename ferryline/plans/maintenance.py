@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.operators.dead_letters import REQUEUED, judge_redrive
-from ferryline.operators.feed import INSERTED, REJECTED, judge_arrivals
-from ferryline.operators.joins import not_in
+from ferryline.operators.dead_letters import REQUEUED, triage_letters
+from ferryline.operators.feed import INSERTED, REJECTED, classify_arrivals
+from ferryline.operators.joins import known_keys, lookup, not_in
 from ferryline.operators.queue import distinct_changes, find_stuck_claims, is_exhausted, release
 from ferryline.settings import PENDING, RUN_TIMEOUT, SCHEDULED
 from ferryline.sources.configuration import PropertyMappings
@@ -34,15 +34,15 @@ def load_feed(run: Run, queue: StoredTable, rejected: StoredTable, feed: DataFra
     The report's rows are the arrivals with their verdicts. Loading a feed again appends nothing.
     """
     with queue.writer(run.name), rejected.writer(run.name):
-        judged = run.based_on(queue).stage("arrivals", lambda: judge_arrivals(feed, queue.read()))
-        verdicts = _count_verdicts(judged)
+        classified = run.based_on(queue).stage("arrivals", lambda: classify_arrivals(feed, queue.read()))
+        verdicts = _count_verdicts(classified)
         if REJECTED in verdicts:
-            faulty = judged.where(F.col("verdict") == REJECTED)
+            faulty = classified.where(F.col("verdict") == REJECTED)
             rejected.append(not_in(faulty, rejected.read(), "arrival_id"))
         if INSERTED in verdicts:
-            inserted = judged.where(F.col("verdict") == INSERTED)
+            inserted = classified.where(F.col("verdict") == INSERTED)
             queue.append(queue.spec.with_defaults(inserted, run.as_of), run.name)
-    return run.report(verdicts, judged)
+    return run.report(verdicts, classified)
 
 
 def move_exhausted(
@@ -76,17 +76,19 @@ def redrive(
     dead letters. A restart between the writes finishes the move from the stored verdicts.
     """
 
-    def judge() -> DataFrame:
-        return judge_redrive(dead_letters.read(), queue.read(), mappings, records, run.as_of)
+    def triage() -> DataFrame:
+        return triage_letters(dead_letters.read(), queue.read(), mappings, records, run.as_of)
 
     with queue.writer(run.name), dead_letters.writer(run.name):
-        judged = run.based_on(queue).stage("verdicts", judge)
-        requeued = judged.where(F.col("verdict") == REQUEUED)
-        dates = dead_letters.dates_of(dead_letters.read().join(requeued, "row_id", "left_semi"))
+        classified = run.based_on(queue).stage("verdicts", triage)
+        requeued = classified.where(F.col("verdict") == REQUEUED)
+        dates = dead_letters.dates_of(lookup(dead_letters.read(), requeued, ["row_id"], "left_semi"))
         if dates:
             queue.append(queue.spec.with_defaults(requeued, run.as_of), run.name)
-            dead_letters.update(lambda rows: rows.join(requeued, "row_id", "left_anti"), run.name, dates)
-    return run.report(_count_verdicts(judged), judged)
+            # By the time of a restart, a requeued change may have left the queue again.
+            queued = known_keys(requeued, queue.read(queue.dates_of(requeued)), "row_id")
+            dead_letters.update(lambda rows: lookup(rows, queued, ["row_id"], "left_anti"), run.name, dates)
+    return run.report(_count_verdicts(classified), classified)
 
 
 def release_claims(
@@ -104,5 +106,5 @@ def release_claims(
     return run.report({"released": sum(dates.values())}, stuck)
 
 
-def _count_verdicts(judged: DataFrame) -> dict[str, int]:
-    return dict(judged.groupBy("verdict").count().collect())
+def _count_verdicts(classified: DataFrame) -> dict[str, int]:
+    return dict(classified.groupBy("verdict").count().collect())

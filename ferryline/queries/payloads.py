@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ferryline.functions.addresses import ADDRESS
 from ferryline.functions.json_values import value_columns
 from ferryline.operators.batching import assign_batches, build_requests
-from ferryline.operators.folding import apply_to_records, fold_changes, judge_updates, list_properties
+from ferryline.operators.folding import apply_to_records, fold_changes, classify_updates, list_properties
 from ferryline.operators.mapping import is_sendable, translate, typed_properties, with_payloads
 from ferryline.operators.queue import backlog, distinct_changes
 from ferryline.queries import EXPORT_TIME
@@ -72,7 +72,7 @@ def compact_pending_changes(spark: SparkSession, folder: str) -> DataFrame:
 def suppress_noop_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per record with waiting changes, whether they would alter anything at the destination."""
     export = Inputs(spark, folder)
-    return judge_updates(backlog(export.read(QUEUE)), export.mappings(), export.read(RECORDS))
+    return classify_updates(backlog(export.read(QUEUE)), export.mappings(), export.read(RECORDS))
 
 
 def apply_changes_to_mirror(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME) -> DataFrame:

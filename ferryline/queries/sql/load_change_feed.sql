@@ -5,7 +5,7 @@ WITH checked AS (
              WHEN last_changed_at IS NULL THEN 'last_changed_at' END AS bad_column
     FROM change_feed
 ),
-judged AS (
+classified AS (
     SELECT *,
         CASE WHEN bad_column IS NOT NULL THEN 'REJECTED'
              WHEN row_id IN (SELECT row_id FROM change_queue) THEN 'KNOWN'
@@ -18,4 +18,4 @@ SELECT arrival_id, row_id, verdict, bad_column,
     CASE verdict WHEN 'INSERTED' THEN coalesce(sync_status, 'PENDING') END AS sync_status,
     CASE verdict WHEN 'INSERTED' THEN coalesce(retry_count, 0) END AS retry_count,
     CASE verdict WHEN 'INSERTED' THEN make_timestamp(epoch_us(last_changed_at))::DATE END AS change_date
-FROM judged
+FROM classified

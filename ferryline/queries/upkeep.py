@@ -35,9 +35,9 @@ def load_change_feed(spark: SparkSession, folder: str, as_of: datetime = EXPORT_
     """Append the producer's valid new arrivals to the queue. Returns the verdict on each arrival."""
     export = Rehearsal(spark, folder)
     run, rejected = export.workspace.run("load_feed", as_of), export.workspace.table(REJECTED_ARRIVALS)
-    judged = load_feed(run, export.table(QUEUE), rejected, export.read(FEED)).rows
+    classified = load_feed(run, export.table(QUEUE), rejected, export.read(FEED)).rows
     as_queued = F.struct("sync_status", "retry_count", utc_date("last_changed_at").alias("change_date"))
-    return judged.withColumn("queued", F.when(F.col("verdict") == INSERTED, as_queued)).select(
+    return classified.withColumn("queued", F.when(F.col("verdict") == INSERTED, as_queued)).select(
         "arrival_id", "row_id", "verdict", "bad_column", "queued.*"
     )
 
@@ -63,8 +63,8 @@ def redrive_dead_letters(spark: SparkSession, folder: str, as_of: datetime = EXP
     """Requeue the dead letters that could now be delivered. Returns the verdict on each one."""
     export = Rehearsal(spark, folder)
     run, queue = export.workspace.run("redrive", as_of), export.table(QUEUE)
-    judged = redrive(run, queue, export.table(DEAD_LETTERS), export.mappings(), export.read(RECORDS)).rows
-    return judged.select("row_id", "object_type", "verdict", "sync_status", "retry_count")
+    classified = redrive(run, queue, export.table(DEAD_LETTERS), export.mappings(), export.read(RECORDS)).rows
+    return classified.select("row_id", "object_type", "verdict", "sync_status", "retry_count")
 
 
 def release_stuck_claims(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from ferryline.operators.ordering import upsert
-from ferryline.operators.reconcile import judge_batches, with_contents
+from ferryline.operators.reconcile import classify_batches, with_contents
 from ferryline.settings import POLL_INTERVAL, RUN_TIMEOUT
 from ferryline.sources.schemas import DatePartition, TableSpec
 from ferryline.storage.folders import materialize
@@ -134,7 +134,7 @@ class ReconcileStream:
         deadline = f"sent_at + INTERVAL {_interval(self.timeout)}"
         in_time = F.expr(f"answered_id = batch_id AND called_at >= sent_at AND called_at <= {deadline}")
         pairs = batches.join(calls, in_time).drop("answered_id", "called_at")
-        verdicts = judge_batches(pairs.unionByName(batches, allowMissingColumns=True))
+        verdicts = classify_batches(pairs.unionByName(batches, allowMissingColumns=True))
         return start_stream(verdicts, self.workspace, "reconcile_stream", self._store, schedule)
 
     def _store(self, run: Run, verdicts: DataFrame) -> None:

@@ -72,7 +72,10 @@ class RetryStream:
         return start_stream(feed, self.workspace, "retry_stream", self._handle, schedule)
 
     def poll(self, as_of: datetime) -> None:
-        """Make the tries that are due by ``as_of`` while the stream itself is not running."""
+        """Make the tries that are due by ``as_of``, after the stream has been drained.
+
+        A stream that crashed must be started again first, so that it finishes its last trigger.
+        """
         nothing = FEED.empty(self.workspace.folder.spark)
         self._handle(self.workspace.run("retry_poll", as_of), nothing)
 

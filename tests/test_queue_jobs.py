@@ -205,6 +205,24 @@ def test_a_redrive_loses_and_repeats_nothing(spark, workspace, table, with_stops
     assert by_key(dead_letters.read(), "row_id", "retry_count") == {"hopeless": 5}
 
 
+def test_a_late_restart_of_a_redrive_keeps_a_change_that_has_died_again(spark, workspace, table, monkeypatch):
+    queue, dead_letters = table(QUEUE, []), table(DEAD_LETTERS, [change("a", dlq_inserted_at=minutes(-60))])
+    job = (workspace.run("redrive", NOW), queue, dead_letters, MAPPINGS, frame(spark, RECORDS, [record("1")]))
+    update = StoredTable.update
+
+    def stop_at_the_dead_letters(table, *arguments, **options):
+        return stop() if table.spec is DEAD_LETTERS else update(table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StoredTable, "update", stop_at_the_dead_letters)
+        redrive(*job)
+    queue.replace(frame(spark, QUEUE, [change("a", sync_status="FAILED", retry_count=5)]))
+    move_exhausted(workspace.run("move", minutes(30)), queue, dead_letters)
+
+    redrive(*job)
+    assert (queue.read().count(), dead_letters.read().count()) == (0, 1)
+
+
 def test_a_release_changes_only_the_status_of_unanswered_old_claims(spark, workspace, table):
     claimed = {"sync_status": "IN_PROGRESS", "retry_count": 2, "sync_error": "earlier"}
     kept = [
