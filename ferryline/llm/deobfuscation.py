@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ferryline.llm.text_functions import map_text
 
-ORDER = 4
+ORDER = 5
 EDGE = " "
 WORD_START = EDGE * (ORDER - 1)
 

@@ -8,7 +8,6 @@ text below a few in a short toxic one. A logistic curve turns the evidence into
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 from collections.abc import Callable, Mapping
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.llm.classifiers import Calibration
-from ferryline.llm.deobfuscation import MAX_REMEMBERED, Decoder, count_character_ngrams, restore_texts
+from ferryline.llm.deobfuscation import Decoder, count_character_ngrams, restore_texts
 from ferryline.llm.expressions import bind
 from ferryline.llm.text_functions import map_text
 from ferryline.storage.folders import materialize
@@ -155,15 +154,15 @@ def _calibrate(examples: DataFrame, lexicon: list) -> Calibration:
 
 
 def _evidence(weights: Mapping[str, float]) -> Callable[[str], float]:
-    letter_runs = re.compile(r"[^\W\d_]+")
+    letter_runs, shortest = re.compile(r"[^\W\d_]+"), min(STEM_LENGTHS)
+    beginnings = {term.rstrip("-")[:shortest] for term, weight in weights.items() if weight}
 
-    @functools.lru_cache(MAX_REMEMBERED)
     def weigh(word: str) -> float:
-        terms = [word, *(f"{word[:length]}-" for length in STEM_LENGTHS)]
-        return max([weights.get(term, 0.0) for term in terms])
+        return max(weights.get(word, 0.0), *(weights.get(f"{word[:length]}-", 0.0) for length in STEM_LENGTHS))
 
     def evidence(restored: str) -> float:
         words = letter_runs.findall(restored)
-        return sum(map(weigh, words)) / math.sqrt(len(words) + LENGTH_PRIOR)
+        total = sum([weigh(word) for word in words if word[:shortest] in beginnings])
+        return total / math.sqrt(len(words) + LENGTH_PRIOR)
 
     return evidence
