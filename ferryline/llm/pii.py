@@ -7,6 +7,7 @@ Detection and redaction are expressions on one row, so a corpus is scanned once
 
 from __future__ import annotations
 
+import codecs
 from dataclasses import dataclass
 
 import numpy as np
@@ -132,7 +133,7 @@ def _masked(text: Column, spans: Column) -> Column:
     def assemble(wide: Column, reached: Column) -> Column:
         def piece(start: Column, end: Column) -> Column:
             # The decoder takes away one byte order mark, which must not be one of the text's own.
-            marked = F.concat(F.lit("﻿".encode("utf-32-be")), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
             return F.decode(marked, "UTF-32")
 
         def up_to(span: Column, i: Column) -> Column:

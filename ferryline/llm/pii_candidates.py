@@ -7,7 +7,7 @@ linear time and without recursion, however long a run of letters or digits is.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ GENERATORS = (
     ("ip", r"[0-9a-fA-F](?<![\w:].)[0-9a-fA-F]{0,3}+(?:::?[0-9a-fA-F]{1,4}+){2,7}+"),
     ("card", r"\d(?<!\d\d)\d{11,18}+(?!\d)"),
     ("card", r"\d(?<!\d\d)\d{3}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)"),
-    ("phone", r"[+(\d](?<![\d+(].)\d{0,4}+(?:(?:[ ./-]| ?\(|\) ?)?\d{2,4}+){1,5}+(?!\d)"),
+    ("phone", r"[+(\d](?<![\w+(].)(?=\d[\d ()./-]{5})\d{1,14}+(?:(?:[ ./-]| ?\(|\) ?)\d{2,8}+){0,5}+(?!\d)"),
     ("phone", r"(?:\(\d{3}\) ?|\d(?<!\d\d)\d\d[ .-])\d{3}[ .-]\d{4}(?!\d)"),
     ("ssn", r"\d(?<!\d\d)\d\d([ -]?)\d\d\1\d{4}(?!\d)"),
     ("iban", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){3,7}+(?: ?\d{1,3})?"),
@@ -110,45 +110,19 @@ CUES_AFTER = (r"^\w", r"^[.,:/-]\d", r"^ (?:usd|eur|km|kg|ms|bytes|people|units)
 MAX_FEATURE_VALUE = 63
 
 
-def matches(text: Column, kind: str, pattern: str) -> Column:
-    """The leftmost non-overlapping matches, as structs of ``kind``, ``start``, ``end``, ``match`` and context.
-
-    Positions count code points. They follow from the lengths of the matches and of the gaps between
-    them, and the context is cut from those gaps, so the text is not searched again for each match.
-    """
-
-    def locate(found: Column, gaps: Column) -> Column:
-        ends = running(F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match)), operator.add)
-        return F.transform(
-            ends,
-            lambda end, i: record(
-                kind=F.lit(KINDS.index(kind)),
-                start=end - F.length(found[i]),
-                end=end,
-                match=found[i],
-                before=F.lower(F.right(gaps[i], F.lit(CONTEXT_CHARS))),
-                after=F.lower(F.left(gaps[i + 1], F.lit(CONTEXT_CHARS))),
-            ),
-        )
-
-    def with_gaps(found: Column) -> Column:
-        return bind(F.when(F.size(found) > 0, F.split(text, pattern)), lambda gaps: locate(found, gaps))
-
-    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
-
-
 def strict_matches(text: Column) -> Column:
     """The matches of the strict formats that pass their test. One that fails is not tried again shorter."""
 
-    def passing(kind: str, pattern: str, test: Callable[[Column], Column]) -> Column:
-        return F.filter(matches(text, kind, pattern), lambda found: test(found["match"]))
+    def passes(found: Column) -> Column:
+        tests = STRICT_FORMATS.items()
+        return F.coalesce(*(F.when(found["kind"] == KINDS.index(kind), test(found["match"])) for kind, (_, test) in tests))
 
-    return F.concat(*(passing(kind, *rule) for kind, rule in STRICT_FORMATS.items()))
+    return F.filter(_matches(text, [(kind, pattern) for kind, (pattern, _) in STRICT_FORMATS.items()]), passes)
 
 
 def candidates(text: Column) -> Column:
     """What all generators propose."""
-    return F.concat(*(matches(text, kind, pattern) for kind, pattern in GENERATORS))
+    return _matches(text, GENERATORS)
 
 
 def features(candidate: Column) -> Column:
@@ -164,3 +138,36 @@ def features(candidate: Column) -> Column:
         *(candidate["after"].rlike(cue) for cue in CUES_AFTER),
     ]
     return F.transform(F.array(*(x.cast("int") for x in values)), lambda x: F.least(x, F.lit(MAX_FEATURE_VALUE)))
+
+
+def _matches(text: Column, patterns: Sequence[tuple[str, str]]) -> Column:
+    """Each pattern's leftmost non-overlapping matches, with ``kind``, ``start``, ``end`` and context.
+
+    Positions count code points. They follow from the lengths of the matches and of the gaps between
+    them, and the context is cut from those gaps, so the text is not searched again for each match.
+    """
+
+    def search(kind: str, pattern: str) -> Column:
+        def with_gaps(found: Column) -> Column:
+            gaps = F.when(F.size(found) > 0, F.split(text, pattern))
+            return record(kind=F.lit(KINDS.index(kind)), found=found, gaps=gaps)
+
+        return bind(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+    def locate(result: Column) -> Column:
+        found, gaps = result["found"], result["gaps"]
+        ends = running(F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match)), operator.add)
+        return F.transform(
+            ends,
+            lambda end, i: record(
+                kind=result["kind"],
+                start=end - F.length(found[i]),
+                end=end,
+                match=found[i],
+                before=F.lower(F.substr(gaps[i], F.lit(-CONTEXT_CHARS))),
+                after=F.lower(F.substring(gaps[i + 1], 1, CONTEXT_CHARS)),
+            ),
+        )
+
+    results = F.array(*(search(kind, pattern) for kind, pattern in patterns))
+    return F.flatten(F.transform(F.filter(results, lambda result: F.size(result["found"]) > 0), locate))
