@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferryline.llm.expressions import bind, constant, record, text_or_empty, unpack, with_fields
+from ferryline.llm.expressions import bind, record, text_or_empty, unpack
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,61 +58,25 @@ class Vocabulary:
         """The words of a text, which are encoded separately."""
         return F.regexp_extract_all(text_or_empty(text), F.lit(f"(?U){self.pattern}"), 0)
 
-    def merge(self, word: Column) -> Column:
-        """The ids of one non-empty word."""
-
-        def step(state: Column, _: Column) -> Column:
-            pair, merged = F.substr(state["best"], F.lit(2)), F.substring(state["best"], 1, 1)
-            shorter = F.replace(state["symbols"].cast("string"), pair, merged).cast("binary")
-            onward = bind(shorter, lambda symbols: record(symbols=symbols, best=self._best_merge(symbols)))
-            return F.when(state["best"].isNull(), state).otherwise(onward)
-
-        def ids(state: Column) -> Column:
-            symbols = F.split(state["symbols"].cast("string"), "")
-            return F.transform(symbols, lambda symbol: F.ascii(symbol) - FIRST_SYMBOL)
-
-        start = record(symbols=self._byte_symbols(word), best=F.lit(""))
-        return F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word)), start, step, ids)
-
-    def concatenate(self, ids: Column) -> Column:
-        """The bytes that ``ids`` stand for."""
-        # Casts between binary and string keep the bytes as they are, and only strings can be joined.
-        pieces = constant(self._pieces, "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
-
-    def _byte_symbols(self, word: Column) -> Column:
-        symbols = "".join(self._symbol(bytes([byte])) for byte in range(256))
-        one_per_byte = F.decode(word.cast("binary"), "ISO-8859-1")
-        return F.translate(one_per_byte, bytes(range(256)).decode("latin-1"), symbols).cast("binary")
-
-    def _best_merge(self, symbols: Column) -> Column:
-        """The merged symbol of least rank followed by the pair that it replaces, or null if none merges."""
-        rank_map = constant(self._merges, "array<map<string,string>>")
-        starts = F.sequence(F.lit(1), F.greatest(F.length(symbols) - SYMBOL_BYTES, F.lit(1)), F.lit(SYMBOL_BYTES))
-        pairs = F.transform(starts, lambda start: F.substring(symbols, start, 2 * SYMBOL_BYTES))
-        return F.array_min(
-            F.transform(pairs, lambda pair: rank_map[F.crc32(pair) % RANK_BUCKETS][pair.cast("string")])
-        )
-
-    def _symbol(self, piece: bytes) -> str:
+    def symbol(self, piece: bytes) -> str:
         return chr(FIRST_SYMBOL + self.ranks[piece])
 
     @cached_property
-    def _merges(self) -> list[dict[str, str]]:
-        """Every way to make a token of two others, bucketed by a hash of the pair."""
-        buckets = [{} for _ in range(RANK_BUCKETS)]
+    def rank_map(self) -> pa.Array:
+        """For each pair of symbols that makes a token, the merged symbol and then the pair; in hash buckets."""
+        buckets = [[] for _ in range(RANK_BUCKETS)]
         for piece in self.ranks:
             for cut in range(1, len(piece)):
                 if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
-                    pair = self._symbol(piece[:cut]) + self._symbol(piece[cut:])
-                    buckets[zlib.crc32(pair.encode()) % RANK_BUCKETS][pair] = self._symbol(piece) + pair
-        return buckets
+                    pair = self.symbol(piece[:cut]) + self.symbol(piece[cut:])
+                    buckets[zlib.crc32(pair.encode()) % RANK_BUCKETS].append((pair, self.symbol(piece) + pair))
+        return pa.array(buckets, pa.map_(pa.string(), pa.string()))
 
     @cached_property
-    def _pieces(self) -> list[str | None]:
-        """The token of each id, in the Base64 that JSON uses for bytes."""
-        by_id = {rank: base64.b64encode(piece).decode() for piece, rank in self.ranks.items()}
-        return [by_id.get(rank) for rank in range(max(by_id) + 1)]
+    def pieces(self) -> pa.Array:
+        """The bytes of each id."""
+        by_id = {rank: piece for piece, rank in self.ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
 
 def encode(
@@ -123,14 +88,16 @@ def encode(
     rank the leftmost merges. Every row is encoded, repeated or not, and other columns pass through.
     ``word_buckets`` sizes the table of frequent words and has no effect on the result.
     """
-    frequent = _frequent_words(documents, vocabulary, text, word_buckets).scalar()
-    # Each column is used once in the next step, so Spark merges the two and the table is in no row.
     split = documents.select(
-        F.struct("*").alias("row"), vocabulary.split(text).alias("words"), frequent.alias("frequent")
+        F.struct("*").alias("row"),
+        vocabulary.split(text).alias("words"),
+        _frequent_words(documents, vocabulary, text, word_buckets).scalar().alias("frequent"),
+        _literal(documents.sparkSession, vocabulary.rank_map).alias("rank_map"),
     )
 
     def ids(word: Column) -> Column:
-        return F.coalesce(F.col("frequent")[F.pmod(F.hash(word), word_buckets)][word], vocabulary.merge(word))
+        known = F.col("frequent")[F.pmod(F.hash(word), word_buckets)][word]
+        return F.coalesce(known, _fold_merges(word, vocabulary, F.col("rank_map")))
 
     return unpack(split.select("row", F.flatten(F.transform("words", ids)).alias("token_ids")), ["token_ids"])
 
@@ -141,7 +108,46 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -
     They are bytes because a part of a text may end inside a character. A null or unknown id decodes
     to U+FFFD, and a null list to null.
     """
-    return with_fields(encoded, record(decoded=vocabulary.concatenate(F.col(ids))))
+    pieces = _literal(encoded.sparkSession, vocabulary.pieces)
+    packed = encoded.select(F.struct("*").alias("row"), F.col(ids).alias("ids"), pieces.alias("pieces"))
+    # Casts between binary and string keep the bytes as they are, and only strings can be joined.
+    parts = F.transform("ids", lambda token: F.get("pieces", token).cast("string"))
+    decoded = F.array_join(parts, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+    return unpack(packed.select("row", decoded.alias("decoded")), ["decoded"])
+
+
+def _literal(spark: SparkSession, values: pa.Array) -> Column:
+    """A large constant array. As a table of one value it travels in binary form and stays out of plan texts.
+
+    A lambda cannot hold such a subquery, only a column that names it. If the next projection uses each
+    of its columns once, Spark merges the two, and the array is never copied into a row.
+    """
+    return spark.createDataFrame(pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})).scalar()
+
+
+def _fold_merges(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
+    """The ids of one non-empty word. The state holds its ``symbols`` and the ``best`` merge among them."""
+
+    def best_merge(symbols: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(symbols) - SYMBOL_BYTES, F.lit(1)), F.lit(SYMBOL_BYTES))
+        pairs = F.transform(starts, lambda start: F.substring(symbols, start, 2 * SYMBOL_BYTES))
+        return F.array_min(F.transform(pairs, lambda x: rank_map[F.crc32(x) % RANK_BUCKETS][x.cast("string")]))
+
+    def step(state: Column, _: Column) -> Column:
+        pair, merged = F.substr(state["best"], F.lit(2)), F.substring(state["best"], 1, 1)
+        shorter = F.replace(state["symbols"].cast("string"), pair, merged).cast("binary")
+        onward = bind(shorter, lambda symbols: record(symbols=symbols, best=best_merge(symbols)))
+        return F.when(state["best"].isNull(), state).otherwise(onward)
+
+    def ids(state: Column) -> Column:
+        symbols = F.split(state["symbols"].cast("string"), "")
+        return F.transform(symbols, lambda symbol: F.ascii(symbol) - FIRST_SYMBOL)
+
+    # Read as Latin-1, every byte is one character.
+    byte_symbols = "".join(vocabulary.symbol(bytes([byte])) for byte in range(256))
+    single = F.translate(F.decode(word.cast("binary"), "ISO-8859-1"), bytes(range(256)).decode("latin-1"), byte_symbols)
+    start = record(symbols=single.cast("binary"), best=F.lit(""))
+    return F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word)), start, step, ids)
 
 
 def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, text: str, buckets: int) -> DataFrame:
@@ -156,7 +162,8 @@ def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, text: str, buc
         .withColumn("bucket", F.pmod(F.hash("word"), buckets).cast("long"))
         .withColumn("place", place)
         .where(F.col("place") <= WORDS_PER_BUCKET)
-        .withColumn("entry", F.struct("word", vocabulary.merge(F.col("word")).alias("ids")))
+        .withColumn("rank_map", _literal(documents.sparkSession, vocabulary.rank_map))
+        .withColumn("entry", F.struct("word", _fold_merges(F.col("word"), vocabulary, F.col("rank_map"))))
         .groupBy("bucket")
         .agg(entries.alias("entries"))
     )
