@@ -4,8 +4,9 @@
    of having any partner, and equal sets go on as one.
 2. **Order.** The remaining shingles are ordered from rare to common. Those that occur in exactly the same
    sets become one weighted element, so two long texts that differ in a word are two elements each.
-3. **Route.** The first element that two similar sets share lies near the start of both, so a set goes to
-   the groups of its first elements. A crowded group is cut into tiles of bounded size.
+3. **Route.** The first element that two similar sets share lies near the start of both. Each such pivot
+   belongs to the cell of the first set that has it, so near copies meet in a few cells however many
+   pivots they have. A crowded cell is cut into tiles of bounded size.
 4. **Join.** Each tile stores its sets in a prefix tree and traverses it. It emits counts and a spanning
    forest of its links, never the pairs, and the forests are merged into components.
 
@@ -62,10 +63,10 @@ def jaccard_join(
     summary = map_text("text", lambda: lambda whole: _summarise(whole, width, percent), _SUMMARY)
     summaries = materialize(texts.select("id", summary.alias("summary")).select("id", "summary.*"))
 
-    members = materialize(_screened(summaries.where("id IS NOT NULL AND size > 0"), percent))
+    members = _store_and_free(_screened(summaries.where("id IS NOT NULL AND size > 0"), percent))
     classes = materialize(members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    tiles = _tiles(materialize(_ordered_sets(texts, classes, width, percent)), percent, tile_elements)
-    joined = tiles.groupBy("pivot", "tree", "batch").applyInArrow(
+    tiles = _tiles(_store_and_free(_ordered_sets(texts, classes, width, percent)), percent, tile_elements)
+    joined = tiles.groupBy("cell", "tree", "batch").applyInArrow(
         lambda tile: _join_tile(tile, percent), "digest binary, id long, root long, links long"
     )
     found = _components(members, classes, materialize(joined))
@@ -98,6 +99,17 @@ def keep_one_per_component(documents: DataFrame, joined: DataFrame, key: str = "
     return unpack(kept, [])
 
 
+def _store_and_free(rows: DataFrame) -> DataFrame:
+    """Store ``rows``, and let Spark drop their shuffle files now instead of at some later garbage collection."""
+    settings, name = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = settings.get(name)
+    settings.set(name, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(name, before)
+
+
 def _shingles(text: str, width: int) -> np.ndarray:
     """The hashes of the distinct shingles, ascending. Bytes change case and split by ASCII alone."""
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.encode().lower().split()), np.uint64)
@@ -146,12 +158,12 @@ def _ordered_sets(texts: DataFrame, classes: DataFrame, width: int, percent: int
     # The number is short to carry through the shuffles, and is fixed by being stored.
     sets = materialize(
         texts.join(broadcast_if_few(classes), "id")
-        .distinct()
         .select("id", "digest", "copies", summary.alias("summary"))
         .where("digest = summary.digest")
         .select("id", "digest", "copies", "summary.size", F.col("summary.least").alias("hashes"))
         .withColumn("number", F.monotonically_increasing_id())
     )
+    # A repeated row is here several times, and only its first number goes on.
     headers = sets.groupBy("id", "digest", "copies", "size").agg(F.min("number").alias("number"))
     postings = sets.select("number", F.explode("hashes").alias("hash"))
     shared = (
@@ -170,7 +182,7 @@ def _ordered_sets(texts: DataFrame, classes: DataFrame, width: int, percent: int
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "holders", "weight"))).alias("elements"))
     )
     onward = F.reverse(running(F.reverse("elements.weight"), operator.add))
-    ordered = elements.join(headers, "number").drop("number").withColumn("onward", onward)
+    ordered = elements.join(headers, "number").withColumn("onward", onward)
     return ordered.where(f"100 * onward[0] >= {percent} * size")
 
 
@@ -180,37 +192,38 @@ def _tiles(sets: DataFrame, percent: int, tile_elements: int) -> DataFrame:
     ``onward`` is the weight from an element on, which bounds the overlap of sets that first meet there.
     The smaller set of a pair is the stored one; it needs more overlap for its size, so it has fewer pivots.
     """
-    pivots = f"filter(arrays_zip(elements, onward), x -> 100 * x.onward >= {percent} * size)"
-    storable = f"{100 + percent} * x.onward >= {2 * percent} * size"
-    routed = sets.selectExpr(
-        "*", f"inline(transform({pivots}, x -> struct(x.elements.holders AS pivot, {storable} AS storable)))"
+    pivots = (
+        sets.selectExpr("number", "size", "size(onward) AS load", "inline(arrays_zip(elements.holders, onward))")
+        .where(f"100 * onward >= {percent} * size")
+        .selectExpr("number", "load", "holders", f"{100 + percent} * onward >= {2 * percent} * size AS storable")
+    )
+    leaders = pivots.groupBy("holders").agg(F.expr("IF(any(storable) AND count(*) > 1, min(number), NULL) AS cell"))
+    routes = materialize(
+        lookup(pivots, leaders.dropna(), ["holders"], "inner")
+        .groupBy("number", "load", "cell")
+        .agg(F.bool_or("storable").alias("storable"), F.collect_list("holders").alias("pivots"))
     )
-    load = F.size("elements")
-    groups = (
-        routed.groupBy("pivot")
-        .agg(
-            F.ceil(F.sum(F.when(F.col("storable"), load)) / tile_elements).alias("trees"),
-            F.ceil(F.sum(load) / tile_elements).alias("batches"),
-            F.count("*").alias("members"),
-        )
-        .where("trees > 0 AND members > 1")
+    cells = routes.groupBy("cell").agg(
+        F.expr(f"ceil(sum(IF(storable, load, 0)) / {tile_elements}) AS trees"),
+        F.expr(f"ceil(sum(load) / {tile_elements}) AS batches"),
     )
     as_probe = "transform(sequence(0, trees - 1), t -> struct(t AS tree, own_batch AS batch))"
     as_stored = "transform(sequence(0, batches - 1), b -> struct(own_tree AS tree, b AS batch))"
     return (
-        lookup(routed, groups, ["pivot"], "inner")
+        lookup(routes, cells, ["cell"], "inner")
+        .join(sets.drop("onward"), "number")
         .selectExpr("*", "pmod(xxhash64(digest), trees) AS own_tree", "pmod(xxhash64(digest), batches) AS own_batch")
         .selectExpr("*", f"inline(IF(storable, array_union({as_probe}, {as_stored}), {as_probe}))")
         .withColumns({"stored": F.expr("storable AND tree = own_tree"), "probing": F.expr("batch = own_batch")})
-        .select("pivot", "tree", "batch", "stored", "probing", "digest", "id", "copies", "size", "elements")
+        .drop("number", "load", "storable", "trees", "batches", "own_tree", "own_batch")
     )
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """For each set with links in this tile: how many, and the least id that they lead to.
 
-    A pair is found only at the first element that it shares, with its smaller set stored, and so in
-    exactly one tile.
+    A pair is found only in the cell of the first element that it shares, with its smaller set stored,
+    and so in exactly one tile.
     """
     tile = tile.sort_by([("size", "ascending"), ("digest", "ascending")])
     ids, copies, sizes, stored, probing = (
@@ -220,13 +233,12 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     frequencies, holders, weights = (field.to_numpy() for field in lists.flatten().flatten())
     names, first, occurrences = np.unique(holders, return_index=True, return_inverse=True)
     order = np.lexsort((names, frequencies[first]))
-    places = np.argsort(order)
-    sets = np.split(places[occurrences], np.cumsum(lists.value_lengths().to_numpy())[:-1])
-    pivot = places[np.searchsorted(names, tile["pivot"][0].as_py())]
+    sets = np.split(np.argsort(order)[occurrences], np.cumsum(lists.value_lengths().to_numpy())[:-1])
+    pivots = np.isin(names[order], tile["pivots"].combine_chunks().flatten().to_numpy())
 
     tree = PrefixTree(sets, sizes, weights[first][order], np.flatnonzero(stored))
     links, roots = np.zeros(len(ids), np.int64), ids.copy()
-    for member, partners in tree.matches(np.flatnonzero(probing), percent, pivot):
+    for member, partners in tree.matches(np.flatnonzero(probing), percent, pivots):
         partners = partners[partners > member]
         links[member] += copies[partners].sum()
         links[partners] += copies[member]

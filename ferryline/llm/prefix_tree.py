@@ -52,16 +52,16 @@ class PrefixTree:
                 siblings.append(node)
                 pending.append((node.children, below[len(node.ending) :], fork))
 
-    def matches(self, probes: np.ndarray, percent: int, pivot: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+    def matches(self, probes: np.ndarray, percent: int, pivots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Stored sets, each with probes whose Jaccard similarity to it is ``percent`` or more.
 
-        Pairs that share an element before ``pivot`` are left out.
+        ``pivots`` marks elements. A pair is left out unless the first element that it shares is marked.
         """
         batch = max(1, MAX_TABLE_CELLS // len(self.weights))
         for start in range(0, len(probes), batch):
-            yield from self._traverse(probes[start : start + batch], percent, pivot)
+            yield from self._traverse(probes[start : start + batch], percent, pivots)
 
-    def _traverse(self, probes: np.ndarray, percent: int, pivot: int) -> Iterator[tuple[int, np.ndarray]]:
+    def _traverse(self, probes: np.ndarray, percent: int, pivots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         held = np.zeros((len(self.weights), len(probes)), np.int32)
         for column, probe in enumerate(probes):
             held[self.sets[probe], column] = self.weights[self.sets[probe]]
@@ -76,12 +76,12 @@ class PrefixTree:
         while pending:
             node, live, overlap = pending.pop()
             self.nodes_visited += 1
-            if node.run[0] < pivot:
-                fresh = ~held[node.run[node.run < pivot]].any(axis=0)[live]
-                live, overlap = live[fresh], overlap[fresh]
-            overlap = overlap + held[node.run[:, None], live].sum(axis=0)
+            shared = held[node.run].take(live, axis=1)
+            gained = shared.sum(axis=0)
+            elsewhere = (overlap == 0) & (gained > 0) & ~pivots[node.run[(shared > 0).argmax(axis=0)]]
+            overlap = overlap + gained
             at_best = overlap + np.minimum(remaining[node.run[-1], live], node.most_remaining)
-            hopeful = suffices(at_best, sizes[live], node.least_size)
+            hopeful = suffices(at_best, sizes[live], node.least_size) & ~elsewhere
             live, overlap = live[hopeful], overlap[hopeful]
             if len(live):
                 pending += [(child, live, overlap) for child in node.children]
