@@ -33,34 +33,21 @@ class BatchEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._splits_words = _is_plain_byte_level(self.tokenizer)
+        self._token_bytes = _bytes_per_token(self.tokenizer) if _is_plain_byte_level(self.tokenizer) else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and where each text's ids end. No text may be null."""
-        texts = texts.cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        edges = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-        content = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]]
-        edges = edges - edges[0]
-
-        cuts = self._cuts(content, edges)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-        words = words.dictionary_encode()
+        if self._token_bytes is None:
+            return self._ask(texts)
+        content, edges = _bytes_and_edges(texts)
+        cut = _word_starts(content, edges)
+        cut[edges] = True
+        cuts = np.flatnonzero(cut)
+        words = _strings(content, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, edges[1:])]
 
-    def _cuts(self, content: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        cut = np.zeros(len(content) + 1, bool)
-        cut[edges] = True
-        if self._splits_words:
-            spaces = np.flatnonzero(content[:-1] == ord(" "))
-            visible = ~np.isin(np.arange(256), list(SPACE_LEADS))
-            cut[spaces[visible[content[spaces + 1]] & ~cut[spaces + 1]]] = True
-            marks = 1 + np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
-            cut[marks[(content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))]] = True
-        return np.flatnonzero(cut)
-
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
@@ -68,19 +55,48 @@ class BatchEncoder:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown)
-        asked = (self._ask(new[start : start + WORDS_PER_CALL]) for start in range(0, len(new), WORDS_PER_CALL))
+        asked = (self._learn(new[start : start + WORDS_PER_CALL]) for start in range(0, len(new), WORDS_PER_CALL))
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *asked])
         return self._ids.take(places)
 
-    def _ask(self, words: pa.Array) -> pa.Array:
-        encodings = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The library has a high cost per text, so words are joined wherever it will part them again."""
+        content, edges = _bytes_and_edges(words)
+        ids, _ = self._ask(_strings(content, edges[~_word_starts(content, edges)[edges] | (edges == 0)]))
+        return pa.LargeListArray.from_arrays(np.searchsorted(self._token_bytes[ids].cumsum(), edges, "right"), ids)
+
+    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         ids = np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        return pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, encodings)]), ids)
+        return ids, np.cumsum([len(encoding) for encoding in encodings])
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
 
+def _bytes_and_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def _strings(content: np.ndarray, edges: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content))
+
+
+def _word_starts(content: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Marks the places where a token is sure to start, and has one more entry for the end."""
+    starts = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    starts[spaces] = ~np.isin(np.arange(256), list(SPACE_LEADS))[content[spaces + 1]]
+    # What follows the last byte of a text belongs to another one.
+    starts[edges - 1] = False
+    marks = 1 + np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    starts[marks] = (content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))
+    return starts
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
@@ -88,5 +104,15 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or set(token.content) & set(" .,") for token in added)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and all(token.content.isascii() and not set(token.content) & set(" .,") for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
     )
+
+
+def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray:
+    """A byte-level token is spelled with one character per byte."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
