@@ -169,5 +169,6 @@ def _in_reply_order(turns: DataFrame, links: DataFrame) -> DataFrame:
             "thread", "turn", "reply_to", "further AS above", "concat(lead, path) AS path"
         )
         paths = materialize(paths.where("above IS NULL").unionByName(climbed))
-    counted = running_sum(paths.withColumn("one", F.lit(1)), ["thread"], ["path", "turn"], "one", "count")
+    complete = paths.withColumns({"path": F.array_append("path", F.col("turn")), "one": F.lit(1)})
+    counted = running_sum(complete, ["thread"], ["path"], "one", "count")
     return counted.selectExpr("thread", "turn", "reply_to", "count - 1 AS position")
