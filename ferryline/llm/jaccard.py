@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from ferryline.llm.expressions import broadcast_if_few, running, unpack
 from ferryline.llm.prefix_tree import PrefixTree
 from ferryline.llm.text_functions import map_text
+from ferryline.operators.columns import with_computed
 from ferryline.operators.components import connected_components
 from ferryline.operators.joins import lookup
 from ferryline.storage.folders import materialize
 
 # The screen looks at this many percent of a set more than it must, and can so demand more than one hit.
-SCREEN_MARGIN = 5
+SCREEN_MARGIN = 8
 
 # About the most elements, summed over its sets, on each side of a tile.
 TILE_ELEMENTS = 200_000
@@ -157,8 +158,7 @@ def _ordered_sets(texts: DataFrame, classes: DataFrame, width: int, percent: int
     summary = map_text("text", lambda: lambda whole: _summarise(whole, width, 0), _SUMMARY)
     # The number is short to carry through the shuffles, and is fixed by being stored.
     sets = materialize(
-        texts.join(broadcast_if_few(classes), "id")
-        .select("id", "digest", "copies", summary.alias("summary"))
+        with_computed(texts.join(broadcast_if_few(classes), "id"), "summary", summary)
         .where("digest = summary.digest")
         .select("id", "digest", "copies", "summary.size", F.col("summary.least").alias("hashes"))
         .withColumn("number", F.monotonically_increasing_id())
@@ -166,7 +166,7 @@ def _ordered_sets(texts: DataFrame, classes: DataFrame, width: int, percent: int
     # A repeated row is here several times, and only its first number goes on.
     headers = sets.groupBy("id", "digest", "copies", "size").agg(F.min("number").alias("number"))
     postings = sets.select("number", F.explode("hashes").alias("hash"))
-    shared = (
+    shared = _store_and_free(
         postings.groupBy("hash")
         .agg(F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("number")).alias("holders"))
         .where("frequency > 1")
@@ -176,6 +176,8 @@ def _ordered_sets(texts: DataFrame, classes: DataFrame, width: int, percent: int
     elements = (
         postings.select("number", code)
         .join(shared.select(code, "frequency", "holders"), "code")
+        # A set's shingles lie in different tasks, so counting them before this shuffle would save nothing.
+        .repartition("number")
         .groupBy("number", "frequency", "holders")
         .agg(F.count("*").alias("weight"))
         .groupBy("number")
