@@ -23,17 +23,17 @@ from pyspark.sql import functions as F
 from ferryline.llm.expressions import bind, record, text_or_empty, unpack
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other marks, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?+\p{L}+| ?+\p{N}+| ?+[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # From this code point on, UTF-8 takes four bytes. Symbols thus have one width and sort by rank.
 FIRST_SYMBOL = 0x10000
 SYMBOL_BYTES = 4
 
 # Spark searches a map entry by entry, so large maps are kept as arrays of small ones, chosen by hash.
-RANK_BUCKETS = 2**15
+RANK_BUCKETS = 2**17
 
-# The table of frequent words takes about 20 MB when full, and cannot exceed 55 MB.
-WORD_BUCKETS = 2**15
+# The table of frequent words takes about 40 MB when full, and cannot exceed 110 MB.
+WORD_BUCKETS = 2**16
 WORDS_PER_BUCKET = 8
 MAX_FREQUENT_WORD_BYTES = 32
 
@@ -108,21 +108,22 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -
     They are bytes because a part of a text may end inside a character. A null or unknown id decodes
     to U+FFFD, and a null list to null.
     """
-    pieces = _literal(encoded.sparkSession, vocabulary.pieces)
-    packed = encoded.select(F.struct("*").alias("row"), F.col(ids).alias("ids"), pieces.alias("pieces"))
     # Casts between binary and string keep the bytes as they are, and only strings can be joined.
-    parts = F.transform("ids", lambda token: F.get("pieces", token).cast("string"))
+    pieces = _literal(encoded.sparkSession, vocabulary.pieces, "CAST(value AS array<string>)")
+    packed = encoded.select(F.struct("*").alias("row"), F.col(ids).alias("ids"), pieces.alias("pieces"))
+    parts = F.transform("ids", lambda token: F.get("pieces", token))
     decoded = F.array_join(parts, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
     return unpack(packed.select("row", decoded.alias("decoded")), ["decoded"])
 
 
-def _literal(spark: SparkSession, values: pa.Array) -> Column:
+def _literal(spark: SparkSession, values: pa.Array, form: str = "value") -> Column:
     """A large constant array. As a table of one value it travels in binary form and stays out of plan texts.
 
     A lambda cannot hold such a subquery, only a column that names it. If the next projection uses each
     of its columns once, Spark merges the two, and the array is never copied into a row.
     """
-    return spark.createDataFrame(pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})).scalar()
+    table = spark.createDataFrame(pa.table({"value": pa.ListArray.from_arrays([0, len(values)], values)}))
+    return table.selectExpr(form).scalar()
 
 
 def _fold_merges(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:

@@ -7,15 +7,18 @@ import pytest
 import tiktoken
 
 from ferryline.llm import queries
-from ferryline.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from ferryline.llm.byte_bpe import Vocabulary, decode, encode
 from tests.llm.corpus import documents, kept_their_values, prose, with_clashing_columns
 from tests.support import by_key, dicts
 
-AWKWARD = "ab AZ'sdtlm09  \n\t\r\0\x1c\x85\xa0 　﻿é漢😀́٣½.,!<|>-"
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+SPACES = "  \n\t\r\x1c\x85\xa0\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH NO-BREAK SPACE}"
+AWKWARD = SPACES + "ab AZ'sdtlm09\0é漢😀\N{COMBINING ACUTE ACCENT}\N{ARABIC-INDIC DIGIT THREE}½.,!<|>-"
 
 
 def library_encoder(vocabulary):
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
