@@ -7,7 +7,6 @@ model of the corpus plus a price for each change. All costs are negative natural
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 from collections import Counter
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.text_functions import map_text
+from ferryline.llm.text_functions import Memo, map_text, once_per_worker
 
 ORDER = 5
 EDGE = " "
@@ -54,8 +53,6 @@ STRETCHING_COST = 0.5
 CLOSING_SIGN_COST = 2.0
 INNER_SIGN_COST = 7.0
 
-MAX_REMEMBERED = 2**18
-
 _LETTER = r"[^\W\d_]"
 _SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
 _GLYPH = f"(?:{_LETTER}|{_SIGN})"
@@ -68,6 +65,9 @@ SUSPECT = (
     rf"|(?=\w*?(?:{_SIGN}|(\w)\1)){_PART}+)"
 )
 
+# A space between two lone characters. No other can be part of a suspect.
+SPACED = r" (?<=\S )(?<![^\W_]\S )(?=\S(?![^\W_]))"
+
 
 def count_character_ngrams(documents: DataFrame, text: str = "text", max_ngrams: int = 200_000) -> dict[str, int]:
     """The language model: how often each run of ``ORDER`` characters occurs in the words of all texts.
@@ -92,8 +92,8 @@ def restore_texts(documents: DataFrame, ngrams: Mapping[str, int], text: str = "
 
     A null text gives the empty one.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ngrams)
-    return documents.withColumn("restored", map_text(text, lambda: Decoder(shared.value).restore, pa.string()))
+    restore = once_per_worker(documents.sparkSession, lambda counts: Decoder(counts).restore, ngrams)
+    return documents.withColumn("restored", map_text(text, restore, pa.string()))
 
 
 class Decoder:
@@ -105,12 +105,17 @@ class Decoder:
             for start in range(ORDER):
                 self._counts[ngram[start:]] += count
                 self._contexts[ngram[start:-1]] += count
-        self._suspects = re.compile(SUSPECT)
-        self._advance = functools.lru_cache(MAX_REMEMBERED)(self._advance)
-        self.decode = functools.lru_cache(MAX_REMEMBERED)(self.decode)
+        self._suspects, self._spaced = re.compile(SUSPECT), re.compile(SPACED)
+        self._steps, self._decoded = Memo(lambda step: self._advance(*step)), Memo(self.decode)
 
     def restore(self, text: str) -> str:
-        return self._suspects.sub(lambda suspect: self.decode(suspect[0]), text.lower())
+        return self._suspects.sub(lambda suspect: self._decoded[suspect[0]], text.lower())
+
+    def pieces(self, text: str) -> list[str]:
+        """The text in lower case, cut at the white space that no suspect spans. Each piece restores alone."""
+        # A capital letter cannot be in the text any more, so one can stand in for the spaces to keep.
+        glued, spaces = self._spaced.subn("X", text.lower())
+        return [piece.replace("X", " ") for piece in glued.split()] if spaces else glued.split()
 
     def decode(self, seen: str) -> str:
         """The likeliest text behind one suspicious stretch. One without a letter stays as it is."""
@@ -122,12 +127,12 @@ class Decoder:
             onward = {}
             for context, (so_far, trail) in paths.items():
                 for reading, price in readings:
-                    reached, surprise = self._advance(context, reading)
+                    reached, surprise = self._steps[context, reading]
                     cost = so_far + price + surprise
                     if reached not in onward or cost < onward[reached][0]:
                         onward[reached] = cost, (reading, trail)
             paths = onward
-        _, trail = paths[min(paths, key=lambda context: paths[context][0] + self._advance(context, EDGE)[1])]
+        _, trail = paths[min(paths, key=lambda context: paths[context][0] + self._steps[context, EDGE][1])]
         backwards = []
         while trail:
             reading, trail = trail
@@ -150,7 +155,7 @@ class Decoder:
         chance = 1 / 32
         for start in reversed(range(ORDER)):
             known = context[start:]
-            chance = (self._counts[known + symbol] + SMOOTHING * chance) / (self._contexts[known] + SMOOTHING)
+            chance = (self._counts.get(known + symbol, 0) + SMOOTHING * chance) / (self._contexts.get(known, 0) + SMOOTHING)
         return WORD_START if symbol == EDGE else context[1:] + symbol, -math.log(chance)
 
 

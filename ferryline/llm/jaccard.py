@@ -61,7 +61,7 @@ def jaccard_join(
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    summary = map_text("text", lambda: lambda whole: _summarise(whole, width, percent), _SUMMARY)
+    summary = map_text("text", lambda whole: _summarise(whole, width, percent), _SUMMARY)
     summaries = materialize(texts.select("id", summary.alias("summary")).select("id", "summary.*"))
 
     members = _store_and_free(_screened(summaries.where("id IS NOT NULL AND size > 0"), percent))
@@ -155,7 +155,7 @@ def _screened(summaries: DataFrame, percent: int) -> DataFrame:
 
 def _ordered_sets(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Each class's ``elements`` that others have too, rarest first, if they are enough for a link."""
-    summary = map_text("text", lambda: lambda whole: _summarise(whole, width, 0), _SUMMARY)
+    summary = map_text("text", lambda whole: _summarise(whole, width, 0), _SUMMARY)
     # The number is short to carry through the shuffles, and is fixed by being stored.
     sets = materialize(
         with_computed(texts.join(broadcast_if_few(classes), "id"), "summary", summary)

@@ -4,21 +4,50 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+TextFunction = Callable[[str], Any]
 
-def map_text(text: Column | str, prepare: Callable[[], Callable[[str], Any]], result: pa.DataType) -> Column:
-    """Apply the function that ``prepare`` returns to every text, with null as the empty text.
 
-    ``prepare`` runs once per task, so the function can keep a model and a cache. Texts arrive in
-    Arrow batches and become Python strings one at a time.
+class Memo(dict):
+    """The results of a function by its argument. When it holds ``capacity`` of them, it starts afresh."""
+
+    def __init__(self, function: Callable, capacity: int = 400_000):
+        self._function, self._capacity = function, capacity
+
+    def __missing__(self, argument: Any) -> Any:
+        if len(self) >= self._capacity:
+            self.clear()
+        result = self[argument] = self._function(argument)
+        return result
+
+
+def map_text(text: Column | str, function: TextFunction, result: pa.DataType) -> Column:
+    """Apply ``function`` to every text, with null as the empty text.
+
+    Texts arrive in Arrow batches and become Python strings one at a time.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
         for texts in batches:
             yield pa.array([function(text.as_py() or "") for text in texts], result)
 
     return F.arrow_udf(apply, from_arrow_type(result))(text)
+
+
+def once_per_worker(spark: SparkSession, prepare: Callable[..., TextFunction], *model: Any) -> TextFunction:
+    """The function ``prepare(*model)``, made on first use. The ``model`` must be of bounded size.
+
+    A Python worker keeps a broadcast value from task to task, and with it the function and its memos.
+    """
+    shared = spark.sparkContext.broadcast({"model": model})
+
+    def call(text: str) -> Any:
+        kept = shared.value
+        if "function" not in kept:
+            kept["function"] = prepare(*kept["model"])
+        return kept["function"](text)
+
+    return call

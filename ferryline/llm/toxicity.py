@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ferryline.llm.classifiers import Calibration
 from ferryline.llm.deobfuscation import Decoder, count_character_ngrams, restore_texts
 from ferryline.llm.expressions import bind
-from ferryline.llm.text_functions import map_text
+from ferryline.llm.text_functions import Memo, map_text, once_per_worker
 from ferryline.storage.folders import materialize
 
 # Inflected forms share these leading letters, so one that training never saw still has a weight.
@@ -85,14 +85,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     It depends on the whole text and on nothing else, so equal texts and repeated rows tie. A null or
     empty text scores like one without a weighted word. Other columns pass through.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.ngrams, model.weights))
 
-    def prepare() -> Callable[[str], float]:
-        ngrams, weights = shared.value
-        decoder, evidence = Decoder(ngrams), _evidence(weights)
-        return lambda seen: evidence(decoder.restore(seen))
+    def prepare(ngrams: Mapping[str, int], weights: Mapping[str, float]) -> Callable[[str], float]:
+        decoder = Decoder(ngrams)
+        return _evidence(weights, decoder.pieces, decoder.restore)
 
-    return documents.withColumn("score", model.calibration.of_column(map_text(text, prepare, pa.float64())))
+    evidence = once_per_worker(documents.sparkSession, prepare, model.ngrams, model.weights)
+    return documents.withColumn("score", model.calibration.of_column(map_text(text, evidence, pa.float64())))
 
 
 def _letter_runs(text: str) -> Column:
@@ -146,23 +145,27 @@ def _calibrate(examples: DataFrame, lexicon: list) -> Calibration:
 
     def weighed(toxic: bool, column: str) -> DataFrame:
         weights = {row.term: row[column] for row in lexicon}
-        evidence = map_text("restored", lambda: _evidence(weights), pa.float64())
+        evidence = map_text("restored", once_per_worker(examples.sparkSession, _evidence, weights), pa.float64())
         return examples.where(F.col("toxic") == toxic).select(evidence, "toxic")
 
     points = weighed(True, "without_toxic").union(weighed(False, "without_clean")).collect()
     return Calibration.fit(*map(np.array, zip(*sorted(points))))
 
 
-def _evidence(weights: Mapping[str, float]) -> Callable[[str], float]:
+def _evidence(
+    weights: Mapping[str, float], split: Callable[[str], list[str]] = str.split, restore: Callable[[str], str] = str
+) -> Callable[[str], float]:
+    """Most pieces of a text have been seen before, so each is restored and weighed once."""
     letter_runs, shortest = re.compile(r"[^\W\d_]+"), min(STEM_LENGTHS)
     beginnings = {term.rstrip("-")[:shortest] for term, weight in weights.items() if weight}
 
     def weigh(word: str) -> float:
-        return max(weights.get(word, 0.0), *(weights.get(f"{word[:length]}-", 0.0) for length in STEM_LENGTHS))
+        return max(weights.get(word, 0.0), *[weights.get(f"{word[:length]}-", 0.0) for length in STEM_LENGTHS])
 
-    def evidence(restored: str) -> float:
-        words = letter_runs.findall(restored)
-        total = sum([weigh(word) for word in words if word[:shortest] in beginnings])
-        return total / math.sqrt(len(words) + LENGTH_PRIOR)
+    known = Memo(lambda piece: sum([weigh(x) for x in letter_runs.findall(restore(piece)) if x[:shortest] in beginnings]))
+
+    def evidence(text: str) -> float:
+        pieces = split(text)
+        return sum(map(known.__getitem__, pieces)) / math.sqrt(len(pieces) + LENGTH_PRIOR)
 
     return evidence

@@ -1,6 +1,7 @@
 """Decoding against trying every path, and scores against held-out labels. All insults are made up for the tests."""
 
 import itertools
+import random
 
 import pytest
 
@@ -44,6 +45,13 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, seen):
     assert costs[decoder.decode(seen)] == pytest.approx(min(costs.values()))
 
 
+def test_a_text_restores_piece_by_piece_as_it_does_whole(model):
+    decoder, draw = Decoder(model.ngrams), random.Random(0)
+    for _ in range(3000):
+        text = "".join(draw.choices("bakeliXé1$!2     .-_\n", k=25))
+        assert " ".join(map(decoder.restore, decoder.pieces(text))).split() == decoder.restore(text).split()
+
+
 def test_a_disguise_does_not_lower_the_score_and_odd_rows_get_one(spark, model):
     filler = prose(50, 999)
     toxic = [f"{filler} {word}" for pair in DISGUISES.items() for word in pair] + [prose(50_000, 1) + " 1d10t" * 500]
