@@ -41,27 +41,27 @@ def interleave_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     ranges = RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tie_breaks = [F.col("row")[name] for name in identity]
 
     def ranged(table: DataFrame, key: Column) -> DataFrame:
         return table.withColumn("key", key).withColumn("range", F.floor(F.col("key") * ranges))
 
-    def numbered(table: DataFrame, starts: DataFrame, group: list[str], ties: list[Column]) -> DataFrame:
-        within = F.row_number().over(Window.partitionBy(*group, "range").orderBy("key", *ties)) - 1
+    def numbered(table: DataFrame, starts: DataFrame, group: list[str], tie: Column) -> DataFrame:
+        within = F.row_number().over(Window.partitionBy(*group, "range").orderBy("key", tie)) - 1
         joined = table.join(starts, [*group, "range"])
         return joined.select("row", "source", "total", (F.col("first") + within).alias("rank"))
 
     # Inside a struct, a null source joins like any other value.
     packed = rows.select(F.struct("*").alias("row"), F.struct(source).alias("source"))
-    drawn = ranged(packed, _uniform(seed, *tie_breaks))
+    identifying = [F.col("row")[name] for name in identity]
+    drawn = ranged(packed, _uniform(seed, *identifying))
     source_starts = _range_starts(drawn, ["source"])
-    ranked = numbered(drawn, source_starts, ["source"], tie_breaks)
+    ranked = numbered(drawn, source_starts, ["source"], F.xxhash64(*identifying))
 
     # The phase keeps a multitude of tiny sources from all meeting at one half.
     fraction = (F.col("rank") + _uniform(seed, F.col("source"))) / F.col("total")
     ranks = source_starts.selectExpr("source", "total", "explode(sequence(first, first + count - 1)) AS rank")
     starts = _range_starts(ranged(ranks, fraction), [])
-    placed = numbered(ranged(ranked, fraction).drop("total", "rank"), starts, [], [F.col("source")])
+    placed = numbered(ranged(ranked, fraction).drop("total", "rank"), starts, [], F.col("source"))
 
     cut = placed.withColumn("shard", F.expr(f"int(rank * {shards} div total)"))
     slotted = cut.withColumn("slot", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}"))
