@@ -154,8 +154,8 @@ class Decoder:
             return context, 0.0
         chance = 1 / 32
         for start in reversed(range(ORDER)):
-            known = context[start:]
-            chance = (self._counts.get(known + symbol, 0) + SMOOTHING * chance) / (self._contexts.get(known, 0) + SMOOTHING)
+            seen, total = self._counts.get(context[start:] + symbol, 0), self._contexts.get(context[start:], 0)
+            chance = (seen + SMOOTHING * chance) / (total + SMOOTHING)
         return WORD_START if symbol == EDGE else context[1:] + symbol, -math.log(chance)
 
 

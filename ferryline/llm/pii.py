@@ -45,14 +45,10 @@ def fit_detector(examples: DataFrame, max_candidates: int = 50_000, miss_cost: f
         F.xxhash64("text").alias("draw"), "spans", F.explode(candidates(text_or_empty("text"))).alias("found")
     )
     found = F.col("found")
-    right = F.exists(
-        "spans", lambda x: (x["kind"] == _kind_name(found)) & (x["start"] == found["start"]) & (x["end"] == found["end"])
-    )
-    sample = (
-        proposed.select("draw", "found.kind", F.coalesce(right, F.lit(False)).alias("right"), features(found).alias("x"))
-        .orderBy("draw", "x", "right")
-        .take(max_candidates)
-    )
+    proposal = record(kind=_kind_name(found), start=found["start"], end=found["end"])
+    right = F.array_contains("spans", proposal).eqNullSafe(True)
+    labelled = proposed.select("draw", "found.kind", right.alias("right"), features(found).alias("features"))
+    sample = labelled.orderBy("draw", "features", "right").take(max_candidates)
     if not sample:
         raise ValueError("the examples hold nothing that looks like personal data")
     draws, kinds, labels, rows = map(np.array, zip(*sample))

@@ -114,8 +114,8 @@ def strict_matches(text: Column) -> Column:
     """The matches of the strict formats that pass their test. One that fails is not tried again shorter."""
 
     def passes(found: Column) -> Column:
-        tests = STRICT_FORMATS.items()
-        return F.coalesce(*(F.when(found["kind"] == KINDS.index(kind), test(found["match"])) for kind, (_, test) in tests))
+        verdicts = {KINDS.index(kind): test(found["match"]) for kind, (_, test) in STRICT_FORMATS.items()}
+        return F.coalesce(*(F.when(found["kind"] == kind, verdict) for kind, verdict in verdicts.items()))
 
     return F.filter(_matches(text, [(kind, pattern) for kind, (pattern, _) in STRICT_FORMATS.items()]), passes)
 

@@ -24,6 +24,8 @@ ALPHABETS = {
 _CARDS = ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####")
 _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "+! (###) ###-####", "+!# ## #### ####", "0## #### ####")
 _DIGESTS = ("%" * 32, "%" * 40, "%" * 64)
+_DATES_AND_COUNTS = ("20##-0!-1#", "1#.0!.19##", "0!/2#/20##", "19##-20##", "19##", "!####", "!######", "!##-!###")
+_AMOUNTS = ("!#.##", "! ### ###", "!#.###.###", "!# !# !# !#", "0.################", "!##", "!#-!#")
 _ADDRESSES = ("1##.!#.1##.!#", "!#.!.!#.1##", "!.!.!#.!")
 
 # A kind, or None for a look-alike; templates of the value; and words that may lead up to it.
@@ -41,8 +43,8 @@ FAMILIES = (
     ("secret", ("~_#" + "*" * 30, "#" + "*" * 39), ("", "key ")),
     (None, (*_CARDS, "###-###-####", "###-##-####", "^^##############^^"), ("order ", "tracking number ", "part no. ")),
     (None, ("#########", "##########", "1############", "978##########", "############"), ("", "ISBN ", "ticket #")),
-    (None, ("20##-0!-1#", "1#.0!.19##", "0!/2#/20##", "19##-20##", "19##", "!####", "!######", "!##-!###"), ("", "in ")),
-    (None, ("!#.##", "! ### ###", "!#.###.###", "!# !# !# !#", "0.################", "!##", "!#-!#"), ("", "$", "total ")),
+    (None, _DATES_AND_COUNTS, ("", "in ")),
+    (None, _AMOUNTS, ("", "$", "total ")),
     (None, ("1#:2#:3#", "!:1#:4#", "!##.3##.4##.9##", "7##.!#.5##.!"), ("", "at ")),
     (None, _ADDRESSES, ("version ", "release ", "build ", "section ", "v")),
     (None, (*_DIGESTS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), ("", "commit ", "sha256: ", "checksum ", "uuid ")),

@@ -8,6 +8,7 @@ the operators themselves return the texts, spans, ids and files.
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,3 +150,8 @@ def round_trip_digests() -> list[Column]:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
+
+
+def expected_sql(name: str) -> str:
+    """A result stated independently, as DuckDB SQL over the same tables."""
+    return (files("ferryline.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -162,7 +162,10 @@ def _evidence(
     def weigh(word: str) -> float:
         return max(weights.get(word, 0.0), *[weights.get(f"{word[:length]}-", 0.0) for length in STEM_LENGTHS])
 
-    known = Memo(lambda piece: sum([weigh(x) for x in letter_runs.findall(restore(piece)) if x[:shortest] in beginnings]))
+    def weigh_piece(piece: str) -> float:
+        return sum([weigh(word) for word in letter_runs.findall(restore(piece)) if word[:shortest] in beginnings])
+
+    known = Memo(weigh_piece)
 
     def evidence(text: str) -> float:
         pieces = split(text)

@@ -16,12 +16,14 @@ def test_what_a_source_cannot_give_is_shared_again_until_none_is_over():
     sizes = {"a": 10, "b": 100, "c": 1000, "empty": 0, "unwanted": 5}
     targets = share_out(Fraction(1000), {"a": 3, "b": 1, "c": 1, "empty": 2}, sizes, 3)
     assert targets == {"a": 30, "b": 300, "c": 670, "empty": 0, "unwanted": 0}
-    assert cycled_weights([None, "😀", "\N{FULLWIDTH TILDE}", "Z"]) == {"Z": 1, "\N{FULLWIDTH TILDE}": 2, "😀": 3, None: 1}
+    tilde = "\N{FULLWIDTH TILDE}"
+    assert cycled_weights([None, "😀", tilde, "Z"]) == {"Z": 1, tilde: 2, "😀": 3, None: 1}
 
 
 def test_the_sample_corpus_comes_within_half_a_document_of_each_target(spark, sample_export, sample_documents):
     rows = dicts(queries.source_mix(spark, sample_export))
-    assert {row["doc_id"]: row["size"] for row in rows} == {x["doc_id"]: len(x["text"].split()) for x in sample_documents}
+    sizes = {row["doc_id"]: len(row["text"].split()) for row in sample_documents}
+    assert {row["doc_id"]: row["size"] for row in rows} == sizes
     targets = {row["source"]: row["target"] for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(row["size"] for row in rows))
     for source, target in targets.items():

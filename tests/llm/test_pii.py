@@ -90,7 +90,7 @@ def test_context_decides_and_redaction_leaves_the_rest(spark, detector):
         "Please call 2125550147 today": "Please call [PHONE] today",
         "My card 4111111111111112, sadly": "My card [CARD], sadly",
         'token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"': 'token = "[SECRET]"',
-        "﻿192.0.2.1﻿ and 192.0.2.1@x.example": "﻿[IP]﻿ and [EMAIL]",
+        "\ufeff192.0.2.1\ufeff and 192.0.2.1@x.example": "\ufeff[IP]\ufeff and [EMAIL]",
         "é jo@x.example " * 8000: "é [EMAIL] " * 8000,
     }
     unchanged = [
@@ -114,7 +114,8 @@ def test_trees_learn_an_interaction_and_give_the_same_margins_in_spark(spark):
     rows = np.random.default_rng(0).integers(0, 8, (400, 3))
     labels = (rows[:, 0] > 3) != (rows[:, 1] > 5)
     trees = BoostedTrees.fit(rows, labels, trees=10, depth=2)
-    in_spark = spark.createDataFrame([(row,) for row in rows.tolist()], "x array<int>").select(trees.of_column(F.col("x")))
+    table = spark.createDataFrame([(row,) for row in rows.tolist()], "x array<int>")
+    in_spark = table.select(trees.of_column(F.col("x")))
     assert ((trees.of_array(rows) > 0) == labels).all()
     assert [margin for (margin,) in in_spark.collect()] == pytest.approx(trees.of_array(rows))
 

@@ -42,7 +42,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, folder):
     ids = {name: Counter(row["doc_id"] for row in kept) for name, kept in after.items()}
     assert ids["quality"] == Counter([*range(20), 0, 20, 21, None, 23])
     assert ids["near_duplicates"] == ids["personal_data"] == Counter([*range(20), 21, None, 23])
-    assert {row["text"] for row in after["personal_data"]} - {text for _, text, _ in rows} == {prose(200, 21) + " [EMAIL]"}
+    altered = {row["text"] for row in after["personal_data"]} - {text for _, text, _ in rows}
+    assert altered == {prose(200, 21) + " [EMAIL]"}
     assert all(row["n_chars"] == len(row["text"]) for row in after["personal_data"])
     assert (ids["mixing"][21], ids["mixing"][None]) == (3, 3) and len(ids["mixing"]) < len(ids["personal_data"])
     assert Counter((row["doc_id"], row["decoded_sha256"]) for row in after["byte_bpe"]) == Counter(

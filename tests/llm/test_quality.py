@@ -1,7 +1,6 @@
 """Quality statistics against SQL and by hand, and the verdicts against held-out labels."""
 
 import re
-from importlib.resources import files
 
 import pytest
 
@@ -20,7 +19,7 @@ def numbered(count):
 
 def test_the_sample_corpus_has_the_statistics_that_sql_states(spark, sample_export, capsys):
     verdicts = queries.quality_verdicts(spark, sample_export)
-    statement = (files("ferryline.llm") / "sql" / "word_statistics.sql").read_text()
+    statement = queries.expected_sql("word_statistics")
     assert comparable(verdicts.select("doc_id", *STATISTICS).toArrow()) == comparable(run_sql(sample_export, statement))
     verdicts.explain()
     assert not re.search("Python|Exchange", capsys.readouterr().out)

@@ -44,7 +44,8 @@ def test_random_trees_are_recovered_and_read_depth_first(spark, configure):
     def below(parent):
         return [x for turn in parents if parents[turn] == parent for x in (turn, *below(turn))]
 
-    linked = link_replies(messages(spark, [(thread, turn, "a", written[turn]) for thread in (1, 2) for turn in written]))
+    rows = [(thread, turn, "a", written[turn]) for thread in (1, 2) for turn in written]
+    linked = link_replies(messages(spark, rows))
     expected = [(position, turn, parents[turn], own[turn]) for position, turn in enumerate(below(None))]
     assert in_order(linked, "position", "turn", "reply_to", "text") == expected * 2
 

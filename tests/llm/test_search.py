@@ -1,21 +1,23 @@
 """MaxScore against scoring every pair."""
 
 import math
-from pathlib import Path
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from ferryline.llm import queries
 from ferryline.llm.search import Shard, top_k
 from tests.llm.corpus import with_clashing_columns
+from tests.support import comparable, run_sql
 
 
 def every_pair(vectors, asking, k):
     whole = {key: np.floor(256 * np.array(vector, float)).astype(int) for key, vector in vectors.items()}
-    ranked = {key: sorted((-int(whole[key] @ whole[other]), other) for other in whole if other != key) for key in asking}
-    return sorted((key, rank, other, -score) for key in asking for rank, (score, other) in enumerate(ranked[key][:k], 1))
+    found = []
+    for key in sorted(asking):
+        ranked = sorted((-int(whole[key] @ whole[other]), other) for other in whole if other != key)
+        found += [(key, rank, other, -score) for rank, (score, other) in enumerate(ranked[:k], 1)]
+    return found
 
 
 def table(spark, rows):
@@ -26,11 +28,9 @@ def results(found):
     return sorted(map(tuple, found.collect()))
 
 
-def test_the_sample_embeddings_have_the_neighbours_of_every_pair(spark, sample_export):
-    rows = pq.read_table(Path(sample_export) / "embeddings.parquet").to_pylist()
-    vectors = {row["vec_id"]: row["embedding"] for row in rows}
-    expected = every_pair(vectors, [key for key in vectors if key % 50 == 0], 5)
-    assert results(queries.nearest_vectors(spark, sample_export)) == expected
+def test_the_sample_embeddings_have_the_neighbours_that_sql_states(spark, sample_export):
+    expected = run_sql(sample_export, queries.expected_sql("nearest_vectors"))
+    assert comparable(queries.nearest_vectors(spark, sample_export).toArrow()) == comparable(expected)
 
 
 def test_ties_go_to_the_smaller_id_across_shards_and_blocks(spark):
@@ -53,9 +53,8 @@ def test_a_shard_skips_postings_and_still_finds_the_best(density, most_read):
 
 def test_odd_rows(spark):
     unusable = [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf])]
-    rows = with_clashing_columns(
-        table(spark, [(1, [1.0, -0.001]), (2, [0.5]), (2, [0.5]), (2, [0.25]), (3, []), (4, [0.0, 1.0, 9.0]), *unusable])
-    )
+    usable = [(1, [1.0, -0.001]), (2, [0.5]), (2, [0.5]), (2, [0.25]), (3, []), (4, [0.0, 1.0, 9.0])]
+    rows = with_clashing_columns(table(spark, usable + unusable))
     assert results(top_k(rows.where("vec_id NOT IN (2, 4)"), rows, 5)) == [
         *[(1, 1, 2, 32768), (1, 2, 3, 0), (1, 3, 4, -256)],
         *[(3, 1, 1, 0), (3, 2, 2, 0), (3, 3, 4, 0)],

@@ -88,4 +88,5 @@ def test_the_sample_corpus_reads_back_as_the_library_encodes_it(spark, tokenizer
     for row, ids in zip(ordered, library_ids(tokenizer_dir / "byte_bpe_50k.json", [row["text"] for row in ordered])):
         expected[row["doc_id"]] = (start, len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4").tobytes()))
         start += len(ids) + 1
-    assert by_key(queries.token_file_index(spark, sample_export), "doc_id", "start", "n_tokens", "ids_crc32") == expected
+    index = queries.token_file_index(spark, sample_export)
+    assert by_key(index, "doc_id", "start", "n_tokens", "ids_crc32") == expected
