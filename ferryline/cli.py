@@ -13,12 +13,14 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.delivery.api import ApiDestination
 from ferryline.delivery.destination import Destination
+from ferryline.delivery.logs import LoggedDestination
 from ferryline.delivery.mirror import MirrorDestination
 from ferryline.delivery.policies import RequestBudget
 from ferryline.delivery.sender import Sender
@@ -27,15 +29,18 @@ from ferryline.functions.times import in_utc, utc_now
 from ferryline.plans import maintenance, queue_sync, transition_sync
 from ferryline.plans.cycle import SyncTables, failed_jobs, run_cycle
 from ferryline.session import session_builder
-from ferryline.settings import INVOICE_UPDATES, SCHEDULED, QueueSettings, TransitionSettings
+from ferryline.settings import CONTINUOUS, INVOICE_UPDATES, POLL_INTERVAL, SCHEDULED, QueueSettings, TransitionSettings
 from ferryline.sources import schemas
 from ferryline.sources.configuration import PropertyMappings
-from ferryline.sources.inputs import Inputs
+from ferryline.sources.inputs import BYTES_PER_TRIGGER, Inputs
 from ferryline.storage.runs import Run
+from ferryline.storage.tables import DEFAULT_BUCKETS, StoredTable
 from ferryline.storage.workspace import Workspace
-from ferryline.streaming.invoices import TransitionStream
+from ferryline.streaming.invoices import FIRINGS, TRANSITION_STREAM, UNUSABLE_POLL_ROWS, TransitionStream
+from ferryline.streaming.memory import seen_changes
 from ferryline.streaming.queue_sync import QueueStream
-from ferryline.streaming.retries import RetryStream
+from ferryline.streaming.retries import RETRY_STREAM, SETTLED_CHANGES, WAITING_CHANGES, RetryStream
+from ferryline.streaming.time_order import out_of_order_rows
 from ferryline.streaming.triggers import EVERY_POLL, UNTIL_DRAINED, Schedule
 
 logger = logging.getLogger(__name__)
@@ -43,6 +48,7 @@ logger = logging.getLogger(__name__)
 TOKEN_VARIABLE = "FERRYLINE_API_TOKEN"
 
 _OWN_TABLES = (schemas.QUEUE, schemas.DEAD_LETTERS, schemas.STATE)
+_SIDE_TABLES = (schemas.REJECTED_ARRIVALS, FIRINGS, UNUSABLE_POLL_ROWS, SETTLED_CHANGES, WAITING_CHANGES)
 
 
 @dataclass(frozen=True)
@@ -54,11 +60,15 @@ class Deployment:
 
     @property
     def workspace(self) -> Workspace:
-        return Workspace.at(self.spark, self.options.workspace)
+        return Workspace.at(self.spark, self.options.workspace, self.options.buckets)
 
     @property
     def inputs(self) -> Inputs:
-        return Inputs(self.spark, self.options.inputs)
+        return Inputs(self.spark, self.options.inputs, self.options.bytes_per_trigger, dict(self.options.table))
+
+    @property
+    def logs(self) -> Inputs:
+        return Inputs(self.spark, self.workspace.logs.path) if self.options.own_logs else self.inputs
 
     @property
     def tables(self) -> SyncTables:
@@ -67,6 +77,11 @@ class Deployment:
             raise FileNotFoundError(f"{self.options.workspace} lacks the tables: run create-tables first")
         return SyncTables(*tables)
 
+    def written_tables(self) -> list[StoredTable]:
+        """All tables that the jobs have written so far."""
+        tables = [*map(self.workspace.table, _OWN_TABLES + _SIDE_TABLES), seen_changes(self.workspace, RETRY_STREAM)]
+        return [table for table in tables if table.exists()]
+
     def mappings(self) -> PropertyMappings:
         path = self.options.mappings
         return PropertyMappings.from_json_file(self.spark, path) if path else self.inputs.mappings()
@@ -78,17 +93,20 @@ class Deployment:
             max_rows=self.options.max_rows,
             batch_size=self.options.batch_size,
             max_failures=self.options.max_failures,
-            shards=self.options.shards,
+            shards=self.options.shards or SCHEDULED.shards,
+            keep_order=not self.options.any_order,
             answer_repeats=self.options.answer_repeats,
             fold=self.options.fold,
         )
 
     def stream_settings(self) -> QueueSettings:
         """A stream sees each change once, so it takes all of them and answers each."""
-        return replace(self.queue_settings(), window=None, max_rows=None, answer_repeats=True)
+        shards = self.options.shards or CONTINUOUS.shards
+        return replace(self.queue_settings(), window=None, max_rows=None, shards=shards, answer_repeats=True)
 
     def schedule(self) -> Schedule:
-        return UNTIL_DRAINED if self.options.until_drained else EVERY_POLL
+        schedule = UNTIL_DRAINED if self.options.until_drained else EVERY_POLL
+        return replace(schedule, bytes_per_slice=self.options.bytes_per_trigger)
 
     def transition_settings(self) -> TransitionSettings:
         install = replace(INVOICE_UPDATES["WO_TO_IN"], property=self.options.install_property)
@@ -99,14 +117,21 @@ class Deployment:
             note_property=self.options.note_property,
         )
 
-    def destination(self) -> Destination:
+    @cached_property
+    def destination(self) -> LoggedDestination:
+        return LoggedDestination(self._connect(), self.workspace.logs)
+
+    def orphan_errors(self) -> dict[str, int]:
+        return {"orphan_errors": self.destination.orphan_errors}
+
+    def _connect(self) -> Destination:
         if self.options.mirror:
             return MirrorDestination(self.inputs.read(schemas.RECORDS))
         if not self.options.api_url:
             raise ValueError("this job needs a destination: give --api-url or --mirror")
         transport = HttpTransport(self.options.api_url, os.environ.get(TOKEN_VARIABLE))
         budget = RequestBudget(self.options.requests_per_minute, self.options.workers)
-        return ApiDestination(Sender(transport, budget))
+        return ApiDestination(Sender(transport, budget), budget.per_minute * (POLL_INTERVAL // timedelta(minutes=1)))
 
 
 def _create_tables(run: Run, site: Deployment) -> dict:
@@ -126,11 +151,11 @@ def _cycle(run: Run, site: Deployment) -> dict:
         site.tables,
         site.inputs.snapshot(),
         site.mappings(),
-        site.destination(),
+        site.destination,
         site.transition_settings(),
         site.queue_settings(),
     )
-    return {"status": "error" if failed_jobs(reports) else "ok", "jobs": reports}
+    return {"status": "error" if failed_jobs(reports) else "ok", "jobs": reports, **site.orphan_errors()}
 
 
 def _load_feed(run: Run, site: Deployment) -> dict:
@@ -141,20 +166,20 @@ def _load_feed(run: Run, site: Deployment) -> dict:
 
 def _sync_queue(run: Run, site: Deployment) -> dict:
     """Send the changes that are due and merge the outcomes."""
-    arguments = (site.tables.queue, site.mappings(), site.destination(), site.queue_settings())
-    return queue_sync.sync_queue(run, *arguments).counters
+    arguments = (site.tables.queue, site.mappings(), site.destination, site.queue_settings())
+    return queue_sync.sync_queue(run, *arguments).counters | site.orphan_errors()
 
 
 def _drain_queue(run: Run, site: Deployment) -> dict:
     """Sync the queue at every poll until nothing is due."""
-    arguments = (site.tables.queue, site.mappings(), site.destination(), site.queue_settings())
-    return queue_sync.drain_queue(run, *arguments).counters
+    arguments = (site.tables.queue, site.mappings(), site.destination, site.queue_settings())
+    return queue_sync.drain_queue(run, *arguments).counters | site.orphan_errors()
 
 
 def _settle_queue(run: Run, site: Deployment) -> dict:
     """Settle claimed changes from recorded replies."""
-    sent, replies = site.inputs.read(schemas.SENT_BATCHES), site.inputs.read(schemas.BATCH_REPLIES)
-    return queue_sync.settle_from_replies(run, site.tables.queue, sent, replies).counters
+    sent, replies = site.logs.read(schemas.SENT_BATCHES), site.logs.read(schemas.BATCH_REPLIES)
+    return queue_sync.settle_from_replies(run, site.tables.queue, sent, replies, site.options.own_logs).counters
 
 
 def _release_claims(run: Run, site: Deployment) -> dict:
@@ -182,38 +207,39 @@ def _seed_state(run: Run, site: Deployment) -> dict:
 
 def _sync_invoices(run: Run, site: Deployment) -> dict:
     """Update the deals of invoices whose status has moved."""
-    arguments = (site.inputs.snapshot(), site.destination(), site.transition_settings())
+    arguments = (site.inputs.snapshot(), site.destination, site.transition_settings())
     return transition_sync.sync_transitions(run, site.tables.state, *arguments).counters
 
 
 def _settle_invoices(run: Run, site: Deployment) -> dict:
     """Advance the state from recorded replies."""
-    replies, settings = site.inputs.read(schemas.DEAL_REPLIES), site.transition_settings()
+    replies, settings = site.logs.read(schemas.DEAL_REPLIES), site.transition_settings()
     return transition_sync.advance_from_replies(run, site.tables.state, replies, settings).counters
 
 
 def _fill_deal_cache(run: Run, site: Deployment) -> dict:
     """Look up the deals of invoices that have none cached."""
-    destination, settings = site.destination(), site.transition_settings()
+    destination, settings = site.destination, site.transition_settings()
     return transition_sync.fill_deal_cache(run, site.tables.state, destination, settings).counters
 
 
 def _stream_queue(run: Run, site: Deployment) -> dict:
     """Send and settle queue rows as their files arrive."""
-    job = QueueStream(site.workspace, site.mappings(), site.destination(), site.stream_settings())
+    job = QueueStream(site.workspace, site.mappings(), site.destination, site.stream_settings())
     return _await(job.start(site.inputs.stream(schemas.QUEUE), site.schedule()))
 
 
 def _stream_feed(run: Run, site: Deployment) -> dict:
     """Deliver arrivals as they come, with retries and dead letters."""
-    job = RetryStream(site.workspace, site.mappings(), site.destination(), site.stream_settings())
-    return _await(job.start(site.inputs.stream(schemas.FEED), site.schedule()))
+    job = RetryStream(site.workspace, site.mappings(), site.destination, site.stream_settings())
+    return _await(job.start(site.inputs.stream_all(schemas.FEED), site.schedule())) | _set_aside(site, RETRY_STREAM)
 
 
 def _stream_invoices(run: Run, site: Deployment) -> dict:
     """Update deals as invoice polls arrive."""
-    job = TransitionStream(site.workspace, site.tables.state, site.destination(), site.transition_settings())
-    return _await(job.start(site.inputs.stream(schemas.POLLS), site.schedule()))
+    job = TransitionStream(site.workspace, site.tables.state, site.destination, site.transition_settings())
+    query = job.start(site.inputs.stream_all(schemas.POLLS), site.schedule())
+    return _await(query) | _set_aside(site, TRANSITION_STREAM)
 
 
 def _await(query: StreamingQuery) -> dict:
@@ -221,10 +247,19 @@ def _await(query: StreamingQuery) -> dict:
     return {"last_trigger": query.lastProgress and query.lastProgress["batchId"]}
 
 
+def _set_aside(site: Deployment, stream: str) -> dict:
+    return {"out_of_order": out_of_order_rows(site.workspace, stream).read().count()}
+
+
+def _merge_files(run: Run, site: Deployment) -> dict:
+    """Rewrite the partitions that many appends have left in small files."""
+    return {"merged": {table.spec.name: maintenance.merge_small_files(run, table) for table in site.written_tables()}}
+
+
 def _list_unused(run: Run, site: Deployment) -> dict:
-    """List the data folders that the three tables no longer use."""
-    unused, tables = [], site.tables
-    for table in (tables.queue, tables.dead_letters, tables.state):
+    """List the data folders that the tables no longer use."""
+    unused = []
+    for table in site.written_tables():
         with table.writer(run.name):
             unused += table.unused_folders()
     return {"unused": unused}
@@ -247,6 +282,7 @@ JOBS: dict[str, Callable[[Run, Deployment], dict]] = {
     "stream-queue": _stream_queue,
     "stream-feed": _stream_feed,
     "stream-invoices": _stream_invoices,
+    "merge-files": _merge_files,
     "list-unused": _list_unused,
 }
 
@@ -262,6 +298,13 @@ def _limit(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
+def _named_input(text: str) -> tuple[str, str]:
+    name, _, source = text.partition("=")
+    if not source:
+        raise argparse.ArgumentTypeError("expected INPUT=TABLE, such as invoice_snapshot=sales.open_invoices")
+    return name, source
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="ferryline",
@@ -272,9 +315,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="JOB")
     parser.add_argument("--workspace", required=True, help="folder for the sync's tables and runs")
     parser.add_argument("--inputs", required=True, help="folder of <table>.parquet; only read")
+    parser.add_argument(
+        "--table", type=_named_input, action="append", default=[], help="INPUT=TABLE: read it from the catalog"
+    )
     parser.add_argument("--as-of", type=_time, default=utc_now(), help="run time with a zone")
     parser.add_argument("--mappings", help="JSON file to use instead of the mappings table")
     parser.add_argument("--until-drained", action="store_true", help="stop a stream when its input ends")
+    parser.add_argument("--bytes-per-trigger", type=int, default=BYTES_PER_TRIGGER, help="input handled at once")
+    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of a new state table")
+    parser.add_argument("--own-logs", action="store_true", help="settle from the workspace's own logs")
 
     queue = parser.add_argument_group("queue sync")
     window_minutes = SCHEDULED.window // timedelta(minutes=1)
@@ -282,7 +331,8 @@ def build_parser() -> argparse.ArgumentParser:
     queue.add_argument("--max-rows", type=_limit, default=SCHEDULED.max_rows, help="or 'none'")
     queue.add_argument("--batch-size", type=int, default=SCHEDULED.batch_size)
     queue.add_argument("--max-failures", type=int, default=SCHEDULED.max_failures)
-    queue.add_argument("--shards", type=int, default=SCHEDULED.shards, help="senders per type")
+    queue.add_argument("--shards", type=int, help=f"senders per type; by default 1, in streams {CONTINUOUS.shards}")
+    queue.add_argument("--any-order", action="store_true", help="let any worker send any request")
     queue.add_argument("--answer-repeats", action="store_true", help="settle repeated keys too")
     queue.add_argument("--fold", action="store_true", help="send one item per record")
 

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.delivery.destination import NO_SUCH_RECORD
 from ferryline.delivery.policies import SINGLE_ATTEMPT
 from ferryline.delivery.sender import Sender
 from ferryline.functions.json_values import parse_as
@@ -28,9 +29,11 @@ class ApiDestination:
 
     The calls are ``POST {type}/search``, ``GET {type}/{id}``, ``POST {type}/batch/update`` and
     ``PATCH {type}/{id}``. Writes are retried by the sender's policy; searches and reads are not.
+    A run that stops repeats at most ``requests_per_slice`` batch updates, by default one poll's worth.
     """
 
     sender: Sender
+    requests_per_slice: int | None = 500
 
     def search(self, object_type: str, key_property: str, requests: DataFrame) -> DataFrame:
         call = _call("POST", "%s/search", F.lit(object_type), body=_search_body(key_property))
@@ -62,14 +65,14 @@ class ApiDestination:
         records = self._ask(ids.withColumns(call), "target_id", _RECORD).selectExpr(
             "target_id",
             "IF(error IS NULL, coalesce(answer.properties, map()), NULL) AS record",
-            "error AS read_error",
+            f"IF(http_status = 404, '{NO_SUCH_RECORD}', error) AS read_error",
         )
         return lookup(rows, records, ["target_id"])
 
     def update_batches(self, requests: DataFrame) -> DataFrame:
         calls = requests.withColumns(batch_update_call(F.col("body")))
         replies = self.sender.send(calls, "lane", ["sent_at", "batch_no"])
-        return replies.select(*requests.columns, "http_status", "error")
+        return replies.select(*requests.columns, "http_status", "error", "calls")
 
     def update_records(self, object_type: str, updates: DataFrame) -> DataFrame:
         call = _call("PATCH", "%s/%s", F.lit(object_type), F.col("target_id"), body=F.col("body"))
@@ -77,7 +80,7 @@ class ApiDestination:
         calls = updates.where("body IS NOT NULL").withColumns(call)
         unsent = updates.where("body IS NULL").drop("body")
         replies = self.sender.send(calls, "target_id", ["entity_id", "sent_at"], once_per="entity_id")
-        sent = replies.select(*unsent.columns, "http_status", "error")
+        sent = replies.select(*unsent.columns, "http_status", "error", "calls")
         return sent.unionByName(unsent, allowMissingColumns=True)
 
     def _ask(self, requests: DataFrame, lane: str, answer_type: str) -> DataFrame:

@@ -7,14 +7,22 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+# The ``read_error`` of a record that does not exist, as opposed to one that could not be read.
+NO_SUCH_RECORD = "no such record"
+
 
 class Destination(Protocol):
     """A system of records that answers DataFrames of requests with DataFrames of replies.
 
     A request that fails gives a row with an ``error``; it never fails the job. Reading a returned
-    DataFrame again must not repeat a request.
+    DataFrame again must not repeat a request. The reply to a write may list its attempts in ``calls``,
+    each with ``called_at``, ``http_status`` and ``retry_after``.
     """
 
+    @property
+    def requests_per_slice(self) -> int | None:
+        """How many batch updates to send before storing their replies. ``None`` if repeating one is free."""
+
     def search(self, object_type: str, key_property: str, requests: DataFrame) -> DataFrame:
         """Find the records whose ``key_property`` is in a request's list of ``keys``.
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.delivery.destination import NO_SUCH_RECORD
 from ferryline.functions.addresses import ADDRESS, BY_ID
 from ferryline.functions.json_values import members
 from ferryline.operators.joins import lookup
@@ -25,6 +26,7 @@ class MirrorDestination:
     """
 
     records: DataFrame
+    requests_per_slice: int | None = None
 
     def search(self, object_type: str, key_property: str, requests: DataFrame) -> DataFrame:
         keys = requests.select(F.explode("keys").alias("key"))
@@ -35,7 +37,7 @@ class MirrorDestination:
     def read(self, object_type: str, properties: Sequence[str], rows: DataFrame) -> DataFrame:
         values = F.map_from_arrays(F.lit(list(properties)), F.array(*map(self._property, properties)))
         records = self._of_type(object_type).select("target_id", values.alias("record"))
-        error = F.expr("IF(target_id IS NOT NULL AND record IS NULL, 'no such record', NULL)")
+        error = F.when(F.expr("target_id IS NOT NULL AND record IS NULL"), NO_SUCH_RECORD)
         return lookup(rows, records, ["target_id"]).withColumn("read_error", error)
 
     def update_batches(self, requests: DataFrame) -> DataFrame:

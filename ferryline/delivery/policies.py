@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -47,9 +48,10 @@ class VirtualClock:
 class RequestBudget:
     """At most ``per_minute`` requests in any sliding minute, over all workers together.
 
-    Each worker gets an equal share and waits one ``interval`` before every request, its first one
-    included. No worker needs to know what others have sent, so the budget also holds when a task is
-    run again, and from one stage of searches, reads or writes to the next.
+    Each worker's share follows its number of requests, so all finish together and an idle one wastes
+    nothing. It waits one interval before every request, its first one included. No worker needs to
+    know what others have sent, so the budget also holds when a task is run again, and from one stage
+    of searches, reads or writes to the next.
     """
 
     per_minute: int = 100
@@ -57,13 +59,17 @@ class RequestBudget:
 
     def __post_init__(self) -> None:
         require_positive(per_minute=self.per_minute, workers=self.workers)
-        if self.workers > self.per_minute:
-            raise ValueError("every worker needs at least one request per minute")
+        if 2 * self.workers > self.per_minute + 1:
+            raise ValueError("there can be only half as many workers as requests per minute")
 
-    @property
-    def interval(self) -> float:
-        """Seconds between a worker's requests, with a tenth of a second to spare per minute."""
-        return 60.1 / (self.per_minute // self.workers)
+    def intervals(self, requests: Mapping[int, int]) -> dict[int, float]:
+        """The seconds between the requests of each worker, given how many it has.
+
+        All workers may start one at the same moment, so one per further worker is held in reserve, as
+        is a tenth of a second per minute.
+        """
+        seconds = sum(requests.values()) * 60.1 / (self.per_minute - self.workers + 1)
+        return {worker: seconds / count for worker, count in requests.items()}
 
 
 @dataclass(frozen=True)

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from ferryline.delivery.policies import Clock, RequestBudget, RetryPolicy, SystemClock
 from ferryline.delivery.transports import Request, Transport
+from ferryline.functions.times import utc_now
 from ferryline.storage.folders import materialize
 
 _REQUEST_COLUMNS = ["method", "path", "body"]
 
+_CALL = StructType().add("called_at", "timestamp").add("http_status", "integer").add("retry_after", "integer")
+
 _REPLY = (
     StructType()
     .add("start_second", "double")
@@ -25,6 +31,7 @@ _REPLY = (
     .add("http_status", "integer")
     .add("body", "string")
     .add("error", "string")
+    .add("calls", ArrayType(_CALL))
 )
 
 
@@ -55,14 +62,15 @@ class Sender:
         row is accepted, the rows right after it with the same ``once_per`` value are left out.
 
         A reply has the request's other columns, and ``start_second``, ``attempts``,
-        ``waited_seconds``, ``outcome`` (ANSWERED, EXHAUSTED or TIMEOUT), ``http_status``, ``body``
-        and ``error``.
+        ``waited_seconds``, ``outcome`` (ANSWERED, EXHAUSTED or TIMEOUT), ``http_status``, ``body``,
+        ``error`` and the list of its ``calls``.
         """
         kept = [column for column in requests.schema if column.name not in _REQUEST_COLUMNS]
         reply_schema = to_arrow_schema(_REPLY)
+        dealt, intervals = self._deal_out(requests, lane)
 
         def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            worker = _Worker(self, once_per)
+            worker = _Worker(self, intervals.get(TaskContext.get().partitionId(), 0.0), once_per)
             for batch in batches:
                 replies = [worker.handle(row) for row in batch.to_pylist()]
                 answered = batch.drop_columns(_REQUEST_COLUMNS)
@@ -71,22 +79,26 @@ class Sender:
                     answered = answered.append_column(field, column)
                 yield answered
 
-        cores = requests.sparkSession.sparkContext.defaultParallelism
-        replies = (
-            # Ranges, unlike hashes, give a few workers about equally many requests each.
-            requests.repartitionByRange(self.budget.workers if self.budget else cores, lane)
-            .sortWithinPartitions(*order, lane)
-            .mapInArrow(send_partition, StructType([*kept, *_REPLY]))
-        )
+        replies = dealt.sortWithinPartitions(*order, lane).mapInArrow(send_partition, StructType([*kept, *_REPLY]))
         return materialize(replies.where("attempts > 0"))
 
+    def _deal_out(self, requests: DataFrame, lane: str) -> tuple[DataFrame, dict[int, float]]:
+        """The requests with a partition per worker, and the interval that each worker must keep."""
+        if self.budget is None:
+            return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, lane), {}
+        # Ranges, unlike hashes, give a few lanes a worker each. They come from a sample, so they are stored.
+        workers = self.budget.workers
+        stored = materialize(requests.repartitionByRange(workers, lane).withColumn("_worker", F.spark_partition_id()))
+        intervals = self.budget.intervals(dict(stored.groupBy("_worker").count().collect()))
+        return stored.repartitionById(workers, "_worker").drop("_worker"), intervals
+
 
 class _Worker:
     """The state of one task: its clock, its pace and the write that was last accepted."""
 
-    def __init__(self, sender: Sender, once_per: str | None):
-        self._sender, self._once_per = sender, once_per
-        self._clock = sender.clock()
+    def __init__(self, sender: Sender, interval: float, once_per: str | None):
+        self._sender, self._interval, self._once_per = sender, interval, once_per
+        self._clock, self._began_at = sender.clock(), utc_now()
         self._last_start = self._clock.now()
         self._last_accepted = None
 
@@ -102,15 +114,17 @@ class _Worker:
     def _send(self, row: dict) -> dict:
         retry = self._sender.retry
         method, path, body = (row.pop(name) for name in _REQUEST_COLUMNS)
-        reply = {"waited_seconds": 0}
+        reply = {"waited_seconds": 0, "calls": []}
         for attempt in range(1, retry.max_attempts + 1):
             started = self._wait_for_turn()
             reply.setdefault("start_second", started)
             reply["attempts"] = attempt
+            reply["calls"].append({"called_at": self._began_at + timedelta(seconds=started)})
             try:
                 response = self._sender.transport(Request(method, path, body, attempt, row))
             except Exception as failure:
                 return {**reply, "outcome": "TIMEOUT", "error": str(failure) or repr(failure)}
+            reply["calls"][-1].update(http_status=response.status, retry_after=response.retry_after)
             answer = {
                 "http_status": response.status,
                 "body": response.body,
@@ -124,8 +138,7 @@ class _Worker:
         return {**reply, **answer, "outcome": "EXHAUSTED"}
 
     def _wait_for_turn(self) -> float:
-        if self._sender.budget:
-            self._clock.sleep(self._last_start + self._sender.budget.interval - self._clock.now())
+        self._clock.sleep(self._last_start + self._interval - self._clock.now())
         self._last_start = self._clock.now()
         return self._last_start
 

@@ -90,6 +90,10 @@ class RiskModel:
         weights = fitted.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
         return cls(round(fitted.intercept, _WEIGHT_DIGITS), dict(zip(traits, weights)))
 
+    @staticmethod
+    def is_stored(folder: Folder) -> bool:
+        return folder.has(_MODEL_FILE)
+
     @classmethod
     def load(cls, folder: Folder) -> RiskModel:
         stored = folder.read_json(_MODEL_FILE)

@@ -25,7 +25,7 @@ def assign_batches(items: DataFrame, settings: QueueSettings, apart: Sequence[st
     """
     shard = F.pmod(F.xxhash64("object_type", "target_key"), F.lit(settings.shards)).cast("int")
     group = ["object_type", "shard", *apart]
-    numbered = number_rows(items.withColumn("shard", shard), group, OLDEST_FIRST, at_most=items.count())
+    numbered = number_rows(items.withColumn("shard", shard), group, OLDEST_FIRST)
     places = {
         "batch_no": F.expr(f"position DIV {settings.batch_size}"),
         "item_no": F.expr(f"CAST(position % {settings.batch_size} AS INT)"),

@@ -30,15 +30,16 @@ def search_deals(keys: DataFrame, destination: Destination, settings: Transition
     """Search for each distinct ``key`` once, many keys per request.
 
     Gives one row per key that had a hit or whose search failed: the greatest ``target_id`` found,
-    the ``hit_count`` and the ``error``.
+    the ``hit_count`` and the ``error``. A search that failed partway may have missed the right deal,
+    so with an error the other two are null.
     """
     requests = pack_keys(keys, settings.keys_per_search)
     return (
         destination.search(DEALS, settings.key_property, requests)
         .groupBy("key")
         .agg(
-            F.max("target_id").alias("target_id"),
-            F.count("target_id").alias("hit_count"),
+            F.expr("IF(count(error) = 0, max(target_id), NULL) AS target_id"),
+            F.expr("IF(count(error) = 0, count(target_id), NULL) AS hit_count"),
             F.max("error").alias("error"),
         )
     )
@@ -49,13 +50,13 @@ def resolve_deal_ids(
 ) -> DataFrame:
     """Set ``target_id`` to each invoice's deal or null, searching only where none is cached.
 
-    Adds its ``origin`` (CACHE, LOOKUP or NONE) and any ``search_error``. A search that failed
-    partway may have missed the right deal, so its hits are not used.
+    Adds its ``origin`` (CACHE, LOOKUP or NONE) and any ``search_error``. The ``invoices`` are read
+    twice, so they should be stored.
     """
     cached = non_empty("target_id")
     uncached = invoices.where(cached.isNull()).selectExpr("entity_id AS key")
     found = search_deals(uncached, destination, settings).selectExpr(
-        "key AS entity_id", "IF(error IS NULL, target_id, NULL) AS found_id", "error AS search_error"
+        "key AS entity_id", "target_id AS found_id", "error AS search_error"
     )
     origin = F.expr(
         "CASE WHEN target_id != '' THEN 'CACHE' WHEN found_id IS NULL THEN 'NONE' ELSE 'LOOKUP' END"

@@ -42,7 +42,8 @@ def fold_changes(
 def net_updates(changes: DataFrame, mappings: PropertyMappings) -> DataFrame:
     """One row per address. ``wanted`` maps each property to its last ``rank`` and ``value``.
 
-    The map is no larger than the type's mappings, however many changes the address has.
+    The map is no larger than the type's mappings, however many changes the address has. Copies of a
+    change make no difference, so they need not be removed first.
     """
     entries = F.collect_list(F.struct("property", F.struct("rank", "value")))
     folded = fold_changes(changes, mappings)

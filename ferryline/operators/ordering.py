@@ -15,9 +15,6 @@ from ferryline.storage.folders import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 
-# One task sorts this many rows in less time than it takes to share them out.
-MAX_WINDOW_ROWS = 50_000
-
 
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group by ``order``, nulls first. Groups shrink before the shuffle."""
@@ -56,18 +53,12 @@ def first_distinct(rows: DataFrame, key: str, order: Sequence[str], count: int)
     return candidates.dropDuplicates([key]).orderBy(*order).limit(count)
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], at_most: int | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, the row's place in its group from 0. ``order`` must leave no ties.
 
     The rows are sorted into slices of about equal size, and each slice continues the count of the
-    slices before it. A plain window is used only if ``at_most``, a known bound on the rows, is small.
+    slices before it.
     """
-    if at_most is not None and at_most <= MAX_WINDOW_ROWS:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return rows.withColumn("position", place.cast("long") - 1)
-
     in_order = _sliced(rows, [*group, *order]).sortWithinPartitions(*group, *order)
     sliced = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
     pieces = sliced.groupBy(*group, "_slice").agg(

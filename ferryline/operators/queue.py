@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferryline.functions.times import instant
@@ -82,8 +82,10 @@ def select_due(queue: DataFrame, as_of: datetime, settings: QueueSettings = SCHE
 def rank_due(queue: DataFrame, as_of: datetime, settings: QueueSettings = SCHEDULED) -> DataFrame:
     """:func:`select_due` with each change's ``place`` in the run, from 1."""
     due = select_due(queue, as_of, settings)
-    numbered = number_rows(due, [], OLDEST_FIRST, at_most=settings.max_rows)
-    return numbered.withColumn("place", F.col("position") + 1).drop("position")
+    if settings.max_rows is None:
+        return number_rows(due, [], OLDEST_FIRST).selectExpr("* EXCEPT (position)", "position + 1 AS place")
+    # The limit has left them sorted in one task.
+    return due.withColumn("place", F.row_number().over(Window.orderBy(*OLDEST_FIRST)).cast("long"))
 
 
 def claim(queue: DataFrame, taken: DataFrame, as_of: datetime) -> DataFrame:

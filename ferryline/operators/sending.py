@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.delivery.destination import Destination
 from ferryline.functions.addresses import ADDRESS
 from ferryline.operators.batching import build_requests
 from ferryline.operators.joins import lookup
@@ -26,17 +25,22 @@ def prepare_payloads(changes: DataFrame, mappings: PropertyMappings) -> DataFram
     return with_payloads(changes, mappings).select(*OLDEST_FIRST, *ADDRESS, "payload", "skip_reason")
 
 
-def send_batches(payloads: DataFrame, destination: Destination, settings: QueueSettings) -> DataFrame:
-    """Send each of the stored ``payloads`` at its ``sent_at``. Returns each request with its reply."""
+def requests_for(payloads: DataFrame, settings: QueueSettings, answered: DataFrame | None = None) -> DataFrame:
+    """The requests that send each of the stored ``payloads`` at its ``sent_at``.
+
+    Items that one of the ``answered`` requests carried are left out.
+    """
     items = materialize(_fold(payloads)) if settings.fold else payloads
+    if answered is not None:
+        items = materialize(items.join(answered.select(F.inline("inputs")).select("row_id"), "row_id", "left_anti"))
     # An id and a business key can be the same text for different records. A reply could not tell
     # them apart, so they travel separately wherever each item needs its own answer.
     apart = ["sent_at", "id_property"] if settings.answer_repeats or settings.fold else ["sent_at"]
-    return destination.update_batches(build_requests(items, settings, apart))
+    return build_requests(items, settings, apart)
 
 
 def outcomes_of(payloads: DataFrame, replies: DataFrame, settings: QueueSettings) -> DataFrame:
-    """One outcome per change, from the ``replies`` that :func:`send_batches` got for ``payloads``.
+    """One outcome per change, from the ``replies`` to the requests for ``payloads``.
 
     A change without a payload was not sent; its outcome is SKIPPED.
     """
@@ -47,10 +51,33 @@ def outcomes_of(payloads: DataFrame, replies: DataFrame, settings: QueueSettings
     return answered.select(OUTCOMES.schema.names).unionByName(skipped, allowMissingColumns=True)
 
 
+def without_stale_values(payloads: DataFrame, delivered: DataFrame, order: Column) -> DataFrame:
+    """Give each payload the values that changes later in ``order`` have ``delivered`` to its address.
+
+    Sending it then cannot undo them. Properties that only it sets keep their values.
+    """
+    values = delivered.select(*ADDRESS, order.alias("rank"), F.explode(_properties()))
+    latest = (
+        last_per(values, [*ADDRESS, "key"], ["rank"])
+        .groupBy(*ADDRESS)
+        .agg(F.expr("map_from_entries(collect_list(struct(key, struct(rank, value)))) AS _latest"))
+    )
+
+    def newest(key: Column, own: Column) -> Column:
+        other = F.col("_latest")[key]
+        return F.when(other["rank"] > order, other["value"]).otherwise(own)
+
+    refreshed = F.when(F.col("_latest").isNotNull(), request_item(F.transform_values(_properties(), newest)))
+    return lookup(payloads, latest, ADDRESS).withColumn("payload", F.coalesce(refreshed, "payload")).drop("_latest")
+
+
+def _properties() -> Column:
+    return F.from_json("payload", "properties map<string,variant>")["properties"]
+
+
 def _fold(payloads: DataFrame) -> DataFrame:
     """One payload per address with the latest value of each property, under its newest change."""
-    properties = F.from_json("payload", "properties map<string,variant>")["properties"]
-    values = payloads.select(*_FOLDED_TOGETHER, *OLDEST_FIRST, F.explode(properties))
+    values = payloads.select(*_FOLDED_TOGETHER, *OLDEST_FIRST, F.explode(_properties()))
     return (
         last_per(values, [*_FOLDED_TOGETHER, "key"], OLDEST_FIRST)
         .groupBy(*_FOLDED_TOGETHER)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -55,11 +56,11 @@ def move_exhausted(
     """
     with queue.writer(run.name), dead_letters.writer(run.name):
         exhausted = distinct_changes(queue.read_open().where(is_exhausted(max_failures)))
-        dates = queue.dates_of(exhausted)
+        dates = queue.partitions_of(exhausted)
         if dates:
             letters = not_in(exhausted, dead_letters.read(), "row_id")
             dead_letters.append(dead_letters.spec.with_defaults(letters, run.as_of))
-            queue.update(lambda rows: rows.where(~is_exhausted(max_failures)), dates=dates)
+            queue.update(lambda rows: rows.where(~is_exhausted(max_failures)), partitions=dates)
     return run.report({"moved": sum(dates.values())})
 
 
@@ -82,11 +83,11 @@ def redrive(
     with queue.writer(run.name), dead_letters.writer(run.name):
         classified = run.based_on(queue).stage("verdicts", triage)
         requeued = classified.where(F.col("verdict") == REQUEUED)
-        dates = dead_letters.dates_of(lookup(dead_letters.read(), requeued, ["row_id"], "left_semi"))
+        dates = dead_letters.partitions_of(lookup(dead_letters.read(), requeued, ["row_id"], "left_semi"))
         if dates:
             queue.append(queue.spec.with_defaults(requeued, run.as_of), run.name)
             # By the time of a restart, a requeued change may have left the queue again.
-            queued = known_keys(requeued, queue.read(queue.dates_of(requeued)), "row_id")
+            queued = known_keys(requeued, queue.read(queue.partitions_of(requeued)), "row_id")
             dead_letters.update(lambda rows: lookup(rows, queued, ["row_id"], "left_anti"), run.name, dates)
     return run.report(_count_verdicts(classified), classified)
 
@@ -100,11 +101,21 @@ def release_claims(
             "stuck", lambda: find_stuck_claims(queue.read_open(), mappings, run.as_of, timeout)
         )
         released = stuck.where(F.col("next_status") == PENDING)
-        dates = queue.dates_of(released)
+        dates = queue.partitions_of(released)
         if dates:
             queue.update(lambda rows: release(rows, released), run.name, dates)
     return run.report({"released": sum(dates.values())}, stuck)
 
 
+def merge_small_files(run: Run, table: StoredTable, max_folders: int = 8) -> int:
+    """Rewrite the partitions that appends have spread over more than ``max_folders``. Returns how many."""
+    with table.writer(run.name):
+        folders = Counter(part.partition for part in table.parts())
+        crowded = {partition for partition, count in folders.items() if count > max_folders}
+        if crowded:
+            table.update(lambda rows: rows, partitions=crowded, final_too=True)
+    return len(crowded)
+
+
 def _count_verdicts(classified: DataFrame) -> dict[str, int]:
     return dict(classified.groupBy("verdict").count().collect())

@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ferryline.delivery.destination import Destination
 from ferryline.functions.times import instant, wait_until
+from ferryline.operators.ordering import number_rows
 from ferryline.operators.queue import (
     RUN_COUNTERS,
     claim,
-    count_outcomes,
+    distinct_changes,
     is_due,
     merge_outcomes,
     select_due,
     still_claimed,
 )
 from ferryline.operators.reconcile import recorded_outcomes
-from ferryline.operators.sending import outcomes_of, prepare_payloads, send_batches
+from ferryline.operators.sending import outcomes_of, prepare_payloads, requests_for
 from ferryline.settings import FAILED, IN_PROGRESS, POLL_INTERVAL, SCHEDULED, SUCCESS, QueueSettings
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.sources.schemas import OUTCOMES
+from ferryline.storage.folders import materialize
 from ferryline.storage.runs import Run, RunReport
 from ferryline.storage.tables import StoredTable
 
@@ -53,29 +56,54 @@ def sync_queue(
         return prepare_payloads(select_due(queue.read_open(since), run.as_of, settings), mappings)
 
     with queue.writer(run.name):
-        taken = claiming.based_on(queue).stage("taken", take)
-        dates = queue.dates_of(taken)
+        steps = claiming.based_on(queue)
+        taken = steps.stage("taken", take, dates=F.collect_set(queue.partition()))
+        dates = steps.measured("taken")["dates"]
         queue.update(lambda rows: claim(rows, taken, run.as_of), claiming.name, dates)
         run.stage("skipped", lambda: taken.where("payload IS NULL").drop("payload"))
         held = still_claimed(taken, queue.read_open(since), run.as_of) if resumed else taken
         outcomes = deliver(run, held, destination, settings)
         queue.update(lambda rows: merge_outcomes(rows, outcomes, run.as_of), run.name, dates)
-    return run.report(count_outcomes(outcomes).first().asDict(), outcomes)
+    return run.report(run.measured("outcomes"), outcomes)
 
 
 def send(run: Run, payloads: DataFrame, destination: Destination, settings: QueueSettings) -> DataFrame:
-    """Send ``payloads`` once per run, and return the stored requests with their replies."""
-    return run.stage("replies", lambda: send_batches(_stamped(payloads, run), destination, settings))
+    """Send each of ``payloads`` at its ``sent_at``, once per run. Returns the requests with their replies.
+
+    The requests go out in slices, and each slice's replies are stored before the next begins. A restart
+    sends only the changes that none of those carried.
+    """
+
+    def steps(slices: int) -> list[str]:
+        return [f"replies-{number}" for number in range(slices)]
+
+    def send_the_rest() -> int:
+        done = next(number for number in count() if not run.has(f"replies-{number}"))
+        requests = requests_for(payloads, settings, run.staged(steps(done)) if done else None)
+        for part in _slices(requests, destination.requests_per_slice):
+            run.stage(f"replies-{done}", partial(destination.update_batches, part))
+            done += 1
+        return done
+
+    return run.staged(steps(run.remember("slices", send_the_rest)))
 
 
 def deliver(run: Run, payloads: DataFrame, destination: Destination, settings: QueueSettings) -> DataFrame:
-    """Send ``payloads`` once per run, and return their stored outcomes."""
-    replies = send(run, payloads, destination, settings)
-    return run.stage("outcomes", lambda: outcomes_of(_stamped(payloads, run), replies, settings))
+    """Send ``payloads`` now, once per run. Returns their outcomes, the step on which the counters are measured."""
+    stamped = payloads.withColumn("sent_at", instant(run.as_of))
+    replies = send(run, stamped, destination, settings)
+    counters = {name: F.count_if(F.expr(test)) for name, test in RUN_COUNTERS.items()}
+    return run.stage("outcomes", lambda: outcomes_of(stamped, replies, settings), **counters)
 
 
-def _stamped(payloads: DataFrame, run: Run) -> DataFrame:
-    return payloads.withColumn("sent_at", instant(run.as_of))
+def _slices(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """At least one slice. Each lane keeps its order, and all lanes advance side by side."""
+    if size is None:
+        yield requests
+        return
+    numbered = materialize(number_rows(materialize(requests), [], ["sent_at", "batch_no", "batch_id"]))
+    for first in range(0, max(1, numbered.count()), size):
+        yield numbered.where(F.col("position").between(first, first + size - 1)).drop("position")
 
 
 def claim_due(run: Run, queue: StoredTable, settings: QueueSettings = SCHEDULED) -> RunReport:
@@ -83,17 +111,20 @@ def claim_due(run: Run, queue: StoredTable, settings: QueueSettings = SCHEDULED)
     with queue.writer(run.name):
         due = select_due(queue.read_open(settings.cutoff(run.as_of)), run.as_of, settings)
         taken = run.based_on(queue).stage("taken", lambda: due.select("row_id", "last_changed_at"))
-        dates = queue.dates_of(taken)
+        dates = queue.partitions_of(taken)
         if dates:
             queue.update(lambda rows: claim(rows, taken, run.as_of), run.name, dates)
     return run.report({"claimed": sum(dates.values())}, taken)
 
 
-def settle_from_replies(run: Run, queue: StoredTable, sent: DataFrame, replies: DataFrame) -> RunReport:
+def settle_from_replies(
+    run: Run, queue: StoredTable, sent: DataFrame, replies: DataFrame, since_claim: bool = False
+) -> RunReport:
     """Settle claimed changes from a log of requests and replies, without sending anything.
 
     This finishes the work of runs that stopped between sending and merging. Changes about which the
-    log says nothing stay claimed. The report's rows are the outcomes that were merged.
+    log says nothing stay claimed. With ``since_claim`` so do those that were last sent before their
+    claim, as suits a log that also holds finished runs. The report's rows are the outcomes merged.
     """
 
     def settling() -> DataFrame:
@@ -101,12 +132,13 @@ def settle_from_replies(run: Run, queue: StoredTable, sent: DataFrame, replies:
         return (
             recorded_outcomes(sent, replies)
             .where(f"outcome IN ('{SUCCESS}', '{FAILED}')")
-            .join(claimed.select("row_id", "last_changed_at").dropDuplicates(["row_id"]), "row_id")
+            .join(distinct_changes(claimed, "last_changed_at", "sync_attempted_at"), "row_id")
+            .where("sent_at >= sync_attempted_at" if since_claim else "true")
         )
 
     with queue.writer(run.name):
         outcomes = run.based_on(queue).stage("outcomes", settling)
-        dates = queue.dates_of(outcomes)
+        dates = queue.partitions_of(outcomes)
         if dates:
             queue.update(lambda rows: merge_outcomes(rows, outcomes, run.as_of), run.name, dates)
     return run.report({"settled": sum(dates.values())}, outcomes)

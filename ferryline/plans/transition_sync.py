@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.delivery.destination import Destination
+from ferryline.functions.addresses import non_empty
 from ferryline.functions.times import instant, wait_until
 from ferryline.operators.deals import plan_updates, resolve_deal_ids, send_updates
 from ferryline.operators.state import (
@@ -28,6 +29,8 @@ from ferryline.operators.transitions import (
     usable_rows,
 )
 from ferryline.settings import POLL_INTERVAL, TransitionSettings, require_positive
+from ferryline.sources.schemas import APPLIED_REPLIES
+from ferryline.storage.folders import materialize
 from ferryline.storage.runs import Run, RunReport
 from ferryline.storage.tables import StoredTable
 
@@ -37,9 +40,11 @@ def seed_state(run: Run, state: StoredTable, snapshot: DataFrame) -> RunReport:
     with state.writer(run.name):
         pairs = pair_with_state(usable_rows(snapshot), state.read())
         run.stage("quarantine", lambda: unusable_rows(snapshot))
-        untracked = run.based_on(state).stage("untracked", lambda: pairs.where(is_untracked()))
-        state.update(lambda rows: track(rows, untracked, instant(run.as_of)), run.name)
-    return run.report({"seeded": untracked.count(), "state_rows": _count_tracked(state)}, untracked)
+        steps = run.based_on(state)
+        untracked = steps.stage("untracked", lambda: pairs.where(is_untracked()), seeded=F.count("*"))
+        if seeded := steps.measured("untracked")["seeded"]:
+            state.update(lambda rows: track(rows, untracked, instant(run.as_of)), run.name, partitions=())
+        return run.report({"seeded": seeded, "state_rows": _count_tracked(run, state, seeded)}, untracked)
 
 
 def sync_transitions(
@@ -55,21 +60,28 @@ def sync_transitions(
 
     With several ``polls``, the transitions that failed are tried again at each following one. The
     report's rows are the last outcome of each transition, with its number of ``tries``. Every poll's
-    outcomes are stored, so a restart sends no update again that is known to have succeeded.
+    outcomes are stored, so a restart sends no update again that is known to have succeeded. Only the
+    partitions with a transition are rewritten, and new invoices are appended.
     """
     require_positive(polls=polls)
     with state.writer(run.name):
         steps = run.based_on(state)
         pairs = pair_with_state(usable_rows(snapshot), state.read())
         run.stage("quarantine", lambda: unusable_rows(snapshot))
-        news = steps.stage("news", lambda: pairs.where(is_untracked() | fires(settings.rules)))
+        touched = F.collect_set(F.when(fires(settings.rules), state.partition("entity_id")))
+        changed = is_untracked() | fires(settings.rules)
+        news = steps.stage("news", lambda: pairs.where(changed), seeded=F.count_if(is_untracked()), touched=touched)
         untracked, transitions = news.where(is_untracked()), keep_transitions(news, settings.rules)
         outcomes = _try_at_each_poll(steps, transitions, destination, settings, polls, wait)
-        seeded, counters = untracked.count(), _count_outcomes(outcomes, settings)
-        if seeded or counters["transitions_detected"]:
-            seen_at = instant(run.as_of)
-            state.update(lambda rows: track(merge_state(rows, outcomes), untracked, seen_at), run.name)
-    return run.report({"seeded": seeded, "state_rows": _count_tracked(state), **counters}, outcomes)
+
+        def advance(rows: DataFrame) -> DataFrame:
+            return track(merge_state(rows, outcomes), untracked, instant(run.as_of))
+
+        found = steps.measured("news")
+        if found["seeded"] or found["touched"]:
+            state.update(advance, run.name, found["touched"])
+        sizes = {"seeded": found["seeded"], "state_rows": _count_tracked(run, state, found["seeded"])}
+    return run.report({**sizes, **_count_outcomes(outcomes, settings)}, outcomes)
 
 
 def deliver(
@@ -92,37 +104,56 @@ def fill_deal_cache(
 ) -> RunReport:
     """Look up the deal of every tracked invoice that has none cached, and store those found.
 
-    The report's rows are the invoices that got a deal.
+    The report's rows are stored with the run: the invoices that got a deal, and those that have a
+    ``search_error`` instead.
     """
 
     def search() -> DataFrame:
-        invoices = state.read().selectExpr("id AS entity_id", "target_id").distinct()
-        return resolve_deal_ids(invoices, destination, settings).where("origin = 'LOOKUP'")
+        uncached = state.read().where(non_empty("target_id").isNull())
+        invoices = materialize(uncached.selectExpr("id AS entity_id", "target_id").distinct())
+        return resolve_deal_ids(invoices, destination, settings).where("origin = 'LOOKUP' OR search_error IS NOT NULL")
 
     with state.writer(run.name):
-        found = run.based_on(state).stage("found", search)
-        state.update(lambda rows: cache_deal_ids(rows, found), run.name)
-    return run.report({"found": found.count()}, found)
+        steps = run.based_on(state)
+        searched = steps.stage("searched", search, found=F.count("target_id"), failed_searches=F.count("search_error"))
+        found = searched.where("origin = 'LOOKUP'")
+        if touched := state.partitions_of(found, "entity_id"):
+            state.update(lambda rows: cache_deal_ids(rows, found), run.name, touched)
+    return run.report(steps.measured("searched"), searched)
 
 
 def advance_from_replies(
     run: Run, state: StoredTable, replies: DataFrame, settings: TransitionSettings
 ) -> RunReport:
-    """Update the state from a log of deal updates, without sending anything.
+    """Update the state from the replies in a log of deal updates that it has not had yet. Sends nothing.
 
-    This finishes the work of runs that stopped before their merge. Applying a log twice could move
-    an invoice two steps, so the write is labelled by the log's content and not by the run.
+    This finishes the work of runs that stopped before their merge. Applying a reply twice could move an
+    invoice two steps, so the calls are noted beside the state. Merging and noting are two writes; they
+    belong to a numbered instalment, which whichever run comes next finishes after a stop.
     """
-    calls, checksum = replies.selectExpr("count(*)", "bit_xor(xxhash64(call_id, called_at))").first()
-    label = f"deal-replies/{calls}/{checksum}"
-    with state.writer(run.name):
-        if state.has(label):
-            return run.report({"updated": 0})
-        outcomes = run.based_on(state).stage(
-            "outcomes", lambda: outcomes_from_replies(state.read(), replies, run.as_of, settings)
+    applied = StoredTable(state.folder / APPLIED_REPLIES.name, APPLIED_REPLIES)
+
+    def next_instalment() -> Run:
+        return Run(applied.folder, f"instalment-{applied.version() + 1}", run.as_of)
+
+    def unapplied() -> DataFrame:
+        return replies.join(applied.read(applied.partitions_of(replies)), "call_id", "left_anti")
+
+    def finish(instalment: Run) -> int:
+        new = instalment.stage("replies", unapplied)
+        outcomes = instalment.based_on(state).stage(
+            "outcomes", lambda: outcomes_from_replies(state.read(), new, run.as_of, settings)
         )
-        state.update(lambda rows: merge_state(rows, outcomes), label)
-    return run.report({"updated": outcomes.count()}, outcomes)
+        if touched := state.partitions_of(outcomes, "entity_id"):
+            state.update(lambda rows: merge_state(rows, outcomes), instalment.name, touched)
+        applied.append(new)
+        return sum(touched.values())
+
+    with state.writer(run.name), applied.writer(run.name):
+        updated = finish(next_instalment()) if next_instalment().has("replies") else 0
+        if not unapplied().isEmpty():
+            updated += finish(next_instalment())
+    return run.report({"updated": updated})
 
 
 def _try_at_each_poll(
@@ -161,5 +192,13 @@ def _count_outcomes(outcomes: DataFrame, settings: TransitionSettings) -> dict[s
     return counters.first().asDict()
 
 
-def _count_tracked(state: StoredTable) -> int:
-    return state.read().select("id").distinct().count()
+def _count_tracked(run: Run, state: StoredTable, seeded: int) -> int:
+    """The invoices in the state after the run. Each version's count is kept, so most runs only add to it."""
+    counts, before = state.folder / "tracked", state.version_before(run.name)
+    known = counts.read_json(f"{before}.json")
+    if known is None:
+        version, total = state.version(), state.read().select("id").distinct().count()
+    else:
+        version, total = before + state.has(run.name), known + seeded
+    counts.create_json(f"{version}.json", total)
+    return total

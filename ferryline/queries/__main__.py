@@ -22,10 +22,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser.add_argument("query", choices=QUERIES, metavar="QUERY")
     parser.add_argument("folder", help="folder of <table>.parquet; only read")
     parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    parser.add_argument("--model-folder", help="where predict_sync_failure finds or stores its model")
     options = parser.parse_args(arguments)
+    if options.model_folder and options.query != "predict_sync_failure":
+        parser.error(f"{options.query} has no model")
+    settings = {"model_folder": options.model_folder} if options.model_folder else {}
 
     spark = spark or session_builder(f"ferryline {options.query}").getOrCreate()
-    result = QUERIES[options.query](spark, options.folder)
+    result = QUERIES[options.query](spark, options.folder, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:

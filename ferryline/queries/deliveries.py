@@ -13,6 +13,7 @@ from ferryline.delivery.destination import Destination
 from ferryline.delivery.policies import Clock, RequestBudget, RetryPolicy, VirtualClock
 from ferryline.delivery.sender import Sender
 from ferryline.delivery.transports import Transport, accept_all, play_back
+from ferryline.functions.times import instant
 from ferryline.operators.reconcile import find_orphan_errors, reconcile_log, reply_entries, with_contents
 from ferryline.plans.queue_sync import send
 from ferryline.queries import EXPORT_TIME
@@ -28,7 +29,8 @@ def batch_sink(
     """Deliver the backlog, one request per batch, and store the replies. Returns one per request."""
     export = Rehearsal(spark, folder)
     run = export.workspace.run("send_backlog", as_of)
-    replies = send(run, export.backlog_payloads(run), destination or export.destination(), BACKLOG)
+    payloads = export.backlog_payloads(run).withColumn("sent_at", instant(as_of))
+    replies = send(run, payloads, destination or export.destination(), BACKLOG)
     return with_contents(replies).selectExpr(
         "object_type",
         "batch_no",

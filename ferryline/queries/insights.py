@@ -36,6 +36,7 @@ from ferryline.sources.schemas import (
     STATE,
     STATUS_HISTORY,
 )
+from ferryline.storage.folders import Folder
 
 logger = logging.getLogger(__name__)
 
@@ -145,11 +146,11 @@ def deal_link_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missed_deal_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The deal updates that the invoice sync will never send."""
+    """The deal updates that the invoice sync will never send, by the mirror, which fails no read."""
     export = Rehearsal(spark, folder)
     return deal_links.missed_updates(
         export.snapshot(), export.read(STATE), export.destination(), export.transition_settings()
-    )
+    ).drop("error")
 
 
 def suggest_deal_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,11 +160,16 @@ def suggest_deal_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_sync_failure(
-    spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME, held_out: timedelta = timedelta(days=7)
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = EXPORT_TIME,
+    held_out: timedelta = timedelta(days=7),
+    model_folder: str | None = None,
 ) -> DataFrame:
-    """Train and store a model on the older changes, and score those of the ``held_out`` last days.
+    """Score the changes of the ``held_out`` last days with a model of the older ones.
 
-    The model's quality on the scored changes that have settled is logged and stored beside it.
+    The model is trained only if ``model_folder`` holds none yet, and is then stored there. By default
+    that is a new folder. Its path is logged, with the quality on the scored changes that have settled.
     """
     export = Rehearsal(spark, folder)
     run, changes = export.workspace.run("failure_risk", as_of), distinct_changes(export.read(QUEUE))
@@ -171,9 +177,11 @@ def predict_sync_failure(
         "traits", lambda: describe_changes(changes, export.mappings(), export.read(RECORDS))
     )
     is_recent = F.col("last_changed_at") >= instant(as_of - held_out)
-    RiskModel.train(described.where(~is_recent)).save(run.folder)
-    scored = RiskModel.load(run.folder).score(described.where(is_recent))
-    logger.info("held-out quality: %s", run.remember("quality", lambda: measure_quality(scored)))
+    home = Folder(spark, model_folder) if model_folder else run.folder
+    if not RiskModel.is_stored(home):
+        RiskModel.train(described.where(~is_recent)).save(home)
+    scored = RiskModel.load(home).score(described.where(is_recent))
+    logger.info("held-out quality of %s: %s", home.path, run.remember("quality", lambda: measure_quality(scored)))
     return scored.select("row_id", "failure_risk", "label")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.delivery.destination import Destination
+from ferryline.functions.times import utc_now
 from ferryline.operators.deals import SEND, plan_updates, search_deals
 from ferryline.operators.state import distinct_invoices
 from ferryline.operators.transitions import TRANSITION_COLUMNS, find_transitions, with_text_ids
@@ -17,8 +19,12 @@ from ferryline.queries import EXPORT_TIME
 from ferryline.queries.rehearsal import Rehearsal, no_wait
 from ferryline.settings import DEALS, INVOICE_RULES, TransitionRule, TransitionSettings
 from ferryline.sources.inputs import Inputs
-from ferryline.sources.schemas import DEAL_REPLIES, STATE
+from ferryline.sources.schemas import DEAL_REPLIES, FAILED_SEARCHES, STATE
+from ferryline.storage.folders import materialize
 from ferryline.storage.runs import RunReport
+from ferryline.storage.workspace import Workspace
+
+logger = logging.getLogger(__name__)
 
 
 def detect_transitions(
@@ -30,13 +36,28 @@ def detect_transitions(
     return transitions.orderBy("id").select(*TRANSITION_COLUMNS)
 
 
-def remote_key_lookup(spark: SparkSession, folder: str, destination: Destination | None = None) -> DataFrame:
-    """Search the destination for the deal of every invoice in the snapshot."""
+def remote_key_lookup(
+    spark: SparkSession, folder: str, destination: Destination | None = None, workspace: Workspace | None = None
+) -> DataFrame:
+    """Search the destination for the deal of every invoice in the snapshot.
+
+    A key whose search failed has a null ``hit_count``. Such keys are counted in the run's report, and
+    are added with their errors to the table ``failed_searches`` of ``workspace``.
+    """
     export = Rehearsal(spark, folder)
-    keys = with_text_ids(export.snapshot()).selectExpr("id AS key").where("key != ''").distinct()
-    found = search_deals(keys, destination or export.destination(), TransitionSettings())
+    destination, workspace = destination or export.destination(), workspace or export.workspace
+    run = workspace.run("key_lookup", utc_now())
+    ids = with_text_ids(export.snapshot()).selectExpr("id AS key")
+    keys = run.stage("keys", ids.where("key != ''").distinct)
+    found = run.stage(
+        "found", lambda: search_deals(keys, destination, TransitionSettings()), failed_searches=F.count("error")
+    )
+    if run.report(run.measured("found")).counters["failed_searches"]:
+        failures = workspace.table(FAILED_SEARCHES)
+        failures.append(FAILED_SEARCHES.with_defaults(found.where("error IS NOT NULL"), run.as_of), run.name)
+        logger.warning("some searches failed; their keys and errors are in %s", failures.folder.path)
     return keys.join(found, "key", "left").selectExpr(
-        "key AS job_key", "target_id", "zeroifnull(hit_count) AS hit_count"
+        "key AS job_key", "target_id", "IF(error IS NULL, zeroifnull(hit_count), NULL) AS hit_count"
     )
 
 
@@ -59,7 +80,7 @@ def classify_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: whether each transition would fail, is already done or needs a write."""
     export = Rehearsal(spark, folder)
     settings = export.transition_settings()
-    transitions = find_transitions(export.snapshot(), export.read(STATE), settings.rules)
+    transitions = materialize(find_transitions(export.snapshot(), export.read(STATE), settings.rules))
     return plan_updates(transitions, export.destination(), settings).select(
         "entity_id", "transition", "target_id", "wanted", "action", "message"
     )

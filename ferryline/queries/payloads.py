@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from ferryline.functions.addresses import ADDRESS
 from ferryline.functions.json_values import value_columns
 from ferryline.operators.batching import assign_batches, build_requests
-from ferryline.operators.folding import apply_to_records, fold_changes, classify_updates, list_properties
+from ferryline.operators.folding import apply_to_records, classify_updates, fold_changes, list_properties
 from ferryline.operators.mapping import is_sendable, translate, typed_properties, with_payloads
-from ferryline.operators.queue import backlog, distinct_changes
+from ferryline.operators.queue import backlog, distinct_changes, is_eligible
 from ferryline.queries import EXPORT_TIME
 from ferryline.queries.rehearsal import Rehearsal
 from ferryline.settings import BACKLOG
@@ -72,14 +72,14 @@ def compact_pending_changes(spark: SparkSession, folder: str) -> DataFrame:
 def suppress_noop_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per record with waiting changes, whether they would alter anything at the destination."""
     export = Inputs(spark, folder)
-    return classify_updates(backlog(export.read(QUEUE)), export.mappings(), export.read(RECORDS))
+    return classify_updates(export.read(QUEUE).where(is_eligible()), export.mappings(), export.read(RECORDS))
 
 
 def apply_changes_to_mirror(spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Store the mirror as it will be after a catch-up. Returns its properties and who set them."""
     export = Rehearsal(spark, folder)
     mirror, run = export.table(RECORDS), export.workspace.run("advance_mirror", as_of)
-    changes, mappings = backlog(export.read(QUEUE)), export.mappings()
+    changes, mappings = export.read(QUEUE).where(is_eligible()), export.mappings()
     applied = run.stage("applied", lambda: apply_to_records(mirror.read(), changes, mappings, as_of))
     mirror.replace(applied, run.name)
     return list_properties(applied)

@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,6 @@ from ferryline.streaming.invoices import SnapshotStream, TransitionStream
 from ferryline.streaming.late_changes import LateChangeStream
 from ferryline.streaming.monitoring import DeliveryHealthStream, ReconcileStream
 from ferryline.streaming.queue_sync import QueueStream
-from ferryline.streaming.replay import replay_in_order
 from ferryline.streaming.retries import RetryStream
 from ferryline.streaming.triggers import UNTIL_DRAINED, Schedule
 
@@ -44,7 +42,7 @@ def stream_late_changes(
     """Pass on each change of the feed once, and mark those that came too late for the window."""
     export = Rehearsal(spark, folder, bytes_per_trigger)
     job = LateChangeStream(export.workspace)
-    replay_in_order(export, FEED, "received_at", partial(job.start, schedule=UNTIL_DRAINED))
+    job.start(export.stream_all(FEED), Schedule(None, bytes_per_slice=bytes_per_trigger)).awaitTermination()
     return job.changes().select("row_id", "arrival_id", "object_type", "last_changed_at", "poll_at", "late")
 
 
@@ -54,8 +52,8 @@ def stream_retry_to_dead_letters(
     """Deliver the feed's changes, and go on polling until each has settled one way or another."""
     export = Rehearsal(spark, folder, bytes_per_trigger)
     job = RetryStream(export.workspace, export.mappings(), export.destination())
-    schedule = Schedule(every=None, clock=lambda: _AFTER_EVERY_POLL)
-    replay_in_order(export, FEED, "received_at", partial(job.start, schedule=schedule))
+    schedule = Schedule(every=None, clock=lambda: _AFTER_EVERY_POLL, bytes_per_slice=bytes_per_trigger)
+    job.start(export.stream_all(FEED), schedule).awaitTermination()
     return job.settled()
 
 
@@ -67,7 +65,7 @@ def stream_transitions(
     job = TransitionStream(
         export.workspace, export.table(STATE), export.destination(), export.transition_settings()
     )
-    replay_in_order(export, POLLS, "polled_at", partial(job.start, schedule=UNTIL_DRAINED))
+    job.start(export.stream_all(POLLS), Schedule(None, bytes_per_slice=bytes_per_trigger)).awaitTermination()
     return job.summary()
 
 
@@ -80,7 +78,7 @@ def stream_snapshot_upsert(
     """Bring the snapshot taken at ``as_of`` up to date from the stream of polls."""
     export = Rehearsal(spark, folder, bytes_per_trigger)
     job = SnapshotStream(export.workspace, export.snapshot(), as_of)
-    replay_in_order(export, POLLS, "polled_at", partial(job.start, schedule=UNTIL_DRAINED))
+    job.start(export.stream_all(POLLS), Schedule(None, bytes_per_slice=bytes_per_trigger)).awaitTermination()
     return job.current.read()
 
 

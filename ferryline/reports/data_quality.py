@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions.json_values import json_type, members
-from ferryline.functions.times import utc_date
 from ferryline.operators.queue import distinct_changes
 from ferryline.settings import FAILED, IN_PROGRESS, PENDING, QUEUE_STATUSES, SCHEDULED, SUCCESS
 from ferryline.sources.configuration import PropertyMappings
+from ferryline.sources.schemas import DatePartition
 from ferryline.storage.tables import StoredTable
 
 _VALUE_TYPES = ("null", "string", "number", "boolean", "nested")
@@ -87,8 +87,7 @@ def _with_copies(changes: DataFrame) -> DataFrame:
 
 def table_layout(table: StoredTable, key: str) -> DataFrame:
     """The rows and distinct keys on each date of a stored table, or on ``all`` if it has no dates."""
-    partition = table.spec.partition
-    date = utc_date(partition.column).cast("string") if partition else F.lit("all")
+    date = table.partition() if isinstance(table.spec.partition, DatePartition) else F.lit("all")
     return (
         table.read()
         .groupBy(F.lit(table.spec.name).alias("table_name"), date.alias("date_name"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.delivery.destination import Destination
+from ferryline.delivery.destination import NO_SUCH_RECORD, Destination
 from ferryline.functions.json_values import constant_map
 from ferryline.operators.deals import wanted_columns, with_deals
 from ferryline.operators.joins import lookup
@@ -58,17 +58,20 @@ def missed_updates(
     """The values that a deal should hold by its invoice's status, but that no transition will set.
 
     That happens when an invoice was first seen late in its life, or skipped a status between polls.
+    Where a search or a read failed, the value may be missing too; such a row has an ``error``.
     """
     implied = constant_map(_labels_leading_to(settings.rules), "array<string>")
     behind = F.array_except(implied[F.col("current_status")], F.array(transition_label(settings.rules)))
     expectations = pair_with_state(usable_rows(snapshot), state).select(
         "entity_id", "target_id", F.explode(behind).alias("transition")
     )
+    unmet = "deal IS NOT NULL AND wanted IS NOT NULL AND deal[property] IS DISTINCT FROM wanted"
     return (
-        with_deals(expectations, destination, settings)
+        with_deals(materialize(expectations), destination, settings)
         .withColumns(wanted_columns(settings))
-        .where("deal IS NOT NULL AND wanted IS NOT NULL AND deal[property] IS DISTINCT FROM wanted")
-        .selectExpr("entity_id", "property", "target_id", "wanted", "deal[property] AS actual")
+        .withColumn("error", F.coalesce("search_error", F.nullif("read_error", F.lit(NO_SUCH_RECORD))))
+        .where(f"error IS NOT NULL OR ({unmet})")
+        .selectExpr("entity_id", "property", "target_id", "wanted", "deal[property] AS actual", "error")
     )
 
 

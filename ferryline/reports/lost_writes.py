@@ -38,7 +38,7 @@ def aged_out(
         "names", F.coalesce(F.map_keys("mapped"), F.array())
     )
     delivered = (
-        explode_properties(distinct_changes(_synced(queue)), mappings)
+        explode_properties(_synced(queue), mappings)
         .groupBy(*ADDRESS, "property")
         .agg(F.max("last_changed_at").alias("changed_at"))
         .groupBy(*ADDRESS)
@@ -76,7 +76,7 @@ def drift(queue: DataFrame, mappings: PropertyMappings, records: DataFrame) -> D
     order = ["sync_succeeded_at", *OLDEST_FIRST]
     record = ["object_type", "target_id"]
     per_address = (
-        fold_changes(distinct_changes(_synced(queue)), mappings, order)
+        fold_changes(_synced(queue), mappings, order)
         .join(record_per_address(records), list(ADDRESS))
         .selectExpr("object_type", "record_id AS target_id", "property", "rank", "value")
     )

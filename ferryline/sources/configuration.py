@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.json_values import constant_map
 from ferryline.sources.schemas import MAPPINGS, WON_STAGES, TableSpec
+from ferryline.storage.folders import Folder
 
 MAX_ENTRIES = 50_000
+MAX_FILE_BYTES = 16 * 2**20
 
 
 def _entries(table: DataFrame, spec: TableSpec) -> list[Row]:
@@ -58,6 +60,8 @@ class PropertyMappings:
     @classmethod
     def from_json_file(cls, spark: SparkSession, path: str) -> PropertyMappings:
         """From a JSON file in the form of :meth:`from_dict`, on any file system Spark reads."""
+        if Folder(spark, path).size() > MAX_FILE_BYTES:
+            raise ValueError(f"{path} has over {MAX_FILE_BYTES} bytes, too many for configuration")
         return cls.from_dict(json.loads(spark.read.text(path, wholetext=True).first().value))
 
     @classmethod

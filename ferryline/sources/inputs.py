@@ -1,8 +1,9 @@
-"""Reading a folder of input tables."""
+"""Reading the input tables, from a folder or from Spark's catalog."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,31 +18,40 @@ BYTES_PER_TRIGGER = 32 * 2**30
 
 @dataclass(frozen=True)
 class Inputs:
-    """A read-only folder with one Parquet file or folder per table, called ``<name>.parquet``."""
+    """A read-only folder with one Parquet file or folder per table, called ``<name>.parquet``.
+
+    A table that is listed in ``named`` is read from that table or view of the catalog instead.
+    """
 
     spark: SparkSession
     folder: str
     bytes_per_trigger: int = BYTES_PER_TRIGGER
+    named: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
 
     def has(self, spec: TableSpec) -> bool:
-        return bool(Folder(self.spark, self.folder).names(f"{spec.name}.parquet"))
+        return spec.name in self.named or Folder(self.spark, self.folder).has(f"{spec.name}.parquet")
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table with its declared schema."""
+        if spec.name in self.named:
+            return self.read_as_stored(spec).to(spec.schema.toNullable())
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
     def read_as_stored(self, spec: TableSpec) -> DataFrame:
-        """A table with the columns and types that its files have."""
-        return self.spark.read.parquet(self.path(spec))
+        """A table with the columns and types that its source has."""
+        reader = self.spark.read
+        return reader.table(self.named[spec.name]) if spec.name in self.named else reader.parquet(self.path(spec))
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """A table as a stream of its files, of which a trigger takes about ``bytes_per_trigger``."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_trigger)
-        # A stream's path must be a folder or a pattern; the braces let it match a single file too.
-        return reader.schema(spec.schema).parquet(f"{self.folder}/{{{spec.name}.parquet}}")
+        return self._stream(spec, maxBytesPerTrigger=self.bytes_per_trigger)
+
+    def stream_all(self, spec: TableSpec) -> DataFrame:
+        """A stream whose triggers take all that has arrived, for the jobs that put it in time order."""
+        return self._stream(spec)
 
     def snapshot(self) -> DataFrame:
         """The invoice snapshot. Its ``id`` keeps the source's type; operators compare it as text."""
@@ -54,3 +64,10 @@ class Inputs:
     def transition_settings(self) -> TransitionSettings:
         """The standard invoice rules with this folder's won stages."""
         return TransitionSettings(load_won_stages(self.read(WON_STAGES)))
+
+    def _stream(self, spec: TableSpec, **options: int) -> DataFrame:
+        reader = self.spark.readStream.options(**options)
+        if spec.name in self.named:
+            return reader.table(self.named[spec.name]).to(spec.schema.toNullable())
+        # A stream's path must be a folder or a pattern; the braces let it match a single file too.
+        return reader.schema(spec.schema).parquet(f"{self.folder}/{{{spec.name}.parquet}}")

@@ -15,11 +15,11 @@ from ferryline.settings import PENDING, SUCCESS
 
 
 @dataclass(frozen=True)
-class DatePartition:
-    """Folders called ``name`` that split a table by the UTC date of ``column``.
+class Partition:
+    """Folders called ``name`` that split a table by ``column``, so that a job can leave most of it alone.
 
     Rows that meet the SQL condition ``final_when`` never change again. They get folders of their own
-    within each date, so that updating the other rows does not rewrite them.
+    within each partition, so that updating the other rows does not rewrite them.
     """
 
     name: str
@@ -27,6 +27,14 @@ class DatePartition:
     final_when: str | None = None
 
 
+class DatePartition(Partition):
+    """A partition per UTC date."""
+
+
+class HashPartition(Partition):
+    """A fixed number of partitions, chosen by a hash."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration.
@@ -43,7 +51,7 @@ class TableSpec:
     schema: StructType
     defaults: Mapping[str, object] = field(default_factory=dict)
     stamps: tuple[str, ...] = ()
-    partition: DatePartition | None = None
+    partition: Partition | None = None
     cluster_by: tuple[str, ...] = ()
 
     def empty(self, spark: SparkSession) -> DataFrame:
@@ -158,6 +166,7 @@ STATE = TableSpec(
     .add("last_sync_error", "string")
     .add("audit_note", "string"),
     stamps=("first_seen_at", "last_updated_at"),
+    partition=HashPartition("bucket", "id"),
     cluster_by=("id",),
 )
 
@@ -250,3 +259,21 @@ DEAL_REPLIES = TableSpec(
     .add("http_status", "integer")
     .add("error", "string"),
 )
+
+# The logged deal updates that have been merged into the state.
+APPLIED_REPLIES = TableSpec(
+    "applied_replies",
+    StructType([DEAL_REPLIES.schema[name] for name in ("call_id", "called_at")]),
+    partition=DatePartition("call_date", "called_at"),
+)
+
+# The keys for which a search got no whole answer.
+FAILED_SEARCHES = TableSpec(
+    "failed_searches",
+    StructType()
+    .add("key", "string", nullable=False)
+    .add("error", "string", nullable=False)
+    .add("searched_at", "timestamp", nullable=False),
+    stamps=("searched_at",),
+    partition=DatePartition("search_date", "searched_at"),
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -13,11 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# File systems whose rename is atomic and refuses a name that is taken.
+EXCLUSIVE_RENAME_SCHEMES = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs")
+
 
 def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def _entry(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on any file system that Spark reaches. It need not exist yet."""
@@ -30,22 +38,21 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
-        paths = (status.getPath().toString() for status in self._matches(pattern))
+        paths = (status.getPath().toString() for status in self._files.globStatus(self._locate(pattern)) or [])
         return ["/".join(path.rsplit("/", pattern.count("/") + 1)[1:]) for path in paths]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest entry that matches a glob pattern, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._locate(name))
 
     def size(self) -> int:
         """The bytes in all files at or below this path."""
         return self._files.getContentSummary(self._locate(".")).getLength()
 
-    def move(self, name: str, new_name: str) -> bool:
-        """Rename an entry, unless the new name is taken."""
-        target = self._locate(new_name)
-        return not self._files.exists(target) and self._files.rename(self._locate(name), target)
+    def move(self, name: str, target: Folder) -> None:
+        """Move a file into another folder."""
+        self._files.mkdirs(target._locate("."))
+        if not self._files.rename(self._locate(name), target._locate(name)):
+            raise OSError(f"could not move {name} from {self.path} to {target.path}")
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file, or ``None`` if there is no such file."""
@@ -59,17 +66,45 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> bool:
-        """Create a small JSON file, whole or not at all. False if the name is taken."""
-        draft = f"_draft-{unique_name()}"
-        stream = self._files.create(self._locate(draft), False)
+        """Create a small JSON file, whole or not at all. Of all who try one name, only one gets True."""
+        draft = self._locate(f"{name}.draft-{unique_name()}")
+        stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            try:
+                stream.write(json.dumps(content).encode())
+            finally:
+                stream.close()
+            return self._publish(draft, name)
         finally:
-            stream.close()
-        return self.move(draft, name)
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._locate(pattern)) or []
+            self._files.delete(draft, False)
+
+    def create_entry(self, number: int, content: Any) -> bool:
+        """Like :meth:`create_json`, for a series that is numbered from 1 without gaps."""
+        return self.create_json(_entry(number), content)
+
+    def newest_entry(self) -> tuple[int, Any]:
+        """The last number of the series and its content, found by doubling and halving, or 0 and ``None``."""
+        present, absent = 0, 1
+        while self.has(_entry(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self.has(_entry(middle)) else (present, middle)
+        return present, self.read_json(_entry(present)) if present else None
+
+    def _publish(self, draft, name: str) -> bool:
+        location = self._files.resolvePath(draft).toUri()
+        scheme, path = location.getScheme(), location.getPath()
+        if scheme in EXCLUSIVE_RENAME_SCHEMES:
+            return self._files.rename(draft, self._locate(name))
+        if scheme != "file":
+            raise OSError(f"{scheme} cannot keep two writers from creating one file, so it cannot hold {self.path}")
+        # A local rename would replace the file of whoever came first. A link does not.
+        try:
+            os.link(path, path.rpartition(".draft-")[0])
+        except FileExistsError:
+            return False
+        return True
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from ferryline.storage.folders import Folder, unique_name
-from ferryline.storage.tables import ConcurrentWriteError, StoredTable
+from ferryline.storage.guard import ConcurrentWriteError
+from ferryline.storage.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -69,17 +70,36 @@ class Run:
                 raise ConcurrentWriteError(f"{self.name} is running twice")
         return value
 
-    def stage(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The rows of ``step``, written once and from then on read from storage."""
+    def has(self, step: str) -> bool:
+        """Whether ``step`` has finished."""
+        return self.folder.has(f"{step}.json")
+
+    def stage(self, step: str, build: Callable[[], DataFrame], **measures: Column) -> DataFrame:
+        """The rows of ``step``, written once and from then on read from storage.
+
+        ``measures`` are aggregates that are taken while the rows are written; see :meth:`measured`.
+        """
 
         def write() -> dict:
-            rows, name = build(), f"{step}/{unique_name()}"
+            rows, name, seen = build(), f"{step}/{unique_name()}", Observation()
+            if measures:
+                rows = rows.observe(seen, *(measure.alias(key) for key, measure in measures.items()))
             rows.write.parquet((self.folder / name).path)
-            return {"folder": name, "schema": rows.schema.jsonValue()}
+            return {"folder": name, "schema": rows.schema.jsonValue(), "measured": seen.get if measures else {}}
+
+        return self._read([self.remember(step, write)])
 
-        staged = self.remember(step, write)
-        reader = self.spark.read.schema(StructType.fromJson(staged["schema"]))
-        return reader.parquet((self.folder / staged["folder"]).path)
+    def staged(self, steps: Sequence[str]) -> DataFrame:
+        """The rows of several finished steps that have the same columns."""
+        return self._read([self._description(step) for step in steps])
+
+    def measured(self, step: str) -> dict[str, Any]:
+        """The values of the measures of a finished step."""
+        return self._description(step)["measured"]
+
+    def size_of(self, step: str) -> int:
+        """The bytes that a finished step's rows take."""
+        return (self.folder / self._description(step)["folder"]).size()
 
     def duration_ms(self) -> int:
         return int((time.monotonic() - self.started) * 1000)
@@ -91,3 +111,10 @@ class Run:
         if any(counters.values()):
             self.remember("counters", lambda: timed)
         return RunReport(timed, rows)
+
+    def _description(self, step: str) -> dict:
+        return self.folder.read_json(f"{step}.json")
+
+    def _read(self, steps: Sequence[dict]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(steps[0]["schema"]))
+        return reader.parquet(*((self.folder / step["folder"]).path for step in steps))

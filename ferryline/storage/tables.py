@@ -1,16 +1,14 @@
 """Parquet tables that change all at once.
 
-Plain Parquet cannot be updated, and overwriting a folder is not atomic. So every write goes to new
-folders, and then a numbered commit file lists the folders that now make up the table. A write that
-stops halfway is never seen, and folders that it does not touch are not rewritten.
+Overwriting a folder is not atomic. So a write goes to new folders, and is published by creating the next
+version file, which names the folders that now make up the table.
 """
 
 from __future__ import annotations
 
-import time
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Iterator
-from contextlib import contextmanager
+import hashlib
+from collections.abc import Callable, Collection, Iterable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -19,97 +17,88 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions.times import in_utc, utc_date
-from ferryline.sources.schemas import TableSpec
+from ferryline.sources.schemas import DatePartition, TableSpec
 from ferryline.storage.folders import Folder, unique_name
+from ferryline.storage.guard import LEASE, ConcurrentWriteError, Lease, held_lease, sole_writer
 
-LEASE = timedelta(hours=1)
+DEFAULT_BUCKETS = 16
 
-# Enough for the writes of about two days of polls. A run must be restarted within that time.
-REMEMBERED_LABELS = 2000
 
-# Each append adds a folder. A date that has this many is merged into one by the next write.
-MAX_FOLDERS_PER_DATE = 48
+class Part(NamedTuple):
+    """A folder of rows that lie in one partition, and are all final or all not."""
 
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job is writing the table, or changed it first."""
-
-
-class _Part(NamedTuple):
     folder: str
-    date: str | None = None
+    partition: str | None = None
     final: bool = False
 
 
-class _Commit(NamedTuple):
-    version: int
-    parts: list[_Part]
-    versions_by_label: dict[str, int]
-
-
-def _numbered(number: int) -> str:
-    return f"{number:012d}.json"
-
-
-def _newest(folder: Folder) -> dict | None:
-    name = folder.last_name("*.json")
-    return folder.read_json(name) if name else None
-
-
-def _clustered(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``rows`` in sorted ranges of even size. The salt splits a crowded date, key or group of copies."""
-    if not order:
-        return rows
-    salted = rows.withColumn("_salt", F.xxhash64(rows.columns[0], F.spark_partition_id()))
-    return salted.repartitionByRange(*order, "_salt").drop("_salt").sortWithinPartitions(*order)
+class _Version(NamedTuple):
+    number: int
+    parts: list[Part]
+    buckets: int
+    label: str | None = None
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table under ``folder``. Until its first write it holds the ``initial`` rows, or none.
 
-    A write may carry a label. A second write with the same label does nothing, which is how a
-    restarted job avoids applying a step twice.
+    A write may carry a label. A second write with the same label does nothing, however much later it
+    comes. A table that is partitioned by hash keeps the number of ``buckets`` of its first write.
     """
 
     folder: Folder
     spec: TableSpec
     initial: DataFrame | None = None
+    buckets: int = DEFAULT_BUCKETS
+
+    def version(self) -> int:
+        """How often the table has been written."""
+        return self._current().number
 
     def exists(self) -> bool:
-        """Whether the table has ever been written."""
-        return self._current().version > 0
+        return self.version() > 0
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label is among the recent ones."""
-        return label in self._current().versions_by_label
+        """Whether a write with this label was published."""
+        return self._published_as(label, self._current()) is not None
 
     def version_before(self, label: str) -> int:
         """The version that the labelled write started from, or would start from now."""
-        commit = self._current()
-        return commit.versions_by_label.get(label, commit.version + 1) - 1
+        current = self._current()
+        return (self._published_as(label, current) or current.number + 1) - 1
 
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, whatever is written later. Folders not of ``dates`` are skipped."""
-        commit = self._current()
-        return self._rows(commit, (part for part in commit.parts if dates is None or part.date in dates))
+    def parts(self) -> list[Part]:
+        return self._current().parts
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, whatever is written later. Folders not of ``partitions`` are skipped."""
+        current = self._current()
+        return self._rows(current, (x for x in current.parts if partitions is None or x.partition in partitions))
 
     def read_open(self, since: datetime | None = None) -> DataFrame:
         """Like :meth:`read`, but skips the folders of final rows and of dates before ``since``."""
-        commit = self._current()
-        parts = [part for part in commit.parts if not part.final]
-        if since is not None:
-            parts = [part for part in parts if part.date >= in_utc(since).date().isoformat()]
-        return self._rows(commit, parts)
+        current, first = self._current(), in_utc(since).date().isoformat() if since else ""
+        return self._rows(current, (part for part in current.parts if not part.final and part.partition >= first))
+
+    def partition(self, column: str | None = None) -> Column:
+        """The partition of a row, going by the table's own column or by one that stands for it."""
+        value = F.col(column or self.spec.partition.column)
+        if isinstance(self.spec.partition, DatePartition):
+            return utc_date(value).cast("string")
+        return F.pmod(F.xxhash64(value.cast("string")), self._current().buckets).cast("string")
+
+    def partitions_of(self, rows: DataFrame, column: str | None = None) -> dict[str, int]:
+        """How many of ``rows`` fall into each partition."""
+        return dict(rows.groupBy(self.partition(column)).count().collect())
 
-    def dates_of(self, rows: DataFrame) -> dict[str, int]:
-        """How many of ``rows`` fall on each of the table's dates."""
-        date = utc_date(self.spec.partition.column).cast("string")
-        return dict(rows.groupBy(date).count().collect())
+    def writer(self, owner: str, lease: timedelta = LEASE) -> AbstractContextManager[Lease]:
+        """Keep other writers out over several steps. A lone write does so by itself."""
+        return sole_writer(self.folder / "leases", owner, lease)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``. Columns that the table does not declare are ignored."""
-        self.update(lambda kept: kept.unionByName(rows.select(kept.columns)), label, dates=())
+        """Add ``rows`` and rewrite nothing. Columns that the table does not declare are ignored."""
+        self.update(lambda kept: kept.unionByName(rows.select(kept.columns)), label, partitions=())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -119,66 +108,53 @@ class StoredTable:
         self,
         change: Callable[[DataFrame], DataFrame],
         label: str | None = None,
-        dates: Collection[str] | None = None,
+        partitions: Collection[str] | None = None,
+        final_too: bool = False,
     ) -> None:
         """Replace the rows by ``change(rows)``.
 
-        Giving ``dates`` says that it alters only rows of those dates that are not final. The other
-        rows then need not be read or written.
+        With ``partitions``, it gets only the rows of those that are not final, unless ``final_too``.
+        The others are neither read nor written. It may return new rows for any partition.
         """
-        base = self._current()
-        if label in base.versions_by_label:
-            return
-        crowding = Counter((part.date, part.final) for part in base.parts)
-
-        def is_stale(part: _Part) -> bool:
-            altered = dates is None or (part.date in dates and not part.final)
-            return altered or crowding[part.date, part.final] >= MAX_FOLDERS_PER_DATE
-
-        written = self._write(change(self._rows(base, filter(is_stale, base.parts))))
-        kept = [part for part in base.parts if not is_stale(part)]
-        version = base.version + 1
-        labels = [*base.versions_by_label.items(), *([(label, version)] if label else [])]
-        commit = _Commit(version, kept + written, dict(labels[-REMEMBERED_LABELS:]))
-        if not (self.folder / "commits").create_json(_numbered(version), commit._asdict()):
-            raise ConcurrentWriteError(f"{self.spec.name} changed while it was being written")
+
+        def is_replaced(part: Part) -> bool:
+            return partitions is None or (part.partition in partitions and (final_too or not part.final))
+
+        held = held_lease(self.folder / "leases")
+        with nullcontext(held) if held else self.writer(label or unique_name()) as lease:
+            base = self._current()
+            if label and self._published_as(label, base):
+                return
+            written = self._write(change(self._rows(base, filter(is_replaced, base.parts))))
+            kept = [part for part in base.parts if not is_replaced(part)]
+            version = _Version(base.number + 1, kept + written, base.buckets, label)
+            # The newest version shows its own label. Before it is superseded, that gets a marker.
+            if base.label:
+                self.folder.create_json(_marker(base.label), base.number)
+            lease.renew()
+            if not (self.folder / "versions").create_entry(version.number, version._asdict()):
+                raise ConcurrentWriteError(f"{self.spec.name} changed while it was being written")
 
     def unused_folders(self) -> list[str]:
         """The data folders that the table no longer consists of, for a retention job to remove.
 
         A write in progress is among them, so ask while holding :meth:`writer`.
         """
-        used = {part.folder for part in self._current().parts}
+        used = {part.folder for part in self.parts()}
         written = self.folder.names("/".join(["data/*", *(f"{level}=*" for level in self._levels())]))
         return [(self.folder / name).path for name in written if name not in used]
 
-    @contextmanager
-    def writer(self, owner: str, lease: timedelta = LEASE) -> Iterator[None]:
-        """Keep other writers out. After a crash the same owner returns at once, others later."""
-        leases = self.folder / "leases"
-        held = _newest(leases)
-        if held and held["owner"] != owner and held["until"] > time.time():
-            raise ConcurrentWriteError(f"{self.spec.name} is being written by {held['owner']}")
-
-        def record(number: int, until: float) -> bool:
-            return leases.create_json(_numbered(number), {"number": number, "owner": owner, "until": until})
-
-        number = held["number"] + 1 if held else 1
-        if not record(number, until=time.time() + lease.total_seconds()):
-            raise ConcurrentWriteError(f"another writer took {self.spec.name} first")
-        try:
-            yield
-        finally:
-            record(number + 1, until=0)
-
-    def _current(self) -> _Commit:
-        stored = _newest(self.folder / "commits")
+    def _current(self) -> _Version:
+        _, stored = (self.folder / "versions").newest_entry()
         if stored is None:
-            return _Commit(0, [], {})
-        return _Commit(**{**stored, "parts": [_Part(*part) for part in stored["parts"]]})
+            return _Version(0, [], self.buckets)
+        return _Version(**{**stored, "parts": [Part(*part) for part in stored["parts"]]})
+
+    def _published_as(self, label: str, current: _Version) -> int | None:
+        return current.number if current.label == label else self.folder.read_json(_marker(label))
 
-    def _rows(self, commit: _Commit, parts: Iterable[_Part]) -> DataFrame:
-        if commit.version == 0 and self.initial is not None:
+    def _rows(self, version: _Version, parts: Iterable[Part]) -> DataFrame:
+        if version.number == 0 and self.initial is not None:
             return self.initial
         spark, paths = self.folder.spark, [(self.folder / part.folder).path for part in parts]
         return spark.read.schema(self.spec.schema).parquet(*paths) if paths else self.spec.empty(spark)
@@ -189,19 +165,26 @@ class StoredTable:
         if partition is None:
             return {}
         final = {"final": F.expr(partition.final_when)} if partition.final_when else {}
-        return {partition.name: utc_date(partition.column), **final}
+        return {partition.name: self.partition(), **final}
 
-    def _write(self, rows: DataFrame) -> list[_Part]:
+    def _write(self, rows: DataFrame) -> list[Part]:
         """Write ``rows`` to new folders in the table's layout."""
-        name, partition, levels = f"data/{unique_name()}", self.spec.partition, self._levels()
-        target = self.folder / name
-        rows = _clustered(self.spec.enforce(rows).withColumns(levels), [*levels, *self.spec.cluster_by])
-        rows.write.partitionBy(*levels).parquet(target.path)
-        if partition is None:
-            return [_Part(name)]
+        name, levels, order = f"data/{unique_name()}", self._levels(), self.spec.cluster_by
+        target, rows = self.folder / name, self.spec.enforce(rows)
+        if not levels:
+            (rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows).write.parquet(target.path)
+            return [Part(name)]
+
+        # Rebalancing splits a crowded partition and, unlike ranges, does not compute the rows once more for a sample.
+        balanced = rows.withColumns(levels).hint("rebalance", *levels)
+        balanced.sortWithinPartitions(*levels, *order).write.partitionBy(*levels).parquet(target.path)
 
-        def describe(folder: str) -> _Part:
+        def describe(folder: str) -> Part:
             values = dict(level.split("=") for level in folder.split("/"))
-            return _Part(f"{name}/{folder}", values[partition.name], values.get("final") == "true")
+            return Part(f"{name}/{folder}", values[self.spec.partition.name], values.get("final") == "true")
 
         return [describe(folder) for folder in target.names("/".join(f"{level}=*" for level in levels))]
+
+
+def _marker(label: str) -> str:
+    return f"labels/{hashlib.sha256(label.encode()).hexdigest()}.json"

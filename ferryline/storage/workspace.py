@@ -11,26 +11,34 @@ from ferryline.functions.times import in_utc
 from ferryline.sources.schemas import TableSpec
 from ferryline.storage.folders import Folder, shared_folder, unique_name
 from ferryline.storage.runs import Run
-from ferryline.storage.tables import StoredTable
+from ferryline.storage.tables import DEFAULT_BUCKETS, StoredTable
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Tables under ``tables/``, run journals under ``runs/`` and checkpoints under ``streams/``."""
+    """Tables under ``tables/``, run journals under ``runs/``, checkpoints under ``streams/``, and ``logs/``.
+
+    New tables that are partitioned by hash get ``buckets`` partitions.
+    """
 
     folder: Folder
+    buckets: int = DEFAULT_BUCKETS
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> Workspace:
-        return cls(Folder(spark, path))
+    def at(cls, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> Workspace:
+        return cls(Folder(spark, path), buckets)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
         """A new, empty workspace in the cluster's shared folder."""
         return cls(shared_folder(spark) / unique_name())
 
+    @property
+    def logs(self) -> Folder:
+        return self.folder / "logs"
+
     def table(self, spec: TableSpec, initial: DataFrame | None = None) -> StoredTable:
-        return StoredTable(self.folder / "tables" / spec.name, spec, initial)
+        return StoredTable(self.folder / "tables" / spec.name, spec, initial, self.buckets)
 
     def run(self, job: str, as_of: datetime) -> Run:
         """The run of ``job`` at ``as_of``. Asking for the same pair again resumes it."""

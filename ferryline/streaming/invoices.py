@@ -23,17 +23,22 @@ from ferryline.operators.ordering import first_per, last_per, upsert
 from ferryline.operators.state import is_untracked, merge_state, track
 from ferryline.operators.transitions import pair_with_state, unusable_rows, usable_rows, with_text_ids
 from ferryline.settings import TransitionSettings
-from ferryline.sources.schemas import POLLS, DatePartition, TableSpec
+from ferryline.sources.schemas import POLLS, DatePartition, HashPartition, TableSpec
 from ferryline.storage.folders import materialize
 from ferryline.storage.runs import Run
 from ferryline.storage.tables import StoredTable
 from ferryline.storage.workspace import Workspace
+from ferryline.streaming.time_order import in_time_slices, start_ordered_stream
 from ferryline.streaming.triggers import EVERY_POLL, Schedule, start_stream
 
+TRANSITION_STREAM = "transition_stream"
+
 _POLL = ["polled_at"]
 
 UNUSABLE_POLL_ROWS = TableSpec(
-    "unusable_poll_rows", StructType(list(POLLS.schema)).add("problem", "string", nullable=False)
+    "unusable_poll_rows",
+    StructType(list(POLLS.schema)).add("problem", "string", nullable=False),
+    partition=DatePartition("poll_date", "polled_at"),
 )
 
 FIRINGS = TableSpec(
@@ -55,6 +60,7 @@ CURRENT_SNAPSHOT = TableSpec(
     .add("id", "string", nullable=False)
     .add("status", "string", nullable=False)
     .add("seen_at", "timestamp", nullable=False),
+    partition=HashPartition("bucket", "id"),
     cluster_by=("id",),
 )
 
@@ -73,7 +79,9 @@ class TransitionStream:
     settings: TransitionSettings
 
     def start(self, polls: DataFrame, schedule: Schedule = EVERY_POLL) -> StreamingQuery:
-        return start_stream(polls, self.workspace, "transition_stream", self._handle, schedule)
+        return start_ordered_stream(
+            polls, self.workspace, TRANSITION_STREAM, self._handle, schedule, "polled_at", whole_instants=True
+        )
 
     def summary(self) -> DataFrame:
         """Each invoice's synced status, its successes and failures, and when it last fired."""
@@ -101,7 +109,7 @@ class TransitionStream:
 
             self.workspace.table(UNUSABLE_POLL_ROWS).append(unusable_rows(batch, _POLL), run.name)
             self.workspace.table(FIRINGS).append(firings, run.name)
-            self.state.update(advance, run.name)
+            self.state.update(advance, run.name, self.state.partitions_of(firings, "entity_id"))
 
     def _fire_all(self, run: Run, seen: DataFrame, starts: DataFrame) -> DataFrame:
         """Every firing in a trigger, which can hold any number of polls.
@@ -136,8 +144,10 @@ class SnapshotStream:
         return self.workspace.table(CURRENT_SNAPSHOT, initial=first)
 
     def start(self, polls: DataFrame, schedule: Schedule = EVERY_POLL) -> StreamingQuery:
-        return start_stream(polls, self.workspace, "snapshot_stream", self._handle, schedule)
+        handle = in_time_slices(self._handle, "polled_at", schedule)
+        return start_stream(polls, self.workspace, "snapshot_stream", handle, schedule)
 
     def _handle(self, run: Run, batch: DataFrame) -> None:
         seen = usable_rows(batch, _POLL).withColumnRenamed("polled_at", "seen_at")
-        self.current.update(lambda stored: upsert(stored, seen, "id", "seen_at"), run.name)
+        current = self.current
+        current.update(lambda stored: upsert(stored, seen, "id", "seen_at"), run.name, current.partitions_of(batch))

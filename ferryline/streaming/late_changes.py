@@ -11,13 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ferryline.functions.times import next_poll, shift
-from ferryline.operators.feed import first_arrivals, incomplete_arrivals
-from ferryline.operators.joins import not_in
+from ferryline.operators.feed import incomplete_arrivals
 from ferryline.settings import SCHEDULED
 from ferryline.sources.schemas import FEED, REJECTED_ARRIVALS, DatePartition, TableSpec
 from ferryline.storage.runs import Run
 from ferryline.storage.workspace import Workspace
-from ferryline.streaming.triggers import EVERY_POLL, Schedule, start_stream
+from ferryline.streaming.memory import seen_changes, take_new_changes
+from ferryline.streaming.time_order import start_ordered_stream
+from ferryline.streaming.triggers import EVERY_POLL, Schedule
+
+LATE_CHANGE_STREAM = "late_change_stream"
 
 TIMELY_CHANGES = TableSpec(
     "timely_changes",
@@ -34,14 +37,14 @@ class LateChangeStream:
     """Passes on the first arrival of each change from a feed that comes in ``received_at`` order.
 
     A change is late if it is already outside the ``window`` at the first poll after it arrived. A
-    watermark would drop exactly those rows and forget old ids, so the outputs serve as the memory.
+    watermark would drop exactly those rows and forget old ids, so the ids are kept in a table.
     """
 
     workspace: Workspace
     window: timedelta = SCHEDULED.window
 
     def start(self, feed: DataFrame, schedule: Schedule = EVERY_POLL) -> StreamingQuery:
-        return start_stream(feed, self.workspace, "late_change_stream", self._handle, schedule)
+        return start_ordered_stream(feed, self.workspace, LATE_CHANGE_STREAM, self._handle, schedule, "received_at")
 
     def changes(self) -> DataFrame:
         """Every change passed on so far, timely or ``late``."""
@@ -50,14 +53,11 @@ class LateChangeStream:
 
     def _handle(self, run: Run, batch: DataFrame) -> None:
         table = self.workspace.table
-        new = run.stage("new", lambda: self._new_changes(batch))
-        table(REJECTED_ARRIVALS).append(incomplete_arrivals(batch), run.name)
-        table(TIMELY_CHANGES).append(new.where("NOT late"), run.name)
-        table(LATE_CHANGES).append(new.where("late"), run.name)
-
-    def _new_changes(self, batch: DataFrame) -> DataFrame:
-        return (
-            not_in(first_arrivals(batch), self.changes(), "row_id")
+        new = (
+            take_new_changes(run, seen_changes(self.workspace, LATE_CHANGE_STREAM), batch)
             .withColumn("poll_at", next_poll("received_at"))
             .withColumn("late", F.col("last_changed_at") < shift("poll_at", -self.window))
         )
+        table(REJECTED_ARRIVALS).append(incomplete_arrivals(batch), run.name)
+        table(TIMELY_CHANGES).append(new.where("NOT late"), run.name)
+        table(LATE_CHANGES).append(new.where("late"), run.name)

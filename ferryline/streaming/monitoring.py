@@ -1,4 +1,8 @@
-"""Streams that watch the traffic to the destination."""
+"""Streams that watch the traffic to the destination.
+
+Rows may come any time late, so nothing can be forgotten. That memory is kept in tables by date and not in
+Spark's state store, and a trigger reads only the dates of its own rows.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
+from ferryline.functions.times import floor_to, shift
+from ferryline.operators.joins import lookup
 from ferryline.operators.ordering import upsert
 from ferryline.operators.reconcile import classify_batches, with_contents
 from ferryline.settings import POLL_INTERVAL, RUN_TIMEOUT
-from ferryline.sources.schemas import DatePartition, TableSpec
-from ferryline.storage.folders import materialize
+from ferryline.sources.schemas import BATCH_REPLIES, DatePartition, TableSpec
 from ferryline.storage.runs import Run
 from ferryline.storage.tables import StoredTable
 from ferryline.storage.workspace import Workspace
@@ -40,6 +45,27 @@ DELIVERY_HEALTH = TableSpec(
             *(StructField(name, LongType(), nullable=False) for name in _HEALTH_COUNTERS),
         ]
     ),
+    partition=DatePartition("date", "window_start"),
+)
+
+COUNTED_CALLS = TableSpec(
+    "counted_calls",
+    StructType([BATCH_REPLIES.schema[name] for name in ("batch_id", "attempt", "called_at")]),
+    partition=DatePartition("date", "called_at"),
+)
+
+# Batches, which have ``sent_keys``, and replies, which have the rest, cut down to what pairing them needs.
+TRAFFIC = TableSpec(
+    "batch_traffic",
+    StructType()
+    .add("batch_id", "long", nullable=False)
+    .add("seen_at", "timestamp", nullable=False)
+    .add("sent_keys", ArrayType(StringType()))
+    .add("attempt", "integer")
+    .add("broken", "boolean")
+    .add("accepted", ArrayType(StringType()))
+    .add("refused_keys", ArrayType(StringType())),
+    partition=DatePartition("date", "seen_at"),
 )
 
 BATCH_VERDICTS = TableSpec(
@@ -56,30 +82,11 @@ BATCH_VERDICTS = TableSpec(
 )
 
 
-def _interval(span: timedelta) -> str:
-    return f"{span.total_seconds()} seconds"
-
-
-def _forgetting(rows: DataFrame, time_column: str, max_delay: timedelta | None) -> DataFrame:
-    return rows if max_delay is None else rows.withWatermark(time_column, _interval(max_delay))
-
-
-def _each_call_once(replies: DataFrame, max_delay: timedelta | None) -> DataFrame:
-    # Copies agree in their time too, and having it in the key lets a watermark clear the state.
-    timed = _forgetting(replies, "called_at", max_delay)
-    return timed.dropDuplicates(["batch_id", "attempt", "called_at"])
-
-
 @dataclass(frozen=True)
 class DeliveryHealthStream:
-    """Counts replies by kind per five minutes, in a table with one row per window.
-
-    By default a reply counts however late it comes. With ``max_delay`` later ones are dropped, and
-    the stream's state stops growing.
-    """
+    """Counts replies by kind per five minutes, in a table with one row per window."""
 
     workspace: Workspace
-    max_delay: timedelta | None = None
 
     @property
     def windows(self) -> StoredTable:
@@ -87,17 +94,23 @@ class DeliveryHealthStream:
 
     def start(self, replies: DataFrame, schedule: Schedule = EVERY_POLL) -> StreamingQuery:
         calls = replies.select("batch_id", "attempt", "called_at", "http_status")
-        counts = (
-            _each_call_once(calls, self.max_delay)
-            .groupBy(F.window("called_at", _interval(POLL_INTERVAL)))
-            .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _HEALTH_COUNTERS.items()))
-            .selectExpr("window.start AS window_start", *_HEALTH_COUNTERS)
+        return start_stream(calls, self.workspace, "health_stream", self._handle, schedule)
+
+    def _handle(self, run: Run, calls: DataFrame) -> None:
+        counted, call = self.workspace.table(COUNTED_CALLS), ["batch_id", "attempt"]
+        dates = counted.partitions_of(calls)
+        new = run.stage("new", lambda: calls.distinct().join(counted.read(dates), call, "left_anti"))
+        ones = new.select(
+            floor_to("called_at", POLL_INTERVAL).alias("window_start"),
+            *(F.expr(f"IF({test}, 1, 0) AS {name}") for name, test in _HEALTH_COUNTERS.items()),
         )
-        return start_stream(counts, self.workspace, "health_stream", self._store, schedule, "update")
 
-    def _store(self, run: Run, counts: DataFrame) -> None:
-        # No label: a repeated trigger must read its rows again for Spark to commit its state.
-        self.windows.update(lambda stored: upsert(stored, counts, "window_start", "calls"))
+        def add(stored: DataFrame) -> DataFrame:
+            totals = (F.sum(name).alias(name) for name in _HEALTH_COUNTERS)
+            return stored.unionByName(ones).groupBy("window_start").agg(*totals)
+
+        self.windows.update(add, run.name, dates)
+        counted.append(new, run.name)
 
 
 @dataclass(frozen=True)
@@ -105,13 +118,15 @@ class ReconcileStream:
     """Pairs a stream of sent batches with a stream of replies, in a table with one row per batch.
 
     A batch is UNANSWERED until a reply is called within ``timeout`` of its sending. From then on the
-    highest such attempt decides. Either stream may be ahead of the other by any time; with
-    ``max_delay`` rows later than that are dropped, and the stream's state stops growing.
+    highest such attempt decides. Either stream may be ahead of the other by any time.
     """
 
     workspace: Workspace
     timeout: timedelta = RUN_TIMEOUT
-    max_delay: timedelta | None = None
+
+    def __post_init__(self) -> None:
+        if self.timeout > timedelta(days=1):
+            raise ValueError("a reply must be due within a day")
 
     @property
     def verdicts(self) -> StoredTable:
@@ -120,25 +135,31 @@ class ReconcileStream:
     def start(
         self, sent: DataFrame, replies: DataFrame, schedule: Schedule = EVERY_POLL
     ) -> StreamingQuery:
-        # The join remembers both sides, so they are cut down to their keys first.
-        keys = sent.selectExpr("batch_id", "sent_at", "inputs.target_key AS sent_keys")
-        batches = _forgetting(keys, "sent_at", self.max_delay)
-        calls = with_contents(_each_call_once(replies, self.max_delay)).selectExpr(
-            "batch_id AS answered_id",
-            "attempt",
-            "called_at",
-            "broken",
-            "accepted",
-            "refused.target_key AS refused_keys",
+        batches = sent.selectExpr("batch_id", "sent_at AS seen_at", "inputs.target_key AS sent_keys")
+        calls = with_contents(replies).selectExpr(
+            "batch_id", "called_at AS seen_at", "attempt", "broken", "accepted", "refused.target_key AS refused_keys"
+        )
+        both = batches.unionByName(calls, allowMissingColumns=True)
+        return start_stream(both, self.workspace, "reconcile_stream", self._handle, schedule)
+
+    def _handle(self, run: Run, rows: DataFrame) -> None:
+        traffic = self.workspace.table(TRAFFIC)
+        new = run.stage("new", rows.distinct)
+        traffic.append(new, run.name)
+        incoming = run.stage("verdicts", lambda: self._judge(new), dates=F.collect_set(self.verdicts.partition()))
+        dates = run.measured("verdicts")["dates"]
+        self.verdicts.update(lambda stored: upsert(stored, incoming, "batch_id", "attempt"), run.name, dates)
+
+    def _judge(self, new: DataFrame) -> DataFrame:
+        """The verdicts that the batches with ``new`` rows could have, by the traffic near those rows."""
+        traffic = self.workspace.table(TRAFFIC)
+        reach = F.array(shift("seen_at", -self.timeout), "seen_at", shift("seen_at", self.timeout))
+        nearby = traffic.read(traffic.partitions_of(new.select(F.explode(reach).alias("seen_at"))))
+        related = lookup(nearby, new.select("batch_id").distinct(), ["batch_id"], "left_semi")
+        batches = related.where("attempt IS NULL").selectExpr("batch_id", "seen_at AS sent_at", "sent_keys")
+        pairs = (
+            lookup(related.where("attempt IS NOT NULL").drop("sent_keys"), batches, ["batch_id"], "inner")
+            .where(F.col("seen_at").between(F.col("sent_at"), shift("sent_at", self.timeout)))
+            .drop("seen_at")
         )
-        deadline = f"sent_at + INTERVAL {_interval(self.timeout)}"
-        in_time = F.expr(f"answered_id = batch_id AND called_at >= sent_at AND called_at <= {deadline}")
-        pairs = batches.join(calls, in_time).drop("answered_id", "called_at")
-        verdicts = classify_batches(pairs.unionByName(batches, allowMissingColumns=True))
-        return start_stream(verdicts, self.workspace, "reconcile_stream", self._store, schedule)
-
-    def _store(self, run: Run, verdicts: DataFrame) -> None:
-        # Not a step of the run: a repeated trigger must read its rows again for Spark to commit its state.
-        incoming = materialize(verdicts)
-        dates = self.verdicts.dates_of(incoming)
-        self.verdicts.update(lambda stored: upsert(stored, incoming, "batch_id", "attempt"), dates=dates)
+        return classify_batches(pairs.unionByName(batches, allowMissingColumns=True))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.delivery.destination import Destination
-from ferryline.operators.joins import not_in
-from ferryline.operators.queue import claim, count_outcomes, distinct_changes, is_due, merge_outcomes
+from ferryline.operators.joins import lookup
+from ferryline.operators.queue import claim, distinct_changes, is_due, merge_outcomes
 from ferryline.operators.sending import prepare_payloads
 from ferryline.plans.queue_sync import deliver
 from ferryline.settings import CONTINUOUS, QueueSettings
@@ -25,8 +26,9 @@ from ferryline.streaming.triggers import EVERY_POLL, Schedule, start_stream
 class QueueStream:
     """Handles every change of a stream of queue rows once, however far apart its copies arrive.
 
-    A trigger appends its changes to the stored ``queue`` with their outcomes already merged, so it
-    never rewrites what is there. Bound the work per trigger at the source, not with ``max_rows``.
+    A trigger appends its changes to the stored ``queue`` with their outcomes already merged. Those
+    that the queue holds already, and that no job has touched there, are settled in place.
+    Bound the work per trigger at the source, not with ``max_rows``.
     """
 
     workspace: Workspace
@@ -48,14 +50,29 @@ class QueueStream:
     def _handle(self, run: Run, batch: DataFrame) -> None:
         queue = self.queue
         with queue.writer(run.name):
-            arrived = run.stage("arrived", lambda: self._new_changes(batch))
+            dates = F.collect_set(F.when(F.col("queued"), queue.partition()))
+            arrived = run.stage("arrived", lambda: self._unhandled(run, batch), dates=dates)
             due = arrived.where(is_due(run.as_of, self.settings))
             taken = run.stage("taken", lambda: prepare_payloads(due, self.mappings))
             outcomes = deliver(run, taken, self.destination, self.settings)
-            queue.append(merge_outcomes(claim(arrived, taken, run.as_of), outcomes, run.as_of), run.name)
-        run.report(count_outcomes(outcomes).first().asDict())
 
-    def _new_changes(self, batch: DataFrame) -> DataFrame:
+            def settle(stored: DataFrame) -> DataFrame:
+                rows = stored.unionByName(arrived.where("NOT queued").drop("queued"))
+                return merge_outcomes(claim(rows, taken, run.as_of), outcomes, run.as_of)
+
+            queue.update(settle, run.name, run.measured("arrived")["dates"])
+        run.report(run.measured("outcomes"))
+
+    def _unhandled(self, run: Run, batch: DataFrame) -> DataFrame:
+        """The changes that the queue lacks, and those that are due and ``queued`` just as they arrive."""
+        progress = F.struct("sync_status", "retry_count", "sync_attempted_at")
         # Copies share their date, so only the batch's own dates can hold earlier ones.
-        same_dates = self.queue.read(self.queue.dates_of(batch))
-        return not_in(distinct_changes(batch), same_dates, "row_id")
+        same_dates = self.queue.read(self.queue.partitions_of(batch)).select("row_id", progress.alias("stored"))
+        known = lookup(same_dates, batch.select("row_id").distinct(), ["row_id"], "left_semi").distinct()
+        stored = F.col("stored")
+        return (
+            distinct_changes(batch)
+            .join(known, "row_id", "left")
+            .where(stored.isNull() | ((stored == progress) & is_due(run.as_of, self.settings)))
+            .select(*batch.columns, stored.isNotNull().alias("queued"))
+        )

@@ -6,17 +6,16 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ferryline.delivery.destination import Destination
 from ferryline.functions.times import instant, next_poll, shift
-from ferryline.operators.feed import first_arrivals
-from ferryline.operators.joins import not_in
 from ferryline.operators.mapping import with_payloads
-from ferryline.operators.sending import outcomes_of, send_batches
+from ferryline.operators.sending import outcomes_of, without_stale_values
+from ferryline.plans.queue_sync import send
 from ferryline.settings import CONTINUOUS, DEAD, POLL_INTERVAL, SKIPPED, SUCCESS, QueueSettings
 from ferryline.sources.configuration import PropertyMappings
 from ferryline.sources.schemas import (
@@ -29,14 +28,19 @@ from ferryline.sources.schemas import (
 )
 from ferryline.storage.runs import Run
 from ferryline.storage.workspace import Workspace
-from ferryline.streaming.triggers import EVERY_POLL, Schedule, start_stream
+from ferryline.streaming.memory import seen_changes, take_new_changes
+from ferryline.streaming.time_order import start_ordered_stream
+from ferryline.streaming.triggers import EVERY_POLL, Schedule
+
+RETRY_STREAM = "retry_stream"
 
 WAITING_CHANGES = TableSpec(
     "waiting_changes",
     StructType([QUEUE.schema[name] for name in CHANGE_COLUMNS])
+    .add("payload", "string")
+    .add("first_due_at", "timestamp", nullable=False)
     .add("tries", "integer", nullable=False)
     .add("due_at", "timestamp", nullable=False),
-    cluster_by=("row_id",),
 )
 
 SETTLED_CHANGES = TableSpec(
@@ -57,6 +61,9 @@ class RetryStream:
     A change settles as SUCCESS, as SKIPPED if it cannot be sent, or as DEAD once its tries are used
     up. Until then it is stored with the poll at which it is due. A trigger makes all tries that are
     due by its clock, so a stream that has fallen behind catches up.
+
+    A retry never undoes a change that arrived after it: where that has set one of its properties, the
+    retry carries the newer value. So a record ends up the same after one large trigger as after many.
     """
 
     workspace: Workspace
@@ -69,7 +76,7 @@ class RetryStream:
             # Spark skips a trigger without input. Blank arrivals keep the retries going.
             ticks = feed.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
             feed = feed.unionByName(ticks.load().select(), allowMissingColumns=True)
-        return start_stream(feed, self.workspace, "retry_stream", self._handle, schedule)
+        return start_ordered_stream(feed, self.workspace, RETRY_STREAM, self._handle, schedule, "received_at")
 
     def poll(self, as_of: datetime) -> None:
         """Make the tries that are due by ``as_of``, after the stream has been drained.
@@ -85,40 +92,50 @@ class RetryStream:
     def _handle(self, run: Run, batch: DataFrame) -> None:
         table = self.workspace.table
         with table(WAITING_CHANGES).writer(run.name):
-            changes = self._try_until_none_is_due(run, run.stage("open", lambda: self._open(batch)))
-            settled = changes.where("outcome IS NOT NULL")
+            new = take_new_changes(run, seen_changes(self.workspace, RETRY_STREAM), batch)
+            settled, waiting = self._try_until_none_is_due(run, run.stage("open", lambda: self._open(new)))
             dead = settled.where(F.col("outcome") == DEAD).selectExpr(
                 "*", "settled_at AS sync_attempted_at", "tries AS retry_count"
             )
             table(DEAD_LETTERS).append(dead.withColumnRenamed("settled_at", "dlq_inserted_at"), run.name)
             table(SETTLED_CHANGES).append(settled, run.name)
-            table(WAITING_CHANGES).replace(changes.where("outcome IS NULL"), run.name)
-
-    def _open(self, batch: DataFrame) -> DataFrame:
-        """The changes that were waiting and those that are new, with payloads but no outcome."""
-        waiting = self.workspace.table(WAITING_CHANGES).read()
-        known = waiting.select("row_id").union(self.settled().select("row_id"))
-        new = not_in(first_arrivals(batch), known, "row_id").select(
-            *CHANGE_COLUMNS, F.lit(0).alias("tries"), next_poll("received_at").alias("due_at")
-        )
-        return with_payloads(waiting.unionByName(new), self.mappings).selectExpr(
-            "*", "string(NULL) AS outcome", "string(NULL) AS sync_error", "timestamp(NULL) AS settled_at"
+            table(WAITING_CHANGES).replace(waiting, run.name)
+
+    def _open(self, new: DataFrame) -> DataFrame:
+        """The changes that were waiting and those that are ``new``, with payloads but no outcome."""
+        waiting = self.workspace.table(WAITING_CHANGES).read().withColumnRenamed("payload", "kept_payload")
+        poll = next_poll("received_at")
+        fresh = new.select(*CHANGE_COLUMNS, poll.alias("first_due_at"), F.lit(0).alias("tries"), poll.alias("due_at"))
+        return with_payloads(waiting.unionByName(fresh, allowMissingColumns=True), self.mappings).selectExpr(
+            "* EXCEPT (payload, kept_payload)",
+            "IF(payload IS NULL, NULL, coalesce(kept_payload, payload)) AS payload",
+            "string(NULL) AS outcome",
+            "string(NULL) AS sync_error",
+            "timestamp(NULL) AS settled_at",
         )
 
-    def _try_until_none_is_due(self, run: Run, changes: DataFrame) -> DataFrame:
-        is_due = F.col("outcome").isNull() & (F.col("due_at") <= instant(run.as_of))
-        resting = []
-        for wave in range(self.settings.max_failures):
-            due = changes.where(is_due)
+    def _try_until_none_is_due(self, run: Run, waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The changes that settle, and those that go on waiting.
+
+        Going poll by poll would take a Spark job for each. Instead, a wave makes the next try of every
+        change that is due, so there are no more waves than tries.
+        """
+        is_due, settled = F.col("due_at") <= instant(run.as_of), [waiting.limit(0)]
+        for number in range(self.settings.max_failures):
+            due, wave = waiting.where(is_due), run.child(f"wave-{number}")
             if due.isEmpty():
                 break
-            resting.append(changes.where(~is_due))
-            changes = run.stage(f"wave-{wave}", partial(self._try_once, due))
-        return reduce(DataFrame.unionByName, resting, changes)
-
-    def _try_once(self, due: DataFrame) -> DataFrame:
-        payloads = due.withColumnRenamed("due_at", "sent_at")
-        replies = send_batches(payloads, self.destination, self.settings)
+            tried = wave.stage("tried", partial(self._try_once, wave, due))
+            settled.append(tried.where("outcome IS NOT NULL"))
+            left = waiting.where(~is_due).unionByName(tried.where("outcome IS NULL"))
+            delivered = tried.where(F.col("outcome") == SUCCESS)
+            waiting = wave.stage("waiting", partial(without_stale_values, left, delivered, _arrival_order()))
+        return reduce(DataFrame.unionByName, settled), waiting
+
+    def _try_once(self, wave: Run, due: DataFrame) -> DataFrame:
+        # Requests are filled in order of ``last_changed_at``. Here a retry goes before all later arrivals.
+        payloads = due.withColumnRenamed("due_at", "sent_at").withColumn("last_changed_at", _arrival_order())
+        replies = send(wave, payloads, self.destination, self.settings)
         answers = outcomes_of(payloads, replies, self.settings).selectExpr(
             "row_id", "outcome AS answer", "sync_error"
         )
@@ -132,3 +149,7 @@ class RetryStream:
             "due_at": shift("due_at", POLL_INTERVAL),
         }
         return due.drop("sync_error").join(answers, "row_id").withColumns(progress).drop("answer")
+
+
+def _arrival_order() -> Column:
+    return F.struct("first_due_at", "last_changed_at", "row_id")

@@ -11,16 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.functions.times import utc_now
 from ferryline.settings import POLL_INTERVAL
+from ferryline.sources.inputs import BYTES_PER_TRIGGER
 from ferryline.storage.runs import Run
 from ferryline.storage.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """A stream fires ``every`` so often or, with ``None``, until its input is drained."""
+    """A stream fires ``every`` so often or, with ``None``, until its input is drained.
+
+    One that puts its input in time order handles about ``bytes_per_slice`` of it at a time.
+    """
 
     every: timedelta | None = POLL_INTERVAL
     clock: Callable[[], datetime] = utc_now
+    bytes_per_slice: int = BYTES_PER_TRIGGER
 
 
 EVERY_POLL = Schedule()
@@ -33,7 +38,6 @@ def start_stream(
     name: str,
     handle: Callable[[Run, DataFrame], object],
     schedule: Schedule,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start the stream ``name``, or resume it from its checkpoint, calling ``handle`` per trigger.
 
@@ -46,11 +50,7 @@ def start_stream(
         as_of = datetime.fromisoformat(run.remember("clock", run.as_of.isoformat))
         handle(replace(run, as_of=as_of), batch)
 
-    writer = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", workspace.checkpoint(name).path)
-        .foreachBatch(trigger)
-    )
+    writer = rows.writeStream.option("checkpointLocation", workspace.checkpoint(name).path).foreachBatch(trigger)
     if schedule.every is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{schedule.every.total_seconds()} seconds").start()

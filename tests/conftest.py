@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 
-from ferryline.operators import ordering
 from ferryline.session import session_builder
 from ferryline.storage.folders import Folder
 from ferryline.storage.workspace import Workspace
@@ -71,9 +70,8 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_partitions(configure, monkeypatch):
+def many_partitions(configure):
     """Keeps small inputs spread over several partitions, as large ones would be."""
-    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 0)
     configure({"spark.sql.shuffle.partitions": "8"})
 
 
@@ -83,7 +81,8 @@ def with_stops(monkeypatch):
     create_json, reached = Folder.create_json, set()
 
     def stop_the_first_time(folder, name, content):
-        if (folder.path, name) not in reached and not folder.path.endswith("leases"):
+        bookkeeping = folder.path.endswith("leases") or name.startswith("labels/")
+        if (folder.path, name) not in reached and not bookkeeping:
             reached.add((folder.path, name))
             stop()
         return create_json(folder, name, content)

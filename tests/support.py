@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ferryline.sources import schemas
 from ferryline.sources.configuration import PropertyMappings
 
 NOW = datetime(2025, 4, 1, tzinfo=timezone.utc)
@@ -76,6 +77,19 @@ def write_rows(path, spec, rows):
     pq.write_table(arrow_table(spec, rows), path)
 
 
+def write_export(folder, **tables):
+    """An export with the given rows, the tests' mappings and one won stage. Other tables are absent."""
+    names = ("object_type", "source_key", "target_property")
+    configuration = {
+        "property_mappings": [dict(zip(names, entry)) for entry in MAPPINGS.entries],
+        "won_stages": [{"pipeline": "sales", "won_stage": "won"}],
+    }
+    specs = {spec.name: spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec)}
+    for name, rows in {**configuration, **tables}.items():
+        write_rows(Path(folder, f"{name}.parquet"), specs[name], rows)
+    return str(folder)
+
+
 def dicts(rows):
     """A DataFrame's rows, with times in UTC."""
     return rows.toArrow().to_pylist()

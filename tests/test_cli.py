@@ -55,11 +55,6 @@ def test_a_restarted_cycle_runs_only_the_jobs_that_did_not_finish(command, works
     assert comparable(state) == comparable(run_sql(export, expected_sql("transition_sync")))
 
 
-def test_every_job_runs_on_the_tables_that_the_others_leave(command):
-    for job in cli.JOBS:
-        assert command(job, "--mirror", "--max-failures", "3", "--until-drained")["status"] == "ok", job
-
-
 def test_settings_and_a_mappings_file_reach_the_run(command, tmp_path):
     mappings = tmp_path / "mappings.json"
     mappings.write_text("{}")

@@ -4,7 +4,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ferryline.operators import ordering
 from ferryline.queries.catalog import QUERIES
 from ferryline.queries.expected import JSON_COLUMNS, TIMED_QUERIES, expected_sql, queries_with_sql
 from tests.awkward_export import write_awkward_export
@@ -28,9 +27,7 @@ def sessions(spark):
         usual.conf.unset(f"spark.sql.{setting}")
     usual.conf.set("spark.sql.shuffle.partitions", "8")
     as_if_large.conf.set("spark.sql.shuffle.partitions", "3")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ordering, "MAX_WINDOW_ROWS", 50)
-        yield {"sample": usual, "awkward": as_if_large, "empty": usual}
+    return {"sample": usual, "awkward": as_if_large, "empty": usual}
 
 
 @pytest.fixture(scope="module")

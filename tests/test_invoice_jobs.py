@@ -1,5 +1,7 @@
 """The invoice sync from end to end, against an API and against the mirror."""
 
+from contextlib import suppress
+
 import pytest
 
 from ferryline.delivery.mirror import MirrorDestination
@@ -13,6 +15,7 @@ from ferryline.plans.transition_sync import (
 from ferryline.queries.invoice_runs import detect_transitions
 from ferryline.settings import DealUpdate, TransitionRule, TransitionSettings
 from ferryline.sources.schemas import DEAL_REPLIES, RECORDS, SNAPSHOT, STATE
+from ferryline.storage.tables import StoredTable
 from tests.stub_crm import StubCrm
 from tests.support import NOW, Stopped, by_key, deal, frame, minutes, stop, tracked, write_rows
 
@@ -88,8 +91,8 @@ def test_a_search_follows_pages_and_a_failed_one_marks_only_its_keys(spark, tmp_
     flagged = found.selectExpr("*", "error IS NOT NULL AS failed")
     assert by_key(flagged, "key", "target_id", "hit_count", "failed") == {
         "a": ("99", 250, False),
-        "c": (None, 0, True),
-        "d": (None, 0, True),
+        "c": (None, None, True),
+        "d": (None, None, True),
     }
     assert len(crm.requests()) == 4
 
@@ -217,3 +220,44 @@ def test_a_log_of_replies_moves_an_invoice_only_one_step(spark, workspace, state
     with_stops(lambda: advance_from_replies(workspace.run("settle", NOW), state, replies, SETTINGS))
     advance_from_replies(workspace.run("settle", minutes(5)), state, replies, SETTINGS)
     assert by_key(state.read(), "id", "last_known_status", "audit_note") == {"a": ("WO", WON_NOTE)}
+
+
+@pytest.mark.parametrize("stopped_between_the_writes", [False, True])
+def test_a_log_that_has_grown_applies_only_its_new_replies(
+    spark, workspace, state_of, monkeypatch, stopped_between_the_writes
+):
+    def log(*calls):
+        accepted = {"target_id": "1", "called_at": NOW, "http_status": 200}
+        rows = [dict(call_id=n, entity_id=name, transition=label, **accepted) for n, (name, label) in enumerate(calls)]
+        return frame(spark, DEAL_REPLIES, rows)
+
+    state, first = state_of(tracked("a", "QO"), tracked("b", "QO")), [("a", "QO_TO_WO"), ("a", "WO_TO_IN")]
+    with monkeypatch.context() as patch, suppress(Stopped):
+        if stopped_between_the_writes:
+            patch.setattr(StoredTable, "append", stop)
+        advance_from_replies(workspace.run("settle", NOW), state, log(*first), SETTINGS)
+    advance_from_replies(workspace.run("settle", minutes(5)), state, log(*first, ("b", "QO_TO_WO")), SETTINGS)
+    assert by_key(state.read(), "id", "last_known_status", "last_updated_at") == {
+        "a": ("WO", NOW),
+        "b": ("WO", minutes(5)),
+    }
+
+
+def test_a_run_rewrites_only_the_partitions_of_the_invoices_that_changed(spark, workspace):
+    state, names = workspace.table(STATE), [f"JOB-{number}" for number in range(40)]
+    state.replace(frame(spark, STATE, [tracked(name, "QO", "1") for name in names]))
+    mirror, quotes = MirrorDestination(frame(spark, RECORDS, [deal("1")])), [(name, "QO") for name in names]
+    first = set(state.parts())
+
+    seed_state(workspace.run("seed", NOW), state, snapshot_of(spark, *quotes))
+    sync_transitions(workspace.run("sync", NOW), state, snapshot_of(spark, *quotes), mirror, SETTINGS)
+    fill_deal_cache(workspace.run("fill", NOW), state, mirror, SETTINGS)
+    assert state.version() == 1
+
+    seed_state(workspace.run("seed", minutes(5)), state, snapshot_of(spark, ("new", "QO")))
+    assert first < set(state.parts())
+
+    won = snapshot_of(spark, ("JOB-0", "WO"), *quotes[1:])
+    report = sync_transitions(workspace.run("sync", minutes(5)), state, won, mirror, SETTINGS)
+    assert len(first) > 10 and len(first - set(state.parts())) == 1
+    assert (report.counters["successes"], report.counters["state_rows"], state.read().count()) == (1, 41, 41)

@@ -17,11 +17,13 @@ def area_under_curve(scored):
     return wins / (len(risks[0]) * len(risks[1]))
 
 
-def test_the_model_ranks_held_out_failures_first_and_is_repeatable(spark, sample_export):
-    runs = [predict_sync_failure(spark, sample_export) for _ in range(2)]
+def test_the_model_ranks_held_out_failures_first_and_is_repeatable(spark, sample_export, tmp_path, monkeypatch):
+    runs = [predict_sync_failure(spark, sample_export, model_folder=home) for home in (None, str(tmp_path))]
+    monkeypatch.setattr(RiskModel, "train", pytest.fail)
+    runs.append(predict_sync_failure(spark, sample_export, model_folder=str(tmp_path)))
     scores = [by_key(scored, "row_id", "failure_risk", "label") for scored in runs]
     recent = run_sql(sample_export, with_terms("FROM changes WHERE change_date >= '2025-03-25'"))
-    assert scores[0] == scores[1]
+    assert scores[0] == scores[1] == scores[2]
     assert scores[0].keys() == set(recent["row_id"].to_pylist())
     assert all(0 < risk < 1 for risk, _ in scores[0].values())
     assert area_under_curve(scores[0].values()) >= 0.8

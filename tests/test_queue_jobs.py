@@ -16,7 +16,7 @@ from ferryline.storage.tables import StoredTable
 from tests.stub_crm import StubCrm
 from tests.support import MAPPINGS, NOW, Stopped, by_key, change, dicts, frame, minutes, record, stop
 
-STOPS_AT_SENDING = SimpleNamespace(update_batches=stop)
+STOPS_AT_SENDING = SimpleNamespace(update_batches=stop, requests_per_slice=None)
 
 
 @pytest.fixture
@@ -98,6 +98,26 @@ def test_a_run_that_stopped_after_its_claim_does_not_send_what_was_released_sinc
     assert states(queue) == {"a": ("PENDING", 0)}
 
 
+@pytest.mark.parametrize("fold", [False, True])
+def test_a_stop_while_sending_repeats_only_the_slice_that_was_under_way(workspace, table, tmp_path, fold):
+    queue = table(QUEUE, [change(key, target_id=key) for key in "abcdefghij"])
+    crm = StubCrm(tmp_path, dict.fromkeys("abcdefghij", {}))
+    api, settings = replace(crm.destination(), requests_per_slice=2), QueueSettings(batch_size=2, fold=fold)
+
+    def stop_after_the_second_slice(requests):
+        replies = api.update_batches(requests)
+        return stop() if len(crm.requests()) == 4 else replies
+
+    stopping = SimpleNamespace(update_batches=stop_after_the_second_slice, requests_per_slice=2)
+    with pytest.raises(Stopped):
+        sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, stopping, settings)
+    report = sync_queue(workspace.run("sync", NOW), queue, MAPPINGS, api, settings)
+
+    assert "".join(item["id"] for _, body in crm.requests() for item in body["inputs"]) == "abcdefghefghij"
+    assert set(states(queue).values()) == {("SUCCESS", 0)}
+    assert (report.counters["batches"], report.counters["successes"]) == (5, 10)
+
+
 def test_folding_sends_one_item_per_record_and_settles_all_its_changes(workspace, table, tmp_path):
     busy = [change(f"busy{number:03}", properties=f'{{"src_spend": {number}}}') for number in range(250)]
     oldest = change("oldest", properties='{"src_tags": [1], "src_spend": -1}', last_changed_at=minutes(-9))
@@ -154,6 +174,14 @@ def test_recorded_replies_settle_a_change_once(spark, workspace, table, with_sto
     assert states(queue) == {"a": ("FAILED", 1)}
 
 
+def test_a_reply_from_before_the_claim_can_be_left_aside(spark, workspace, table):
+    queue = table(QUEUE, [change("a", sync_status="IN_PROGRESS", sync_attempted_at=NOW, retry_count=1)])
+    batch = {"batch_id": 1, "sent_at": minutes(-5), "inputs": [{"row_id": "a", "target_key": "1"}]}
+    log = frame(spark, schemas.SENT_BATCHES, [batch]), frame(spark, schemas.BATCH_REPLIES, [{"batch_id": 1}])
+    settle_from_replies(workspace.run("settle", NOW), queue, *log, since_claim=True)
+    assert states(queue) == {"a": ("IN_PROGRESS", 1)}
+
+
 def test_loading_a_feed_again_appends_nothing(spark, workspace, table, with_stops):
     arrivals = [
         change("known"),

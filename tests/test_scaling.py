@@ -1,6 +1,7 @@
 """The operators that spread hot keys give exact results, and the plans have the intended shape."""
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -11,6 +12,7 @@ from ferryline.operators.components import connected_components
 from ferryline.operators.joins import lookup
 from ferryline.operators.ordering import first_distinct, number_rows, running_max, running_sum
 from ferryline.operators.queue import select_due
+from ferryline.queries.catalog import QUERIES
 from ferryline.queries.payloads import build_payloads
 from ferryline.reports.queue_health import daily_health
 from ferryline.sources.inputs import Inputs
@@ -41,11 +43,10 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("at_most, max_broadcast_rows", [(None, 1000), (None, 1), (4000, 1000)])
-def test_rows_are_numbered_as_by_a_window(skewed, many_partitions, monkeypatch, at_most, max_broadcast_rows):
+@pytest.mark.parametrize("max_broadcast_rows", [1000, 1])
+def test_rows_are_numbered_as_by_a_window(skewed, many_partitions, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(ordering, "MAX_BROADCAST_ROWS", max_broadcast_rows)
-    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 4000)
-    numbered = number_rows(skewed, ["key"], ["time", "id"], at_most)
+    numbered = number_rows(skewed, ["key"], ["time", "id"])
     expected = {row["id"]: place for rows in in_order_by_key(skewed) for place, row in enumerate(rows)}
     assert by_key(numbered, "id", "position") == expected
 
@@ -124,3 +125,16 @@ def test_properties_are_parsed_once_and_in_the_jvm(spark, sample_export, capsys)
     plan = plan_of(build_payloads(spark, sample_export).where("skip_reason IS NULL"), capsys)
     assert plan.count("parseJson") == 1
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "query, shuffles", [("destination_drift", 0), ("suppress_noop_changes", 0), ("aged_out_changes", 1)]
+)
+def test_copies_are_removed_only_where_they_would_count(spark, sample_export, capsys, query, shuffles):
+    plan = plan_of(QUERIES[query](spark, sample_export), capsys)
+    assert len(re.findall(r"hashpartitioning\(row_id", plan)) == shuffles
+
+
+@pytest.mark.parametrize("query", ["classify_transitions", "missed_deal_updates"])
+def test_the_snapshot_is_not_paired_with_the_state_again_to_find_deals(spark, sample_export, capsys, query):
+    assert "last_known_status" not in plan_of(QUERIES[query](spark, sample_export), capsys)

@@ -1,6 +1,10 @@
 """Stored tables, run journals and the shared folder."""
 
 import re
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,11 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ferryline.plans.maintenance import create_table
+from ferryline.plans.maintenance import create_table, merge_small_files
+from ferryline.settings import POLL_INTERVAL
 from ferryline.sources.schemas import DEAD_LETTERS, QUEUE, STATE
-from ferryline.storage import tables
-from ferryline.storage.folders import materialize, shared_folder
-from ferryline.storage.tables import ConcurrentWriteError
+from ferryline.storage.folders import Folder, materialize, shared_folder
+from ferryline.storage.guard import LEASE, ConcurrentWriteError, Lease
 from tests.support import NOW, TICK, by_key, change, frame, minutes, tracked
 
 
@@ -38,7 +42,7 @@ def test_only_the_utc_dates_that_matter_are_read_or_rewritten(queue):
     assert set(before) == {"2025-03-31", "2025-04-01"}
     assert set(files_by_date(queue.read_open(since=NOW))) == {"2025-04-01"}
 
-    queue.update(lambda rows: rows.replace("april", "renamed"), dates=["2025-04-01"])
+    queue.update(lambda rows: rows.replace("april", "renamed"), partitions=["2025-04-01"])
     assert ids(queue) == ["march", "renamed"]
     assert files_by_date(queue.read())["2025-03-31"] == before["2025-03-31"]
 
@@ -47,14 +51,14 @@ def test_changes_that_have_succeeded_are_not_rewritten_again(spark, queue):
     queue.append(frame(spark, QUEUE, [change("done", sync_status="SUCCESS", last_changed_at=NOW)]))
     (final_file,) = set(queue.read().inputFiles()) - set(queue.read_open().inputFiles())
 
-    queue.update(lambda rows: rows.replace("PENDING", "SUCCESS"), dates=["2025-04-01"])
+    queue.update(lambda rows: rows.replace("PENDING", "SUCCESS"), partitions=["2025-04-01"])
     assert final_file in queue.read().inputFiles()
     assert ids(queue) == ["april", "done", "march"]
     assert [row.row_id for row in queue.read_open().collect()] == ["march"]
 
 
 def test_files_hold_sorted_ranges_of_the_cluster_columns(spark, workspace, many_partitions):
-    state = workspace.table(STATE)
+    state = workspace.table(replace(STATE, partition=None))
     names = [f"{number * 37 % 90:02}" for number in range(100)]
     create_table(state, frame(spark, STATE, [tracked(name, "QO") for name in names]), NOW)
     files = sorted(Path(state.folder.path).rglob("*.parquet"))
@@ -62,6 +66,17 @@ def test_files_hold_sorted_ranges_of_the_cluster_columns(spark, workspace, many_
     assert [name for path in files for name in pq.read_table(path)["id"].to_pylist()] == sorted(names)
 
 
+def test_a_table_keeps_its_buckets_and_each_is_sorted(spark, workspace):
+    rows = frame(spark, STATE, [tracked(str(number * 37 % 90), "QO") for number in range(100)])
+    create_table(replace(workspace, buckets=3).table(STATE), rows, NOW)
+    state = workspace.table(STATE)
+    sizes = state.partitions_of(rows)
+    assert set(sizes) == {"0", "1", "2"}
+    for bucket, size in sizes.items():
+        files = [pq.read_table(path)["id"].to_pylist() for path in state.read([bucket]).inputFiles()]
+        assert sum(map(len, files)) == size and all(names == sorted(names) for names in files)
+
+
 def test_no_task_writes_all_copies_of_one_change(spark, workspace, many_partitions):
     copies = spark.range(800, numPartitions=8).withColumns({k: F.lit(v) for k, v in change("a").items()})
     queue = workspace.table(QUEUE)
@@ -100,17 +115,27 @@ def test_a_labelled_write_happens_once_and_earlier_readers_keep_their_rows(spark
     assert earlier.count() == 2
 
 
-def test_appended_folders_are_merged_before_they_pile_up(spark, queue, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DATE", 2)
+def test_a_label_outlasts_any_number_of_later_writes(spark, queue):
+    for label in ["first", "second", None, "third", "first", "second", "third"]:
+        queue.append(frame(spark, QUEUE, [change(str(label))]), label)
+    assert ids(queue) == ["None", "april", "first", "march", "second", "third"]
+    assert queue.version_before("first") == 1
+    assert "first" not in str((queue.folder / "versions").newest_entry())
+
+
+def test_appends_rewrite_nothing_and_their_files_can_be_merged_later(spark, workspace, queue):
+    before = set(queue.read().inputFiles())
     for name in ("second", "third"):
         queue.append(frame(spark, QUEUE, [change(name, last_changed_at=NOW)]))
+    assert before < set(queue.read().inputFiles())
+    assert merge_small_files(workspace.run("merge", NOW), queue, max_folders=2) == 1
     assert ids(queue) == ["april", "march", "second", "third"]
-    assert len(queue.read_open(since=NOW).inputFiles()) == 1
+    assert len(queue.parts()) == 2
 
 
 def test_only_superseded_folders_are_unused(spark, workspace, queue):
     before = files_by_date(queue.read())
-    queue.update(lambda rows: rows, dates=["2025-04-01"])
+    queue.update(lambda rows: rows, partitions=["2025-04-01"])
     (unused,) = queue.unused_folders()
     assert unused in before["2025-04-01"]
 
@@ -130,17 +155,67 @@ def test_of_two_writes_from_one_version_the_second_fails(spark, queue):
     assert ids(queue) == ["april", "march", "winner"]
 
 
-def test_a_table_has_one_writer_until_it_finishes_or_its_lease_ends(workspace):
-    table = workspace.table(QUEUE)
-    with table.writer("first"):
-        with pytest.raises(ConcurrentWriteError, match="first"), table.writer("second"):
-            pass
-        with table.writer("first"):
+def test_of_many_who_create_one_file_at_once_only_one_succeeds(workspace):
+    folder, start = workspace.folder, threading.Barrier(4)
+
+    def create(name, content):
+        start.wait()
+        return folder.create_json(name, content)
+
+    with ThreadPoolExecutor(4) as pool:
+        for name in map(str, range(60)):
+            won = list(pool.map(create, [name] * 4, range(4)))
+            assert won.count(True) == 1 and folder.read_json(name) == won.index(True)
+    assert len(list(Path(folder.path).iterdir())) == 60
+
+
+def test_a_file_system_without_an_exclusive_create_is_refused(spark):
+    location = SimpleNamespace(getScheme=lambda: "s3a", getPath=lambda: "/table/draft")
+    folder = Folder(spark, "s3a://made-up/table")
+    vars(folder)["_files"] = SimpleNamespace(resolvePath=lambda _: SimpleNamespace(toUri=lambda: location))
+    with pytest.raises(OSError, match="two writers"):
+        folder._publish(None, "name")
+
+
+def test_the_newest_entry_of_a_series_is_found(workspace):
+    assert workspace.folder.newest_entry() == (0, None)
+    for number in range(1, 20):
+        workspace.folder.create_entry(number, -number)
+        assert workspace.folder.newest_entry() == (number, -number)
+
+
+def test_a_live_writer_outlasts_its_lease_and_keeps_even_lone_writes_out(spark, queue):
+    rows = frame(spark, QUEUE, [change("new")])
+    with queue.writer("slow", lease=timedelta(seconds=2)), ThreadPoolExecutor(1) as elsewhere:
+        time.sleep(3)
+        with pytest.raises(ConcurrentWriteError, match="slow"), queue.writer("second"):
             pass
-    with table.writer("crashed", lease=timedelta(0)), table.writer("second"):
+        with pytest.raises(ConcurrentWriteError, match="slow"):
+            elsewhere.submit(queue.append, rows).result()
+        queue.append(rows)
+    with queue.writer("second"):
+        assert ids(queue) == ["april", "march", "new"]
+
+
+def test_a_killed_writer_is_out_of_the_way_within_one_poll(queue, monkeypatch):
+    Lease(queue.folder / "leases", "killed", LEASE)
+    with pytest.raises(ConcurrentWriteError, match="killed"), queue.writer("next poll"):
+        pass
+    later = time.time() + POLL_INTERVAL.total_seconds()
+    monkeypatch.setattr(time, "time", lambda: later)
+    with queue.writer("next poll"):
         pass
 
 
+def test_a_writer_that_has_lost_its_lease_cannot_publish(spark, queue):
+    with queue.writer("run"):
+        # A restart of the same run takes over at once.
+        Lease(queue.folder / "leases", "run", LEASE).release()
+        with pytest.raises(ConcurrentWriteError, match="lost"):
+            queue.append(frame(spark, QUEUE, [change("stale")]))
+    assert ids(queue) == ["april", "march"]
+
+
 def test_a_run_is_resumed_by_its_job_and_time(spark, workspace):
     workspace.run("job", NOW).stage("step", lambda: spark.range(3))
     assert workspace.run("job", NOW.astimezone()).stage("step", pytest.fail).count() == 3

@@ -1,11 +1,13 @@
 """The streams give the same result however their input is cut, and wherever they are stopped."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -15,11 +17,13 @@ from ferryline.queries.expected import expected_sql
 from ferryline.settings import CONTINUOUS, SCHEDULED, TransitionSettings
 from ferryline.sources import schemas
 from ferryline.sources.inputs import Inputs
-from ferryline.streaming.invoices import UNUSABLE_POLL_ROWS, SnapshotStream, TransitionStream
+from ferryline.storage.tables import StoredTable
+from ferryline.streaming.invoices import TRANSITION_STREAM, UNUSABLE_POLL_ROWS, SnapshotStream, TransitionStream
 from ferryline.streaming.late_changes import LATE_CHANGES, TIMELY_CHANGES, LateChangeStream
 from ferryline.streaming.monitoring import DeliveryHealthStream, ReconcileStream
 from ferryline.streaming.queue_sync import QueueStream
 from ferryline.streaming.retries import WAITING_CHANGES, RetryStream
+from ferryline.streaming.time_order import out_of_order_rows
 from ferryline.streaming.triggers import Schedule
 from tests.awkward_export import awkward_tables
 from tests.stub_crm import StubCrm
@@ -31,6 +35,7 @@ from tests.support import (
     change,
     comparable,
     deal,
+    dicts,
     frame,
     minutes,
     record,
@@ -81,7 +86,9 @@ def inbox(spark, tmp_path):
 
 
 def drain(job, *inputs, at=NOW):
-    job.start(*inputs, Schedule(every=None, clock=lambda: at)).awaitTermination()
+    query = job.start(*inputs, Schedule(every=None, clock=lambda: at))
+    query.awaitTermination()
+    return query
 
 
 def arrival(arrival_id, row_id, received_at=NOW, **columns):
@@ -231,24 +238,22 @@ def test_an_older_poll_never_replaces_a_newer_one(spark, workspace, inbox, with_
     assert statuses == {"a": "IN", "tied": "WO", "absent": "QO", "new": "WO"}
 
 
-@pytest.mark.parametrize("max_delay, late_calls", [(None, 1), (timedelta(hours=1), 0)])
-def test_a_reply_is_counted_once_and_in_its_own_window(workspace, inbox, with_stops, max_delay, late_calls):
-    job = DeliveryHealthStream(workspace, max_delay)
+def test_a_reply_is_counted_once_and_in_its_own_window(workspace, inbox, with_stops):
+    job = DeliveryHealthStream(workspace)
     first = [reply(1, 1, 429), reply(2, 1, 200, minutes(600))]
     with_stops(partial(drain, job, inbox.add(schemas.BATCH_REPLIES, *first)))
     drain(job, inbox.add(schemas.BATCH_REPLIES, *first, reply(1, 2, None, minutes(5) - TICK)))
     assert by_key(job.windows.read(), "window_start", "calls", "rate_limited", "timeouts") == {
-        NOW: (1 + late_calls, 1, late_calls),
+        NOW: (2, 1, 1),
         minutes(600): (1, 0, 0),
     }
 
 
-@pytest.mark.parametrize("max_delay", [None, timedelta(hours=1)])
-def test_batches_and_replies_meet_in_either_order(workspace, inbox, with_stops, max_delay):
+def test_batches_and_replies_meet_in_either_order(workspace, inbox, with_stops):
     def batch(batch_id):
         return {"batch_id": batch_id, "sent_at": NOW, "inputs": [{"row_id": "a", "target_key": "1"}]}
 
-    job = ReconcileStream(workspace, max_delay=max_delay)
+    job = ReconcileStream(workspace)
     sent = inbox.add(schemas.SENT_BATCHES, batch(1), batch(3), batch(4))
     replies = inbox.add(schemas.BATCH_REPLIES, reply(2, 1, 500), reply(3, 2, 200))
     with_stops(partial(drain, job, sent, replies))
@@ -256,3 +261,79 @@ def test_batches_and_replies_meet_in_either_order(workspace, inbox, with_stops,
     drain(job, inbox.add(schemas.SENT_BATCHES, batch(2)), inbox.add(schemas.BATCH_REPLIES, *later))
     verdicts = by_key(job.verdicts.read(), "batch_id", "verdict")
     assert verdicts == {1: "ANSWERED", 2: "BROKEN", 3: "ANSWERED", 4: "UNANSWERED"}
+
+
+def test_the_queue_stream_settles_changes_that_are_stored_but_untouched(spark, workspace, inbox):
+    job = QueueStream(workspace, MAPPINGS, MirrorDestination(frame(spark, schemas.RECORDS, [record("1")])))
+    waiting = [change("a"), change("refused", target_id="gone", sync_status="FAILED", retry_count=1)]
+    job.queue.replace(frame(spark, schemas.QUEUE, [*waiting, change("taken", sync_status="IN_PROGRESS")]))
+    for _ in range(2):
+        drain(job, inbox.add(schemas.QUEUE, *waiting, change("taken"), change("new")))
+    assert by_key(job.queue.read(), "row_id", "sync_status", "retry_count") == {
+        "a": ("SUCCESS", 0),
+        "refused": ("FAILED", 2),
+        "taken": ("IN_PROGRESS", 0),
+        "new": ("SUCCESS", 0),
+    }
+
+
+@pytest.mark.parametrize("clocks", [[90], [0, 90], [90, 90]], ids=["one trigger", "retry overtaken", "in turn"])
+def test_a_retry_never_undoes_a_later_change(spark, workspace, inbox, clocks):
+    held = {}
+
+    def refuse_the_first_poll(requests):
+        replies = []
+        for request in dicts(requests.orderBy("sent_at", "batch_no")):
+            accepted = request["sent_at"] > NOW
+            for item in json.loads(request["body"])["inputs"] if accepted else ():
+                held.update(item["properties"])
+            replies.append((request["batch_id"], 200 if accepted else 503, '{"results": [{"id": "1"}]}', None))
+        answers = spark.createDataFrame(replies, "batch_id string, http_status int, body string, error string")
+        return requests.drop("body").join(answers, "batch_id")
+
+    destination = SimpleNamespace(update_batches=refuse_the_first_poll, requests_per_slice=None)
+    job = RetryStream(workspace, MAPPINGS, destination)
+    old = arrival(1, "old", properties='{"src_spend": 1, "src_mail": "only@old.example"}')
+    new = arrival(2, "new", minutes(60), properties='{"src_spend": 2}')
+    for rows, clock in zip([[old, new]] if len(clocks) == 1 else [[old], [new]], clocks):
+        drain(job, inbox.add(schemas.FEED, *rows), at=minutes(clock))
+    assert by_key(job.settled(), "row_id", "outcome", "tries") == {"old": ("SUCCESS", 2), "new": ("SUCCESS", 1)}
+    assert held == {"spend": 2, "email": "only@old.example"}
+
+
+def test_a_poll_that_comes_after_a_later_one_is_set_aside_and_counted(spark, workspace, inbox):
+    state = workspace.table(schemas.STATE, initial=frame(spark, schemas.STATE, [tracked("a", "QO", "1")]))
+    mirror = MirrorDestination(frame(spark, schemas.RECORDS, [deal("1")]))
+    job = TransitionStream(workspace, state, mirror, TransitionSettings({"sales": "won"}))
+    drain(job, inbox.add(schemas.POLLS, sighting("a", "CX", 10)))
+    drain(job, inbox.add(schemas.POLLS, sighting("a", "WO", 5), sighting("a", "WO", 10), sighting("b", "QO", 15)))
+
+    assert by_key(state.read(), "id", "last_known_status") == {"a": "QO", "b": "QO"}
+    set_aside = by_key(out_of_order_rows(workspace, TRANSITION_STREAM).read(), "row_time", "content")
+    assert {at: json.loads(row)["status"] for at, row in set_aside.items()} == {minutes(5): "WO", minutes(10): "WO"}
+    trigger = workspace.named_run(f"{TRANSITION_STREAM}/trigger-1", NOW)
+    assert trigger.remember("counters", pytest.fail)["out_of_order"] == 2
+
+
+@pytest.mark.parametrize("kind", [LateChangeStream, DeliveryHealthStream, ReconcileStream])
+def test_a_small_trigger_reads_one_partition_of_the_past_and_keeps_no_state(workspace, inbox, monkeypatch, kind):
+    def feed(days):
+        times = {day: minutes(1440 * day + 600) for day in days}
+        if kind is LateChangeStream:
+            return [inbox.add(schemas.FEED, *(arrival(day, str(day)) for day in days))]
+        replies = inbox.add(schemas.BATCH_REPLIES, *(reply(day, 1, 200, at) for day, at in times.items()))
+        batches = ({"batch_id": day, "sent_at": at, "inputs": []} for day, at in times.items())
+        return [inbox.add(schemas.SENT_BATCHES, *batches), replies] if kind is ReconcileStream else [replies]
+
+    drain(kind(workspace), *feed(range(12)))
+    read, partitions_read = StoredTable._rows, set()
+
+    def note_partitions(table, version, parts):
+        parts = list(parts)
+        partitions_read.update(part.partition for part in parts)
+        return read(table, version, parts)
+
+    monkeypatch.setattr(StoredTable, "_rows", note_partitions)
+    query = drain(kind(workspace), *feed([3]))
+    assert len(partitions_read) == 1
+    assert query.lastProgress["stateOperators"] == []
