@@ -1,7 +1,7 @@
 """One writer per table at a time.
 
 The writer holds a short lease, which it renews in the background for as long as it lives. So a run may
-take any time, and one that was killed is out of the way before the next poll but one.
+take any time, and one that was killed holds up one poll at most.
 """
 
 from __future__ import annotations

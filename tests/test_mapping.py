@@ -35,6 +35,25 @@ def test_keys_are_renamed_and_values_keep_their_json_type(spark):
         assert json.dumps(items[text]["properties"], sort_keys=True) == json.dumps(expected, sort_keys=True)
 
 
+def test_rare_values_take_the_form_that_sparks_parser_gives_them(spark):
+    cases = {
+        "[1.0,2.50,1e3]": "[1,2.5,1000.0]",
+        "1e400": "Infinity",
+        '{"\N{FULLWIDTH TILDE}":1,"😀":2}': '{"😀":2,"\N{FULLWIDTH TILDE}":1}',
+    }
+    too_deep = "[" * 1100 + "]" * 1100
+    items = items_of(spark, [change(value, properties=f'{{"src_tags": {value}}}') for value in [*cases, too_deep]])
+    assert items.pop(too_deep) == "BAD_JSON"
+    assert {value: item["properties"]["tags"] for value, item in items.items()} == cases
+
+
+def test_a_mappings_file_that_is_too_large_is_refused_unread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(configuration, "MAX_FILE_BYTES", 5)
+    (tmp_path / "mappings.json").write_text("not even JSON")
+    with pytest.raises(ValueError, match="over 5 bytes"):
+        PropertyMappings.from_json_file(spark, str(tmp_path / "mappings.json"))
+
+
 def test_an_id_is_preferred_and_a_business_key_names_its_property(spark):
     key = {"business_key": "a@x.example", "business_key_property": "email"}
     items = items_of(
