@@ -17,10 +17,10 @@ from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryline.llm.expressions import bind, record, text_or_empty, unpack
+from ferryline.llm.expressions import bind, heaviest_per_bucket, record, text_or_empty, unpack
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?+\p{L}+| ?+\p{N}+| ?+[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,16 +153,11 @@ def _fold_merges(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Colu
 
 def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, text: str, buckets: int) -> DataFrame:
     """One value: for each bucket, a map from its most frequent words to their ids."""
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("count"), "word"))
+    words = documents.select(F.explode(vocabulary.split(text)).alias("word"))
+    counts = words.where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES).groupBy("word").count()
     entries = F.transform(F.sort_array(F.collect_list(F.struct("place", "entry"))), lambda x: x["entry"])
     filled = (
-        documents.select(F.explode(vocabulary.split(text)).alias("word"))
-        .where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
-        .groupBy("word")
-        .count()
-        .withColumn("bucket", F.pmod(F.hash("word"), buckets).cast("long"))
-        .withColumn("place", place)
-        .where(F.col("place") <= WORDS_PER_BUCKET)
+        heaviest_per_bucket(counts, "word", "count", buckets, WORDS_PER_BUCKET)
         .withColumn("rank_map", _literal(documents.sparkSession, vocabulary.rank_map))
         .withColumn("entry", F.struct("word", _fold_merges(F.col("word"), vocabulary, F.col("rank_map"))))
         .groupBy("bucket")

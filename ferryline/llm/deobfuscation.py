@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.llm.expressions import heaviest_per_bucket
 from ferryline.llm.text_functions import Memo, map_text, once_per_worker
 
 ORDER = 5
@@ -72,7 +73,7 @@ SPACED = r" (?<=\S )(?<![^\W_]\S )(?=\S(?![^\W_]))"
 def count_character_ngrams(documents: DataFrame, text: str = "text", max_ngrams: int = 200_000) -> dict[str, int]:
     """The language model: how often each run of ``ORDER`` characters occurs in the words of all texts.
 
-    Words are counted first, so each distinct one is cut up once. The ``max_ngrams`` most frequent runs
+    Words are counted first, so each distinct one is cut up once. About ``max_ngrams`` frequent runs
     are returned; rarer ones are estimated from their shorter contexts.
     """
     padded = F.concat(F.lit(WORD_START), "word", F.lit(EDGE))
@@ -84,7 +85,8 @@ def count_character_ngrams(documents: DataFrame, text: str = "text", max_ngrams:
         .groupBy("ngram")
         .agg(F.sum("count").alias("count"))
     )
-    return dict(ngrams.orderBy(F.desc("count"), "ngram").take(max_ngrams))
+    frequent = heaviest_per_bucket(ngrams, "ngram", "count", math.ceil(max_ngrams / 500), 500)
+    return {row.ngram: row["count"] for row in frequent.collect()}
 
 
 def restore_texts(documents: DataFrame, ngrams: Mapping[str, int], text: str = "text") -> DataFrame:

@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -64,3 +64,13 @@ def unpack(packed: DataFrame, added: Sequence[str]) -> DataFrame:
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Mark a narrow table for broadcast if a count shows it to be small. Otherwise its join shuffles."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
+def heaviest_per_bucket(rows: DataFrame, key: str, weight: str, buckets: int, each: int) -> DataFrame:
+    """The ``each`` heaviest rows in every hash ``bucket`` of ``key``, with their ``place`` there from 1.
+
+    Those are nearly the heaviest of all, and no single task has to merge a list from every partition.
+    """
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc(weight), key))
+    hashed = rows.withColumn("bucket", F.pmod(F.hash(key), buckets).cast("long"))
+    return hashed.withColumn("place", place).where(F.col("place") <= each)

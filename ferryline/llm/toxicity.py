@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ferryline.llm.classifiers import Calibration
 from ferryline.llm.deobfuscation import Decoder, count_character_ngrams, restore_texts
-from ferryline.llm.expressions import bind
+from ferryline.llm.expressions import bind, heaviest_per_bucket
 from ferryline.llm.text_functions import Memo, map_text, once_per_worker
 from ferryline.storage.folders import materialize
 
@@ -54,8 +54,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the language from all ``documents``, and the lexicon from those that ``labels`` marks 0 or 1.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their key, and the
-    ``max_terms`` heaviest terms are kept. Null keys and labels are ignored; a key with both labels is
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their key, and about
+    ``max_terms`` heavy terms are kept. Null keys and labels are ignored; a key with both labels is
     toxic. Copies and near copies count once, or the rare words of one much-copied text would all look
     toxic. Without a toxic example, every text scores nearly 0.
     """
@@ -74,7 +74,8 @@ def fit_toxicity(
     if not toxic_share:
         return ToxicityModel(ngrams, {}, Calibration(0.0, -10.0))
 
-    lexicon = _lexicon(examples, toxic_share).orderBy(F.desc("weight"), "term").take(max_terms)
+    terms = _lexicon(examples, toxic_share)
+    lexicon = heaviest_per_bucket(terms, "term", "weight", math.ceil(max_terms / 500), 500).collect()
     weights = {row.term: row.weight for row in lexicon if row.weight > 0}
     return ToxicityModel(ngrams, weights, _calibrate(examples, lexicon))
 
