@@ -4,6 +4,7 @@
    of having any partner, and equal sets go on as one.
 2. **Order.** The remaining shingles are ordered from rare to common. Those that occur in exactly the same
    sets become one weighted element, so two long texts that differ in a word are two elements each.
+   Sets of one size that differ only in what no other has, like pages from a template, go on as one.
 3. **Route.** The first element that two similar sets share lies near the start of both. Each such pivot
    belongs to the cell of the first set that has it, so near copies meet in a few cells however many
    pivots they have. A crowded cell is cut into tiles of bounded size.
@@ -34,8 +35,10 @@ from ferryline.storage.folders import materialize
 # The screen looks at this many percent of a set more than it must, and can so demand more than one hit.
 SCREEN_MARGIN = 8
 
-# About the most elements, summed over its sets, on each side of a tile.
+# About the most elements, summed over its sets, on each side of a tile. Every set counts for at
+# least the second number, which bounds the pairs in a tile too.
 TILE_ELEMENTS = 200_000
+MIN_SET_LOAD = 400
 
 _SUMMARY = pa.struct({"size": pa.int64(), "digest": pa.binary(), "least": pa.list_(pa.int64())})
 
@@ -66,11 +69,13 @@ def jaccard_join(
 
     members = _store_and_free(_screened(summaries.where("id IS NOT NULL AND size > 0"), percent))
     classes = materialize(members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    tiles = _tiles(_store_and_free(_ordered_sets(texts, classes, width, percent)), percent, tile_elements)
+    sets = _store_and_free(_ordered_sets(texts, classes, width, percent))
+    templates = materialize(_templates(sets, percent))
+    tiles = _tiles(sets.select("number", "elements", "onward").join(templates, "number"), percent, tile_elements)
     joined = tiles.groupBy("cell", "tree", "batch").applyInArrow(
-        lambda tile: _join_tile(tile, percent), "digest binary, id long, root long, links long"
+        lambda tile: _join_tile(tile, percent), "template long, id long, root long, links long"
     )
-    found = _components(members, classes, materialize(joined))
+    found = _components(members, classes.join(sets.select("digest", "template"), "digest", "left"), templates, joined)
     return lookup(summaries.select("id", "size"), found, ["id"]).select(
         F.col("id").alias(key),
         F.col("size").alias("n_shingles"),
@@ -185,7 +190,17 @@ def _ordered_sets(texts: DataFrame, classes: DataFrame, width: int, percent: int
     )
     onward = F.reverse(running(F.reverse("elements.weight"), operator.add))
     ordered = elements.join(headers, "number").withColumn("onward", onward)
-    return ordered.where(f"100 * onward[0] >= {percent} * size")
+    return ordered.where(f"100 * onward[0] >= {percent} * size").withColumn("template", F.xxhash64("size", "elements"))
+
+
+def _templates(sets: DataFrame, percent: int) -> DataFrame:
+    """One set for all of a ``template``, which have the same partners. They may be ``mutual`` ones too."""
+    return sets.groupBy("template", "size").agg(
+        F.min("number").alias("number"),
+        F.min("id").alias("id"),
+        F.sum("copies").alias("copies"),
+        F.expr(f"every({100 + percent} * onward[0] >= {2 * percent} * size) AS mutual"),
+    )
 
 
 def _tiles(sets: DataFrame, percent: int, tile_elements: int) -> DataFrame:
@@ -195,7 +210,8 @@ def _tiles(sets: DataFrame, percent: int, tile_elements: int) -> DataFrame:
     The smaller set of a pair is the stored one; it needs more overlap for its size, so it has fewer pivots.
     """
     pivots = (
-        sets.selectExpr("number", "size", "size(onward) AS load", "inline(arrays_zip(elements.holders, onward))")
+        sets.withColumn("load", F.greatest(F.size("elements"), F.lit(MIN_SET_LOAD)))
+        .selectExpr("number", "size", "load", "inline(arrays_zip(elements.holders, onward))")
         .where(f"100 * onward >= {percent} * size")
         .selectExpr("number", "load", "holders", f"{100 + percent} * onward >= {2 * percent} * size AS storable")
     )
@@ -214,7 +230,7 @@ def _tiles(sets: DataFrame, percent: int, tile_elements: int) -> DataFrame:
     return (
         lookup(routes, cells, ["cell"], "inner")
         .join(sets.drop("onward"), "number")
-        .selectExpr("*", "pmod(xxhash64(digest), trees) AS own_tree", "pmod(xxhash64(digest), batches) AS own_batch")
+        .selectExpr("*", "pmod(template, trees) AS own_tree", "pmod(template, batches) AS own_batch")
         .selectExpr("*", f"inline(IF(storable, array_union({as_probe}, {as_stored}), {as_probe}))")
         .withColumns({"stored": F.expr("storable AND tree = own_tree"), "probing": F.expr("batch = own_batch")})
         .drop("number", "load", "storable", "trees", "batches", "own_tree", "own_batch")
@@ -227,7 +243,7 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     A pair is found only in the cell of the first element that it shares, with its smaller set stored,
     and so in exactly one tile.
     """
-    tile = tile.sort_by([("size", "ascending"), ("digest", "ascending")])
+    tile = tile.sort_by([("size", "ascending"), ("template", "ascending")])
     ids, copies, sizes, stored, probing = (
         tile[name].to_numpy() for name in ("id", "copies", "size", "stored", "probing")
     )
@@ -247,16 +263,20 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
         if (roots[partners] != roots[member]).any():
             merged = np.append(roots[partners], roots[member])
             roots[np.isin(roots, merged)] = merged.min()
-    return pa.table({"digest": tile["digest"], "id": ids, "root": roots, "links": links}).filter(links > 0)
+    return pa.table({"template": tile["template"], "id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
-def _components(members: DataFrame, classes: DataFrame, joined: DataFrame) -> DataFrame:
+def _components(members: DataFrame, classes: DataFrame, templates: DataFrame, joined: DataFrame) -> DataFrame:
     """The ``root`` and the number of ``links`` of each id that passed the screen."""
-    between = joined.groupBy("digest").agg(F.sum("links").alias("links"))
-    totals = classes.join(between, "digest", "left").selectExpr(
-        "digest", "id AS root", "coalesce(links, 0) + copies - 1 AS links"
+    forest = materialize(joined)
+    outward = forest.groupBy("template").agg(F.sum("links").alias("outward"))
+    wholes = templates.selectExpr("template", "id AS first", "copies AS alike", "mutual")
+    totals = lookup(classes, wholes.join(outward, "template", "left"), ["template"]).selectExpr(
+        "digest",
+        "IF(mutual OR outward > 0, first, id) AS root",
+        "coalesce(outward, 0) + IF(mutual, alike, copies) - 1 AS links",
     )
     placed = materialize(lookup(members, totals, ["digest"]).drop("digest"))
-    edges = placed.unionByName(joined.drop("digest")).selectExpr("id AS one", "root AS other")
+    edges = placed.unionByName(forest.drop("template")).selectExpr("id AS one", "root AS other")
     roots = connected_components(edges).withColumnRenamed("node", "id")
     return placed.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left")

@@ -45,10 +45,15 @@ def families(seed):
             place = draw.randrange(len(words) + 1)
             words[place : place + draw.randrange(2)] = prose(draw.randrange(3), draw.randrange(9)).split()
         texts.append(words)
+    # Pages from a template, with words of their own: too many to link with each other, or few enough.
+    for template, lengths in {1000: (0, 9, 9, 9), 1001: (9, 9, 9), 1002: (2, 2, 2, 9, 9)}.items():
+        for own in lengths:
+            texts.append(prose(50, template).split() + [f"own{len(texts)}.{word}" for word in range(own)])
+    texts += texts[-8:]
     return list(zip(draw.sample(range(-50, 500), len(texts)), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize("percent, width, tile_elements", [(80, 5, 60), (55, 2, 10**6), (100, 1, 10)])
+@pytest.mark.parametrize("percent, width, tile_elements", [(80, 5, 2000), (55, 2, 10**6), (100, 1, 400)])
 def test_links_and_components_are_those_of_all_pairs(spark, percent, width, tile_elements):
     rows = families(percent)
     joined = jaccard_join(documents(spark, rows), percent, width, tile_elements=tile_elements)
