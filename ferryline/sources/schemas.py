@@ -139,6 +139,7 @@ FEED = TableSpec(
 REJECTED_ARRIVALS = TableSpec(
     "rejected_arrivals",
     StructType(list(FEED.schema)).add("bad_column", "string", nullable=False),
+    partition=DatePartition("receive_date", "received_at"),
 )
 
 # Changes that used up their tries.

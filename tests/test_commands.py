@@ -1,6 +1,7 @@
 """The tables that each command leaves, on an export small enough to work out by hand."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from ferryline.delivery.transports import Response
 from ferryline.queries.deliveries import orphan_errors
 from ferryline.queries.insights import rate_limit_audit
 from ferryline.sources.schemas import DEAD_LETTERS, FEED, POLLS, QUEUE, SNAPSHOT, STATE
+from ferryline.storage.workspace import Workspace
 from ferryline.streaming.retries import SETTLED_CHANGES
 from tests.support import NOW, by_key, change, deal, frame, minutes, record, tracked, write_export, write_rows
 
@@ -36,11 +38,11 @@ RESULTS = {
 }
 
 
-@pytest.fixture
-def export(tmp_path):
+@pytest.fixture(scope="module")
+def export(tmp_path_factory):
     accepted = {"called_at": NOW, "http_status": 200}
     folder = write_export(
-        tmp_path / "export",
+        tmp_path_factory.mktemp("export"),
         change_queue=[
             change("due"),
             change("refused", target_id="gone", retry_count=4),
@@ -63,11 +65,27 @@ def export(tmp_path):
     return folder
 
 
+def start(workspace, export, job, *options):
+    locations = ["--workspace", workspace.folder.path, "--inputs", export, "--as-of", NOW.isoformat()]
+    return cli.main([job, *locations, "--until-drained", *options], workspace.folder.spark)
+
+
+@pytest.fixture(scope="module")
+def workspace_after(spark, export, tmp_path_factory):
+    """Each job's exit code and workspace. They run side by side, as each uses about one core."""
+
+    def run(job, folder):
+        workspace = Workspace.at(spark, str(folder))
+        return start(workspace, export, "create-tables") or start(workspace, export, job, "--mirror"), workspace
+
+    with ThreadPoolExecutor(6) as pool:
+        return dict(zip(RESULTS, pool.map(run, RESULTS, list(map(tmp_path_factory.mktemp, RESULTS)))))
+
+
 @pytest.fixture
-def command(spark, workspace, export, capsys):
+def command(workspace, export, capsys):
     def run(job, *options):
-        locations = ["--workspace", workspace.folder.path, "--inputs", export, "--as-of", NOW.isoformat()]
-        code = cli.main([job, *locations, "--until-drained", *options], spark)
+        code = start(workspace, export, job, *options)
         report = json.loads(capsys.readouterr().out)
         assert code == 0, report
         return report
@@ -81,8 +99,9 @@ def invoices(workspace):
 
 
 @pytest.mark.parametrize("job", RESULTS)
-def test_a_command_leaves_the_tables_that_it_should(command, workspace, job):
-    command(job, "--mirror")
+def test_a_command_leaves_the_tables_that_it_should(workspace_after, job):
+    code, workspace = workspace_after[job]
+    assert code == 0
     queue = by_key(workspace.table(QUEUE).read(), "row_id", "sync_status")
     dead = " ".join(sorted(by_key(workspace.table(DEAD_LETTERS).read(), "row_id", "retry_count")))
     assert (queue, dead, invoices(workspace)) == RESULTS[job]
