@@ -29,11 +29,6 @@ class LoggedDestination:
     folder: Folder
     orphan_errors: int = 0
 
-    def __post_init__(self) -> None:
-        for spec in (SENT_BATCHES, BATCH_REPLIES, DEAL_REPLIES):
-            if not self.folder.has(f"{spec.name}.parquet"):
-                self._add(spec, spec.empty(self.folder.spark))
-
     @property
     def requests_per_slice(self) -> int | None:
         return self.inner.requests_per_slice
@@ -64,11 +59,11 @@ class LoggedDestination:
         return replies
 
     def _add(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Whole files are moved in. Spark's own appends would get in each other's way."""
-        draft, table = self.folder / f"_draft-{unique_name()}", self.folder / f"{spec.name}.parquet"
-        spec.enforce(rows).write.parquet(draft.path)
-        for name in draft.names("*.parquet"):
-            draft.move(name, table)
+        (self.folder / f"{spec.name}.parquet").add_rows(spec.enforce(rows))
+        # The audits read all three tables, even if only one of the syncs has sent anything.
+        for other in (SENT_BATCHES, BATCH_REPLIES, DEAL_REPLIES):
+            if not self.folder.has(f"{other.name}.parquet"):
+                self._add(other, other.empty(self.folder.spark))
 
 
 def _calls(replies: DataFrame) -> DataFrame:

@@ -48,11 +48,14 @@ class Folder:
         """The bytes in all files at or below this path."""
         return self._files.getContentSummary(self._locate(".")).getLength()
 
-    def move(self, name: str, target: Folder) -> None:
-        """Move a file into another folder."""
-        self._files.mkdirs(target._locate("."))
-        if not self._files.rename(self._locate(name), target._locate(name)):
-            raise OSError(f"could not move {name} from {self.path} to {target.path}")
+    def add_rows(self, rows: DataFrame) -> None:
+        """Add whole Parquet files. Unlike Spark's own appends, several of these can go on at once."""
+        draft = self / f"_draft-{unique_name()}"
+        rows.write.parquet(draft.path)
+        for name in draft.names("*.parquet"):
+            if not self._files.rename(draft._locate(name), self._locate(name)):
+                raise OSError(f"could not move {name} into {self.path}")
+        self._files.delete(draft._locate("."), True)
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file, or ``None`` if there is no such file."""
