@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryline.llm.expressions import bind, heaviest_per_bucket, record, text_or_empty, unpack
+from ferryline.llm.expressions import bind, constant, heaviest_per_bucket, record, text_or_empty, unpack
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?+\p{L}+| ?+\p{N}+| ?+[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,9 +32,9 @@ SYMBOL_BYTES = 4
 # Spark searches a map entry by entry, so large maps are kept as arrays of small ones, chosen by hash.
 RANK_BUCKETS = 2**17
 
-# The table of frequent words takes about 40 MB when full, and cannot exceed 110 MB.
+# The table of frequent words takes about 45 MB when full, and cannot exceed 120 MB.
 WORD_BUCKETS = 2**16
-WORDS_PER_BUCKET = 8
+WORDS_PER_BUCKET = 9
 MAX_FREQUENT_WORD_BYTES = 32
 
 
@@ -73,10 +73,10 @@ class Vocabulary:
         return pa.array(buckets, pa.map_(pa.string(), pa.string()))
 
     @cached_property
-    def pieces(self) -> pa.Array:
-        """The bytes of each id."""
-        by_id = {rank: piece for piece, rank in self.ranks.items()}
-        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+    def pieces(self) -> list[str | None]:
+        """The bytes of each id, in the Base64 that JSON uses for them."""
+        by_id = {rank: base64.b64encode(piece).decode() for piece, rank in self.ranks.items()}
+        return [by_id.get(rank) for rank in range(max(by_id) + 1)]
 
 
 def encode(
@@ -109,21 +109,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -
     to U+FFFD, and a null list to null.
     """
     # Casts between binary and string keep the bytes as they are, and only strings can be joined.
-    pieces = _literal(encoded.sparkSession, vocabulary.pieces, "CAST(value AS array<string>)")
-    packed = encoded.select(F.struct("*").alias("row"), F.col(ids).alias("ids"), pieces.alias("pieces"))
-    parts = F.transform("ids", lambda token: F.get("pieces", token))
-    decoded = F.array_join(parts, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
-    return unpack(packed.select("row", decoded.alias("decoded")), ["decoded"])
+    pieces = constant(vocabulary.pieces, "array<binary>").cast("array<string>")
+    joined = F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "", "\N{REPLACEMENT CHARACTER}")
+    return encoded.withColumn("decoded", joined.cast("binary"))
 
 
-def _literal(spark: SparkSession, values: pa.Array, form: str = "value") -> Column:
+def _literal(spark: SparkSession, values: pa.Array) -> Column:
     """A large constant array. As a table of one value it travels in binary form and stays out of plan texts.
 
     A lambda cannot hold such a subquery, only a column that names it. If the next projection uses each
     of its columns once, Spark merges the two, and the array is never copied into a row.
     """
-    table = spark.createDataFrame(pa.table({"value": pa.ListArray.from_arrays([0, len(values)], values)}))
-    return table.selectExpr(form).scalar()
+    return spark.createDataFrame(pa.table({"value": pa.ListArray.from_arrays([0, len(values)], values)})).scalar()
 
 
 def _fold_merges(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:

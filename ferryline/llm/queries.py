@@ -145,9 +145,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def round_trip_digests() -> list[Column]:
     """A count and two digests that sum up the columns ``token_ids`` and ``decoded``."""
+    # Writing JSON is the quickest way from numbers to text.
+    spaced = F.replace(F.btrim(F.to_json("token_ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spaced, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
