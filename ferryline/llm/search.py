@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 FIRST_WINDOW = 256
 WINDOW_GROWTH = 8
 
-# Non-essential terms that are probed between two rounds of pruning.
+# Non-essential terms that are probed before the candidates are pruned again.
 TERMS_PER_PROBE = 8
 
 
