@@ -26,7 +26,8 @@ from ferryline.delivery.policies import RequestBudget
 from ferryline.delivery.sender import Sender
 from ferryline.delivery.transports import HttpTransport
 from ferryline.functions.times import in_utc, utc_now
-from ferryline.plans import maintenance, queue_sync, transition_sync
+from ferryline.plans import enqueueing, maintenance, queue_sync, transition_sync
+from ferryline.plans.catalog_sync import run_catalog_cycle
 from ferryline.plans.cycle import SyncTables, failed_jobs, run_cycle
 from ferryline.session import session_builder
 from ferryline.settings import CONTINUOUS, INVOICE_UPDATES, POLL_INTERVAL, SCHEDULED, QueueSettings, TransitionSettings
@@ -83,8 +84,17 @@ class Deployment:
         return [table for table in tables if table.exists()]
 
     def mappings(self) -> PropertyMappings:
-        path = self.options.mappings
-        return PropertyMappings.from_json_file(self.spark, path) if path else self.inputs.mappings()
+        """Those of the file if one is given, else those that a backfill has stored, else those of the inputs."""
+        if self.options.mappings:
+            return PropertyMappings.from_json_file(self.spark, self.options.mappings)
+        stored = self.workspace.table(schemas.MAPPINGS)
+        return PropertyMappings.from_table(stored.read()) if stored.exists() else self.inputs.mappings()
+
+    def required(self, option: str) -> str:
+        """The value of an option that only some jobs need."""
+        if value := getattr(self.options, option.replace("-", "_")):
+            return value
+        raise ValueError(f"this job needs --{option}")
 
     def queue_settings(self) -> QueueSettings:
         minutes = self.options.window_minutes
@@ -109,9 +119,12 @@ class Deployment:
         return replace(schedule, bytes_per_slice=self.options.bytes_per_trigger)
 
     def transition_settings(self) -> TransitionSettings:
+        return self.inputs.transition_settings(self.transition_rules())
+
+    def transition_rules(self) -> TransitionSettings:
+        """The invoice settings without the won stages, which come from a table."""
         install = replace(INVOICE_UPDATES["WO_TO_IN"], property=self.options.install_property)
-        return replace(
-            self.inputs.transition_settings(),
+        return TransitionSettings(
             updates={**INVOICE_UPDATES, "WO_TO_IN": install},
             key_property=self.options.key_property,
             note_property=self.options.note_property,
@@ -155,9 +168,34 @@ def _cycle(run: Run, site: Deployment) -> dict:
         site.transition_settings(),
         site.queue_settings(),
     )
+    return _cycle_report(reports, site)
+
+
+def _catalog_cycle(run: Run, site: Deployment) -> dict:
+    """Run a cycle whose queue, dead letters and state are catalog tables too."""
+    settings = {"queue_settings": site.queue_settings(), "transition_settings": site.transition_rules()}
+    reports = run_catalog_cycle(site.workspace, site.inputs.named, run.as_of, site.destination, **settings)
+    return _cycle_report(reports, site)
+
+
+def _cycle_report(reports: dict[str, dict], site: Deployment) -> dict:
     return {"status": "error" if failed_jobs(reports) else "ok", "jobs": reports, **site.orphan_errors()}
 
 
+def _capture_changes(run: Run, site: Deployment) -> dict:
+    """Enqueue the values of a model that changed since the last capture."""
+    name, key, object_type = map(site.required, ("model", "model-key", "object-type"))
+    base = site.workspace.table(schemas.model_base(f"{name}_as_{object_type}"))
+    return enqueueing.capture_changes(run, site.tables.queue, base, site.spark.table(name), key, object_type).counters
+
+
+def _backfill_mappings(run: Run, site: Deployment) -> dict:
+    """Add mappings, and enqueue the values that were dropped without them."""
+    added = PropertyMappings.from_json_file(site.spark, site.required("added-mappings"))
+    stored = site.workspace.table(schemas.MAPPINGS, initial=site.mappings().as_table(site.spark))
+    return enqueueing.backfill_mappings(run, site.tables.queue, stored, added, site.options.max_failures).counters
+
+
 def _load_feed(run: Run, site: Deployment) -> dict:
     """Append the producer's new arrivals to the queue."""
     rejected, feed = site.workspace.table(schemas.REJECTED_ARRIVALS), site.inputs.read(schemas.FEED)
@@ -268,7 +306,10 @@ def _list_unused(run: Run, site: Deployment) -> dict:
 JOBS: dict[str, Callable[[Run, Deployment], dict]] = {
     "create-tables": _create_tables,
     "cycle": _cycle,
+    "catalog-cycle": _catalog_cycle,
     "load-feed": _load_feed,
+    "capture-changes": _capture_changes,
+    "backfill-mappings": _backfill_mappings,
     "sync-queue": _sync_queue,
     "drain-queue": _drain_queue,
     "settle-queue": _settle_queue,
@@ -336,6 +377,12 @@ def build_parser() -> argparse.ArgumentParser:
     queue.add_argument("--answer-repeats", action="store_true", help="settle repeated keys too")
     queue.add_argument("--fold", action="store_true", help="send one item per record")
 
+    filling = parser.add_argument_group("filling the queue")
+    filling.add_argument("--model", help="table or view whose changes are captured")
+    filling.add_argument("--model-key", help="its column of record ids")
+    filling.add_argument("--object-type", help="the type of its records")
+    filling.add_argument("--added-mappings", help="JSON file of the mappings to backfill")
+
     deals = parser.add_argument_group("deal properties for the invoice sync")
     deals.add_argument("--key-property", default=TransitionSettings.key_property, help="holds the invoice id")
     deals.add_argument("--install-property", default=INVOICE_UPDATES["WO_TO_IN"].property)

@@ -5,18 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # The ``read_error`` of a record that does not exist, as opposed to one that could not be read.
 NO_SUCH_RECORD = "no such record"
 
 
+def single_call(called_at: Column) -> Column:
+    """The ``calls`` of a reply that took one attempt."""
+    unset = map(F.expr, ("int(NULL) AS retry_after", "string(NULL) AS body", "string(NULL) AS error"))
+    return F.array(F.struct(called_at.alias("called_at"), "http_status", *unset))
+
+
 class Destination(Protocol):
     """A system of records that answers DataFrames of requests with DataFrames of replies.
 
     A request that fails gives a row with an ``error``; it never fails the job. Reading a returned
     DataFrame again must not repeat a request. The reply to a write may list its attempts in ``calls``,
-    each with ``called_at``, ``http_status`` and ``retry_after``.
+    each with ``called_at``, ``http_status`` and ``retry_after``, and all but the last with their own
+    ``body`` and ``error``.
     """
 
     @property

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.delivery.destination import Destination
+from ferryline.delivery.destination import Destination, single_call
 from ferryline.operators.reconcile import find_orphan_errors
-from ferryline.sources.schemas import BATCH_REPLIES, DEAL_REPLIES, SENT_BATCHES, TableSpec
+from ferryline.sources.schemas import BATCH_REPLIES, DEAL_REPLIES, ORPHAN_ERRORS, SENT_BATCHES, TableSpec
 from ferryline.storage.folders import Folder, materialize, unique_name
 
 logger = logging.getLogger(__name__)
@@ -21,8 +21,9 @@ logger = logging.getLogger(__name__)
 class LoggedDestination:
     """Passes everything on to ``inner``, and adds each write and its replies to the tables in ``folder``.
 
-    The folder can be read like an export. ``orphan_errors`` counts the errors so far that name no item
-    of their request, and so fail no change.
+    The folder can be read like an export. A batch is logged before it is sent, so a stop leaves no batch
+    unaccounted for. Errors that name no item of their request, and so fail no change, get a table of their
+    own; ``orphan_errors`` counts those so far.
     """
 
     inner: Destination
@@ -40,38 +41,44 @@ class LoggedDestination:
         return self.inner.read(object_type, properties, rows)
 
     def update_batches(self, requests: DataFrame) -> DataFrame:
-        replies = materialize(self.inner.update_batches(requests))
         # A batch that is sent again is another batch.
-        sent = replies.withColumn("batch_id", F.xxhash64("batch_id", F.lit(unique_name())))
-        calls = _calls(sent).withColumns({name: F.when(F.col("is_last"), F.col(name)) for name in ("body", "error")})
+        logged_id = F.xxhash64("batch_id", F.lit(unique_name()))
+        requests = materialize(requests)
+        sent = requests.withColumn("batch_id", logged_id)
         self._add(SENT_BATCHES, sent)
+        replies = materialize(self.inner.update_batches(requests))
+        calls = _calls(replies.withColumn("batch_id", logged_id), "body", "error")
         self._add(BATCH_REPLIES, calls)
-        if orphans := find_orphan_errors(sent, calls).count():
-            logger.warning("%d errors name no change that was sent; see the logs in %s", orphans, self.folder.path)
-            self.orphan_errors += orphans
+        orphans = materialize(find_orphan_errors(sent, calls))
+        if count := orphans.count():
+            self._add(ORPHAN_ERRORS, orphans)
+            logger.warning("%d errors name no change that was sent; see the logs in %s", count, self.folder.path)
+            self.orphan_errors += count
         return replies
 
     def update_records(self, object_type: str, updates: DataFrame) -> DataFrame:
         replies = materialize(self.inner.update_records(object_type, updates))
-        calls = _calls(replies.where("http_status IS NOT NULL OR error IS NOT NULL"))
+        calls = _calls(replies.where("http_status IS NOT NULL OR error IS NOT NULL"), "error")
         call_id = F.xxhash64("entity_id", "sent_at", "attempt", F.lit(unique_name()))
-        self._add(DEAL_REPLIES, calls.withColumns({"call_id": call_id, "error": F.expr("IF(is_last, error, NULL)")}))
+        self._add(DEAL_REPLIES, calls.withColumn("call_id", call_id))
         return replies
 
     def _add(self, spec: TableSpec, rows: DataFrame) -> None:
         (self.folder / f"{spec.name}.parquet").add_rows(spec.enforce(rows))
-        # The audits read all three tables, even if only one of the syncs has sent anything.
-        for other in (SENT_BATCHES, BATCH_REPLIES, DEAL_REPLIES):
+        # The audits read all the tables, even if only one of the syncs has sent anything.
+        for other in (SENT_BATCHES, BATCH_REPLIES, DEAL_REPLIES, ORPHAN_ERRORS):
             if not self.folder.has(f"{other.name}.parquet"):
                 self._add(other, other.empty(self.folder.spark))
 
 
-def _calls(replies: DataFrame) -> DataFrame:
-    """A row per ``attempt``. A destination that lists no ``calls`` made one, at the time of sending."""
-    single = "array(struct(sent_at AS called_at, http_status, int(NULL) AS retry_after))"
-    listed = replies if "calls" in replies.columns else replies.withColumn("calls", F.expr(single))
-    return (
-        listed.drop("http_status")
-        .select("*", F.posexplode("calls").alias("place", "call"))
-        .selectExpr("*", "call.*", "place + 1 AS attempt", "place + 1 = size(calls) AS is_last")
+def _calls(replies: DataFrame, *texts: str) -> DataFrame:
+    """A row per ``attempt`` with its own ``texts``. A reply that lists no ``calls`` took one, when it was sent."""
+    listed = replies if "calls" in replies.columns else replies.withColumn("calls", single_call(F.col("sent_at")))
+    call, attempt = F.col("call"), F.col("place") + 1
+    return listed.select("*", F.posexplode("calls").alias("place", "call")).withColumns(
+        {
+            "attempt": attempt,
+            **{name: call[name] for name in ("called_at", "http_status", "retry_after")},
+            **{name: F.when(attempt == F.size("calls"), F.col(name)).otherwise(call[name]) for name in texts},
+        }
     )

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.delivery.destination import NO_SUCH_RECORD
+from ferryline.delivery.destination import NO_SUCH_RECORD, single_call
+from ferryline.delivery.policies import Clock, RequestBudget, VirtualClock
 from ferryline.functions.addresses import ADDRESS, BY_ID
 from ferryline.functions.json_values import members
+from ferryline.functions.times import instant, micros
 from ferryline.operators.joins import lookup
+from ferryline.operators.ordering import number_rows
 from ferryline.operators.records import address_locks, is_unlocked, is_writable
+from ferryline.storage.folders import materialize
 
 REFUSED = "refused"
 _BATCH_ADDRESSES = "inputs array<struct<id: string, idProperty: string>>"
@@ -23,10 +28,12 @@ class MirrorDestination:
     """Answers requests by joining them with ``records``, which it never changes.
 
     It accepts a write whose address matches a record that is not locked when the write is sent.
+    Without ``names_business_keys``, its error for an item sent by business key does not say which item it is.
     """
 
     records: DataFrame
     requests_per_slice: int | None = None
+    names_business_keys: bool = True
 
     def search(self, object_type: str, key_property: str, requests: DataFrame) -> DataFrame:
         keys = requests.select(F.explode("keys").alias("key"))
@@ -52,16 +59,18 @@ class MirrorDestination:
             "item.id AS target_key",
             "IF(place = 0, struct(* EXCEPT (body, place, item)), NULL) AS request",
         )
+        is_named = F.lit(self.names_business_keys) | (F.col("id_property") == BY_ID)
         return (
             lookup(items, address_locks(self.records), ADDRESS)
             .withColumn("accepted", is_writable(F.col("sent_at")))
+            .withColumn("error_key", F.when(is_named, F.col("target_key")))
             .groupBy("batch_id")
             .agg(
                 F.first("request", ignorenulls=True).alias("request"),
                 F.expr("collect_list(IF(accepted, struct(target_key AS id), NULL)) AS results"),
                 F.expr(
                     f"""collect_list(
-                        IF(accepted, NULL, struct(target_key AS id, '{REFUSED}' AS message))
+                        IF(accepted, NULL, struct(error_key AS id, '{REFUSED}' AS message))
                     ) AS errors"""
                 ),
             )
@@ -94,3 +103,27 @@ class MirrorDestination:
         """A property that has a column of its own, or else a member of the property bag."""
         value = F.col(name) if name in self.records.columns else members("properties")[name]
         return value.cast("string")
+
+
+@dataclass(frozen=True, kw_only=True)
+class PacedMirror(MirrorDestination):
+    """A mirror whose writes follow one another on ``clock``, from ``start``, at ``per_minute`` at most."""
+
+    start: datetime
+    clock: Clock = field(default_factory=VirtualClock)
+    per_minute: int = RequestBudget.per_minute
+
+    def update_batches(self, requests: DataFrame) -> DataFrame:
+        return self._paced(materialize(super().update_batches(requests)), ["sent_at", "batch_no", "batch_id"])
+
+    def update_records(self, object_type: str, updates: DataFrame) -> DataFrame:
+        replies = materialize(super().update_records(object_type, updates))
+        sent = self._paced(replies.where("http_status IS NOT NULL"), ["entity_id", "sent_at"])
+        return sent.unionByName(replies.where("http_status IS NULL"), allowMissingColumns=True)
+
+    def _paced(self, replies: DataFrame, order: Sequence[str]) -> DataFrame:
+        (seconds,) = RequestBudget(self.per_minute, workers=1).intervals({0: 1}).values()
+        began = F.unix_micros(instant(self.start + timedelta(seconds=self.clock.now())))
+        self.clock.sleep(seconds * replies.count())
+        called_at = F.timestamp_micros(began + (F.col("position") + 1) * micros(timedelta(seconds=seconds)))
+        return number_rows(replies, [], order).withColumn("calls", single_call(called_at)).drop("position")

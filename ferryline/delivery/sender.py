@@ -20,7 +20,15 @@ from ferryline.storage.folders import materialize
 
 _REQUEST_COLUMNS = ["method", "path", "body"]
 
-_CALL = StructType().add("called_at", "timestamp").add("http_status", "integer").add("retry_after", "integer")
+# An attempt has a body and an error of its own only if it deserved a retry. Those of the last are the reply's.
+_CALL = (
+    StructType()
+    .add("called_at", "timestamp")
+    .add("http_status", "integer")
+    .add("retry_after", "integer")
+    .add("body", "string")
+    .add("error", "string")
+)
 
 _REPLY = (
     StructType()
@@ -132,6 +140,7 @@ class _Worker:
             }
             if not retry.deserves_retry(response.status):
                 return {**reply, **answer, "outcome": "ANSWERED"}
+            reply["calls"][-1].update(answer)
             wait = retry.wait_after(attempt, response.status, response.retry_after)
             self._clock.sleep(wait)
             reply["waited_seconds"] += wait

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,11 @@ from ferryline.storage.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
+QUEUE_SYNC = "queue_sync"
+MOVE_DEAD_LETTERS = "move_dead_letters"
+TRANSITION_SYNC = "transition_sync"
+CYCLE_JOBS = (QUEUE_SYNC, MOVE_DEAD_LETTERS, TRANSITION_SYNC)
+
 
 @dataclass(frozen=True)
 class SyncTables:
@@ -38,31 +43,43 @@ def run_cycle(
     transition_settings: TransitionSettings,
     queue_settings: QueueSettings = SCHEDULED,
 ) -> dict[str, dict]:
-    """Sync the queue, move what it exhausted to the dead letters, and sync the invoices.
+    """Sync the queue, move what it exhausted to the dead letters, and sync the invoices; see :func:`run_jobs`."""
+    queue, state = tables.queue, tables.state
+    jobs = {
+        QUEUE_SYNC: lambda step: sync_queue(step, queue, mappings, destination, queue_settings),
+        MOVE_DEAD_LETTERS: lambda step: move_exhausted(step, queue, tables.dead_letters, queue_settings.max_failures),
+        TRANSITION_SYNC: lambda step: sync_transitions(step, state, snapshot, destination, transition_settings),
+    }
+    return run_jobs(run, jobs)
+
+
+def run_jobs(run: Run, jobs: Mapping[str, Callable[[Run], RunReport]]) -> dict[str, dict]:
+    """Run the jobs of a cycle in turn, each as a run within ``run``.
 
     Returns each job's ``status``: ``ok`` with its counters, or ``error`` with the message. The
     invoices are synced even if the queue fails. A restart skips the jobs that finished.
     """
-    reports: dict[str, dict] = {}
 
-    def attempt(name: str, job: Callable[..., RunReport], *arguments: object) -> bool:
+    def attempt(name: str) -> dict:
         try:
-            counters = run.remember(name, lambda: job(run.child(name), *arguments).counters)
-            reports[name] = {"status": "ok", **counters}
+            return {"status": "ok", **run.remember(name, lambda: jobs[name](run.child(name)).counters)}
         except Exception as failure:
             logger.exception("%s failed in %s", name, run.name)
-            reports[name] = {"status": "error", "error": str(failure)}
-        return reports[name]["status"] == "ok"
-
-    queue, max_failures = tables.queue, queue_settings.max_failures
-    if attempt("queue_sync", sync_queue, queue, mappings, destination, queue_settings):
-        attempt("move_dead_letters", move_exhausted, queue, tables.dead_letters, max_failures)
-    else:
-        reports["move_dead_letters"] = {"status": "error", "error": "the queue sync did not finish"}
-    attempt("transition_sync", sync_transitions, tables.state, snapshot, destination, transition_settings)
+            return {"status": "error", "error": str(failure)}
+
+    reports: dict[str, dict] = {}
+    for name in jobs:
+        blocked = name == MOVE_DEAD_LETTERS and QUEUE_SYNC in failed_jobs(reports)
+        reports[name] = {"status": "error", "error": "the queue sync did not finish"} if blocked else attempt(name)
     return reports
 
 
 def failed_jobs(reports: dict[str, dict]) -> dict[str, str]:
     """The error of each job of a cycle that did not finish."""
     return {name: report["error"] for name, report in reports.items() if report["status"] != "ok"}
+
+
+def require_finished(reports: dict[str, dict]) -> None:
+    """Raise unless every job of a cycle finished."""
+    if failures := failed_jobs(reports):
+        raise RuntimeError(f"the cycle did not finish: {failures}")

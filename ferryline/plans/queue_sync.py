@@ -129,8 +129,10 @@ def settle_from_replies(
 
     def settling() -> DataFrame:
         claimed = queue.read_open().where(f"sync_status = '{IN_PROGRESS}'")
+        # A restarted run sends at the time of its first try, whose unanswered batches must not hide the answer.
+        batches = sent.join(replies, "batch_id", "left_semi") if since_claim else sent
         return (
-            recorded_outcomes(sent, replies)
+            recorded_outcomes(batches, replies)
             .where(f"outcome IN ('{SUCCESS}', '{FAILED}')")
             .join(distinct_changes(claimed, "last_changed_at", "sync_attempted_at"), "row_id")
             .where("sent_at >= sync_attempted_at" if since_claim else "true")

@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 
 from ferryline.delivery.api import batch_update_call
 from ferryline.delivery.destination import Destination
+from ferryline.delivery.logs import LoggedDestination
+from ferryline.delivery.mirror import PacedMirror
 from ferryline.delivery.policies import Clock, RequestBudget, RetryPolicy, VirtualClock
 from ferryline.delivery.sender import Sender
 from ferryline.delivery.transports import Transport, accept_all, play_back
 from ferryline.functions.times import instant
 from ferryline.operators.reconcile import find_orphan_errors, reconcile_log, reply_entries, with_contents
-from ferryline.plans.queue_sync import send
+from ferryline.plans.queue_sync import send, sync_queue
+from ferryline.plans.transition_sync import sync_transitions
 from ferryline.queries import EXPORT_TIME
 from ferryline.queries.rehearsal import Rehearsal
+from ferryline.reports.traffic import summarize_requests, trace_changes
 from ferryline.settings import BACKLOG
 from ferryline.sources.inputs import Inputs
-from ferryline.sources.schemas import BATCH_REPLIES, SENT_BATCHES
+from ferryline.sources.schemas import BATCH_REPLIES, DEAD_LETTERS, DEAL_REPLIES, QUEUE, RECORDS, SENT_BATCHES, STATE
 
 
 def batch_sink(
@@ -92,6 +96,28 @@ def orphan_errors(spark: SparkSession, folder: str) -> DataFrame:
     return find_orphan_errors(export.read(SENT_BATCHES), export.read(BATCH_REPLIES))
 
 
+def logged_sync(
+    spark: SparkSession, folder: str, as_of: datetime = EXPORT_TIME, destination: Destination | None = None
+) -> DataFrame:
+    """Sync the backlog and the invoices, logging every call. Returns what those logs say of each request."""
+    export = Rehearsal(spark, folder)
+    run, logs = export.workspace.run("logged_sync", as_of), export.workspace.logs
+    destination = destination or PacedMirror(export.read(RECORDS), names_business_keys=False, start=as_of)
+    logged, settings = LoggedDestination(destination, logs), export.transition_settings()
+    reports = {
+        "queue": sync_queue(run.child("queue"), export.table(QUEUE), export.mappings(), logged, BACKLOG),
+        "invoice": sync_transitions(run.child("invoice"), export.table(STATE), export.snapshot(), logged, settings),
+    }
+    counters = {f"{flow}_{name}": value for flow, report in reports.items() for name, value in report.counters.items()}
+    run.report({**counters, "orphan_errors": logged.orphan_errors})
+    return summarize_requests(*map(Inputs(spark, logs.path).read, (SENT_BATCHES, BATCH_REPLIES, DEAL_REPLIES)))
+
+
+def delivery_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change traced through the tables and the log, to find those lost, repeated or wrongly recorded."""
+    return trace_changes(*map(Inputs(spark, folder).read, (QUEUE, DEAD_LETTERS, SENT_BATCHES, BATCH_REPLIES)))
+
+
 def _as_requests(batches: DataFrame) -> DataFrame:
     """Recorded batches as calls. The log does not keep their bodies."""
     return batches.drop("sent_at", "inputs").withColumns(batch_update_call(body=None))

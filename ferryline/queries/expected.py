@@ -13,6 +13,9 @@ JSON_COLUMNS = {"build_payloads": "payload", "batch_requests": "body", "batch_si
 # Queries that also return their own duration, which the SQL leaves out.
 TIMED_QUERIES = ("queue_run_stats", "transition_run_stats")
 
+# Columns of generated ids and call times, which the SQL leaves out too.
+OPEN_COLUMNS = {"logged_sync": "called_at", "capture_source_changes": "row_id", "backfill_new_mappings": "new_row_id"}
+
 
 def _text(name: str) -> str:
     return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.times import instant, utc_date
 from ferryline.operators.feed import INSERTED
-from ferryline.plans.cycle import SyncTables, failed_jobs, run_cycle
+from ferryline.plans.cycle import SyncTables, require_finished, run_cycle
 from ferryline.plans.maintenance import create_table, load_feed, move_exhausted, redrive, release_claims
 from ferryline.queries import EXPORT_TIME
 from ferryline.queries.rehearsal import Rehearsal
@@ -86,8 +86,7 @@ def scheduled_cycle(spark: SparkSession, folder: str, as_of: datetime = EXPORT_T
         export.destination(),
         export.transition_settings(),
     )
-    if failures := failed_jobs(reports):
-        raise RuntimeError(f"the cycle did not finish: {failures}")
+    require_finished(reports)
 
     def census(table: StoredTable, key: str, status: Column, stamp: str) -> DataFrame:
         return table.read().select(

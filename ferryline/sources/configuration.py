@@ -6,6 +6,7 @@ needs no join. Its size is bounded on load.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterable, Mapping
 
@@ -69,6 +70,10 @@ class PropertyMappings:
         """From rows of ``object_type``, ``source_key`` and ``target_property``."""
         return cls(_entries(table, MAPPINGS))
 
+    def fingerprint(self) -> str:
+        """The same text for the same entries, in whatever order they were given."""
+        return hashlib.sha256(json.dumps(self.entries).encode()).hexdigest()
+
     def as_column(self) -> Column:
         """A map literal from object type to source key to property."""
         return constant_map(self._by_type, "map<string,string>")

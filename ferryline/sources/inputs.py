@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,19 @@ from ferryline.storage.folders import Folder
 BYTES_PER_TRIGGER = 32 * 2**30
 
 
+def read_named(spark: SparkSession, name: str, spec: TableSpec) -> DataFrame:
+    """A table or view of the catalog as it is now, with the schema of ``spec``. It must have every column."""
+    rows = _read_anew(spark, name)
+    if missing := sorted({*spec.schema.names} - {column.lower() for column in rows.columns}):
+        raise ValueError(f"{name} lacks the columns {missing}")
+    return rows.to(spec.schema.toNullable())
+
+
+def _read_anew(spark: SparkSession, name: str) -> DataFrame:
+    spark.catalog.refreshTable(name)
+    return spark.read.table(name)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A read-only folder with one Parquet file or folder per table, called ``<name>.parquet``.
@@ -37,13 +50,14 @@ class Inputs:
     def read(self, spec: TableSpec) -> DataFrame:
         """A table with its declared schema."""
         if spec.name in self.named:
-            return self.read_as_stored(spec).to(spec.schema.toNullable())
+            return read_named(self.spark, self.named[spec.name], spec)
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
     def read_as_stored(self, spec: TableSpec) -> DataFrame:
         """A table with the columns and types that its source has."""
-        reader = self.spark.read
-        return reader.table(self.named[spec.name]) if spec.name in self.named else reader.parquet(self.path(spec))
+        if spec.name in self.named:
+            return _read_anew(self.spark, self.named[spec.name])
+        return self.spark.read.parquet(self.path(spec))
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """A table as a stream of its files, of which a trigger takes about ``bytes_per_trigger``."""
@@ -61,9 +75,9 @@ class Inputs:
     def mappings(self) -> PropertyMappings:
         return PropertyMappings.from_table(self.read(MAPPINGS))
 
-    def transition_settings(self) -> TransitionSettings:
-        """The standard invoice rules with this folder's won stages."""
-        return TransitionSettings(load_won_stages(self.read(WON_STAGES)))
+    def transition_settings(self, rules: TransitionSettings = TransitionSettings()) -> TransitionSettings:
+        """The invoice rules, by default the standard ones, with this folder's won stages."""
+        return replace(rules, won_stages=load_won_stages(self.read(WON_STAGES)))
 
     def _stream(self, spec: TableSpec, **options: int) -> DataFrame:
         reader = self.spark.readStream.options(**options)

@@ -261,6 +261,16 @@ DEAL_REPLIES = TableSpec(
     .add("error", "string"),
 )
 
+# The errors in replies that name no item of their batch, and so fail no change.
+ORPHAN_ERRORS = TableSpec(
+    "orphan_errors",
+    StructType([BATCH_REPLIES.schema[name] for name in ("batch_id", "attempt")])
+    .add("entry_no", "integer", nullable=False)
+    .add("target_key", "string")
+    .add("reason", "string", nullable=False)
+    .add("message", "string"),
+)
+
 # The logged deal updates that have been merged into the state.
 APPLIED_REPLIES = TableSpec(
     "applied_replies",
@@ -278,3 +288,12 @@ FAILED_SEARCHES = TableSpec(
     stamps=("searched_at",),
     partition=DatePartition("search_date", "searched_at"),
 )
+
+
+def model_base(model: str) -> TableSpec:
+    """The version of a warehouse model whose changes were last captured, as a JSON object per record."""
+    return TableSpec(
+        f"base_of_{model}",
+        StructType().add("target_id", "string", nullable=False).add("content", "string", nullable=False),
+        partition=HashPartition("bucket", "target_id"),
+    )

@@ -36,6 +36,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified_path(self) -> str:
+        """The absolute path with its file system. A catalog would resolve a relative one differently."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
         paths = (status.getPath().toString() for status in self._files.globStatus(self._locate(pattern)) or [])

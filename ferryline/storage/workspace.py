@@ -37,6 +37,11 @@ class Workspace:
     def logs(self) -> Folder:
         return self.folder / "logs"
 
+    @property
+    def published(self) -> Folder:
+        """Holds the files of the catalog tables that runs have written."""
+        return self.folder / "published"
+
     def table(self, spec: TableSpec, initial: DataFrame | None = None) -> StoredTable:
         return StoredTable(self.folder / "tables" / spec.name, spec, initial, self.buckets)
 

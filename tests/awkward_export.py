@@ -6,7 +6,9 @@ short lists, so that keys collide, times tie and limits are hit exactly.
 
 import json
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
+
+from pyspark.sql.types import StructType
 
 from ferryline.sources import schemas
 from tests.support import MAPPINGS, NOW, TICK, minutes, write_rows
@@ -28,6 +30,19 @@ TIMES = [
     for offset in (-TICK, timedelta(0), TICK)
 ]
 LOCKS = [None] * 5 + [NOW, NOW + TICK, minutes(10), minutes(20), minutes(55), minutes(999)]
+ORDER_DATES = [None, datetime(1999, 5, 1), datetime(2001, 1, 1) - TICK, datetime(2001, 1, 1), datetime(2001, 6, 1)]
+
+CUSTOMERS = schemas.TableSpec("customer", StructType().add("c_custkey", "long").add("c_name", "string"))
+ORDERS = schemas.TableSpec(
+    "orders",
+    StructType()
+    .add("o_orderkey", "long")
+    .add("o_custkey", "long")
+    .add("o_orderstatus", "string")
+    .add("o_totalprice", "double")
+    .add("o_orderdate", "timestamp_ntz")
+    .add("o_orderpriority", "string"),
+)
 
 
 class _Generator(random.Random):
@@ -44,6 +59,22 @@ class _Generator(random.Random):
         chosen = self.sample(names, self.randint(0, len(names)))
         return "{" + ", ".join(f'"{name}": {self.choice(VALUES + NESTED)}' for name in chosen) + "}"
 
+    def with_provenance(self, bag):
+        if not bag.endswith("}") or bag == "{}":
+            return bag
+        names = self.sample(["src_origin", "src_rev"], self.randint(0, 2))
+        return bag[:-1] + "".join(f', "{name}": {self.choice(VALUES + NESTED)}' for name in names) + "}"
+
+    def order(self, number):
+        return {
+            "o_orderkey": number,
+            "o_custkey": self.choice([None, *range(90)]),
+            "o_orderstatus": self.choice(["F"] * 6 + ["f", "O", None]),
+            "o_totalprice": self.choice([None, 0.0, 0.1, 0.2, -0.3, 1234.56]),
+            "o_orderdate": self.choice(ORDER_DATES),
+            "o_orderpriority": self.maybe(["high", "low"]),
+        }
+
     def change(self, number):
         return {
             "row_id": f"r{number}",
@@ -51,7 +82,9 @@ class _Generator(random.Random):
             "target_id": self.maybe(KEYS),
             "business_key": self.maybe(KEYS),
             "business_key_property": self.choice(KEY_PROPERTIES),
-            "properties": self.bag(["src_mail", "src_spend", "src_tags", "src_site", "SRC_MAIL", "a.b"]),
+            "properties": _Generator(number).with_provenance(
+                self.bag(["src_mail", "src_spend", "src_tags", "src_site", "SRC_MAIL", "a.b"])
+            ),
             "last_changed_at": self.choice(TIMES),
             "sync_attempted_at": self.choice([None, *TIMES]),
             "sync_succeeded_at": self.choice([None, None, *TIMES]),
@@ -173,6 +206,8 @@ def awkward_tables(seed):
         (schemas.SENT_BATCHES, [make.batch(number) for number in range(80)]),
         (schemas.BATCH_REPLIES, make.with_copies(replies)),
         (schemas.DEAL_REPLIES, [make.deal_reply(number) for number in range(800)]),
+        (CUSTOMERS, [{"c_custkey": number, "c_name": make.maybe(["12", "é"])} for number in range(10, 100)]),
+        (ORDERS, [make.order(number) for number in range(350)]),
     ]
 
 

@@ -33,6 +33,7 @@ def spark(tmp_path_factory):
         .master("local[*,2]")
         .config(map=QUICK_ON_TINY_TABLES)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         # An odd offset with summer time, so that nothing can rely on the session being in UTC.

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ferryline.queries.catalog import QUERIES
-from ferryline.queries.expected import JSON_COLUMNS, TIMED_QUERIES, expected_sql, queries_with_sql
+from ferryline.queries.expected import JSON_COLUMNS, OPEN_COLUMNS, TIMED_QUERIES, expected_sql, queries_with_sql
 from tests.awkward_export import write_awkward_export
 from tests.support import comparable, run_sql
 
@@ -52,6 +52,9 @@ def test_query_returns_what_its_sql_states(exports, results, export, query):
     if query in TIMED_QUERIES:
         assert actual["duration_ms"][0].as_py() >= 0
         actual = actual.drop_columns("duration_ms")
+    if query in OPEN_COLUMNS:
+        assert all(actual[OPEN_COLUMNS[query]].to_pylist())
+        actual = actual.drop_columns(OPEN_COLUMNS[query])
 
     assert actual.column_names == expected.column_names
     assert comparable(actual, JSON_COLUMNS.get(query)) == comparable(expected, JSON_COLUMNS.get(query))
