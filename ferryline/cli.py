@@ -173,6 +173,8 @@ def _cycle(run: Run, site: Deployment) -> dict:
 
 def _catalog_cycle(run: Run, site: Deployment) -> dict:
     """Run a cycle whose queue, dead letters and state are catalog tables too."""
+    if site.options.mappings:
+        raise ValueError("this job reads its mappings from the catalog: give --table property_mappings=NAME")
     settings = {"queue_settings": site.queue_settings(), "transition_settings": site.transition_rules()}
     reports = run_catalog_cycle(site.workspace, site.inputs.named, run.as_of, site.destination, **settings)
     return _cycle_report(reports, site)

@@ -130,10 +130,10 @@ def test_a_missing_table_or_column_is_the_error_of_its_job(spark, workspace, nam
 
 
 def test_the_commands_capture_backfill_and_cycle(spark, workspace, names, tmp_path):
-    def command(job, minute, *options):
+    def command(job, minute, *options, code=0):
         tables = [f"--table={name}={source}" for name, source in names.items()]
         places = ["--workspace", workspace.folder.path, "--inputs", str(tmp_path), *tables]
-        assert cli.main([job, *places, "--as-of", minutes(minute).isoformat(), "--mirror", *options], spark) == 0
+        assert cli.main([job, *places, "--as-of", minutes(minute).isoformat(), "--mirror", *options], spark) == code
 
     spark.sql("SELECT 7 AS id, 3 AS src_rev").createOrReplaceTempView("revisions")
     (tmp_path / "added.json").write_text('{"deals": {"src_rev": "revision"}}')
@@ -144,5 +144,6 @@ def test_the_commands_capture_backfill_and_cycle(spark, workspace, names, tmp_pa
     command("sync-queue", 3)
     deals = workspace.table(QUEUE).read().where("object_type = 'deals'")
     assert by_key(deals, "target_id", "sync_status") == {"7": "SUCCESS"}
+    command("catalog-cycle", 0, "--mappings", str(tmp_path / "added.json"), code=1)
     command("catalog-cycle", 0)
     assert by_key(spark.table(names[QUEUE.name]), "row_id", "sync_status") == {"due": "SUCCESS"}
