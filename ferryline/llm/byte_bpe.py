@@ -14,6 +14,7 @@ import base64
 import zlib
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,21 +23,24 @@ from pyspark.sql import functions as F
 
 from ferryline.llm.expressions import bind, heaviest_per_bucket, record, text_or_empty, unpack
 
-# The usual split of byte-level vocabularies: contractions, letters, digits, other marks, white space.
-SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?+\p{L}+| ?+\p{N}+| ?+[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The usual split of byte-level vocabularies: letters, contractions, digits, other marks, white space.
+SPLIT_PATTERN = r""" ?+\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?+\p{N}+| ?+[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # From this code point on, UTF-8 takes four bytes. Symbols thus have one width and sort by rank.
 FIRST_SYMBOL = 0x10000
 SYMBOL_BYTES = 4
 
 # Spark searches a map entry by entry, so large maps are kept as arrays of small ones, chosen by hash.
-RANK_BUCKETS = 2**17
+RANK_BUCKETS = 2**16
 
-# The table of frequent words takes about 40 MB when full, and cannot exceed 110 MB.
-WORD_BUCKETS = 2**16
-WORDS_PER_BUCKET = 8
+# The table of frequent words takes about 26 MB when full. With five-digit ids it cannot exceed 180 MB.
+WORD_BUCKETS = 2**17
+WORDS_PER_BUCKET = 6
 MAX_FREQUENT_WORD_BYTES = 32
 
+# A bucket of that table is one string, in which these bytes precede each word and its ids. UTF-8 has neither.
+BEFORE_WORD, BEFORE_IDS = b"\xff", b"\xfe"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -61,15 +65,27 @@ class Vocabulary:
     def symbol(self, piece: bytes) -> str:
         return chr(FIRST_SYMBOL + self.ranks[piece])
 
+    def halves(self, piece: bytes) -> list[bytes]:
+        """The two tokens whose merge makes ``piece``, or none if no merge does.
+
+        Merges within a stretch of bytes come in the same order in every word, so no other two ever meet.
+        """
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        while len(parts) > 2:
+            merges = [(self.ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.ranks]
+            if not merges:
+                break
+            _, i = min(merges)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts if len(parts) == 2 else []
+
     @cached_property
     def rank_map(self) -> pa.Array:
-        """For each pair of symbols that makes a token, the merged symbol and then the pair; in hash buckets."""
+        """For each pair of symbols that merges, the merged symbol and then the pair; in hash buckets."""
         buckets = [[] for _ in range(RANK_BUCKETS)]
         for piece in self.ranks:
-            for cut in range(1, len(piece)):
-                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
-                    pair = self.symbol(piece[:cut]) + self.symbol(piece[cut:])
-                    buckets[zlib.crc32(pair.encode()) % RANK_BUCKETS].append((pair, self.symbol(piece) + pair))
+            if pair := "".join(map(self.symbol, self.halves(piece))):
+                buckets[zlib.crc32(pair.encode()) % RANK_BUCKETS].append((pair, self.symbol(piece) + pair))
         return pa.array(buckets, pa.map_(pa.string(), pa.string()))
 
     @cached_property
@@ -95,11 +111,15 @@ def encode(
         _literal(documents.sparkSession, vocabulary.rank_map).alias("rank_map"),
     )
 
-    def ids(word: Column) -> Column:
-        known = F.col("frequent")[F.pmod(F.hash(word), word_buckets)][word]
-        return F.coalesce(known, _fold_merges(word, vocabulary, F.col("rank_map")))
+    def look_up(word: Column) -> Column:
+        return _ids_in(F.col("frequent")[F.pmod(F.hash(word), word_buckets)], word)
 
-    return unpack(split.select("row", F.flatten(F.transform("words", ids)).alias("token_ids")), ["token_ids"])
+    def ids(word: Column, known: Column) -> Column:
+        return F.when(F.octet_length(known) > 0, known).otherwise(_fold_merges(word, vocabulary, F.col("rank_map")))
+
+    per_word = bind(F.col("words"), lambda words: F.zip_with(words, F.transform(words, look_up), ids))
+    token_ids = F.from_json(F.concat(F.lit("["), F.concat_ws(",", per_word), F.lit("]")), "array<int>")
+    return unpack(split.select("row", token_ids.alias("token_ids")), ["token_ids"])
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -126,8 +146,22 @@ def _literal(spark: SparkSession, values: pa.Array, form: str = "value") -> Colu
     return table.selectExpr(form).scalar()
 
 
+def _raw(content: bytes) -> Column:
+    return F.lit(content).cast("string")
+
+
+def _heading(word: Column) -> Column:
+    return F.concat(_raw(BEFORE_WORD), word, _raw(BEFORE_IDS))
+
+
+def _ids_in(bucket: Column, word: Column) -> Column:
+    """The ids that a bucket of frequent words holds for ``word``, or an empty string."""
+    onward = F.call_function("substring_index", bucket, _heading(word), F.lit(-1))
+    return F.call_function("substring_index", onward, _raw(BEFORE_WORD), F.lit(1))
+
+
 def _fold_merges(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
-    """The ids of one non-empty word. The state holds its ``symbols`` and the ``best`` merge among them."""
+    """The ids of one non-empty word, joined by commas. The state is its ``symbols`` and their ``best`` merge."""
 
     def best_merge(symbols: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(symbols) - SYMBOL_BYTES, F.lit(1)), F.lit(SYMBOL_BYTES))
@@ -142,7 +176,7 @@ def _fold_merges(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Colu
 
     def ids(state: Column) -> Column:
         symbols = F.split(state["symbols"].cast("string"), "")
-        return F.transform(symbols, lambda symbol: F.ascii(symbol) - FIRST_SYMBOL)
+        return F.concat_ws(",", F.transform(symbols, lambda symbol: (F.ascii(symbol) - FIRST_SYMBOL).cast("string")))
 
     # Read as Latin-1, every byte is one character.
     byte_symbols = "".join(vocabulary.symbol(bytes([byte])) for byte in range(256))
@@ -152,17 +186,18 @@ def _fold_merges(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Colu
 
 
 def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, text: str, buckets: int) -> DataFrame:
-    """One value: for each bucket, a map from its most frequent words to their ids."""
+    """One value: for each bucket, its most frequent words with their ids. A search starts from the last."""
     words = documents.select(F.explode(vocabulary.split(text)).alias("word"))
     counts = words.where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES).groupBy("word").count()
-    entries = F.transform(F.sort_array(F.collect_list(F.struct("place", "entry"))), lambda x: x["entry"])
+    entries = F.array_join(F.sort_array(F.collect_list(F.struct("place", "entry")), asc=False)["entry"], "")
+    word = F.col("word")
     filled = (
         heaviest_per_bucket(counts, "word", "count", buckets, WORDS_PER_BUCKET)
         .withColumn("rank_map", _literal(documents.sparkSession, vocabulary.rank_map))
-        .withColumn("entry", F.struct("word", _fold_merges(F.col("word"), vocabulary, F.col("rank_map"))))
+        .withColumn("entry", F.concat(_heading(word), _fold_merges(word, vocabulary, F.col("rank_map"))))
         .groupBy("bucket")
         .agg(entries.alias("entries"))
     )
     every_bucket = documents.sparkSession.range(buckets).toDF("bucket").join(filled, "bucket", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))
-    return every_bucket.agg(F.transform(in_order, lambda x: F.map_from_entries(x["entries"])).alias("table"))
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", text_or_empty("entries").alias("entries"))))
+    return every_bucket.agg(in_order["entries"].alias("table"))

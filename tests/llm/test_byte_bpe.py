@@ -40,6 +40,21 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, tokenizer_di
     assert kept_their_values(rows)
 
 
+def test_a_token_has_the_one_merge_that_its_own_bytes_lead_to():
+    pieces = [b"a", b"b", b"c", b"bc", b"ab", b"abc", b"cca"]
+    vocabulary = Vocabulary({piece: rank for rank, piece in enumerate(pieces)})
+    assert [vocabulary.halves(x) for x in (b"a", b"ab", b"abc", b"cca")] == [[], [b"a", b"b"], [b"a", b"bc"], []]
+
+
+def test_a_word_is_not_taken_for_a_part_of_another_or_for_ids_in_its_bucket(spark):
+    vocabulary = queries.standard_vocabulary()
+    frequent = ["band", " band", "ÿþ", "😀", "1", "and"]
+    rare = ["ban", "nd", " ban", "ÿ", "þ", ",", *(str(token) for token in library_encoder(vocabulary)("band"))]
+    texts = [*frequent, *frequent, *rare]
+    rows = dicts(encode(documents(spark, list(enumerate(texts))), vocabulary, word_buckets=1))
+    assert [row["token_ids"] for row in rows] == list(map(library_encoder(vocabulary), texts))
+
+
 def test_the_sample_corpus_has_the_digests_of_the_library(spark, sample_export, sample_documents):
     encoder = library_encoder(queries.standard_vocabulary())
 
