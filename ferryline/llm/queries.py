@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.llm import byte_bpe
-from ferryline.llm.expressions import text_or_empty
+from ferryline.llm.expressions import bind, text_or_empty
 from ferryline.llm.jaccard import jaccard_join
 from ferryline.llm.mixing import Mixer, cycled_weights
 from ferryline.llm.pii import find_personal_data, fit_detector
@@ -145,8 +145,9 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def round_trip_digests() -> list[Column]:
     """A count and two digests that sum up the columns ``token_ids`` and ``decoded``."""
-    # Writing JSON is the quickest way from numbers to text.
-    spaced = F.replace(F.btrim(F.to_json("token_ids"), F.lit("[]")), F.lit(","), F.lit(" "))
+    # Writing JSON is the quickest way from numbers to text, and bytes lose their brackets without being walked.
+    listed = F.replace(F.to_json("token_ids"), F.lit(","), F.lit(" ")).cast("binary")
+    spaced = bind(listed, lambda whole: F.substring(whole, 2, F.length(whole) - 2))
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spaced, 256).alias("ids_sha256"),

@@ -75,3 +75,9 @@ def test_unknown_ids_and_parts_of_characters_decode(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert dicts(encode(documents(spark, []), queries.standard_vocabulary())) == []
+
+
+def test_the_digest_of_no_one_and_several_ids(spark):
+    table = spark.createDataFrame([(ids, b"") for ids in ([], [7], [1, 20])], "token_ids array<int>, decoded binary")
+    digests = [row["ids_sha256"] for row in dicts(table.select(*queries.round_trip_digests()))]
+    assert digests == [hashlib.sha256(text).hexdigest() for text in (b"", b"7", b"1 20")]
