@@ -55,7 +55,9 @@ def move_exhausted(
     loses nothing, and running again repeats nothing.
     """
     with queue.writer(run.name), dead_letters.writer(run.name):
-        exhausted = distinct_changes(queue.read_open().where(is_exhausted(max_failures)))
+        exhausted = run.based_on(queue).stage(
+            "exhausted", lambda: distinct_changes(queue.read_open().where(is_exhausted(max_failures)))
+        )
         dates = queue.partitions_of(exhausted)
         if dates:
             letters = not_in(exhausted, dead_letters.read(), "row_id")

@@ -66,12 +66,11 @@ def sync_transitions(
     require_positive(polls=polls)
     with state.writer(run.name):
         steps = run.based_on(state)
-        pairs = pair_with_state(usable_rows(snapshot), state.read())
-        run.stage("quarantine", lambda: unusable_rows(snapshot))
         touched = F.collect_set(F.when(fires(settings.rules), state.partition("entity_id")))
-        changed = is_untracked() | fires(settings.rules)
-        news = steps.stage("news", lambda: pairs.where(changed), seeded=F.count_if(is_untracked()), touched=touched)
-        untracked, transitions = news.where(is_untracked()), keep_transitions(news, settings.rules)
+        is_new = F.col("entity_id").isNotNull() & is_untracked()
+        news = steps.stage("news", lambda: _news(snapshot, state, settings), seeded=F.count_if(is_new), touched=touched)
+        run.stage("quarantine", lambda: news.where("unusable.problem IS NOT NULL").select("unusable.*"))
+        untracked, transitions = news.where(is_new), keep_transitions(news, settings.rules)
         outcomes = _try_at_each_poll(steps, transitions, destination, settings, polls, wait)
 
         def advance(rows: DataFrame) -> DataFrame:
@@ -156,6 +155,16 @@ def advance_from_replies(
     return run.report({"updated": updated})
 
 
+def _news(snapshot: DataFrame, state: StoredTable, settings: TransitionSettings) -> DataFrame:
+    """The invoices that are untracked or fire a rule, and in ``unusable`` the rows to be quarantined.
+
+    As parts of one query the two share the grouping of the snapshot, and the shuffles of a view behind it.
+    """
+    pairs = pair_with_state(usable_rows(snapshot), state.read())
+    unusable = unusable_rows(snapshot).select(F.struct("*").alias("unusable"))
+    return pairs.where(is_untracked() | fires(settings.rules)).unionByName(unusable, allowMissingColumns=True)
+
+
 def _try_at_each_poll(
     run: Run,
     transitions: DataFrame,
@@ -164,16 +173,17 @@ def _try_at_each_poll(
     polls: int,
     wait: Callable[[datetime], None],
 ) -> DataFrame:
-    successes, failing = [], transitions
+    tried, failing = [], transitions
     for number in range(polls):
         if number and failing.isEmpty():
             break
         poll = run.child(f"poll-{number}", run.as_of + number * POLL_INTERVAL)
         wait(poll.as_of)
         outcomes = deliver(poll, failing, destination, settings).withColumn("tries", F.lit(number + 1))
-        successes.append(outcomes.where("succeeded"))
+        tried.append(outcomes)
         failing = outcomes.where("NOT succeeded")
-    return reduce(DataFrame.unionByName, successes, failing)
+    *earlier, last = tried
+    return reduce(DataFrame.unionByName, (outcomes.where("succeeded") for outcomes in earlier), last)
 
 
 def _count_outcomes(outcomes: DataFrame, settings: TransitionSettings) -> dict[str, int]:

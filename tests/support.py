@@ -72,6 +72,18 @@ def frame(spark, spec, rows):
     return spark.createDataFrame(arrow_table(spec, rows)).coalesce(2)
 
 
+def counted(rows):
+    """The same rows, and an accumulator of how many of them Spark has read."""
+    spark = rows.sparkSession
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(rows.rdd.map(count), rows.schema), read
+
+
 def write_rows(path, spec, rows):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(spec, rows), path)

@@ -1,5 +1,6 @@
 """The invoice sync from end to end, against an API and against the mirror."""
 
+from collections import Counter
 from contextlib import suppress
 
 import pytest
@@ -17,7 +18,7 @@ from ferryline.settings import DealUpdate, TransitionRule, TransitionSettings
 from ferryline.sources.schemas import DEAL_REPLIES, RECORDS, SNAPSHOT, STATE
 from ferryline.storage.tables import StoredTable
 from tests.stub_crm import StubCrm
-from tests.support import NOW, Stopped, by_key, deal, frame, minutes, stop, tracked, write_rows
+from tests.support import NOW, Stopped, by_key, counted, deal, frame, minutes, stop, tracked, write_rows
 
 SETTINGS = TransitionSettings({"sales": "won", "service": "closed"})
 WON_NOTE = "WON (QO→WO) - 2025-04-01T00:00:00Z"
@@ -131,6 +132,35 @@ def test_failed_transitions_are_retried_at_later_polls_across_stops(spark, works
     }
 
 
+def test_a_run_computes_a_grouped_view_once_and_scans_its_outcomes_once(spark, workspace, state_of, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "true"})
+    sightings, read = counted(snapshot_of(spark, ("a", "QO"), ("a", "WO"), ("new", "QO")))
+    view = spark.sql("SELECT id, max(status) AS status FROM {seen} WHERE id IS NOT NULL GROUP BY id", seen=sightings)
+    state, mirror = state_of(tracked("a", "QO", "7")), MirrorDestination(frame(spark, RECORDS, [deal("7")]))
+
+    report = sync_transitions(workspace.run("sync", NOW), state, view, mirror, SETTINGS)
+
+    assert by_key(state.read(), "id", "last_known_status") == {"a": "WO", "new": "QO"}
+    report.rows.explain()
+    assert (read.value, capsys.readouterr().out.count("FileScan")) == (3, 1)
+
+
+def test_a_run_quarantines_every_unusable_row_and_tracks_none_of_them(spark, workspace, state_of, with_stops):
+    problems = [(None, "QO", "NO_ID"), (None, None, "NO_ID"), ("new", None, "NO_STATUS"), ("blank", None, "NO_STATUS")]
+    problems = 2 * [*problems, ("torn", "WO", "SEVERAL_STATUSES"), ("torn", "IN", "SEVERAL_STATUSES")]
+    snapshot = snapshot_of(spark, ("new", ""), ("new", ""), *(row[:2] for row in problems))
+    run, state = workspace.run("sync", NOW), state_of(tracked("torn", "QO"))
+    mirror = MirrorDestination(frame(spark, RECORDS, []))
+
+    counters = with_stops(lambda: sync_transitions(run, state, snapshot, mirror, SETTINGS)).counters
+
+    quarantine = run.stage("quarantine", pytest.fail)
+    assert quarantine.columns == ["id", "status", "problem"]
+    assert Counter(map(tuple, quarantine.collect())) == Counter(problems)
+    assert by_key(state.read(), "id", "last_known_status") == {"torn": "QO", "new": ""}
+    assert (counters["seeded"], counters["state_rows"], counters["transitions_detected"]) == (1, 2, 0)
+
+
 def test_a_restart_between_polls_does_not_repeat_a_successful_update(spark, workspace, state_of, tmp_path):
     crm = StubCrm(tmp_path, {"1": {}})
     state = state_of(tracked("a", "WO", "1"), tracked("b", "WO", "gone"))

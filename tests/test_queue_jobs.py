@@ -14,7 +14,7 @@ from ferryline.sources import schemas
 from ferryline.sources.schemas import DEAD_LETTERS, QUEUE, RECORDS
 from ferryline.storage.tables import StoredTable
 from tests.stub_crm import StubCrm
-from tests.support import MAPPINGS, NOW, Stopped, by_key, change, dicts, frame, minutes, record, stop
+from tests.support import MAPPINGS, NOW, Stopped, by_key, change, counted, dicts, frame, minutes, record, stop
 
 STOPS_AT_SENDING = SimpleNamespace(update_batches=stop, requests_per_slice=None)
 
@@ -215,6 +215,17 @@ def test_moving_dead_letters_loses_and_repeats_nothing(workspace, table, with_st
     assert by_key(dead_letters.read(), "row_id", "dlq_inserted_at") == {"new": NOW, "again": minutes(-60)}
 
 
+def test_moving_dead_letters_reads_the_queue_once_to_find_and_once_to_remove_them(spark, workspace, table):
+    rows, read = counted(frame(spark, QUEUE, [change("spent", sync_status="FAILED", retry_count=5), change("waiting")]))
+    queue = workspace.table(QUEUE, initial=rows)
+    dead_letters = table(DEAD_LETTERS, [change("old", dlq_inserted_at=minutes(-60))])
+
+    report = move_exhausted(workspace.run("move", NOW), queue, dead_letters)
+
+    assert (report.counters["moved"], read.value) == (1, 4)
+    assert by_key(dead_letters.read(), "row_id", "dlq_inserted_at") == {"spent": NOW, "old": minutes(-60)}
+
+
 def test_a_redrive_loses_and_repeats_nothing(spark, workspace, table, with_stops):
     dead = {"retry_count": 5, "sync_error": "refused", "sync_attempted_at": minutes(-90)}
     letters = [
