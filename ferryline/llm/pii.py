personal_data_spans: search a text only with patterns that can match

Symptom: Finding or redacting personal data took 664 CPU seconds a GB, even on plain prose.
Evidence: 335 of 338 CPU seconds on 0.51 GB were JVM time in the one scan, where fourteen regular expressions each walked every whole text; the two email patterns and the secret pattern cost most.
Fix: One pass copies out the stretches that begin with a digit, colon or at sign, and a pattern runs only if the text shows a clue that each of its matches needs. Patterns, trees and thresholds are unchanged.
Effect: at 0.6 GB of input CPU 789 -> 312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 64 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6030 -> 1164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 146 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 411 -> 250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ferryline.llm.classifiers import BoostedTrees, Calibration
 from ferryline.llm.expressions import bind, constant, record, running, text_or_empty
-from ferryline.llm.pii_candidates import KINDS, candidates, features, strict_matches
+from ferryline.llm.pii_candidates import KINDS, candidates, excerpt_of, features, strict_matches
 
 # The probabilities that are tried as thresholds. Of equally good ones the first wins.
 THRESHOLDS = (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9)
@@ -41,8 +41,9 @@ def fit_detector(examples: DataFrame, max_candidates: int = 50_000, miss_cost: f
     of their text. Those of a third of the texts are held out from the trees; they calibrate the scores
     and set the thresholds, counting a miss as ``miss_cost`` false alarms.
     """
+    text = text_or_empty("text")
     proposed = examples.select(
-        F.xxhash64("text").alias("draw"), "spans", F.explode(candidates(text_or_empty("text"))).alias("found")
+        F.xxhash64("text").alias("draw"), "spans", F.explode(candidates(text, excerpt_of(text))).alias("found")
     )
     found = F.col("found")
     proposal = record(kind=_kind_name(found), start=found["start"], end=found["end"])
@@ -104,11 +105,13 @@ def _spans(text: Column, detector: Detector) -> Column:
     def outermost(spans: Column) -> Column:
         return bind(_reached(spans), lambda ends: F.filter(spans, lambda x, i: ~x["learned"] | (x["end"] > ends[i])))
 
-    thresholds = constant(detector.thresholds, "array<double>")
-    strict = F.transform(strict_matches(text), lambda found: span(found, False, F.lit(1.0)))
-    scored = F.transform(candidates(text), lambda found: span(found, True, detector.probability(found)))
-    selected = F.filter(scored, lambda x: x["probability"] >= thresholds[x["kind"]])
-    kept = bind(F.sort_array(F.concat(strict, selected)), outermost)
+    def detected(excerpt: Column) -> Column:
+        thresholds = constant(detector.thresholds, "array<double>")
+        strict = F.transform(strict_matches(text, excerpt), lambda found: span(found, False, F.lit(1.0)))
+        scored = F.transform(candidates(text, excerpt), lambda found: span(found, True, detector.probability(found)))
+        return F.concat(strict, F.filter(scored, lambda x: x["probability"] >= thresholds[x["kind"]]))
+
+    kept = bind(F.sort_array(bind(excerpt_of(text), detected)), outermost)
     ordered = F.sort_array(F.transform(kept, lambda x: record(start=x["start"], kind=x["kind"], span=x)))["span"]
     return F.transform(
         ordered,

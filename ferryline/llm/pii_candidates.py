@@ -2,12 +2,16 @@
 
 Patterns begin with a look-behind and repeat possessively. That finds what the plain forms find, but in
 linear time and without recursion, however long a run of letters or digits is.
+
+Most of a text is prose that no pattern matches. So one pass copies out an excerpt of the stretches that
+begin with a digit, a colon or an at sign, and a pattern searches the text only if that shows its clue.
 """
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +22,29 @@ KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 CONTEXT_CHARS = 32
 
+EXCERPT_STRETCH = r"[0-9:@][0-9a-fA-F:@ ().\[\]/-]*+"
+
+
+@dataclass(frozen=True)
+class Pattern:
+    """A ``regex``, and a ``clue`` without which a text has no match that counts.
+
+    A clue must lie within one ``EXCERPT_STRETCH``. Where a match may have words in its place,
+    ``spelled_out`` tests the text for those.
+    """
+
+    regex: str
+    clue: str
+    spelled_out: Callable[[Column], Column] | None = None
+
+    def may_match(self, text: Column, excerpt: Column) -> Column:
+        has_clue = excerpt.rlike(self.clue)
+        return has_clue | self.spelled_out(text) if self.spelled_out else has_clue
+
+
+def _spells_out_at(text: Column) -> Column:
+    return text.contains("[at") | text.contains("(at") | text.rlike(r" at [\w-]++(?:\.[\w-]|[ \[(]++dot)")
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -41,32 +68,45 @@ def _is_phone(match: Column) -> Column:
 
 
 # Formats that are personal data wherever they stand, if the match passes the test.
-STRICT_FORMATS: dict[str, tuple[str, Callable[[Column], Column]]] = {
+STRICT_FORMATS: dict[str, tuple[Pattern, Callable[[Column], Column]]] = {
     "email": (
-        r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        Pattern(r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", clue="@"),
         lambda match: F.lit(True),
     ),
-    "ip": (r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip),
-    "card": (r"[0-9](?:[\x20-]?[0-9])++", _is_card),
-    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
+    "ip": (Pattern(r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", clue=r"\d\.\d++\.\d++\.\d"), _is_ip),
+    "card": (Pattern(r"[0-9](?:[\x20-]?[0-9])++", clue=r"\d(?:[ -]?\d){11}"), _is_card),
+    "phone": (Pattern(r"\+[0-9][\x20().0-9-]+[0-9]", clue=r"\d(?:[ ().-]*+\d){8}"), _is_phone),
 }
 
 # Loose formats. Their matches overlap, and many are dates, versions, order numbers or checksums.
 GENERATORS = (
     (
         "email",
-        r"(?<![\w.+-])[\w.+-]{1,64}+(?: ?(?:@|[\[(]at[\])]) ?| at )[\w-]{1,63}+"
-        r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}+){1,5}+",
+        Pattern(
+            r"(?<![\w.+-])[\w.+-]{1,64}+(?: ?(?:@|[\[(]at[\])]) ?| at )[\w-]{1,63}+"
+            r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}+){1,5}+",
+            clue="@",
+            spelled_out=_spells_out_at,
+        ),
+    ),
+    ("ip", Pattern(r"\d(?<![\d.]\d)\d{0,2}+(?:(?:\.|\[\.\])\d{1,3}+){3}(?!\.?\d)", clue=r"\d(?:\[?\.\]?\d++){3}")),
+    (
+        "ip",
+        Pattern(r"[0-9a-fA-F](?<![\w:].)[0-9a-fA-F]{0,3}+(?:::?[0-9a-fA-F]{1,4}+){2,7}+", clue=r":[0-9a-fA-F]{1,4}+:"),
     ),
-    ("ip", r"\d(?<![\d.]\d)\d{0,2}+(?:(?:\.|\[\.\])\d{1,3}+){3}(?!\.?\d)"),
-    ("ip", r"[0-9a-fA-F](?<![\w:].)[0-9a-fA-F]{0,3}+(?:::?[0-9a-fA-F]{1,4}+){2,7}+"),
-    ("card", r"\d(?<!\d\d)\d{11,18}+(?!\d)"),
-    ("card", r"\d(?<!\d\d)\d{3}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)"),
-    ("phone", r"[+(\d](?<![\w+(].)(?=\d[\d ()./-]{5})\d{1,14}+(?:(?:[ ./-]| ?\(|\) ?)\d{2,8}+){0,5}+(?!\d)"),
-    ("phone", r"(?:\(\d{3}\) ?|\d(?<!\d\d)\d\d[ .-])\d{3}[ .-]\d{4}(?!\d)"),
-    ("ssn", r"\d(?<!\d\d)\d\d([ -]?)\d\d\1\d{4}(?!\d)"),
-    ("iban", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){3,7}+(?: ?\d{1,3})?"),
-    ("secret", r"(?<![\w-])(?=[\w-]{16})(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]++"),
+    ("card", Pattern(r"\d(?<!\d\d)\d{11,18}+(?!\d)", clue=r"\d{12}")),
+    ("card", Pattern(r"\d(?<!\d\d)\d{3}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)", clue=r"\d{4}[\d .-]{13}")),
+    (
+        "phone",
+        Pattern(
+            r"[+(\d](?<![\w+(].)(?=\d[\d ()./-]{5})\d{1,14}+(?:(?:[ ./-]| ?\(|\) ?)\d{2,8}+){0,5}+(?!\d)",
+            clue=r"\d[\d ()./-]{5}",
+        ),
+    ),
+    ("phone", Pattern(r"(?:\(\d{3}\) ?|\d(?<!\d\d)\d\d[ .-])\d{3}[ .-]\d{4}(?!\d)", clue=r"\d{3}[ .-]\d{4}")),
+    ("ssn", Pattern(r"\d(?<!\d\d)\d\d([ -]?)\d\d\1\d{4}(?!\d)", clue=r"\d{3}[ -]?\d\d[ -]?\d{4}")),
+    ("iban", Pattern(r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){3,7}+(?: ?\d{1,3})?", clue=r"\d\d")),
+    ("secret", Pattern(r"(?<![\w-])(?=[\w-]{16})(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]++", clue=r"\d")),
 )
 
 # Format features: how often each of these occurs in the match.
@@ -110,19 +150,24 @@ CUES_AFTER = (r"^\w", r"^[.,:/-]\d", r"^ (?:usd|eur|km|kg|ms|bytes|people|units)
 MAX_FEATURE_VALUE = 63
 
 
-def strict_matches(text: Column) -> Column:
+def excerpt_of(text: Column) -> Column:
+    """The stretches of the text that can hold a clue, one per line."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(EXCERPT_STRETCH), 0), "\n")
+
+
+def strict_matches(text: Column, excerpt: Column) -> Column:
     """The matches of the strict formats that pass their test. One that fails is not tried again shorter."""
 
     def passes(found: Column) -> Column:
         verdicts = {KINDS.index(kind): test(found["match"]) for kind, (_, test) in STRICT_FORMATS.items()}
         return F.coalesce(*(F.when(found["kind"] == kind, verdict) for kind, verdict in verdicts.items()))
 
-    return F.filter(_matches(text, [(kind, pattern) for kind, (pattern, _) in STRICT_FORMATS.items()]), passes)
+    return F.filter(_matches(text, excerpt, [(kind, pattern) for kind, (pattern, _) in STRICT_FORMATS.items()]), passes)
 
 
-def candidates(text: Column) -> Column:
+def candidates(text: Column, excerpt: Column) -> Column:
     """What all generators propose."""
-    return _matches(text, GENERATORS)
+    return _matches(text, excerpt, GENERATORS)
 
 
 def features(candidate: Column) -> Column:
@@ -140,19 +185,20 @@ def features(candidate: Column) -> Column:
     return F.transform(F.array(*(x.cast("int") for x in values)), lambda x: F.least(x, F.lit(MAX_FEATURE_VALUE)))
 
 
-def _matches(text: Column, patterns: Sequence[tuple[str, str]]) -> Column:
+def _matches(text: Column, excerpt: Column, patterns: Sequence[tuple[str, Pattern]]) -> Column:
     """Each pattern's leftmost non-overlapping matches, with ``kind``, ``start``, ``end`` and context.
 
     Positions count code points. They follow from the lengths of the matches and of the gaps between
     them, and the context is cut from those gaps, so the text is not searched again for each match.
     """
 
-    def search(kind: str, pattern: str) -> Column:
+    def search(kind: str, pattern: Pattern) -> Column:
         def with_gaps(found: Column) -> Column:
-            gaps = F.when(F.size(found) > 0, F.split(text, pattern))
+            gaps = F.when(F.size(found) > 0, F.split(text, pattern.regex))
             return record(kind=F.lit(KINDS.index(kind)), found=found, gaps=gaps)
 
-        return bind(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+        matches = F.regexp_extract_all(text, F.lit(pattern.regex), 0)
+        return F.when(pattern.may_match(text, excerpt), bind(matches, with_gaps))
 
     def locate(result: Column) -> Column:
         found, gaps = result["found"], result["gaps"]

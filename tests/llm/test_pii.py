@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ferryline.llm import queries
 from ferryline.llm.classifiers import BoostedTrees, Calibration
 from ferryline.llm.pii import find_personal_data, fit_detector, redact_personal_data
+from ferryline.llm.pii_candidates import GENERATORS, STRICT_FORMATS, Pattern, candidates, excerpt_of, strict_matches
 from ferryline.llm.pii_examples import synthetic_examples
 from tests.llm.corpus import documents, kept_their_values, with_clashing_columns
 from tests.support import by_key, dicts
@@ -104,6 +105,39 @@ def test_context_decides_and_redaction_leaves_the_rest(spark, detector):
     assert list(rows[0]) == table.columns and kept_their_values(rows)
 
 
+def test_a_text_is_searched_only_for_the_kinds_whose_clue_it_shows(spark):
+    expected = {
+        "": set(),
+        "Note: we met at noon. It rained (a lot).": set(),
+        "By 10:30 all 250 seats were taken": {"iban", "secret"},
+        "Write to jo at example dot com": {"email"},
+    }
+    text, patterns = F.col("text"), [*((kind, pattern) for kind, (pattern, _) in STRICT_FORMATS.items()), *GENERATORS]
+    searched = F.array(*(F.when(pattern.may_match(text, excerpt_of(text)), kind) for kind, pattern in patterns))
+    rows = documents(spark, enumerate(expected)).select(text, F.array_compact(searched)).collect()
+    assert {text: set(kinds) for text, kinds in rows} == expected
+
+
+def test_clues_lose_no_match_of_a_search_with_every_pattern(spark, monkeypatch):
+    draw = random.Random(5)
+    parts = [*"ag.@+ -/:1_٣😀\n()[]", "::", "fe8", "12", "555", "0000", "[.]", "DE"]
+    parts += [" at ", "(at]", " dot ", " [dot] "]
+    shortest = ["a@b.c", "a at b.c", "a[at)b(dot]c", "1.1.1.1", "1[.]1[.]1[.]1", "a:b:c", "0" * 12, "+1(2) 3-4.56789"]
+    texts = [None, "", *shortest, *("".join(draw.choices(parts, k=draw.randint(3, 16))) for _ in range(4000))]
+    table = documents(spark, enumerate(texts)).select("text").union(synthetic_examples(spark, 1500).select("text"))
+
+    def matches():
+        text = F.col("text")
+        strict, loose = strict_matches(text, excerpt_of(text)), candidates(text, excerpt_of(text))
+        return dicts(table.select(text, strict.alias("strict"), loose.alias("loose")))
+
+    with_clues = matches()
+    monkeypatch.setattr(Pattern, "may_match", lambda *_: F.lit(True))
+    assert with_clues == matches()
+    monkeypatch.setattr(Pattern, "may_match", lambda *_: F.lit(False))
+    assert not any(row["strict"] or row["loose"] for row in matches())
+
+
 def test_no_rows_give_no_rows_and_no_python_runs(spark, detector, capsys):
     assert dicts(find_personal_data(documents(spark, []), detector)) == []
     find_personal_data(spark.range(1).selectExpr("string(id) AS text"), detector).explain()
