@@ -100,14 +100,28 @@ def _letter_runs(text: str) -> Column:
 
 
 def _one_per_family(labelled: DataFrame) -> DataFrame:
-    """One text per key, and then one per least hash of four words, which near copies mostly share."""
+    """One text per key, and then one per least hash of four words, which near copies mostly share.
+
+    Only the texts that share a key or a family have to be compared, so only those are shuffled.
+    """
 
     def least_hash(words: Column) -> Column:
         return F.array_min(F.transform(words, lambda _, i: F.xxhash64(*(F.get(words, i + j) for j in range(4)))))
 
-    single = labelled.groupBy("key", "toxic").agg(F.min("text").alias("text"))
-    families = single.groupBy("toxic", bind(_letter_runs("text"), least_hash).alias("family"))
-    return families.agg(F.min("text").alias("text"))
+    sample = materialize(labelled.withColumn("family", bind(_letter_runs("text"), least_hash)))
+    # However large the corpus, the sample has at most ``max_examples`` keys.
+    alone = F.broadcast(_keys_without_rival(sample))
+    rivals = sample.join(alone, "key", "left_anti")
+    single = rivals.groupBy("key", "toxic").agg(F.min("text").alias("text"), F.min_by("family", "text").alias("family"))
+    winners = single.groupBy("toxic", "family").agg(F.min("text").alias("text"))
+    return sample.join(alone, "key", "left_semi").drop("key").unionByName(winners)
+
+
+def _keys_without_rival(sample: DataFrame) -> DataFrame:
+    """The keys that have one row, which is the only one of its family."""
+    keys = sample.groupBy("key").count().where("count = 1")
+    families = sample.groupBy("toxic", "family").agg(F.min("key").alias("key"), F.count("*").alias("members"))
+    return families.where("members = 1").join(F.broadcast(keys), "key", "left_semi").select("key")
 
 
 def _lexicon(examples: DataFrame, toxic_share: float) -> DataFrame:

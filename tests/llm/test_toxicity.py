@@ -2,12 +2,13 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
 from ferryline.llm import queries
 from ferryline.llm.deobfuscation import Decoder, lattice, restore_texts
-from ferryline.llm.toxicity import fit_toxicity, score_toxicity
+from ferryline.llm.toxicity import _one_per_family, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, kept_their_values, prose, with_clashing_columns
 from tests.support import by_key, dicts
 
@@ -19,6 +20,19 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int").coalesce(1)
 
 
+def shuffles(rows, metric):
+    """Computes ``rows``, and gives a metric of each shuffle on the way, from the scans upwards."""
+
+    def walk(plan):
+        for number in range(plan.children().size()):
+            yield from walk(plan.children().apply(number))
+        if plan.nodeName() == "Exchange":
+            yield plan.metrics().apply(metric).value()
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [prose(60, key) + (f" {INSULTS[key % 3]}" if key % 5 == 0 else "") for key in range(300)]
@@ -29,6 +43,24 @@ def model(spark):
     return fit_toxicity(corpus, labels(spark, [*marks, (0, 0), (1, None), (None, 1)]))
 
 
+def test_the_least_text_of_each_key_and_then_of_each_family_is_the_example(spark):
+    # Texts with the same letters are of one family, and so are all those without letters.
+    kept = [(1, True, "a b 1"), (3, False, "a b 3"), (4, True, "c d"), (5, True, "e f 2"), (6, True, "g")]
+    kept += [(7, True, ""), (10, False, None)]
+    dropped = [(2, True, "a b 2"), (4, True, "e f 1"), (6, True, "g"), (6, True, None), (8, True, None), (9, True, "1")]
+    labelled = spark.createDataFrame(dropped + kept, "key long, toxic boolean, text string")
+    examples = _one_per_family(labelled).select("toxic", "text").collect()
+    assert Counter(map(tuple, examples)) == Counter(row[1:] for row in kept)
+
+
+def test_examples_without_a_rival_are_not_shuffled(spark):
+    texts = [prose(1000, key) for key in range(50)]
+    rows = [(key, False, text) for key, text in enumerate([*texts, texts[0]])]
+    examples = _one_per_family(spark.createDataFrame(rows, "key long, toxic boolean, text string"))
+    assert sum(shuffles(examples, "dataSize")) < sum(map(len, texts)) / 5
+    assert sorted(row.text for row in examples.collect()) == sorted(texts)
+
+
 def test_disguised_words_are_restored_and_others_left_alone(spark, model):
     expected = {**DISGUISES, "Worthless, 2024: $5": "worthless, 2024: $5", None: "", "ba" + "a" * 50_000: "ba"}
     restored = restore_texts(documents(spark, enumerate(expected)), model.ngrams)
